@@ -1,0 +1,124 @@
+"""Boosted trees for one small city, grown inside a Spark task.
+
+MLlib spends a Spark job on each level of each tree, which thousands of small models cannot afford.
+Trees here are complete and stored level by level: node i has the children 2i + 1 and 2i + 2, and
+sends a row right if the bit of the row's bin is set in the node's mask.
+"""
+
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+
+from spokecast.forecasting.boosting import MAX_BINS, Boosting, stopping_point
+from spokecast.schemas import NUMERIC_INPUTS, TARGET
+
+SCHEMA = """struct<districts: array<string>, cuts: array<array<double>>,
+    trees: array<struct<inputs: array<bigint>, masks: array<bigint>, leaves: array<double>>>>"""
+
+
+@dataclass
+class CityTrees:
+    """One city's model, in the shape of ``SCHEMA``."""
+
+    districts: list[str]
+    cuts: list[np.ndarray]
+    trees: list[dict[str, np.ndarray]] = field(default_factory=list)
+
+    def bins(self, rows: pd.DataFrame) -> np.ndarray:
+        """A bin per row and input. The district comes first; unknown ones share bin 0."""
+        category = pd.Index(self.districts).get_indexer(rows["district"]) + 1
+        numbers = (np.searchsorted(cuts, rows[name]) for name, cuts in zip(NUMERIC_INPUTS, self.cuts))
+        return np.column_stack([category, *numbers])
+
+    def predict(self, rows: pd.DataFrame) -> np.ndarray:
+        """The predicted rentals per station."""
+        bins = self.bins(rows)
+        return sum(_leaf_values(tree, bins) for tree in self.trees)
+
+
+def _step_down(tree: dict[str, np.ndarray], bins: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    row_bins = bins[np.arange(len(bins)), np.take(tree["inputs"], nodes)]
+    return 2 * nodes + 1 + (np.take(tree["masks"], nodes) >> row_bins & 1)
+
+
+def _leaf_values(tree: dict[str, np.ndarray], bins: np.ndarray) -> np.ndarray:
+    inner = len(tree["masks"])
+    nodes = np.zeros(len(bins), np.int64)
+    for _ in range(inner.bit_length()):
+        nodes = _step_down(tree, bins, nodes)
+    return np.take(tree["leaves"], nodes - inner)
+
+
+def _best_splits(
+    counts: np.ndarray, sums: np.ndarray, drawn: np.ndarray, boosting: Boosting
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best input and mask, from histograms by node, drawn input and bin."""
+    order = np.broadcast_to(np.arange(MAX_BINS), counts.shape).copy()
+    # The best division of categories is a cut in the order of their means.
+    order[:, drawn == 0] = np.argsort((sums / np.maximum(counts, 1))[:, drawn == 0], kind="stable")
+    left_n, left_sum = (np.take_along_axis(each, order, 2).cumsum(2) for each in (counts, sums))
+    n, total = left_n[..., -1:], left_sum[..., -1:]
+    right_n = n - left_n
+
+    gap = left_sum / np.maximum(left_n, 1) - (total - left_sum) / np.maximum(right_n, 1)
+    gains = left_n * right_n * (gap / np.maximum(n, 1)) ** 2
+    gains[np.minimum(left_n, right_n) < boosting.min_child_samples] = 0
+    gains = gains.reshape(len(gains), -1)
+
+    chosen, cut = np.divmod(gains.argmax(1), MAX_BINS)
+    goes_right = (np.arange(MAX_BINS) > cut[:, None]) & (gains.max(1) > boosting.min_gain)[:, None]
+    return drawn[chosen], (goes_right << order[np.arange(len(gains)), chosen]).sum(1)
+
+
+def _grow_tree(
+    bins: np.ndarray, residuals: np.ndarray, drawn: np.ndarray, boosting: Boosting
+) -> dict[str, np.ndarray]:
+    inner = 2**boosting.depth - 1
+    tree = {"inputs": np.zeros(inner, np.int64), "masks": np.zeros(inner, np.int64)}
+    cells = np.arange(len(drawn)) * MAX_BINS + bins[:, drawn]
+    cell_residuals = np.repeat(residuals, len(drawn))
+    nodes = np.zeros(len(bins), np.int64)
+    for level in range(boosting.depth):
+        first, shape = 2**level - 1, (2**level, len(drawn), MAX_BINS)
+        slots = (cells + (nodes[:, None] - first) * len(drawn) * MAX_BINS).ravel()
+        counts, sums = (
+            np.bincount(slots, weights, np.prod(shape)).reshape(shape)
+            for weights in (None, cell_residuals)
+        )
+        here = slice(first, 2 * first + 1)
+        tree["inputs"][here], tree["masks"][here] = _best_splits(counts, sums, drawn, boosting)
+        nodes = _step_down(tree, bins, nodes)
+    counts, sums = (np.bincount(nodes - inner, weights, inner + 1) for weights in (None, residuals))
+    return tree | {"leaves": sums / np.maximum(counts, 1)}
+
+
+def fit_city(train: pd.DataFrame, holdout: pd.DataFrame, boosting: Boosting) -> CityTrees:
+    """Boost on ``train``, and keep the size that does best on ``holdout`` if that has rows."""
+    steps = np.linspace(0, 1, MAX_BINS + 1)[1:-1]
+    quantiles = np.quantile(train[list(NUMERIC_INPUTS)].to_numpy(float), steps, axis=0)
+    model = CityTrees(
+        districts=list(train["district"].value_counts().index[: MAX_BINS - 1]),
+        cuts=[np.unique(column) for column in quantiles.T],
+    )
+    bins, residuals = model.bins(train), train[TARGET].to_numpy()
+    holdout_bins, holdout_residuals = model.bins(holdout), holdout[TARGET].to_numpy()
+    random = np.random.default_rng(boosting.seed)
+
+    def draw(count: int, share: float) -> np.ndarray:
+        return random.choice(count, int(np.ceil(share * count)), replace=False)
+
+    errors = []
+    while len(model.trees) < boosting.max_trees and not stopping_point(errors, boosting.patience).stalled:
+        bag = draw(len(bins), boosting.bagging_fraction)
+        inputs = draw(bins.shape[1], boosting.feature_fraction)
+        tree = _grow_tree(bins[bag], residuals[bag], inputs, boosting)
+        tree["leaves"] *= boosting.learning_rate if model.trees else 1.0
+        model.trees.append(tree)
+        residuals = residuals - _leaf_values(tree, bins)
+        if len(holdout):
+            holdout_residuals = holdout_residuals - _leaf_values(tree, holdout_bins)
+            errors.append(np.mean(holdout_residuals**2))
+    if errors:
+        del model.trees[stopping_point(errors, boosting.patience).best :]
+    return model
