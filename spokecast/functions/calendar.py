@@ -36,14 +36,14 @@ def easter_sunday(year: str) -> Column:
 
 
 def is_holiday(day: str, holidays: Holidays) -> Column:
-    """1 on a public holiday, else 0. The rules hold for any year, so no table is joined."""
+    """1 on a public holiday, else 0. The rules hold for any year."""
     rules = [
         f"month({day}) = {month} AND day({day}) = {day_of_month} AND year({day}) >= {first_year}"
         for month, day_of_month, first_year in holidays.yearly
     ]
     rules += [f"{day} = DATE'{one_off}'" for one_off in holidays.one_offs]
     movable = F.datediff(day, easter_sunday(f"year({day})")).isin(*holidays.easter_offsets)
-    return (F.expr(" OR ".join(rules) or "false") | movable).cast("int")
+    return F.when(F.expr(" OR ".join(rules) or "false") | movable, 1).otherwise(0)
 
 
 def daylight_hours(day: str, latitude: float) -> Column:

@@ -38,7 +38,7 @@ def snapshot_drops(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataF
     Readings of one instant are ordered by rising count, so their disagreement is no demand.
     """
     dated = dated_snapshots(snapshots, settings)
-    hubs = find_hubs(dated, settings)
+    hubs = find_hubs(dated, settings, per=["date"])
     paired = with_previous(dated, STATION_DAY, ("timestamp", "bikes"), "bikes", hubs, fold_copies=False)
     return paired.selectExpr(
         "tag", "nuid", "date", "timestamp", "bikes", "previous AS prev_bikes", f"{_DROP} AS rentals"
@@ -59,7 +59,7 @@ def station_daily_demand(
         hubs: The result of ``find_hubs``, if the caller has it already.
     """
     dated = dated_snapshots(snapshots, settings)
-    hubs = find_hubs(dated, settings) if hubs is None else hubs
+    hubs = find_hubs(dated, settings, per=["date"]) if hubs is None else hubs
     order = ("timestamp", "bikes", "name", "latitude", "longitude")
     return (
         with_previous(dated, STATION_DAY, order, "bikes", hubs)

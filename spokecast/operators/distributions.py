@@ -6,6 +6,8 @@ linearly at position ``p * (n - 1)`` of the sorted values.
 """
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,9 +23,23 @@ _BUCKETS_PER_DOUBLING = 4096
 _SKETCH_ACCURACY = 10_000
 
 
-def _position(p: float) -> str:
-    # Without rounding, 0.02 * 350 would lie a hair above 7 and pull in the next value.
-    return f"round({p}D * (n - 1), 9)"
+class _Position(NamedTuple):
+    """SQL for where a quantile lies among ``n`` sorted values, counted from 0."""
+
+    floor: str
+    ceiling: str
+    fraction: str
+
+
+def _position(p: float) -> _Position:
+    # Whole numbers keep this exact: as doubles, 0.02 * 350 lies a hair above 7.
+    numerator, denominator = Fraction(p).limit_denominator(10_000).as_integer_ratio()
+    scaled = f"{numerator} * (n - 1)"
+    return _Position(
+        floor=f"({scaled} DIV {denominator})",
+        ceiling=f"(({scaled} + {denominator - 1}) DIV {denominator})",
+        fraction=f"({scaled} % {denominator} / {denominator})",
+    )
 
 
 def quantile_from_ranks(value: str, p: float, over: str = "") -> Column:
@@ -32,10 +48,9 @@ def quantile_from_ranks(value: str, p: float, over: str = "") -> Column:
     An aggregate, or a window function if ``over`` holds an ``OVER`` clause.
     """
     position = _position(p)
-    lower = f"(min(IF(rank > floor({position}), CAST({value} AS DOUBLE), NULL)) {over})"
-    upper = f"(min(IF(rank > ceil({position}), CAST({value} AS DOUBLE), NULL)) {over})"
-    fraction = f"(max({position} - floor({position})) {over})"
-    return F.expr(f"{lower} + ({upper} - {lower}) * {fraction}")
+    lower = f"(min(IF(rank > {position.floor}, CAST({value} AS DOUBLE), NULL)) {over})"
+    upper = f"(min(IF(rank > {position.ceiling}, CAST({value} AS DOUBLE), NULL)) {over})"
+    return F.expr(f"{lower} + ({upper} - {lower}) * (max({position.fraction}) {over})")
 
 
 def describe_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -94,8 +109,8 @@ def exact_quantiles(
 
     group = Window.partitionBy(*keys)
     holds_a_rank = " OR ".join(
-        f"below <= ceil({_position(p)}) AND floor({_position(p)}) < below + count"
-        for p in quantiles.values()
+        f"below <= {position.ceiling} AND {position.floor} < below + count"
+        for position in map(_position, quantiles.values())
     )
     wanted = (
         values.groupBy(*keys, "bucket")

@@ -57,9 +57,14 @@ def attach_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
     return rows.join(weather, list(CITY_DAY), "left")
 
 
-def with_calendar(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add weekday, month, weekend, holiday, season and hours of daylight."""
-    return rows.withColumns(calendar_columns("date", settings))
+def calendar_table(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Weekday, month, weekend, holiday, season and hours of daylight of each date in ``rows``."""
+    return rows.select("date").distinct().withColumns(calendar_columns("date", settings))
+
+
+def attach_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add the columns of ``calendar_table``, which at one row per date is always fit to broadcast."""
+    return rows.join(F.broadcast(calendar), "date", "left")
 
 
 def with_history(
@@ -75,19 +80,18 @@ def with_history(
     all of these have values. They are arithmetic on the lags, so the window only shifts rows.
     """
     back = [f"back_{offset}" for offset in range(1, max((*lags, *spans)) + 1)]
-    shifted = rows.selectExpr(
+    # Casting each lag instead would rename them all, and Spark derives constraints for every
+    # combination of old and new names: planning time would double with each lag.
+    shifted = rows.withColumn("level", F.col(value).cast("double")).selectExpr(
         "*",
-        *(
-            f"CAST(lag({value}, {offset}) {ALONG_DISTRICT} AS DOUBLE) AS {name}"
-            for offset, name in enumerate(back, start=1)
-        ),
+        *(f"lag(level, {offset}) {ALONG_DISTRICT} AS {name}" for offset, name in enumerate(back, start=1)),
         *(f"lead({target}) {ALONG_DISTRICT} AS {target}_tomorrow" for target in targets),
     )
     history = {f"lag_{lag}d": F.col(back[lag - 1]) for lag in lags}
     for span in spans:
         history[f"roll_{span}d_mean"] = row_mean(back[:span])
         history[f"roll_{span}d_std"] = row_std(back[:span])
-    return shifted.withColumns(history).drop(*back)
+    return shifted.withColumns(history).drop("level", *back)
 
 
 def with_demand_history(demand: DataFrame) -> DataFrame:
@@ -118,7 +122,7 @@ def build_features(
     # Both joins use the same keys and come before the window, while the rows are still narrow.
     joined = attach_weather(masked, weather_features(weather))
     return (
-        with_calendar(with_demand_history(joined), settings)
+        attach_calendar(with_demand_history(joined), calendar_table(demand, settings))
         .withColumn("apparent_temp_x_weekend", F.expr("apparent_temperature * is_weekend + 0D"))
         .selectExpr(*FEATURE_COLUMNS)
     )

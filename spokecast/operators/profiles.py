@@ -10,9 +10,10 @@ from spokecast.functions.statistics import correlation
 from spokecast.functions.values import all_present
 from spokecast.operators.features import (
     ALONG_DISTRICT,
+    attach_calendar,
     attach_weather,
+    calendar_table,
     city_totals,
-    with_calendar,
     with_history,
 )
 from spokecast.schemas import (
@@ -97,7 +98,7 @@ def in_most_observed_district(demand: DataFrame) -> DataFrame:
 def feature_preview(demand: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Candidate features on absolute, unmasked rentals for each city's most observed district."""
     chosen = with_history(in_most_observed_district(demand), "rentals", targets=("rentals",))
-    return with_calendar(attach_weather(chosen, weather), settings).selectExpr(
+    return attach_calendar(attach_weather(chosen, weather), calendar_table(demand, settings)).selectExpr(
         *DISTRICT_DAY,
         "rentals",
         *CALENDAR_FLAGS,

@@ -35,11 +35,20 @@ def union_systems(frames: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
 
-def find_hubs(snapshots: DataFrame, settings: Settings = DEFAULTS) -> list[str]:
-    """The stations with more than ``settings.hub_rows`` rows. Runs a job that reads only ids."""
-    sizes = snapshots.where("nuid IS NOT NULL").groupBy("nuid").count()
-    hubs = sizes.where(F.col("count") > settings.hub_rows).orderBy(F.desc("count"), "nuid")
-    return [row.nuid for row in hubs.take(_MAX_HUBS)]
+def find_hubs(snapshots: DataFrame, settings: Settings = DEFAULTS, per: Sequence[str] = ()) -> list[str]:
+    """The stations with more than ``settings.hub_rows`` rows, in all or ``per`` further columns.
+
+    This runs a job that reads nothing but ids. Only stations that are large in all are counted again.
+    """
+
+    def crowded(rows: DataFrame, *keys: str) -> list[str]:
+        sizes = rows.groupBy("nuid", *keys).count().where(F.col("count") > settings.hub_rows)
+        if keys:
+            sizes = sizes.groupBy("nuid").agg(F.max("count").alias("count"))
+        return [row.nuid for row in sizes.orderBy(F.desc("count"), "nuid").take(_MAX_HUBS)]
+
+    large = crowded(snapshots.where("nuid IS NOT NULL"))
+    return crowded(snapshots.where(F.col("nuid").isin(large)), *per) if large and per else large
 
 
 def with_previous(

@@ -19,10 +19,13 @@ def distinct_stations(sightings: DataFrame, settings: Settings = DEFAULTS) -> Da
     The least sighting by system, name and position is taken, so the choice depends on neither time
     nor order of arrival. ``system_rank`` lets later sightings compete with the result.
     """
-    seen = keep_systems(sightings, settings).where(is_identified()).select("tag", *IDENTITY)
+    rank = F.array_position(F.lit(list(settings.systems)), F.col("tag"))
     return (
-        seen.distinct()
-        .withColumn("system_rank", F.array_position(F.lit(list(settings.systems)), F.col("tag")))
+        keep_systems(sightings, settings)
+        .where(is_identified())
+        # Hashing away the repeats first spares the sort that the minimum of a struct needs.
+        .groupBy(*IDENTITY)
+        .agg(F.min(rank).alias("system_rank"))
         .groupBy("nuid")
         .agg(F.expr("min(struct(system_rank, name, latitude, longitude)) AS chosen"))
         .select("nuid", "chosen.*")

@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +28,29 @@ from spokecast.sources.files import Journal
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _Stretch:
+    """The local days that a stage has to catch up on: all those after ``after`` up to ``last_day``."""
+
+    after: date | None
+    last_day: date
+    time_zone: str
+
+    def has_seen(self, instant: str) -> Column:
+        return F.col(instant) < end_of_day(self.last_day, self.time_zone)
+
+    def covers(self, instant: str) -> Column:
+        if self.after is None:
+            return self.has_seen(instant)
+        return self.has_seen(instant) & (F.col(instant) >= end_of_day(self.after, self.time_zone))
+
+
 class DailyCycle:
     """Runs the stages of one day, at its end, on what had landed by then.
 
-    Finished stages are noted in the workspace, so running a day again resumes at the stage that
-    failed. A run also takes in whatever landed since the last finished day: the first one loads
-    the whole history and trains a model if none is in service.
+    Each stage notes in the workspace which day it has reached, so running a day again resumes at
+    the stage that failed. A stage takes in whatever has landed since then: the first run loads the
+    whole history, and trains a model if none is in service.
 
     Args:
         workspace: Where the tables, the model and the progress are kept.
@@ -58,28 +76,22 @@ class DailyCycle:
         self._zones = zones
         self._weather_payloads = weather_payloads
         self._boosting = boosting
-        self._progress = Journal(workspace.spark, f"{workspace.root}/daily_cycle")
         self._published = workspace.table("daily_forecasts", "forecast_date")
 
     def run_day(self, day: date) -> None:
-        """Run the stages of ``day`` that have not finished yet. Days must not go backwards."""
-        last = self._progress.latest("day")
-        since = date.fromisoformat(last["day"]) if last else None
-        if since is not None and day <= since:
-            log.info("%s: nothing to do, the cycle has reached %s", day, since)
-            return
-        stages: dict[str, Callable[[date | None, date], None]] = {
-            "ingest": self._ingest,
-            "demand": self._refresh_demand,
-            "features": self._refresh_features,
-            "publish": self._publish,
-        }
-        for name, stage in stages.items():
-            if not self._progress.has(f"{day}-{name}"):
-                log.info("%s: running the %s stage", day, name)
-                stage(since, day)
-                self._progress.record({"day": str(day), "stage": name}, f"{day}-{name}")
-        self._progress.record({"day": str(day)}, "day")
+        """Run the stages that have not reached ``day``, after finishing any day that was cut short."""
+        begun = self._reached("poll")
+        if begun is not None and begun < day and begun != self._reached("publish"):
+            self.run_day(begun)
+
+        def poll_and_demand() -> None:
+            self._advance("poll", day, self._ingest_poll)
+            self._advance("demand", day, self._refresh_demand)
+
+        weather = partial(self._advance, "weather", day, self._ingest_weather)
+        concurrently(self._workspace.spark, [poll_and_demand, weather])
+        self._advance("features", day, lambda _: self._refresh_features())
+        self._advance("publish", day, lambda _: self._publish(day))
 
     def run_polled_days(self) -> None:
         """Run every day on which the station service was polled, in order."""
@@ -96,36 +108,41 @@ class DailyCycle:
         """
         return self._published.read()
 
-    def _landed(self, instant: str, since: date | None, day: date) -> Column:
-        zone = self._workspace.settings.time_zone
-        by_then = F.col(instant) < end_of_day(day, zone)
-        return by_then if since is None else by_then & (F.col(instant) >= end_of_day(since, zone))
+    def _progress(self, stage: str) -> Journal:
+        return Journal(self._workspace.spark, f"{self._workspace.root}/daily_cycle/{stage}")
 
-    def _ingest(self, since: date | None, day: date) -> None:
-        workspace, is_new = self._workspace, self._landed("fetched_at", since, day)
+    def _reached(self, stage: str) -> date | None:
+        entry = self._progress(stage).latest()
+        return date.fromisoformat(entry["day"]) if entry else None
 
-        def ingest_weather() -> None:
-            new = self._weather_payloads.where(is_new)
-            if not new.where("kind = 'archive'").isEmpty():
-                known = self._weather_payloads.where(self._landed("fetched_at", None, day))
-                refresh_observations(workspace, known)
-            upsert_forecasts(workspace, new)
+    def _advance(self, stage: str, day: date, work: Callable[[_Stretch], None]) -> None:
+        reached = self._reached(stage)
+        if reached is None or reached < day:
+            log.info("%s: running the %s stage", day, stage)
+            work(_Stretch(reached, day, self._workspace.settings.time_zone))
+            self._progress(stage).record({"day": str(day)})
 
-        concurrently(
-            workspace.spark,
-            [lambda: store_daily_snapshots(workspace, self._feeds.where(is_new)), ingest_weather],
-        )
+    def _ingest_poll(self, stretch: _Stretch) -> None:
+        store_daily_snapshots(self._workspace, self._feeds.where(stretch.covers("fetched_at")))
+
+    def _ingest_weather(self, stretch: _Stretch) -> None:
+        new = self._weather_payloads.where(stretch.covers("fetched_at"))
+        if not new.where("kind = 'archive'").isEmpty():
+            # A day at the edge of a new archive is completed by an older one.
+            known = self._weather_payloads.where(stretch.has_seen("fetched_at"))
+            refresh_observations(self._workspace, known)
+        upsert_forecasts(self._workspace, new)
 
-    def _refresh_demand(self, since: date | None, day: date) -> None:
+    def _refresh_demand(self, stretch: _Stretch) -> None:
         snapshots = with_live_snapshots(self._workspace, self._snapshots)
         delivery = Delivery(
-            name=f"cycle-{day}",
-            arrived=snapshots.where(self._landed("timestamp", since, day)),
-            received=snapshots.where(self._landed("timestamp", None, day)),
+            name=f"cycle-{stretch.last_day}",
+            arrived=snapshots.where(stretch.covers("timestamp")),
+            received=snapshots.where(stretch.has_seen("timestamp")),
         )
         refresh_demand(self._workspace, delivery, self._zones)
 
-    def _refresh_features(self, since: date | None, day: date) -> None:
+    def _refresh_features(self) -> None:
         workspace = self._workspace
         run_feature_job(workspace, workspace.district_demand.read(), stored_weather(workspace))
 
@@ -134,7 +151,7 @@ class DailyCycle:
         ensure_serving_model(self._workspace, self._boosting)
         return self._workspace.models.load()
 
-    def _publish(self, since: date | None, day: date) -> None:
+    def _publish(self, day: date) -> None:
         workspace = self._workspace
         features = workspace.features.read()
         # If all of today's polls failed, the latest inputs describe an earlier day.

@@ -68,15 +68,16 @@ def run_demand_job(
     Returns:
         The stored rentals and active stations per district and day.
     """
-    demand, _, loaded = concurrently(
+
+    def summarise_and_store_weather() -> None:
+        loaded = dataset_summary(snapshots, workspace.settings).first()
+        log.info("Loaded %d snapshots of %d stations, from %s to %s", *loaded)
+        load_or_build_weather(workspace, weather_payloads, loaded.first_date, loaded.last_date)
+
+    demand, _ = concurrently(
         workspace.spark,
-        [
-            lambda: rebuild_demand(workspace, snapshots, zones),
-            lambda: load_or_build_weather(workspace, snapshots, weather_payloads),
-            lambda: dataset_summary(snapshots, workspace.settings).first(),
-        ],
+        [lambda: rebuild_demand(workspace, snapshots, zones), summarise_and_store_weather],
     )
-    log.info("Loaded %d snapshots of %d stations, from %s to %s", *loaded)
     if with_reports:
         store_reports(workspace, snapshots)
     return demand

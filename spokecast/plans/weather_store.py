@@ -1,12 +1,12 @@
 """Keeping the stored daily weather: built once, then extended by forecasts and observations."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.operators.keyed import greatest_per_key
-from spokecast.operators.quality import dataset_summary
 from spokecast.operators.weather import (
     RECENCY,
     complete_days,
@@ -44,19 +44,20 @@ def seed_weather(workspace: Workspace, daily: DataFrame) -> None:
     workspace.weather.overwrite(_from_source(daily, "history"))
 
 
-def load_or_build_weather(workspace: Workspace, snapshots: DataFrame, payloads: DataFrame) -> DataFrame:
-    """The stored weather; if there is none, it is first built for the snapshots' UTC dates.
+def load_or_build_weather(
+    workspace: Workspace, payloads: DataFrame, first_date: date | None, last_date: date | None
+) -> DataFrame:
+    """The stored weather; if there is none, it is first built from the archives of these UTC dates.
 
     A stored table is reused whatever its span. Extend it with ``refresh_observations``.
     """
     if workspace.weather.exists():
         log.info("Reusing the daily weather in %s", workspace.weather.path)
     else:
-        span = dataset_summary(snapshots, workspace.settings).select("first_date", "last_date").first()
-        in_span = F.col("timestamp").cast("date").between(*map(F.lit, span))
+        in_span = F.col("timestamp").cast("date").between(first_date, last_date)
         hourly = observed_readings(payloads, workspace.settings).where(in_span)
         seed_weather(workspace, daily_weather(hourly))
-        log.info("Stored the daily weather from %s to %s", *span)
+        log.info("Stored the daily weather from %s to %s", first_date, last_date)
     return stored_weather(workspace)
 
 

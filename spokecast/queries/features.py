@@ -40,7 +40,7 @@ def outage_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday, month, weekend, holiday, season and daylight of every date with demand."""
-    return features.with_calendar(read_table(spark, data_dir, "district_demand").select("date").distinct())
+    return features.calendar_table(read_table(spark, data_dir, "district_demand"))
 
 
 def demand_history_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.operators import weather
-from spokecast.operators.quality import compare_batches
+from spokecast.operators.quality import compare_batches, dataset_summary
 from spokecast.plans import weather_store
 from spokecast.plans.workspace import Workspace
 from spokecast.schemas import WEATHER_COLUMNS
@@ -66,9 +66,11 @@ def weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_cache_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, store and return the home city's daily weather for the snapshots' time span."""
-    snapshots = read_table(spark, data_dir, "station_snapshots")
+    summary = dataset_summary(read_table(spark, data_dir, "station_snapshots"))
+    span = summary.select("first_date", "last_date").first()
     payloads = read_home_weather(spark, data_dir)
-    return weather_store.load_or_build_weather(Workspace.fresh(spark), snapshots, payloads).drop("city_id")
+    stored = weather_store.load_or_build_weather(Workspace.fresh(spark), payloads, *span)
+    return stored.drop("city_id")
 
 
 def weather_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

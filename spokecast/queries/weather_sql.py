@@ -104,11 +104,16 @@ WHERE timestamp::DATE BETWEEN (SELECT first_date FROM ({DATASET_SUMMARY}))
 
 HOME_WEATHER = f"SELECT date, {_NINE} FROM ({_summarised(_HOME_READINGS, 'date')})"
 
+NEWEST_FORECASTS = f"""
+SELECT city_id, date, {_NINE} FROM ({TOMORROW_WEATHER})
+QUALIFY row_number() OVER (PARTITION BY city_id, date {_NEWEST_FIRST}) = 1
+"""
+
 WEATHER_WITH_FORECASTS = f"""
-SELECT city_id, date, {_NINE}
-FROM (({TOMORROW_WEATHER}) UNION ALL BY NAME ({STORED_WEATHER}))
-QUALIFY row_number() OVER (
-    PARTITION BY city_id, date ORDER BY fetched_at DESC NULLS LAST, payload_id DESC) = 1
+WITH newest AS ({NEWEST_FORECASTS})
+SELECT * FROM ({STORED_WEATHER}) ANTI JOIN newest USING (city_id, date)
+UNION ALL
+SELECT * FROM newest
 """
 
 WEATHER_WITH_OBSERVATIONS = f"""

@@ -1,8 +1,10 @@
 """A folder of delivered snapshot files."""
 
 import logging
+from pathlib import PurePosixPath
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.operators.snapshots import keep_systems
@@ -13,8 +15,15 @@ from spokecast.sources.tables import without_nan
 
 log = logging.getLogger(__name__)
 
-# The delivery in a file's path: the file itself, or the folder that holds it as a part.
-_DELIVERY = r"([^/]+\.parquet)(/[^/]+)?$"
+
+def _delivery_name(folder: str) -> Column:
+    """The entry of ``folder`` that a row was read from: its file, or the subfolder with its file."""
+    parent = F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
+    in_subfolder = parent.endswith(".parquet") & (parent != quote(PurePosixPath(folder).name))
+    name = F.when(in_subfolder, parent).otherwise(F.col("_metadata.file_name"))
+    # Paths arrive percent-encoded, but a plus sign in them stands for itself.
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)
 
 
 def read_snapshot_folder(
@@ -42,12 +51,7 @@ def read_snapshot_folder(
 
     schema = SNAPSHOT.replace("timestamp_ntz", "bigint") if nanoseconds else SNAPSHOT
     rows = spark.read.schema(schema).parquet(f"{folder}/*.parquet", pathGlobFilter="*.parquet")
-    if folder.rstrip("/").endswith(".parquet"):
-        delivery = F.col("_metadata.file_name")
-    else:
-        delivery = F.regexp_extract("_metadata.file_path", _DELIVERY, 1)
-    # Paths arrive percent-encoded, but a plus sign in them stands for itself.
-    rows = rows.withColumn("source_file", F.url_decode(F.replace(delivery, F.lit("+"), F.lit("%2B"))))
+    rows = rows.withColumn("source_file", _delivery_name(folder))
     if nanoseconds:
         instant = "timestampadd(MICROSECOND, timestamp DIV 1000, TIMESTAMP_NTZ'1970-01-01')"
         rows = rows.withColumn("timestamp", F.expr(instant))
