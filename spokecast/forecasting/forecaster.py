@@ -127,7 +127,8 @@ def split_off_last_days(train: DataFrame, end: date, days: int) -> tuple[DataFra
     return train.where(earlier), train.where(~earlier)
 
 
-def _fit_trees(data: TrainingSet, boosting: Boosting, count: int) -> Forecaster:
+def fit_trees(data: TrainingSet, boosting: Boosting, count: int) -> Forecaster:
+    """Fit exactly ``count`` trees."""
     # MLlib cuts the growing lineage every ten trees once the context has a checkpoint folder.
     checkpoint_root(data.train.sparkSession)
     fraction = boosting.feature_fraction
@@ -164,11 +165,11 @@ def grow(data: TrainingSet, boosting: Boosting) -> tuple[Forecaster, list[float]
     start of the next.
     """
     if data.holdout is None:
-        return _fit_trees(data, boosting, boosting.max_trees), []
+        return fit_trees(data, boosting, boosting.max_trees), []
     length = boosting.patience
     while True:
         length = min(3 * length, boosting.max_trees)
-        forecaster = _fit_trees(data, boosting, length)
+        forecaster = fit_trees(data, boosting, length)
         errors = rmse_by_size(forecaster, data.holdout)
         stop = stopping_point(errors, boosting.patience)
         if stop.stalled or length == boosting.max_trees:

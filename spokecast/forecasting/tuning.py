@@ -38,7 +38,8 @@ def draw_settings(base: Boosting, count: int) -> list[Boosting]:
     return [
         replace(
             base,
-            num_leaves=draws.randint(20, 500),
+            # Only the depth matters to the trees, so each depth gets a like share of the draws.
+            num_leaves=round(log_uniform(20, 500)),
             learning_rate=log_uniform(0.01, 0.2),
             feature_fraction=draws.uniform(0.5, 1.0),
             bagging_fraction=draws.uniform(0.5, 1.0),

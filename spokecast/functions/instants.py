@@ -1,7 +1,9 @@
 """Arithmetic on instants. They are ``timestamp_ntz`` in UTC; the session's zone plays no part."""
 
+import operator
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
 from itertools import groupby
 from zoneinfo import ZoneInfo
 
@@ -37,10 +39,18 @@ def local_date(instant: str, time_zone: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(wall_clock) / _DAY_SECONDS).cast("int"))
 
 
-def end_of_day(day: date, time_zone: str) -> Column:
-    """The instant at which a local date ends, as a constant that filters can push down."""
-    end = datetime.combine(day + timedelta(days=1), time(), ZoneInfo(time_zone)).astimezone(UTC)
-    return F.expr(f"TIMESTAMP_NTZ'{end:%Y-%m-%d %H:%M:%S}'")
+def within_days(instant: str, first: date | None, last: date, time_zone: str) -> Column:
+    """Whether an instant falls on the local dates ``first``, if given, through ``last``.
+
+    The bounds are constants, so Parquet statistics can skip the files that lie outside them.
+    """
+
+    def midnight(day: date) -> str:
+        utc = datetime.combine(day, time(), ZoneInfo(time_zone)).astimezone(UTC)
+        return f"TIMESTAMP_NTZ'{utc.replace(tzinfo=None)}'"
+
+    by_the_end = f"{instant} < {midnight(last + timedelta(days=1))}"
+    return F.expr(by_the_end if first is None else f"{instant} >= {midnight(first)} AND {by_the_end}")
 
 
 def utc_month(instant: str) -> Column:
@@ -48,14 +58,15 @@ def utc_month(instant: str) -> Column:
     return F.expr(f"trunc(CAST({instant} AS DATE), 'month')")
 
 
-def hours_in_day(day: str, time_zone: str) -> Column:
-    """The length of a local date: 24 hours, or 23 or 25 when the clocks change."""
+def midnight_seconds(day: str, time_zone: str) -> Column:
+    """Seconds since 1970 at which a local date begins."""
+    wall_clock = F.expr(f"timestamp_seconds(unix_date({day}) * {_DAY_SECONDS}L)")
+    return F.unix_seconds(F.to_utc_timestamp(wall_clock, time_zone))
 
-    def midnight(days_later: int) -> Column:
-        wall_clock = F.expr(f"timestamp_seconds((unix_date({day}) + {days_later}L) * {_DAY_SECONDS})")
-        return F.unix_seconds(F.to_utc_timestamp(wall_clock, time_zone))
 
-    return (midnight(1) - midnight(0)) / 3600
+def hours_in_day(day: str, time_zone: str) -> Column:
+    """The length of a local date: 24 hours, or 23 or 25 when the clocks change."""
+    return (midnight_seconds(f"{day} + 1", time_zone) - midnight_seconds(day, time_zone)) / 3600
 
 
 def on_dates(day: str, dates: Iterable[date]) -> Column:
@@ -64,14 +75,8 @@ def on_dates(day: str, dates: Iterable[date]) -> Column:
     return F.expr(f"{day} IN ({listed})" if listed else "false")
 
 
-def near_dates(instant: str, dates: Iterable[date]) -> Column:
-    """A coarse test, which Parquet statistics can answer, for falling on one of the local dates.
-
-    It holds for every instant of these dates in any time zone, and takes one range per month.
-    """
-    ranges = []
-    for _, month in groupby(sorted(dates), key=lambda each: (each.year, each.month)):
-        days = list(month)
-        start, end = days[0] - timedelta(days=1), days[-1] + timedelta(days=2)
-        ranges.append(f"{instant} >= TIMESTAMP_NTZ'{start}' AND {instant} < TIMESTAMP_NTZ'{end}'")
-    return F.expr(" OR ".join(ranges) or "false")
+def near_dates(instant: str, dates: Iterable[date], time_zone: str) -> Column:
+    """A coarse ``within_days`` for any set of local dates, with one range for each month of them."""
+    months = (list(days) for _, days in groupby(sorted(dates), key=lambda day: (day.year, day.month)))
+    ranges = (within_days(instant, days[0], days[-1], time_zone) for days in months)
+    return reduce(operator.or_, ranges, F.lit(False))

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokecast.functions.statistics import sample_std
+from spokecast.functions.values import all_present
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# Neighbouring buckets differ by 0.02%, so a group has tens of thousands of them at any row count.
-_BUCKETS_PER_DOUBLING = 4096
+# Neighbouring buckets differ by 0.14%, so a group has some thousands of them at any row count.
+_BUCKETS_PER_DOUBLING = 512
 
 # Estimates are off by at most one ten-thousandth of the ranks.
 _SKETCH_ACCURACY = 10_000
@@ -101,11 +102,13 @@ def exact_quantiles(
 ) -> DataFrame:
     """``n`` and the named quantiles per non-null key, for a column of mostly distinct values.
 
-    A first pass counts the values in narrow logarithmic buckets, which tells in which buckets the
-    wanted ranks lie. The second pass sorts the distinct values of those buckets alone.
+    Counting the values in narrow logarithmic buckets tells in which buckets the wanted ranks lie.
+    Only the distinct values of those buckets are sorted, each bucket in a task of its own.
     """
-    bucket = f"floor(signum({value}) * log2(1 + abs({value})) * {_BUCKETS_PER_DOUBLING}) AS bucket"
-    values = rows.where(F.col(value).isNotNull()).selectExpr(*keys, value, bucket)
+    # A bucket that cannot be null gives the join no filter to push down, so both uses of the
+    # counted values stay the same plan and share one computation.
+    bucket = f"nvl(floor(signum({value}) * log2(1 + abs({value})) * {_BUCKETS_PER_DOUBLING}), 0) AS bucket"
+    values = rows.where(all_present((*keys, value))).groupBy(*keys, value).count().selectExpr("*", bucket)
 
     group = Window.partitionBy(*keys)
     holds_a_rank = " OR ".join(
@@ -114,7 +117,7 @@ def exact_quantiles(
     )
     wanted = (
         values.groupBy(*keys, "bucket")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .withColumns(
             {
                 "below": F.sum("count").over(group.orderBy("bucket")) - F.col("count"),
@@ -127,9 +130,7 @@ def exact_quantiles(
 
     in_bucket = Window.partitionBy(*keys, "bucket").orderBy(value)
     return (
-        values.groupBy(*keys, "bucket", value)
-        .count()
-        .join(wanted, [*keys, "bucket"])
+        values.join(wanted, [*keys, "bucket"])
         .withColumn("rank", F.col("below") + F.sum("count").over(in_bucket))
         .groupBy(*keys)
         .agg(

@@ -40,9 +40,10 @@ def outage_days(demand: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def outage_summary(outages: DataFrame) -> DataFrame:
-    """Each city's threshold and number of masked dates, from ``outage_days``."""
+    """One row per city from ``outage_days``: its threshold, and the number and list of masked dates."""
     return outages.groupBy("city_id", "threshold").agg(
-        F.count("*").alias("dates"), F.count_if("is_outage").alias("masked_dates")
+        F.count_if("is_outage").alias("masked_dates"),
+        F.expr("sort_array(collect_list(IF(is_outage, date, NULL))) AS dates"),
     )
 
 
@@ -103,6 +104,12 @@ def with_demand_history(demand: DataFrame) -> DataFrame:
     return with_history(rates, "relative_demand", targets=("relative_demand", "rentals"))
 
 
+def latest_rows(demand: DataFrame) -> DataFrame:
+    """Each district's last row and the earlier ones that its history features look back on."""
+    age = F.expr("row_number() OVER (PARTITION BY city_id, district ORDER BY date DESC)")
+    return demand.withColumn("age", age).where(F.col("age") <= 1 + max(*LAGS, *ROLLING_SPANS)).drop("age")
+
+
 def build_features(
     demand: DataFrame,
     weather: DataFrame,
@@ -115,7 +122,7 @@ def build_features(
         demand: Rentals and active stations per city, district and date.
         weather: Daily weather per city and date.
         settings: Gives the calendar and the outage quantile.
-        outages: The result of ``outage_days``, if the caller has it already.
+        outages: ``is_outage`` by city and date, if the caller has it already.
     """
     outages = outage_days(demand, settings) if outages is None else outages
     masked = mask_outages(demand, outages.where("is_outage"))

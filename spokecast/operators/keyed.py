@@ -22,11 +22,9 @@ def require_same_columns(stored: StructType, updates: StructType) -> None:
         )
 
 
-def upsert_by_key(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Updates replace the stored rows with their keys as a whole, nulls too, or are inserted."""
-    require_same_columns(stored.schema, updates.schema)
-    survivors = stored.join(updates.select(*keys).distinct(), list(keys), "left_anti")
-    return survivors.unionByName(updates).select(*stored.columns)
+def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys do not occur in ``others``."""
+    return rows.join(others.select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

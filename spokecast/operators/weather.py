@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokecast.functions.instants import from_epoch_seconds, hours_in_day, local_date
+from spokecast.functions.instants import hours_in_day, local_date, midnight_seconds
+from spokecast.operators.hourly_weather import expand_hourly_weather, payload_problem, readings
 from spokecast.operators.keyed import greatest_per_key
 from spokecast.schemas import CITY_DAY, WEATHER_COLUMNS, WEATHER_MEASURES
 from spokecast.settings import DEFAULTS, Settings
-from spokecast.sources.rejects import report_rejects
-from spokecast.sources.weather_payloads import expand_hourly_weather, payload_problem, readings
 
 # Of two payloads that cover the same time, the one that is last in this order counts.
 RECENCY = ("fetched_at", "payload_id")
@@ -63,9 +62,8 @@ def rain_hours(payloads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def _is_tomorrow(settings: Settings) -> Column:
-    zone = settings.time_zone
-    return F.datediff(local_date("timestamp", zone), local_date("fetched_at", zone)) == 1
+def _day_after_fetch(settings: Settings) -> Column:
+    return F.date_add(local_date("fetched_at", settings.time_zone), 1)
 
 
 def tomorrow_weather(payloads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -75,21 +73,26 @@ def tomorrow_weather(payloads: DataFrame, settings: Settings = DEFAULTS) -> Data
     """
     return (
         expand_hourly_weather(payloads.where("kind = 'forecast'"), settings)
-        .where(_is_tomorrow(settings))
+        .where(F.col("date") == _day_after_fetch(settings))
         .groupBy("payload_id", "city_id", "fetched_at", "date")
         .agg(*_daily_summary())
     )
 
 
-def report_unused_forecasts(payloads: DataFrame, settings: Settings = DEFAULTS) -> dict[str, int]:
-    """Warn about the forecasts that ``tomorrow_weather`` leaves out, and count them by reason."""
-    checked = payloads.where("kind = 'forecast'").withColumn("problem", payload_problem())
-    instants = checked.selectExpr(
-        "*", "posexplode_outer(IF(problem IS NULL, weather_code, NULL)) AS (position, code)"
-    ).withColumn("timestamp", from_epoch_seconds("start_s + position * step_s"))
-    stale = F.when(F.count_if(_is_tomorrow(settings)) == 0, "no reading for tomorrow")
-    reasons = instants.groupBy("payload_id").agg(F.coalesce(F.max("problem"), stale).alias("problem"))
-    return report_rejects(reasons, "payload_id", "forecasts")
+def check_forecasts(payloads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each forecast's ``payload_id``, and the ``problem`` if ``tomorrow_weather`` leaves it out."""
+    bounds = {
+        "opens_s": midnight_seconds("tomorrow", settings.time_zone),
+        "closes_s": midnight_seconds("tomorrow + 1", settings.time_zone),
+    }
+    first_instant = "greatest(start_s, opens_s + pmod(start_s - opens_s, greatest(step_s, 1)))"
+    stale = F.expr(f"IF({first_instant} >= least(end_s, closes_s), 'no reading for tomorrow', NULL)")
+    return (
+        payloads.where("kind = 'forecast'")
+        .withColumn("tomorrow", _day_after_fetch(settings))
+        .withColumns(bounds)
+        .select("payload_id", F.coalesce(payload_problem(), stale).alias("problem"))
+    )
 
 
 def newest_forecasts(payloads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spokecast.forecasting.boosting import Boosting
 from spokecast.forecasting.forecaster import Forecaster
-from spokecast.functions.instants import end_of_day, local_date
+from spokecast.functions.instants import local_date, within_days
 from spokecast.operators.modelling import serving_rows
 from spokecast.operators.snapshots import keep_systems
 from spokecast.plans.demand_refresh import Delivery, refresh_demand
@@ -30,19 +30,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class _Stretch:
-    """The local days that a stage has to catch up on: all those after ``after`` up to ``last_day``."""
+    """The local days that a stage has to catch up on; without a first day, all of history."""
 
-    after: date | None
+    first_day: date | None
     last_day: date
     time_zone: str
 
-    def has_seen(self, instant: str) -> Column:
-        return F.col(instant) < end_of_day(self.last_day, self.time_zone)
-
     def covers(self, instant: str) -> Column:
-        if self.after is None:
-            return self.has_seen(instant)
-        return self.has_seen(instant) & (F.col(instant) >= end_of_day(self.after, self.time_zone))
+        return within_days(instant, self.first_day, self.last_day, self.time_zone)
+
+    def has_seen(self, instant: str) -> Column:
+        return within_days(instant, None, self.last_day, self.time_zone)
 
 
 class DailyCycle:
@@ -119,7 +117,8 @@ class DailyCycle:
         reached = self._reached(stage)
         if reached is None or reached < day:
             log.info("%s: running the %s stage", day, stage)
-            work(_Stretch(reached, day, self._workspace.settings.time_zone))
+            first_day = None if reached is None else reached + timedelta(days=1)
+            work(_Stretch(first_day, day, self._workspace.settings.time_zone))
             self._progress(stage).record({"day": str(day)})
 
     def _ingest_poll(self, stretch: _Stretch) -> None:

@@ -39,12 +39,17 @@ def store_district_demand(
     return workspace.district_demand.overwrite(ordered, label)
 
 
+def rebuild_station_days(workspace: Workspace, snapshots: DataFrame) -> DataFrame:
+    """Replace the stored rentals per station and day, and return them."""
+    return workspace.station_days.overwrite(station_daily_demand(snapshots, workspace.settings))
+
+
 def rebuild_demand(workspace: Workspace, snapshots: DataFrame, zones: DataFrame) -> DataFrame:
     """Replace the stored station-days, stations and district-days, and return the last.
 
     The snapshots are shuffled once; all later steps read the far smaller station-days.
     """
-    station_days = workspace.station_days.overwrite(station_daily_demand(snapshots, workspace.settings))
+    station_days = rebuild_station_days(workspace, snapshots)
     stations = store_stations(workspace, station_days, zones)
     return store_district_demand(workspace, district_daily_demand(station_days, stations))
 

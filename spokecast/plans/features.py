@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from spokecast.operators.features import build_features, outage_days, outage_summary
 from spokecast.operators.modelling import is_complete
 from spokecast.plans.workspace import Workspace
-from spokecast.session import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -16,22 +15,20 @@ log = logging.getLogger(__name__)
 def run_feature_job(workspace: Workspace, demand: DataFrame, weather: DataFrame) -> DataFrame:
     """Replace the stored feature matrix and return it.
 
-    Each city's outage threshold and number of masked dates go to the report ``outages``.
+    Each city's outage threshold and masked dates go to the report ``outages``.
     """
-    outages = outage_days(demand, workspace.settings)
-    row_counts, outage_counts = Observation(), Observation()
-    features = build_features(demand, weather, workspace.settings, outages).observe(
-        row_counts, F.count("*").alias("total"), F.count_if(is_complete()).alias("complete")
-    )
-    summary = outage_summary(outages).observe(
+    outage_counts, row_counts = Observation(), Observation()
+    summary = outage_summary(outage_days(demand, workspace.settings)).observe(
         outage_counts, F.count("*").alias("cities"), F.expr("nvl(sum(masked_dates), 0) AS masked")
     )
     report = workspace.report("outages")
-    stored, _ = concurrently(
-        workspace.spark,
-        [lambda: workspace.features.overwrite(features), lambda: report.overwrite(summary)],
+    outages = report.overwrite(summary).selectExpr("city_id", "explode(dates) AS date", "true AS is_outage")
+    log.info("Masking %(masked)d outage dates in %(cities)d cities", outage_counts.get)
+    log.info("Each city's outage threshold and dates are in %s", report.path)
+
+    features = build_features(demand, weather, workspace.settings, outages).observe(
+        row_counts, F.count("*").alias("total"), F.count_if(is_complete()).alias("complete")
     )
-    log.info("Masked %(masked)d outage dates in %(cities)d cities", outage_counts.get)
-    log.info("Each city's outage threshold is in %s", report.path)
+    stored = workspace.features.overwrite(features)
     log.info("Stored %(total)d feature rows, %(complete)d of them complete", row_counts.get)
     return stored

@@ -1,7 +1,6 @@
 """The live job: keep one station poll per day, and tomorrow's weather forecast."""
 
 import logging
-from collections.abc import Sequence
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
@@ -9,22 +8,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.functions.instants import local_date, near_dates, on_dates
+from spokecast.functions.instants import local_date, within_days
 from spokecast.plans.weather_store import upsert_forecasts
 from spokecast.plans.workspace import Workspace
+from spokecast.session import concurrently
 from spokecast.settings import Settings
 from spokecast.sources.station_feeds import parse_station_feed, poll_outcomes
 
 log = logging.getLogger(__name__)
 
 
-def fetched_on(payloads: DataFrame, days: Sequence[date], settings: Settings) -> DataFrame:
-    """The payloads that were fetched on these local dates."""
-    nearby = payloads.where(near_dates("fetched_at", days))
-    dated = nearby.withColumn("day", local_date("fetched_at", settings.time_zone))
-    return dated.where(on_dates("day", days)).drop("day")
-
-
 def _first_usable_polls(feeds: DataFrame, settings: Settings) -> dict[str, str]:
     """The time of each day's earliest poll with a usable payload. Logs what failed on the way."""
     days = (
@@ -67,7 +60,7 @@ def store_daily_snapshots(workspace: Workspace, feeds: DataFrame) -> None:
 def run_ingest_job(
     workspace: Workspace, feeds: DataFrame, weather_payloads: DataFrame, day: date | None = None
 ) -> DataFrame:
-    """Store the day's station snapshot, then merge the forecast for the day after.
+    """Store the day's station snapshot, and merge the forecast for the day after.
 
     A forecast can be made up for later and a snapshot cannot, so failing weather only warns.
 
@@ -80,15 +73,22 @@ def run_ingest_job(
     Returns:
         All stored live snapshots.
     """
-    if day is not None:
-        feeds = fetched_on(feeds, [day], workspace.settings)
-    store_daily_snapshots(workspace, feeds)
-    try:
-        if day is not None:
-            weather_payloads = fetched_on(weather_payloads, [day], workspace.settings)
-        upsert_forecasts(workspace, weather_payloads)
-    except (PySparkException, Py4JJavaError, OSError, ValueError) as failure:
-        log.warning("The weather forecast was not stored: %s", failure)
+
+    def of_the_day(payloads: DataFrame) -> DataFrame:
+        if day is None:
+            return payloads
+        return payloads.where(within_days("fetched_at", day, day, workspace.settings.time_zone))
+
+    def store_forecast() -> None:
+        try:
+            upsert_forecasts(workspace, of_the_day(weather_payloads))
+        except (PySparkException, Py4JJavaError, OSError, ValueError) as failure:
+            log.warning("The weather forecast was not stored: %s", failure)
+
+    def store_poll() -> None:
+        store_daily_snapshots(workspace, of_the_day(feeds))
+
+    concurrently(workspace.spark, [store_poll, store_forecast])
     return workspace.live_snapshots.read()
 
 

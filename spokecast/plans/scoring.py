@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from spokecast.forecasting.forecaster import Forecaster
 from spokecast.operators.evaluation import district_scorecard, headline_metrics
-from spokecast.operators.features import build_features
+from spokecast.operators.features import build_features, latest_rows, outage_days
 from spokecast.operators.modelling import serving_rows
 from spokecast.plans.training import stored_modelling_rows
 from spokecast.plans.weather_store import stored_weather, upsert_forecasts
@@ -38,8 +38,11 @@ def run_scoring_job(workspace: Workspace) -> DataFrame:
 def prepare_serving_rows(workspace: Workspace, demand: DataFrame, payloads: DataFrame) -> DataFrame:
     """Merge the newest forecasts into the stored weather, then derive each city's latest inputs."""
     upsert_forecasts(workspace, payloads)
-    features = build_features(demand, stored_weather(workspace), workspace.settings)
-    return serving_rows(features, demand, workspace.settings)
+    settings = workspace.settings
+    # Outages are judged on a city's whole history; everything else needs the last two weeks only.
+    outages = outage_days(demand, settings)
+    features = build_features(latest_rows(demand), stored_weather(workspace), settings, outages)
+    return serving_rows(features, demand, settings)
 
 
 def forecast_next_day(forecaster: Forecaster, serving: DataFrame) -> DataFrame:

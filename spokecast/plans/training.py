@@ -5,14 +5,15 @@ a little. With ``holdout_days`` the last days of the training period decide inst
 """
 
 import logging
-from dataclasses import asdict, replace
+from contextlib import nullcontext
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.forecasting import backtest, diagnostics, tuning
 from spokecast.forecasting.boosting import Boosting
-from spokecast.forecasting.forecaster import Forecaster, fit, split_off_last_days, training_set
+from spokecast.forecasting.forecaster import Forecaster, fit, fit_trees, split_off_last_days, training_set
 from spokecast.operators.evaluation import ERROR_METRICS, district_scorecard, metrics, with_prediction
 from spokecast.operators.modelling import held_out_rows, modelling_rows, train_rows
 from spokecast.plans.runs import record_runs
@@ -69,19 +70,16 @@ def _fit_tuned(
     if holdout_days is not None:
         train, holdout = split_off_last_days(train, workspace.settings.split_date, holdout_days)
     with training_set(train, holdout) as data:
-        tried = tuning.search(data, boosting, trials)
-    best = tuning.best_trial(tried)
-    log.info("The best of %d trials has RMSE %.4f with %s", trials, best.rmse, best.boosting)
-
-    def refit() -> Forecaster:
-        with training_set(train_rows(rows)) as data:
-            return fit(data, replace(best.boosting, max_trees=best.best_iteration))
-
-    def report() -> None:
-        history = tuning.trial_history(workspace.spark, tried, _measure_baseline(holdout)["rmse_rel"])
+        tried, baseline = concurrently(
+            workspace.spark,
+            [lambda: tuning.search(data, boosting, trials), lambda: _measure_baseline(holdout)],
+        )
+        history = tuning.trial_history(workspace.spark, tried, baseline["rmse_rel"])
         workspace.report("trials").overwrite(history)
-
-    return concurrently(workspace.spark, [refit, report])[0]
+        best = tuning.best_trial(tried)
+        log.info("The best of %d trials has RMSE %.4f with %s", trials, best.rmse, best.boosting)
+        with nullcontext(data) if holdout_days is None else training_set(train_rows(rows)) as all_rows:
+            return fit_trees(all_rows, best.boosting, best.best_iteration)
 
 
 def _save_and_evaluate(workspace: Workspace, run_name: str, forecaster: Forecaster) -> dict:

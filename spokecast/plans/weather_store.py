@@ -13,10 +13,11 @@ from spokecast.operators.weather import (
     daily_weather,
     newest_forecasts,
     observed_readings,
-    report_unused_forecasts,
 )
 from spokecast.plans.workspace import Workspace
 from spokecast.schemas import CITY_DAY, WEATHER_COLUMNS
+from spokecast.session import concurrently
+from spokecast.sources.weather_payloads import report_unused_forecasts
 
 log = logging.getLogger(__name__)
 
@@ -71,9 +72,14 @@ def upsert_forecasts(workspace: Workspace, payloads: DataFrame) -> None:
     A forecast replaces its day's whole row, unless that holds a newer forecast or an observation.
     Payloads may therefore come in any order and any number of times.
     """
-    report_unused_forecasts(payloads, workspace.settings)
-    forecasts = newest_forecasts(payloads, workspace.settings)
-    workspace.weather.merge(forecasts.withColumn("source", F.lit("forecast")), _strongest)
+    forecasts = newest_forecasts(payloads, workspace.settings).withColumn("source", F.lit("forecast"))
+    concurrently(
+        workspace.spark,
+        [
+            lambda: workspace.weather.merge(forecasts, _strongest),
+            lambda: report_unused_forecasts(payloads, workspace.settings),
+        ],
+    )
 
 
 def refresh_observations(workspace: Workspace, payloads: DataFrame) -> DataFrame:

@@ -29,14 +29,12 @@ class Workspace:
         self.spark = spark
         self.root = root.rstrip("/")
         self.settings = settings
-        self.by_period = f"date_format(date, '{settings.period_format}')"
-        self.by_city = f"pmod(xxhash64(city_id), {settings.city_buckets})"
 
         self.live_snapshots = self.table("live_snapshots", "snapshot_date")
-        self.station_days = self.table("station_days", self.by_period)
+        self.station_days = self.table("station_days", self.by_period())
         self.stations = self.table("stations")
         self.district_demand = self.table("district_demand")
-        self.weather = self.table("weather", self.by_period)
+        self.weather = self.table("weather", self.by_period())
         self.features = self.table("features")
         self.forecasts = self.table("forecasts", "forecast_date")
         self.runs = self.table("runs")
@@ -48,6 +46,14 @@ class Workspace:
         """An empty workspace below the session's shared checkpoint folder."""
         return cls(spark, fresh_folder(spark, "workspace"), settings)
 
+    def by_period(self, day: str = "date") -> str:
+        """The partitioning of a table by the month, or other period, of a date or instant."""
+        return f"date_format(CAST({day} AS DATE), '{self.settings.period_format}')"
+
+    def by_city(self) -> str:
+        """The partitioning of a table into buckets of cities."""
+        return f"pmod(xxhash64(city_id), {self.settings.city_buckets})"
+
     def table(self, name: str, partition: str | None = None) -> StoredTable:
         """The table of this name."""
         return StoredTable(self.spark, f"{self.root}/{name}", partition)

@@ -49,7 +49,7 @@ def calendar(demand: str) -> str:
 
 def with_history(rows: str, value: str) -> str:
     """SQL that adds the lags and rolling statistics of a column, and the next row's values."""
-    lags = [f"(lag({value}, {rows_back}) OVER days)::DOUBLE AS lag_{rows_back}d" for rows_back in (1, 2, 7, 14)]
+    lags = [f"(lag({value}, {back}) OVER days)::DOUBLE AS lag_{back}d" for back in (1, 2, 7, 14)]
     rolling = []
     for span in (3, 7, 14):
         frame = f"OVER (days ROWS BETWEEN {span} PRECEDING AND 1 PRECEDING)"

@@ -15,7 +15,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.fresh(spark)
     payloads = stream_table(spark, data_dir, "station_feeds")
     feeds.start_feed_ingest(workspace, payloads).awaitTermination()
-    return workspace.table(feeds.TABLE).read()
+    return workspace.table(feeds.SNAPSHOTS).read()
 
 
 def stream_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokecast.operators import weather
+from spokecast.operators import hourly_weather, weather
 from spokecast.operators.quality import compare_batches, dataset_summary
 from spokecast.plans import weather_store
 from spokecast.plans.workspace import Workspace
@@ -26,7 +26,7 @@ def expand_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per usable payload and instant; the other payloads are reported."""
     payloads = _payloads(spark, data_dir)
     weather_payloads.report_unusable_weather(payloads)
-    return weather_payloads.expand_hourly_weather(payloads).drop("fetched_at")
+    return hourly_weather.expand_hourly_weather(payloads).drop("fetched_at")
 
 
 def weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def rain_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def tomorrow_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast as one row for the day after it was fetched; useless ones are reported."""
     payloads = _payloads(spark, data_dir)
-    weather.report_unused_forecasts(payloads)
+    weather_payloads.report_unused_forecasts(payloads)
     return weather.tomorrow_weather(payloads)
 
 

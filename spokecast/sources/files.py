@@ -56,22 +56,24 @@ class Journal:
 
     def has(self, label: str | None = None) -> bool:
         """Whether there is an entry with this label, or any entry if none is given."""
-        return bool(self._names(label))
+        return self._newest(label) is not None
 
     def latest(self, label: str | None = None) -> dict | None:
         """The newest entry with this label, or the newest of all if none is given."""
-        names = self._names(label)
-        return read_json(self._spark, f"{self._folder}/{names[-1]}") if names else None
+        name = self._newest(label)
+        return None if name is None else read_json(self._spark, f"{self._folder}/{name}")
 
     def record(self, entry: dict, label: str | None = None) -> None:
         """Add an entry."""
-        names = self._names()
-        number = int(names[-1].partition("+")[0]) + 1 if names else 1
+        newest = self._newest(None)
+        number = 1 if newest is None else int(newest.partition("+")[0]) + 1
         write_json(self._spark, f"{self._folder}/{number:010d}{self._ending(label or '')}", entry)
 
-    def _names(self, label: str | None = None) -> list[str]:
+    def _newest(self, label: str | None) -> str | None:
         ending = ".json" if label is None else self._ending(label)
-        return [name for name in list_names(self._spark, self._folder) if name.endswith(ending)]
+        file_system, pattern = _resolve(self._spark, f"{self._folder}/*{ending}")
+        by_name = file_system.globStatus(pattern)
+        return by_name[-1].getPath().getName() if by_name else None
 
     @staticmethod
     def _ending(label: str) -> str:

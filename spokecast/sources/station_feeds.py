@@ -10,9 +10,11 @@ from spokecast.settings import DEFAULTS, Settings
 from spokecast.sources.rejects import report_rejects
 
 # Declaring ``extra`` as a string keeps that free-form object as JSON text.
-_BODY = """struct<network: struct<stations: array<struct<
-    id: string, name: string, latitude: double, longitude: double,
-    free_bikes: int, empty_slots: bigint, extra: string>>>>"""
+_ENTRY = """id: string, name: string, latitude: double, longitude: double,
+    free_bikes: int, empty_slots: bigint, extra: string"""
+
+# Enough to count entries; the parser skips over the fields that are not declared.
+_BARE_ENTRY = "free_bikes: int"
 
 _PROBLEM = """CASE
     WHEN http_status IS NULL THEN 'no answer'
@@ -22,14 +24,15 @@ _PROBLEM = """CASE
 
 
 def distinct_payloads(feeds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The main systems' payloads, each once. On a stream, a copy is dropped however late it is."""
+    """The main systems' payloads, each once. Tasks drop their own copies before the shuffle."""
     return keep_systems(feeds, settings).dropDuplicates(["payload_id"])
 
 
-def check_payloads(feeds: DataFrame) -> DataFrame:
+def check_payloads(feeds: DataFrame, entry: str = _ENTRY) -> DataFrame:
     """Parse each body into ``stations``, or say in ``problem`` why the payload is unusable."""
+    body = f"struct<network: struct<stations: array<struct<{entry}>>>>"
     return (
-        feeds.withColumn("parsed", parse_whole_json("body", _BODY))
+        feeds.withColumn("parsed", parse_whole_json("body", body))
         .withColumn("problem", F.expr(_PROBLEM))
         .selectExpr(
             "payload_id",
@@ -66,27 +69,20 @@ def parse_station_feed(feeds: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 def report_unusable_feeds(feeds: DataFrame, settings: Settings = DEFAULTS) -> dict[str, int]:
     """Warn about the payloads that ``parse_station_feed`` skips, and count them by reason."""
-    checked = check_payloads(keep_systems(feeds, settings))
+    checked = check_payloads(distinct_payloads(feeds, settings), _BARE_ENTRY)
     return report_rejects(checked, "payload_id", "station payloads")
 
 
 def poll_outcomes(feeds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per poll and system: payloads, failures, stations, and whether the whole poll failed.
-
-    Payloads are reduced to their station count before copies are dropped, so no body is shuffled.
-    """
-    sizes = check_payloads(keep_systems(feeds, settings)).selectExpr(
-        "payload_id", "fetched_at", "tag", "array_size(stations) AS entries"
+    """Per poll and system: payloads, failures, stations, and whether the whole poll failed."""
+    sizes = check_payloads(distinct_payloads(feeds, settings), _BARE_ENTRY).selectExpr(
+        "fetched_at", "tag", "array_size(stations) AS entries"
     )
-    per_system = (
-        sizes.distinct()
-        .groupBy("fetched_at", "tag")
-        .agg(
-            local_date("fetched_at", settings.time_zone).alias("poll_date"),
-            F.expr("count(*) AS payloads"),
-            F.expr("count_if(entries IS NULL) AS failed"),
-            F.expr("coalesce(sum(entries), 0) AS stations"),
-        )
+    per_system = sizes.groupBy("fetched_at", "tag").agg(
+        local_date("fetched_at", settings.time_zone).alias("poll_date"),
+        F.expr("count(*) AS payloads"),
+        F.expr("count_if(entries IS NULL) AS failed"),
+        F.expr("coalesce(sum(entries), 0) AS stations"),
     )
     all_failed = F.expr("bool_and(failed = payloads)").over(Window.partitionBy("fetched_at"))
     return per_system.withColumn("poll_failed", all_failed)

@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokecast.operators.keyed import require_same_columns, upsert_by_key
+from spokecast.operators.keyed import require_same_columns, without_keys_of
 from spokecast.sources.files import Journal, list_names
 
 _WHOLE_TABLE = "all"
 
+# For each partition, the folders that hold its rows.
 Folders = dict[str, list[str]]
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def _together(kept: Folders, added: Folders) -> Folders:
+    return {name: kept.get(name, []) + folders for name, folders in added.items()}
 
 
 class StoredTable:
@@ -84,8 +90,7 @@ class StoredTable:
             return
         state = self._state_for(rows)
         written = self._write(state, rows)
-        grown = {name: state["folders"].get(name, []) + added for name, added in written.items()}
-        self._commit(state, written, grown, label)
+        self._commit(state, written, _together(state["folders"], written), label)
 
     def replace_partitions(self, rows: DataFrame, also: Iterable[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and those in ``also`` even without rows."""
@@ -93,30 +98,26 @@ class StoredTable:
         written = self._write(state, rows)
         self._commit(state, written, {name: [] for name in also} | written, None)
 
-    def merge(
-        self,
-        updates: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        label: str | None = None,
-    ) -> None:
-        """Replace the partitions that have updates by ``combine(their rows, updates)``.
+    def upsert(self, updates: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
+        """Replace all stored rows that share their keys with an update, and insert the rest.
 
-        The updates are written first, so they are computed once. Where they meet no stored
-        partition they are taken as they are.
+        Rows are replaced as a whole, by nulls too. Rows with equal keys must share a partition.
         """
         if self.has(label):
             return
         state = self._state_for(updates)
-        written = merged = self._write(state, updates)
-        touched = {name: state["folders"][name] for name in written if name in state["folders"]}
-        if touched:
-            combined = combine(self._scan(state, touched), self._scan(state, written))
-            merged = {name: [] for name in written} | self._write(state, combined)
-        self._commit(state, written, merged, label)
+        written = self._write(state, updates)
+        survivors = self._rewrite(state, written, lambda stored, new: without_keys_of(stored, new, keys))
+        self._commit(state, written, _together(survivors, written), label)
 
-    def upsert(self, updates: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
-        """Replace all stored rows that share their keys with an update, and insert the rest."""
-        self.merge(updates, lambda stored, new: upsert_by_key(stored, new, keys), label)
+    def merge(self, updates: DataFrame, combine: Combine) -> None:
+        """Replace the partitions that have updates by ``combine(their rows, updates)``.
+
+        If none of these partitions is stored yet, the updates are taken as they are.
+        """
+        state = self._state_for(updates)
+        written = self._write(state, updates)
+        self._commit(state, written, self._rewrite(state, written, combine) or written, None)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, for a retention policy to expire."""
@@ -158,6 +159,14 @@ class StoredTable:
             if name.startswith("part=")
         }
 
+    def _rewrite(self, state: dict, written: Folders, combine: Combine) -> Folders:
+        """Write what ``combine`` makes of just written updates and the stored partitions they touch."""
+        touched = {name: state["folders"][name] for name in written if name in state["folders"]}
+        if not touched:
+            return {}
+        combined = combine(self._scan(state, touched), self._scan(state, written))
+        return {name: [] for name in touched} | self._write(state, combined)
+
     def _commit(self, state: dict, written: Folders, changed: Folders, label: str | None) -> None:
         folders = state["folders"] | changed
         self._journal.record(state | {"written": written, "folders": folders}, label)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokecast.operators.demand import dated_snapshots
 from spokecast.operators.snapshots import IDENTITY
+from spokecast.plans.demand import rebuild_station_days
 from spokecast.plans.demand_refresh import Delivery, refresh_demand, refresh_station_days
 from spokecast.plans.workspace import Workspace
 from spokecast.streaming.runner import start
@@ -17,7 +18,7 @@ from spokecast.streaming.runner import start
 
 def _keep(workspace: Workspace, batch: DataFrame, name: str) -> Delivery:
     """Add a batch to the received snapshots, once, and read it back with the periods it touches."""
-    received = workspace.table("received_snapshots", workspace.by_period)
+    received = workspace.table("received_snapshots", workspace.by_period())
     received.append(batch, name)
     return Delivery(name, received.read_written(name), received.read(received.partitions(name)))
 
@@ -35,10 +36,12 @@ def start_demand_stream(
 
     def absorb(batch: DataFrame, number: int) -> None:
         delivery = _keep(workspace, batch, f"batch-{number}")
-        if zones is None:
+        if zones is not None:
+            refresh_demand(workspace, delivery, zones)
+        elif workspace.station_days.exists():
             refresh_station_days(workspace, delivery)
         else:
-            refresh_demand(workspace, delivery, zones)
+            rebuild_station_days(workspace, delivery.received)
 
     dated = dated_snapshots(snapshots, workspace.settings)
     needed = dated.select("tag", *IDENTITY, "bikes", "timestamp", "date")

@@ -17,8 +17,8 @@ def start_feature_stream(
     One row can move its city's outage threshold and thereby change any of the city's days, but
     never another city. So the cities in a batch are rebuilt, and only their buckets are rewritten.
     """
-    received = workspace.table("received_demand", workspace.by_city)
-    features = workspace.table("features", workspace.by_city)
+    received = workspace.table("received_demand", workspace.by_city())
+    features = workspace.table("features", workspace.by_city())
 
     def refresh(batch: DataFrame, number: int) -> None:
         name = f"batch-{number}"

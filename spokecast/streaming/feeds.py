@@ -1,31 +1,41 @@
-"""Turning landed station payloads into stored snapshots, continuously."""
+"""Turning landed station payloads into stored snapshots, continuously.
+
+The payloads seen so far are kept in a table, not in stream state: with no copy being too late that
+state would never shrink, and the streaming ``dropDuplicates`` sends all copies to one task.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spokecast.operators.keyed import without_keys_of
 from spokecast.plans.workspace import Workspace
 from spokecast.sources.rejects import report_rejects
 from spokecast.sources.station_feeds import check_payloads, distinct_payloads, station_rows
 from spokecast.streaming.runner import start
 
-TABLE = "feed_snapshots"
+SNAPSHOTS = "feed_snapshots"
+PAYLOADS = "feed_payloads"
 
 
 def start_feed_ingest(workspace: Workspace, feeds: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append the stations of every usable payload to ``feed_snapshots``, each payload once.
 
-    Spark's state store remembers the ids seen, without a watermark, as no copy is too late. A
-    batch that is replayed after a stop is recognised by its number and not appended again.
+    Every payload is then listed in ``feed_payloads``, an unusable one with its problem.
     """
-    table = workspace.table(TABLE, f"date_format(CAST(timestamp AS DATE), '{workspace.settings.period_format}')")
+    snapshots = workspace.table(SNAPSHOTS, workspace.by_period("timestamp"))
+    seen = workspace.table(PAYLOADS, workspace.by_period("fetched_at"))
 
     def ingest(batch: DataFrame, number: int) -> None:
-        checked = check_payloads(batch).persist()
+        name = f"batch-{number}"
+        new = distinct_payloads(batch, workspace.settings)
+        if seen.exists():
+            new = without_keys_of(new, seen.read(seen.partitions_of(batch)), ["payload_id"])
+        checked = check_payloads(new).persist()
         try:
-            report_rejects(checked, "payload_id", "station payloads")
-            table.append(station_rows(checked), f"batch-{number}")
+            snapshots.append(station_rows(checked), name)
+            seen.append(checked.drop("stations"), name)
         finally:
             checked.unpersist()
+        report_rejects(seen.read_written(name), "payload_id", "station payloads")
 
-    writer = distinct_payloads(feeds, workspace.settings).writeStream.foreachBatch(ingest)
-    return start(writer, workspace, "feeds", every)
+    return start(feeds.writeStream.foreachBatch(ingest), workspace, "feeds", every)

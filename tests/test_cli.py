@@ -29,7 +29,8 @@ def test_commands_for_many_cities(workspace, small_dir):
     run(workspace, "features", "--data", small_dir, "--cities")
     run(workspace, "train", "--trials", 1, "--max-trees", 1, "--split-date", "2026-03-01")
     run(workspace, "forecast", "--data", small_dir, "--cities")
-    assert values(workspace.runs.read(), "split_date", "trials", "best_iteration") == [(day("2026-03-01"), 1, 1)]
+    recorded = values(workspace.runs.read(), "split_date", "trials", "best_iteration")
+    assert recorded == [(day("2026-03-01"), 1, 1)]
     assert set(values(workspace.forecasts.read(), "forecast_date")) == {day("2026-05-01")}
 
 
@@ -37,7 +38,8 @@ def test_demand_from_own_files_systems_and_boundaries(spark, workspace, small_di
     folder, boundaries = tmp_path / "deliveries", tmp_path / "districts.geojson"
     folder.mkdir()
     boundaries.write_text(json.dumps({"features": [feature("Centre", [square(0, 0, 1)])]}))
-    inputs = ("--data", small_dir, "--snapshot-folder", folder, "--boundaries", boundaries, "--systems", "velo")
+    own = ("--snapshot-folder", folder, "--boundaries", boundaries, "--systems", "velo")
+    inputs = ("--data", small_dir, *own)
 
     def deliver(name, when, bikes):
         rows = table(spark, "station_snapshots", [snapshot(when, bikes, tag="velo")])

@@ -95,7 +95,8 @@ def test_the_cycle_resumes_at_the_failed_stage_and_catches_up(spark, medium_dir,
     def stages_run(when):
         caplog.clear()
         cycle().run_day(day(when))
-        return sorted((each.args[0].day, each.args[1]) for each in caplog.records if "running the" in each.msg)
+        started = (record.args for record in caplog.records if "running the" in record.msg)
+        return sorted((date.day, stage) for date, stage in started)
 
     caplog.set_level(logging.INFO, "spokecast")
     with stop_at("features"):

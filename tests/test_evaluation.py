@@ -67,13 +67,15 @@ def test_headline_figures_cover_test_rows_but_count_all_districts(spark):
 
 
 def test_a_series_has_the_errors_of_exactly_the_rows_shown(spark):
-    rows = scored(spark, *outcomes([1], [2]), *outcomes([1], [4], split="train"), *outcomes([1], [9], district="East"))
+    west = [*outcomes([1], [2]), *outcomes([1], [4], split="train")]
+    rows = scored(spark, *west, *outcomes([1], [9], district="East"))
     assert values(evaluation.forecast_series(rows), "series_mae") == [2, 16]
     assert values(evaluation.forecast_series(rows, ["West"], include_train=True), "series_mae") == [4, 4]
 
 
 def test_the_map_s_range_includes_districts_without_an_outline(spark):
-    scorecard = evaluation.district_scorecard(scored(spark, *outcomes([1], [2]), *outcomes([1], [5], district="East")))
+    rows = scored(spark, *outcomes([1], [2]), *outcomes([1], [5], district="East"))
+    scorecard = evaluation.district_scorecard(rows)
     names = ["West", "West", "east", None]
     shapes = [{"city_id": 1, "zone_index": index, "district": name} for index, name in enumerate(names)]
     outlines = from_records(spark, shapes, "city_id bigint, zone_index int, district string, rings string")
@@ -86,7 +88,11 @@ def test_the_map_s_range_includes_districts_without_an_outline(spark):
 def test_runs_are_compared_on_common_rows_and_added_to_earlier_ones(spark, workspace):
     rows = outcomes([1, 1, 1], [0, 0, 0])
     issued = {"default": [2, 2, 2], "tuned": [1.5, NAN]}
-    log = [row | {"run_name": name, "issued_rate": rate} for name in issued for row, rate in zip(rows, issued[name])]
+    log = [
+        row | {"run_name": name, "issued_rate": rate}
+        for name, rates in issued.items()
+        for row, rate in zip(rows, rates)
+    ]
     for _ in range(2):
         runs = compare_logged_runs(workspace, scored(spark, *rows), table(spark, "forecast_log", log))
         assert values(runs, "run_name", "n_test", "rmse_rel") == [

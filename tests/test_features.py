@@ -37,7 +37,8 @@ def test_easter_is_right_for_every_gregorian_year(spark):
 
 
 def test_berlin_holidays(spark):
-    assert " ".join(holidays_of(spark, 2025)) == "01-01 03-08 04-18 04-21 05-01 05-08 05-29 06-09 10-03 12-25 12-26"
+    in_2025 = "01-01 03-08 04-18 04-21 05-01 05-08 05-29 06-09 10-03 12-25 12-26"
+    assert " ".join(holidays_of(spark, 2025)) == in_2025
     assert " ".join(holidays_of(spark, 2008)) == "01-01 03-21 03-24 05-01 05-12 10-03 12-25 12-26"
 
 
@@ -102,7 +103,8 @@ def test_the_spread_of_large_and_of_equal_values_is_exact(spark):
 def test_offsets_count_rows_across_missing_dates(spark):
     rows = demand(spark, *series([1, 2]), district_day("2025-01-05", 3))
     history = features.with_demand_history(rows)
-    assert values(history, "day(date)", "lag_1d", "rentals_tomorrow") == [(1, None, 2), (2, 1, 3), (5, 2, None)]
+    found = values(history, "day(date)", "lag_1d", "rentals_tomorrow")
+    assert found == [(1, None, 2), (2, 1, 3), (5, 2, None)]
 
 
 def test_inputs_never_see_the_day_s_own_or_later_demand(spark):
@@ -153,7 +155,8 @@ def test_serving_rows_are_those_of_the_city_s_last_day(spark):
 def test_distinct_values_are_numbered_by_code_point_across_ranges(spark):
     unmerged = spark.newSession()
     unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    names = unmerged.range(3000).selectExpr("concat(elt(int(id % 4) + 1, 'a', 'Z', '～', '😀'), id % 1000) AS name")
+    initial = "elt(int(id % 4) + 1, 'a', 'Z', '～', '😀')"
+    names = unmerged.range(3000).selectExpr(f"concat({initial}, id % 1000) AS name")
     numbered = values(number_distinct(names, "name", "number"), "number", "name")
     assert numbered == list(enumerate(sorted(set(values(names, "name")))))
 
@@ -163,7 +166,8 @@ def test_correlation_drops_nulls_per_measure_and_is_null_for_constants(spark):
         weather_day(f"2025-01-0{number}", 0.1, rain=-2.0 * number, snowfall=snow, cloud_cover=None)
         for number, snow in zip((1, 2, 3, 4), (1.0, None, 3.0, None))
     ]
-    found = profiles.weather_correlation(demand(spark, *series([1, 2, 3, 4])), table(spark, "weather_days", days))
+    rows = demand(spark, *series([1, 2, 3, 4]))
+    found = profiles.weather_correlation(rows, table(spark, "weather_days", days))
     by_measure = {row.measure: (row.pairs, row.r) for row in found.collect()}
     assert by_measure["rain"] == (4, pytest.approx(-1))
     assert by_measure["snowfall"] == (2, pytest.approx(1))
@@ -180,5 +184,6 @@ def test_short_series_still_get_a_row_per_lag_and_per_feature(spark):
 
 
 def test_the_most_observed_district_has_the_most_days_and_not_the_most_rentals(spark):
-    rows = demand(spark, *series([900], district="A"), *series([1, 1], district="b"), *series([1, 1], district="Z"))
+    tied = [*series([1, 1], district="b"), *series([1, 1], district="Z")]
+    rows = demand(spark, *series([900], district="A"), *tied)
     assert values(profiles.most_observed_district(rows), "district", "days") == [("Z", 2)]

@@ -36,7 +36,7 @@ def planted(city_id=1, warmth=3.0, start="2025-09-01", days=180):
             rate = level + warmth * (temperature > 10) + draw.gauss(0, 0.2)
             key = {"city_id": city_id, "district": district, "date": day(start) + timedelta(index)}
             varying = {"temperature_2m": temperature, "rain": draw.random(), TARGET: rate}
-            rows.append(key | dict.fromkeys(NUMERIC_INPUTS, 1.0) | varying | {"rentals_tomorrow": round(rate)})
+            rows.append(key | dict.fromkeys(NUMERIC_INPUTS, 1.0) | varying | {"rentals_tomorrow": int(rate)})
     return rows
 
 
@@ -143,7 +143,8 @@ def test_drawn_settings_are_repeatable_distinct_and_in_range():
 
 
 def test_the_history_marks_only_the_earliest_best_trial(spark):
-    history = tuning.trial_history(spark, [tuning.Trial(SMALL, 1, rmse) for rmse in (3.0, 2.0, 5.0, 2.0)], 4.0)
+    trials = [tuning.Trial(SMALL, 1, rmse) for rmse in (3.0, 2.0, 5.0, 2.0)]
+    history = tuning.trial_history(spark, trials, baseline_rmse=4.0)
     assert values(history, "trial", "best_so_far", "is_best") == [
         (0, 3, False),
         (1, 2, True),
@@ -158,7 +159,8 @@ def test_a_backtest_fold_learns_nothing_from_its_own_or_later_days(rows):
     spoiled = rows.withColumn(TARGET, F.expr(f"IF(date < DATE'2026-01-01', {TARGET}, -100 * rain)"))
     honest, other = (backtest.rolling_backtest(each, dates, impatient) for each in (rows, spoiled))
     assert_same_rows(other.drop(TARGET), honest.drop(TARGET))
-    folds = honest.groupBy("split_date", "n_train").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    span = (F.min("date").alias("first"), F.max("date").alias("last"))
+    folds = honest.groupBy("split_date", "n_train").agg(*span)
     assert values(folds, *folds.columns) == [
         (day("2025-12-01"), 3 * 91, day("2025-12-01"), day("2025-12-31")),
         (day("2026-01-01"), 3 * 122, day("2026-01-01"), day("2026-02-27")),
@@ -167,7 +169,7 @@ def test_a_backtest_fold_learns_nothing_from_its_own_or_later_days(rows):
 
 def test_a_city_s_split_is_the_best_of_all_possible_ones(rows):
     train = rows.where("district = 'A' AND month(date) = 9").toPandas()
-    stump = Boosting(num_leaves=2, max_trees=1, feature_fraction=1.0, bagging_fraction=1.0, min_child_samples=4)
+    stump = replace(SMALL, num_leaves=2, max_trees=1, bagging_fraction=1.0, min_child_samples=4)
     found = np.sum((fit_city(train, train[:0], stump).predict(train) - train[TARGET]) ** 2)
     best = min(
         sum(np.var(side) * len(side) for side in np.split(train.sort_values(name)[TARGET].to_numpy(), [cut]))
@@ -195,8 +197,9 @@ def test_every_city_learns_its_own_signal_in_a_task_or_across_the_cluster(spark,
     models = workspace.city_models
     models.fit(rows, SMALL, task_rows=550)
     scored = models.predict(held_out_rows(rows))
-    errors = values(scored.groupBy("city_id", "n_train").agg(*metrics("n", "rmse_rel")), "*", "rmse_rel < 0.5")
-    assert [(*row[:3], row[-1]) for row in errors] == [(1, 366, 174, True), (2, 366, 234, True)]
+    errors = scored.groupBy("city_id", "n_train").agg(*metrics("n", "rmse_rel"))
+    found = values(errors, "city_id", "n_train", "n", "rmse_rel < 0.5")
+    assert found == [(1, 366, 174, True), (2, 366, 234, True)]
     assert values(models.cities_without_model(held_out_rows(rows)), "city_id", "rows") == [(3, 12)]
     assert isinstance(models.load(1), CityTrees) and isinstance(models.load(2), Forecaster)
     with pytest.raises(KeyError):

@@ -30,7 +30,8 @@ def forecasts(spark, *records):
 def test_entries_get_their_defaults_and_keep_their_text(spark):
     extra = {"slots": [1, {"kind": "é"}]}
     full = {"id": "b", "name": ' "Ö" 駅 ', "latitude": 52, "free_bikes": -2, "empty_slots": 4, "extra": extra}
-    payload = feed(1, "2026-05-01 05:00", station_list({"id": "a", "free_bikes": None, "extra": None}, full, full))
+    bare = {"id": "a", "free_bikes": None, "extra": None}
+    payload = feed(1, "2026-05-01 05:00", station_list(bare, full, full))
     rows = station_feeds.parse_station_feed(feeds(spark, payload, payload))
     found = values(rows, "nuid", "name", "latitude", "bikes", "free", "extra")
     assert [(*row[:-1], json.loads(row[-1])) for row in found] == [
@@ -88,7 +89,8 @@ def test_a_stored_day_is_kept_after_a_restart_even_if_it_was_empty(spark, worksp
     first = [feed(1, "2026-05-01 11:00", GOOD), feed(2, "2026-05-02 11:00", station_list())]
     run_ingest_job(workspace, feeds(spark, *first), forecasts(spark))
     earlier = [feed(2 + number, f"2026-05-0{number} 05:00", GOOD) for number in (1, 2, 3)]
-    stored = run_ingest_job(Workspace(spark, workspace.root), feeds(spark, *first, *earlier), forecasts(spark))
+    restarted = Workspace(spark, workspace.root)
+    stored = run_ingest_job(restarted, feeds(spark, *first, *earlier), forecasts(spark))
     assert values(stored, "day(snapshot_date)", "hour(timestamp)") == [(1, 11), (3, 5)]
 
 

@@ -19,7 +19,8 @@ from tests.compare import run_sql
 
 
 def with_bikes(spark, *bikes, **other):
-    return table(spark, "station_snapshots", [snapshot("2025-01-31 23:30", count, **other) for count in bikes])
+    records = [snapshot("2025-01-31 23:30", count, **other) for count in bikes]
+    return table(spark, "station_snapshots", records)
 
 
 def assert_near_rank(estimate, sample, p):

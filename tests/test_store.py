@@ -42,7 +42,8 @@ def test_updates_must_have_the_table_s_columns(spark, stored):
 
 def test_a_failed_write_leaves_the_previous_table(spark, stored):
     stored.overwrite(pairs(spark, a1=1))
-    failing = spark.range(4, numPartitions=4).selectExpr("'a1' AS key", "IF(id < 3, 9, raise_error('lost')) AS value")
+    last_task_fails = "IF(id < 3, 9, raise_error('lost')) AS value"
+    failing = spark.range(4, numPartitions=4).selectExpr("'a1' AS key", last_task_fails)
     with pytest.raises(PySparkException, match="lost"):
         stored.overwrite(failing)
     with pytest.raises(PySparkException, match="lost"):

@@ -61,7 +61,8 @@ def test_district_demand(spark, workspace, replay):
         return demand.start_demand_stream(workspace, stream, zones(spark))
 
     for landed in replay("station_snapshots", snapshot_batches(), start, "stations"):
-        expected = district_daily_demand(station_daily_demand(landed), station_districts(landed, zones(spark)))
+        stations = station_districts(landed, zones(spark))
+        expected = district_daily_demand(station_daily_demand(landed), stations)
         assert_same_rows(workspace.district_demand.read().drop("city_id"), expected)
 
 
@@ -73,16 +74,18 @@ def test_quality_counts(workspace, replay):
         assert_same_rows(workspace.report(quality.REPORT).read(), daily_quality_counts(landed))
 
 
-def test_feed_ingest(workspace, replay, caplog):
+@pytest.mark.parametrize("stopped_table", [feeds.SNAPSHOTS, feeds.PAYLOADS])
+def test_feed_ingest(workspace, replay, caplog, stopped_table):
     def start(stream):
         return feeds.start_feed_ingest(workspace, stream)
 
     body = builders.station_list(builders.station_entry("a"), builders.station_entry("a"))
     first, late = builders.feed(1, "2026-05-01 05:00", body), builders.feed(2, "2025-01-01 05:00", body)
     failed = builders.feed(3, "2026-05-01 11:00", body, 503)
-    for landed in replay("station_feeds", [[first, first], [failed, late, first], [late]], start, feeds.TABLE):
-        assert_same_rows(workspace.table(feeds.TABLE).read(), parse_station_feed(landed))
-    assert values(workspace.table(feeds.TABLE).read(), "payload_id") == [1, 1, 2, 2]
+    batches = [[first, first], [failed, late, first], [late]]
+    for landed in replay("station_feeds", batches, start, stopped_table):
+        assert_same_rows(workspace.table(feeds.SNAPSHOTS).read(), parse_station_feed(landed))
+    assert values(workspace.table(feeds.SNAPSHOTS).read(), "payload_id") == [1, 1, 2, 2]
     assert "Skipped 1 station payloads: error status" in caplog.text
 
 
@@ -92,8 +95,9 @@ def test_weather_upsert(spark, workspace, replay):
 
     stored = [builders.weather_day("2025-06-09", 1.0), builders.weather_day("2025-06-10", 2.0)]
     seed_weather(workspace, table(spark, "weather_days", stored))
+    unusable = builders.forecast(6, "2025-06-09 10:00", 6.0, rain=None)
     batches = [
-        [builders.forecast(5, "2025-06-09 09:00", 5.0), builders.forecast(6, "2025-06-09 10:00", 6.0, rain=None)],
+        [builders.forecast(5, "2025-06-09 09:00", 5.0), unusable],
         [builders.forecast(7, "2025-06-09 08:00", 7.0), builders.forecast(1, "2025-06-10 08:00", 3.0)],
         [builders.forecast(8, "2025-06-09 09:00", 8.0)],
     ]

@@ -1,10 +1,11 @@
 """Weather payloads, daily summaries and the stored weather."""
 
+from itertools import product
 from pathlib import Path
 
 import pytest
 
-from spokecast.operators import weather
+from spokecast.operators import hourly_weather, weather
 from spokecast.plans import weather_store
 from spokecast.sources import weather_payloads
 from tests.builders import NAN, day, forecast, table, values, weather_day, weather_payload
@@ -36,7 +37,7 @@ def test_only_payloads_whose_lists_fit_their_range_are_expanded(spark):
         good | {"payload_id": 6, "end_s": good["start_s"] - 7200},
     ]
     landed = payloads(spark, good, good, ragged_end, *bad, *bad)
-    hours = weather_payloads.expand_hourly_weather(landed)
+    hours = hourly_weather.expand_hourly_weather(landed)
     assert values(hours, "payload_id", "hour(timestamp)", "day(date)") == [
         (1, 22, 10),
         (1, 23, 11),
@@ -80,12 +81,25 @@ def test_rain_hours_come_from_hourly_archives_only(spark):
 def test_tomorrow_follows_the_local_date_of_the_fetch(spark):
     stale = weather_payload(3, "forecast", "2025-06-10 06:00", "2025-06-07", 48)
     broken = forecast(4, "2025-06-10 06:00", 1.0, step_s=0)
-    landed = payloads(
-        spark, forecast(1, "2025-06-10 06:00", 1.0), forecast(2, "2025-06-10 22:30", 1.0), stale, stale, broken
-    )
+    morning, after_midnight = forecast(1, "2025-06-10 06:00", 1.0), forecast(2, "2025-06-10 22:30", 1.0)
+    landed = payloads(spark, morning, after_midnight, stale, stale, broken)
     found = weather.tomorrow_weather(landed)
     assert values(found, "payload_id", "day(date)", "readings") == [(1, 11, 24), (2, 12, 2)]
-    assert weather.report_unused_forecasts(landed) == {"no reading for tomorrow": 1, "step is not positive": 1}
+    reasons = weather_payloads.report_unused_forecasts(landed)
+    assert reasons == {"no reading for tomorrow": 1, "step is not positive": 1}
+
+
+def test_a_forecast_is_reported_exactly_if_it_gives_no_row(spark):
+    base = forecast(0, "2025-03-29 06:00", 1.0)
+    records = [
+        weather_payload(0, "forecast", "2025-03-29 06:00", "2025-03-29", count)
+        | {"start_s": base["start_s"] + 3600 * start, "step_s": 3600 * step}
+        | {"end_s": base["start_s"] + 3600 * (start + step * count), "payload_id": index}
+        for index, (start, step, count) in enumerate(product(range(16, 50), (1, 3, 24), (0, 1, 2)))
+    ]
+    landed = payloads(spark, *records)
+    unreported = weather.check_forecasts(landed).where("problem IS NULL")
+    assert values(unreported, "payload_id") == values(weather.tomorrow_weather(landed), "payload_id")
 
 
 def test_weather_trends_skip_missing_dates_but_not_missing_values(spark):
@@ -113,7 +127,8 @@ def test_a_forecast_replaces_the_whole_row_unless_a_newer_one_has(spark, workspa
 def test_a_complete_observed_day_replaces_the_forecast_for_good(spark, workspace):
     forecasts = payloads(spark, forecast(1, "2025-06-09 06:00", 1.0), forecast(2, "2025-06-10 06:00", 2.0))
     weather_store.upsert_forecasts(workspace, forecasts)
-    refreshed = weather_store.refresh_observations(workspace, payloads(spark, archive("2025-06-09 22:00", 30, 5.0)))
+    observed = payloads(spark, archive("2025-06-09 22:00", 30, 5.0))
+    refreshed = weather_store.refresh_observations(workspace, observed)
     assert values(refreshed, "day(date)", "temperature_2m", "refreshed") == [(10, 5, True), (11, 2, False)]
     weather_store.upsert_forecasts(workspace, forecasts)
     assert temperatures(weather_store.stored_weather(workspace)) == [(10, 5), (11, 2)]

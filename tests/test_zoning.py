@@ -93,7 +93,8 @@ def test_only_areas_of_readable_documents_become_zones(spark):
     documents = [document, document[:-9], document + "}", '{"type": "FeatureCollection"}']
     maps = table(spark, "city_maps", [{"city_id": i, "geojson": text} for i, text in enumerate(documents)])
     outlines = district_maps.outlines(district_maps.parse_collections(maps))
-    assert values(outlines, "city_id", "zone_index", "district", "polygons", "size(rings)", "min_y", "max_x") == [
+    shown = ("city_id", "zone_index", "district", "polygons", "size(rings)", "min_y", "max_x")
+    assert values(outlines, *shown) == [
         (0, 3, None, 1, 1, 1, 2),
         (0, 4, "Isles", 2, 3, -2, 8),
         (0, 5, "Isles", 0, 0, None, None),
