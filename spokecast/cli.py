@@ -12,8 +12,8 @@ from spokecast.forecasting.boosting import Boosting
 from spokecast.plans import scoring, training, weather_store
 from spokecast.plans.daily_cycle import DailyCycle
 from spokecast.plans.demand import run_demand_job
-from spokecast.plans.demand_refresh import delivery_of_files, refresh_demand
 from spokecast.plans.features import run_feature_job
+from spokecast.plans.file_refresh import refresh_from_files
 from spokecast.plans.ingest import run_ingest_job, with_live_snapshots
 from spokecast.plans.workspace import Workspace
 from spokecast.session import build_session
@@ -44,9 +44,9 @@ class Commands:
         run_demand_job(self.workspace, snapshots, self._zones(), self._payloads(), self.options.reports)
 
     def refresh(self) -> None:
-        """Merge newly delivered snapshot files into the stored demand."""
+        """Merge the snapshot files and live days that are new since the last refresh into the demand."""
         snapshots = with_live_snapshots(self.workspace, self._snapshots())
-        refresh_demand(self.workspace, delivery_of_files(snapshots, self.options.files), self._zones())
+        refresh_from_files(self.workspace, snapshots, self._zones())
 
     def ingest(self) -> None:
         """Store a day's station poll and merge its forecast for tomorrow into the weather."""
@@ -119,6 +119,14 @@ class Commands:
                 query = start_feature_stream(workspace, landing("district_demand"), weather, every)
         query.awaitTermination()
 
+    def show(self) -> None:
+        """Print a stored table, such as runs or reports/district_scorecard, or export it as Parquet."""
+        rows = self.workspace.table(self.options.table).read()
+        if self.options.export is None:
+            rows.show(self.options.rows, truncate=False)
+        else:
+            rows.write.parquet(self.options.export)
+
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.options.data, name)
 
@@ -200,8 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     demand = command("demand", "data", "raw")
     demand.add_argument("--reports", action="store_true", help="store the twelve chart tables too")
-    refresh = command("refresh", "data", "raw")
-    refresh.add_argument("--files", nargs="+", required=True, help="names of the new snapshot files")
+    command("refresh", "data", "raw")
     command("ingest", "data", "day")
     command("weather", "data", "cities")
     command("features", "data", "cities")
@@ -216,6 +223,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("table", choices=("feeds", "demand", "quality", "weather", "features"))
     stream.add_argument("--every", help="such as '5 minutes'; without it, stop when all is worked off")
     stream.set_defaults(cities=True)
+    show = command("show")
+    show.add_argument("table", help="the table's folder within the workspace")
+    show.add_argument("--rows", type=int, default=50, help="how many rows to print")
+    show.add_argument("--export", help="write all rows to this new folder instead")
     return parser
 
 

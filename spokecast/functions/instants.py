@@ -1,10 +1,7 @@
 """Arithmetic on instants. They are ``timestamp_ntz`` in UTC; the session's zone plays no part."""
 
-import operator
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
-from functools import reduce
-from itertools import groupby
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -42,7 +39,7 @@ def local_date(instant: str, time_zone: str) -> Column:
 def within_days(instant: str, first: date | None, last: date, time_zone: str) -> Column:
     """Whether an instant falls on the local dates ``first``, if given, through ``last``.
 
-    The bounds are constants, so Parquet statistics can skip the files that lie outside them.
+    The bounds are worked out here, so that no row needs converting.
     """
 
     def midnight(day: date) -> str:
@@ -73,10 +70,3 @@ def on_dates(day: str, dates: Iterable[date]) -> Column:
     """Whether a date column holds one of ``dates``."""
     listed = ", ".join(f"DATE'{each}'" for each in sorted(dates))
     return F.expr(f"{day} IN ({listed})" if listed else "false")
-
-
-def near_dates(instant: str, dates: Iterable[date], time_zone: str) -> Column:
-    """A coarse ``within_days`` for any set of local dates, with one range for each month of them."""
-    months = (list(days) for _, days in groupby(sorted(dates), key=lambda day: (day.year, day.month)))
-    ranges = (within_days(instant, days[0], days[-1], time_zone) for days in months)
-    return reduce(operator.or_, ranges, F.lit(False))

@@ -45,21 +45,18 @@ def snapshot_drops(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
 
 
-def station_daily_demand(
-    snapshots: DataFrame, settings: Settings = DEFAULTS, hubs: Sequence[str] | None = None
-) -> DataFrame:
+def station_daily_demand(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Rentals and counted snapshots per system, station, name, position and local day.
 
     A snapshot without name or position still serves as the next one's predecessor, but its own
-    drop is lost. The window and the sum share one shuffle.
-
-    Args:
-        snapshots: Raw snapshots.
-        settings: Names the systems and the time zone.
-        hubs: The result of ``find_hubs``, if the caller has it already.
+    drop is lost.
     """
     dated = dated_snapshots(snapshots, settings)
-    hubs = find_hubs(dated, settings, per=["date"]) if hubs is None else hubs
+    return sum_station_days(dated, find_hubs(dated, settings, per=["date"]))
+
+
+def sum_station_days(dated: DataFrame, hubs: Sequence[str]) -> DataFrame:
+    """``station_daily_demand`` from dated snapshots with known hubs. Window and sum share one shuffle."""
     order = ("timestamp", "bikes", "name", "latitude", "longitude")
     return (
         with_previous(dated, STATION_DAY, order, "bikes", hubs)

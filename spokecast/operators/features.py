@@ -5,6 +5,7 @@ therefore bounded by the calendar, however large a city is.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,13 @@ from spokecast.functions.calendar import calendar_columns
 from spokecast.functions.statistics import row_mean, row_std
 from spokecast.operators.distributions import quantile_from_ranks
 from spokecast.operators.weather import weather_features
-from spokecast.schemas import CITY_DAY, FEATURE_COLUMNS, LAGS, ROLLING_SPANS
+from spokecast.schemas import CITY_DAY, DISTRICT, FEATURE_COLUMNS, LAGS, ROLLING_SPANS
 from spokecast.settings import DEFAULTS, Settings
 
 ALONG_DISTRICT = "OVER (PARTITION BY city_id, district ORDER BY date)"
 
+_LOOK_BACK = max(*LAGS, *ROLLING_SPANS)
+
 
 def city_totals(demand: DataFrame) -> DataFrame:
     """``city_total``: the rentals of all districts, per city and day."""
@@ -107,7 +110,7 @@ def with_demand_history(demand: DataFrame) -> DataFrame:
 def latest_rows(demand: DataFrame) -> DataFrame:
     """Each district's last row and the earlier ones that its history features look back on."""
     age = F.expr("row_number() OVER (PARTITION BY city_id, district ORDER BY date DESC)")
-    return demand.withColumn("age", age).where(F.col("age") <= 1 + max(*LAGS, *ROLLING_SPANS)).drop("age")
+    return demand.withColumn("age", age).where(F.col("age") <= 1 + _LOOK_BACK).drop("age")
 
 
 def build_features(
@@ -126,10 +129,40 @@ def build_features(
     """
     outages = outage_days(demand, settings) if outages is None else outages
     masked = mask_outages(demand, outages.where("is_outage"))
-    # Both joins use the same keys and come before the window, while the rows are still narrow.
-    joined = attach_weather(masked, weather_features(weather))
+    return _feature_columns(masked, weather, calendar_table(demand, settings))
+
+
+def _feature_columns(demand: DataFrame, weather: DataFrame, calendar: DataFrame) -> DataFrame:
+    # The weather joins on the keys of the outages, and before the window, while rows are narrow.
+    history = with_demand_history(attach_weather(demand, weather_features(weather)))
     return (
-        attach_calendar(with_demand_history(joined), calendar_table(demand, settings))
+        attach_calendar(history, calendar)
         .withColumn("apparent_temp_x_weekend", F.expr("apparent_temperature * is_weekend + 0D"))
         .selectExpr(*FEATURE_COLUMNS)
     )
+
+
+def features_as_of(
+    demand: DataFrame, weather: DataFrame, day: date, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A feature row dated ``day`` for each district seen in the two weeks up to it, even in an outage.
+
+    In the feature matrix, one outage leaves a district without inputs for two weeks. Here the history
+    passes over outages and days without any rentals, as it does over missing days, and
+    ``history_until`` says where it ends. The number of stations is the last one known.
+    """
+    known = demand.where(F.col("date") <= day)
+    outages = outage_days(known, settings)
+    blind_days = outages.where("is_outage OR city_total = 0")
+    trusted = known.where(F.col("date") < day).join(blind_days, list(CITY_DAY), "left_anti")
+    today = (
+        known.where(F.datediff(F.lit(day), "date") <= _LOOK_BACK)
+        .groupBy(*DISTRICT)
+        .agg(F.lit(day).alias("date"), F.max_by("active_stations", "date").alias("active_stations"))
+    )
+    rows = latest_rows(trusted.unionByName(today, allowMissingColumns=True))
+    return (
+        _feature_columns(rows, weather, calendar_table(today, settings))
+        .withColumn("history_until", F.expr(f"lag(date) {ALONG_DISTRICT}"))
+        .where(F.col("date") == day)
+    )

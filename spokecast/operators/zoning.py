@@ -10,6 +10,9 @@ from spokecast.settings import DEFAULTS, Settings
 # Bands of latitude about 400 m high. A power of two makes the band of a coordinate exact.
 _BANDS_PER_DEGREE = 256
 
+# Of several sightings of a station, the least in this order gives its name and position.
+_PRECEDENCE = "system_rank, name, latitude, longitude"
+
 STATION_COLUMNS = (*IDENTITY, "district")
 
 
@@ -27,7 +30,7 @@ def distinct_stations(sightings: DataFrame, settings: Settings = DEFAULTS) -> Da
         .groupBy(*IDENTITY)
         .agg(F.min(rank).alias("system_rank"))
         .groupBy("nuid")
-        .agg(F.expr("min(struct(system_rank, name, latitude, longitude)) AS chosen"))
+        .agg(F.expr(f"min(struct({_PRECEDENCE})) AS chosen"))
         .select("nuid", "chosen.*")
     )
 
@@ -83,6 +86,21 @@ def station_districts(
     return assign_districts(distinct_stations(sightings, settings), zones)
 
 
+def merge_stations(stored: DataFrame, sighted: DataFrame) -> DataFrame:
+    """Let the stations placed from new sightings compete with the stored ones for their position.
+
+    ``moved`` is true where it was true in ``stored``, and where a station changes its district.
+    """
+    candidates = stored.selectExpr("*", "struct(district, moved) AS before").unionByName(
+        sighted, allowMissingColumns=True
+    )
+    merged = candidates.groupBy("nuid").agg(
+        F.expr(f"min(struct({_PRECEDENCE}, district)) AS chosen"), F.max("before").alias("before")
+    )
+    moved = "before IS NOT NULL AND (before.moved OR NOT before.district <=> chosen.district)"
+    return merged.selectExpr("nuid", "chosen.*", f"{moved} AS moved")
+
+
 def district_coverage(stations: DataFrame) -> DataFrame:
     """Stations per district, with null for the unmatched, and the share that is matched."""
     counts = stations.groupBy("district").agg(F.count("*").alias("stations"))

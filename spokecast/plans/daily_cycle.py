@@ -1,58 +1,42 @@
 """Daily operation for the home city: ingest, refresh demand and features, publish a forecast."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
 from datetime import date, timedelta
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from spokecast.forecasting.boosting import Boosting
 from spokecast.forecasting.forecaster import Forecaster
-from spokecast.functions.instants import local_date, within_days
-from spokecast.operators.modelling import serving_rows
+from spokecast.functions.instants import local_date
+from spokecast.operators.features import features_as_of
+from spokecast.operators.modelling import is_modelled, with_readiness
 from spokecast.operators.snapshots import keep_systems
-from spokecast.plans.demand_refresh import Delivery, refresh_demand
 from spokecast.plans.features import run_feature_job
-from spokecast.plans.ingest import store_daily_snapshots, with_live_snapshots
+from spokecast.plans.file_refresh import refresh_from_files
+from spokecast.plans.ingest import fetched_within, store_daily_snapshots, with_live_snapshots
 from spokecast.plans.scoring import forecast_next_day
 from spokecast.plans.training import DEFAULT_BOOSTING, ensure_serving_model
 from spokecast.plans.weather_store import refresh_observations, stored_weather, upsert_forecasts
 from spokecast.plans.workspace import Workspace
-from spokecast.schemas import DISTRICT
 from spokecast.session import concurrently
 from spokecast.sources.files import Journal
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class _Stretch:
-    """The local days that a stage has to catch up on; without a first day, all of history."""
-
-    first_day: date | None
-    last_day: date
-    time_zone: str
-
-    def covers(self, instant: str) -> Column:
-        return within_days(instant, self.first_day, self.last_day, self.time_zone)
-
-    def has_seen(self, instant: str) -> Column:
-        return within_days(instant, None, self.last_day, self.time_zone)
-
-
 class DailyCycle:
-    """Runs the stages of one day, at its end, on what had landed by then.
+    """Runs a day's stages, at its end, on what had landed by then.
 
-    Each stage notes in the workspace which day it has reached, so running a day again resumes at
-    the stage that failed. A stage takes in whatever has landed since then: the first run loads the
-    whole history, and trains a model if none is in service.
+    The stages are ``poll``, ``weather``, ``demand``, ``features`` and ``publish``. Each notes in the
+    workspace which day it has reached, so running a day again resumes at the stage that failed. A
+    stage takes in whatever has landed since then: the first run loads the whole history, and trains a
+    model if none is in service.
 
     Args:
         workspace: Where the tables, the model and the progress are kept.
-        snapshots: The delivered snapshot history.
+        snapshots: The delivered snapshot files.
         feeds: Landed answers of the station service.
         zones: The city's districts.
         weather_payloads: Landed answers of the weather service.
@@ -79,31 +63,28 @@ class DailyCycle:
     def run_day(self, day: date) -> None:
         """Run the stages that have not reached ``day``, after finishing any day that was cut short."""
         begun = self._reached("poll")
-        if begun is not None and begun < day and begun != self._reached("publish"):
-            self.run_day(begun)
-
-        def poll_and_demand() -> None:
-            self._advance("poll", day, self._ingest_poll)
-            self._advance("demand", day, self._refresh_demand)
+        self.run_days([begun, day] if begun is not None and begun < day else [day])
 
-        weather = partial(self._advance, "weather", day, self._ingest_weather)
-        concurrently(self._workspace.spark, [poll_and_demand, weather])
-        self._advance("features", day, lambda _: self._refresh_features())
-        self._advance("publish", day, lambda _: self._publish(day))
+    def run_days(self, days: Iterable[date]) -> None:
+        """Run several days in order. While one day's input is taken in, the day before is finished."""
+        workspace = self._workspace
+        unfinished = []
+        for day in sorted(days):
+            intake = [partial(self._take_in_snapshots, day), partial(self._take_in_weather, day)]
+            concurrently(workspace.spark, intake + unfinished)
+            # These reads keep showing the tables as they are now, whatever the next day adds.
+            demand, weather = workspace.district_demand.read(), stored_weather(workspace)
+            unfinished = [partial(self._finish, day, demand, weather)]
+        concurrently(workspace.spark, unfinished)
 
     def run_polled_days(self) -> None:
-        """Run every day on which the station service was polled, in order."""
+        """Run every day on which the station service was polled."""
         settings = self._workspace.settings
         polled = keep_systems(self._feeds, settings).select(local_date("fetched_at", settings.time_zone))
-        for (day,) in sorted(polled.distinct().collect()):
-            self.run_day(day)
+        self.run_days(day for (day,) in polled.distinct().collect())
 
     def published(self) -> DataFrame:
-        """Every forecast published so far.
-
-        ``expected_rentals`` is the model's ``pred_abs`` where the row is ``ready``. After an outage
-        the model lacks inputs for two weeks; the district's last complete weekly mean stands in.
-        """
+        """Every forecast published so far. ``history_until`` is the last day of demand that it used."""
         return self._published.read()
 
     def _progress(self, stage: str) -> Journal:
@@ -113,56 +94,55 @@ class DailyCycle:
         entry = self._progress(stage).latest()
         return date.fromisoformat(entry["day"]) if entry else None
 
-    def _advance(self, stage: str, day: date, work: Callable[[_Stretch], None]) -> None:
+    def _advance(self, stage: str, day: date, work: Callable[[], object]) -> None:
         reached = self._reached(stage)
         if reached is None or reached < day:
             log.info("%s: running the %s stage", day, stage)
-            first_day = None if reached is None else reached + timedelta(days=1)
-            work(_Stretch(first_day, day, self._workspace.settings.time_zone))
+            work()
             self._progress(stage).record({"day": str(day)})
 
-    def _ingest_poll(self, stretch: _Stretch) -> None:
-        store_daily_snapshots(self._workspace, self._feeds.where(stretch.covers("fetched_at")))
-
-    def _ingest_weather(self, stretch: _Stretch) -> None:
-        new = self._weather_payloads.where(stretch.covers("fetched_at"))
-        if not new.where("kind = 'archive'").isEmpty():
-            # A day at the edge of a new archive is completed by an older one.
-            known = self._weather_payloads.where(stretch.has_seen("fetched_at"))
-            refresh_observations(self._workspace, known)
-        upsert_forecasts(self._workspace, new)
-
-    def _refresh_demand(self, stretch: _Stretch) -> None:
-        snapshots = with_live_snapshots(self._workspace, self._snapshots)
-        delivery = Delivery(
-            name=f"cycle-{stretch.last_day}",
-            arrived=snapshots.where(stretch.covers("timestamp")),
-            received=snapshots.where(stretch.has_seen("timestamp")),
-        )
-        refresh_demand(self._workspace, delivery, self._zones)
-
-    def _refresh_features(self) -> None:
+    def _new_to(self, stage: str, payloads: DataFrame, day: date) -> DataFrame:
+        reached = self._reached(stage)
+        first = None if reached is None else reached + timedelta(days=1)
+        return fetched_within(payloads, first, day, self._workspace.settings)
+
+    def _take_in_snapshots(self, day: date) -> None:
         workspace = self._workspace
-        run_feature_job(workspace, workspace.district_demand.read(), stored_weather(workspace))
+
+        def store_poll() -> None:
+            store_daily_snapshots(workspace, self._new_to("poll", self._feeds, day))
+
+        def refresh() -> None:
+            refresh_from_files(workspace, with_live_snapshots(workspace, self._snapshots), self._zones, day)
+
+        self._advance("poll", day, store_poll)
+        self._advance("demand", day, refresh)
+
+    def _take_in_weather(self, day: date) -> None:
+        workspace = self._workspace
+
+        def merge() -> None:
+            new = self._new_to("weather", self._weather_payloads, day)
+            if not new.where("kind = 'archive'").isEmpty():
+                # A day at the edge of a new archive is completed by an older one.
+                known = fetched_within(self._weather_payloads, None, day, workspace.settings)
+                refresh_observations(workspace, known)
+            upsert_forecasts(workspace, new)
+
+        self._advance("weather", day, merge)
+
+    def _finish(self, day: date, demand: DataFrame, weather: DataFrame) -> None:
+        settings = self._workspace.settings
+
+        def publish() -> None:
+            inputs = features_as_of(demand, weather, day, settings).where(is_modelled(settings))
+            forecasts = forecast_next_day(self._forecaster, with_readiness(inputs), "history_until")
+            self._published.replace_partitions(forecasts)
+
+        self._advance("features", day, partial(run_feature_job, self._workspace, demand, weather))
+        self._advance("publish", day, publish)
 
     @cached_property
     def _forecaster(self) -> Forecaster:
         ensure_serving_model(self._workspace, self._boosting)
         return self._workspace.models.load()
-
-    def _publish(self, day: date) -> None:
-        workspace = self._workspace
-        features = workspace.features.read()
-        # If all of today's polls failed, the latest inputs describe an earlier day.
-        serving = serving_rows(features, workspace.district_demand.read(), workspace.settings)
-        serving = serving.withColumn("ready", F.col("ready") & (F.col("date") == F.lit(day)))
-        usual = features.groupBy(*DISTRICT).agg(
-            F.expr("max_by(roll_7d_mean, nvl2(roll_7d_mean, date, NULL)) AS usual_rate")
-        )
-        forecasts = (
-            forecast_next_day(self._forecaster, serving)
-            .withColumn("forecast_date", F.date_add(F.lit(day), 1))
-            .join(usual, list(DISTRICT))
-            .withColumn("expected_rentals", F.expr("coalesce(pred_abs, usual_rate * active_stations)"))
-        )
-        self._published.replace_partitions(forecasts.drop("usual_rate"))

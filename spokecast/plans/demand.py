@@ -22,7 +22,7 @@ def store_stations(workspace: Workspace, sightings: DataFrame, zones: DataFrame)
     matching = Observation()
     stations = (
         station_districts(sightings, zones, workspace.settings)
-        .selectExpr("*", "CAST(NULL AS STRING) AS moved_by")
+        .withColumn("moved", F.lit(False))
         .observe(matching, F.count("district").alias("matched"), F.count("*").alias("total"))
     )
     stored = workspace.stations.overwrite(stations)
@@ -31,12 +31,10 @@ def store_stations(workspace: Workspace, sightings: DataFrame, zones: DataFrame)
     return stored
 
 
-def store_district_demand(
-    workspace: Workspace, demand: DataFrame, label: str | None = None
-) -> DataFrame:
+def store_district_demand(workspace: Workspace, demand: DataFrame) -> DataFrame:
     """Replace the home city's stored district-days, in the order of district and date."""
     ordered = in_home_city(demand, workspace.settings).orderBy("district", "date")
-    return workspace.district_demand.overwrite(ordered, label)
+    return workspace.district_demand.overwrite(ordered)
 
 
 def rebuild_station_days(workspace: Workspace, snapshots: DataFrame) -> DataFrame:

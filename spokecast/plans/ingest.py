@@ -18,6 +18,17 @@ from spokecast.sources.station_feeds import parse_station_feed, poll_outcomes
 log = logging.getLogger(__name__)
 
 
+def fetched_within(payloads: DataFrame, first: date | None, last: date, settings: Settings) -> DataFrame:
+    """The payloads fetched on the local dates ``first``, if given, through ``last``.
+
+    Spark cannot skip Parquet files by a timestamp without zone. A look at the ids of these payloads
+    gives a range by which it can, so that the bodies of other days are not read.
+    """
+    wanted = payloads.where(within_days("fetched_at", first, last, settings.time_zone))
+    lowest, highest = wanted.agg(F.min("payload_id"), F.max("payload_id")).first()
+    return wanted.where(F.col("payload_id").between(lowest, highest))
+
+
 def _first_usable_polls(feeds: DataFrame, settings: Settings) -> dict[str, str]:
     """The time of each day's earliest poll with a usable payload. Logs what failed on the way."""
     days = (
@@ -53,7 +64,8 @@ def store_daily_snapshots(workspace: Workspace, feeds: DataFrame) -> None:
     times = (F.lit(time).cast("timestamp_ntz") for time in polls.values())
     stations = parse_station_feed(feeds.where(F.col("fetched_at").isin(*times)), settings)
     dated = stations.select(local_date("timestamp", settings.time_zone).alias("snapshot_date"), "*")
-    table.replace_partitions(dated.drop("payload_id"), also=polls)
+    named = dated.withColumn("source_file", F.expr("concat('live-', CAST(snapshot_date AS STRING))"))
+    table.replace_partitions(named.drop("payload_id"), also=polls)
     log.info("Stored the snapshots of %d days", len(polls))
 
 
@@ -75,9 +87,7 @@ def run_ingest_job(
     """
 
     def of_the_day(payloads: DataFrame) -> DataFrame:
-        if day is None:
-            return payloads
-        return payloads.where(within_days("fetched_at", day, day, workspace.settings.time_zone))
+        return payloads if day is None else fetched_within(payloads, day, day, workspace.settings)
 
     def store_forecast() -> None:
         try:
@@ -89,7 +99,7 @@ def run_ingest_job(
         store_daily_snapshots(workspace, of_the_day(feeds))
 
     concurrently(workspace.spark, [store_poll, store_forecast])
-    return workspace.live_snapshots.read()
+    return workspace.live_snapshots.read().drop("source_file")
 
 
 def with_live_snapshots(workspace: Workspace, history: DataFrame) -> DataFrame:

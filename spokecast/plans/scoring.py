@@ -45,8 +45,8 @@ def prepare_serving_rows(workspace: Workspace, demand: DataFrame, payloads: Data
     return serving_rows(features, demand, settings)
 
 
-def forecast_next_day(forecaster: Forecaster, serving: DataFrame) -> DataFrame:
-    """Tomorrow's expected rentals for each serving row; null where an input is missing."""
+def forecast_next_day(forecaster: Forecaster, serving: DataFrame, *copied: str) -> DataFrame:
+    """Tomorrow's expected rentals for each serving row, null unless it is ready, and ``copied`` columns."""
     # Filling the gaps lets all rows pass the model together; these rows' predictions are discarded.
     return forecaster.predict(serving.fillna(0)).selectExpr(
         *DISTRICT_DAY,
@@ -55,6 +55,7 @@ def forecast_next_day(forecaster: Forecaster, serving: DataFrame) -> DataFrame:
         "ready",
         "IF(ready, pred_rel, NULL) AS pred_rel",
         "IF(ready, pred_abs, NULL) AS pred_abs",
+        *copied,
     )
 
 

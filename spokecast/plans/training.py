@@ -5,15 +5,23 @@ a little. With ``holdout_days`` the last days of the training period decide inst
 """
 
 import logging
-from contextlib import nullcontext
-from dataclasses import asdict
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.forecasting import backtest, diagnostics, tuning
 from spokecast.forecasting.boosting import Boosting
-from spokecast.forecasting.forecaster import Forecaster, fit, fit_trees, split_off_last_days, training_set
+from spokecast.forecasting.forecaster import (
+    Forecaster,
+    TrainingSet,
+    fit,
+    fit_trees,
+    split_off_last_days,
+    training_set,
+)
 from spokecast.operators.evaluation import ERROR_METRICS, district_scorecard, metrics, with_prediction
 from spokecast.operators.modelling import held_out_rows, modelling_rows, train_rows
 from spokecast.plans.runs import record_runs
@@ -53,33 +61,43 @@ def _report_splits(rows: DataFrame) -> None:
         log.info("The %s split has %d rows, from %s to %s", *split)
 
 
-def _fit_untuned(workspace: Workspace, boosting: Boosting, holdout_days: int | None) -> Forecaster:
-    rows = stored_modelling_rows(workspace)
-    if holdout_days is not None:
-        return backtest.fit_before(rows, workspace.settings.split_date, boosting, holdout_days)
-    with training_set(train_rows(rows), held_out_rows(rows)) as data:
-        return fit(data, boosting)
+@dataclass(frozen=True)
+class _Trainer:
+    """Fits models whose settings and size are chosen on ``choosing`` and whose trees fit ``final``."""
 
+    workspace: Workspace
+    holdout: DataFrame
+    choosing: TrainingSet
+    final: TrainingSet
 
-def _fit_tuned(
-    workspace: Workspace, boosting: Boosting, trials: int, holdout_days: int | None
-) -> Forecaster:
-    """Search settings, store the trials as a report, and refit the best on all training rows."""
-    rows = stored_modelling_rows(workspace)
-    train, holdout = train_rows(rows), held_out_rows(rows)
-    if holdout_days is not None:
-        train, holdout = split_off_last_days(train, workspace.settings.split_date, holdout_days)
-    with training_set(train, holdout) as data:
+    def untuned(self, boosting: Boosting) -> Forecaster:
+        chosen = fit(self.choosing, boosting)
+        return chosen if self.final is self.choosing else fit_trees(self.final, boosting, chosen.size)
+
+    def tuned(self, boosting: Boosting, trials: int) -> Forecaster:
+        """Search settings, store the trials as a report, and refit the best."""
+        spark = self.workspace.spark
         tried, baseline = concurrently(
-            workspace.spark,
-            [lambda: tuning.search(data, boosting, trials), lambda: _measure_baseline(holdout)],
+            spark,
+            [lambda: tuning.search(self.choosing, boosting, trials), lambda: _measure_baseline(self.holdout)],
         )
-        history = tuning.trial_history(workspace.spark, tried, baseline["rmse_rel"])
-        workspace.report("trials").overwrite(history)
+        self.workspace.report("trials").overwrite(tuning.trial_history(spark, tried, baseline["rmse_rel"]))
         best = tuning.best_trial(tried)
         log.info("The best of %d trials has RMSE %.4f with %s", trials, best.rmse, best.boosting)
-        with nullcontext(data) if holdout_days is None else training_set(train_rows(rows)) as all_rows:
-            return fit_trees(all_rows, best.boosting, best.best_iteration)
+        return fit_trees(self.final, best.boosting, best.best_iteration)
+
+
+@contextmanager
+def _trainer(workspace: Workspace, holdout_days: int | None = None) -> Iterator[_Trainer]:
+    rows = stored_modelling_rows(workspace)
+    train, test = train_rows(rows), held_out_rows(rows)
+    if holdout_days is None:
+        with training_set(train, test) as data:
+            yield _Trainer(workspace, test, choosing=data, final=data)
+    else:
+        earlier, last_days = split_off_last_days(train, workspace.settings.split_date, holdout_days)
+        with training_set(earlier, last_days) as choosing, training_set(train) as final:
+            yield _Trainer(workspace, last_days, choosing, final)
 
 
 def _save_and_evaluate(workspace: Workspace, run_name: str, forecaster: Forecaster) -> dict:
@@ -108,7 +126,8 @@ def train_default_model(
     workspace: Workspace, boosting: Boosting = DEFAULT_BOOSTING, holdout_days: int | None = None
 ) -> DataFrame:
     """Fit the untuned model, save it as ``default``, record the run and return its test predictions."""
-    forecaster = _fit_untuned(workspace, boosting, holdout_days)
+    with _trainer(workspace, holdout_days) as trainer:
+        forecaster = trainer.untuned(boosting)
     record_runs(workspace, [_save_and_evaluate(workspace, "default", forecaster)])
     return stored_predictions(workspace, "default")
 
@@ -138,7 +157,8 @@ def run_training_job(
         ValueError: If there are no rows to train on or to compare the trials on.
     """
     _report_splits(stored_modelling_rows(workspace))
-    forecaster = _fit_tuned(workspace, boosting, trials, holdout_days)
+    with _trainer(workspace, holdout_days) as trainer:
+        forecaster = trainer.tuned(boosting, trials)
     record_runs(workspace, [_save_and_evaluate(workspace, "tuned", forecaster) | {"trials": trials}])
     workspace.models.promote("tuned")
     predictions = stored_predictions(workspace, "tuned")
@@ -154,7 +174,8 @@ def run_tuning_job(
     holdout_days: int | None = None,
 ) -> DataFrame:
     """Search settings and return the trials. The refitted best is saved as ``candidate``."""
-    workspace.models.save(_fit_tuned(workspace, boosting, trials, holdout_days), "candidate")
+    with _trainer(workspace, holdout_days) as trainer:
+        workspace.models.save(trainer.tuned(boosting, trials), "candidate")
     return workspace.report("trials").read()
 
 
@@ -169,16 +190,15 @@ def run_experiment(
     Returns:
         The three rows that this adds to the runs table.
     """
-    tuned, untuned, baseline = concurrently(
-        workspace.spark,
-        [
-            lambda: _fit_tuned(workspace, boosting, trials, holdout_days),
-            lambda: _save_and_evaluate(
-                workspace, "default", _fit_untuned(workspace, boosting, holdout_days)
-            ),
-            lambda: _measure_baseline(held_out_rows(stored_modelling_rows(workspace))),
-        ],
-    )
+    with _trainer(workspace, holdout_days) as trainer:
+        tuned, untuned, baseline = concurrently(
+            workspace.spark,
+            [
+                lambda: trainer.tuned(boosting, trials),
+                lambda: _save_and_evaluate(workspace, "default", trainer.untuned(boosting)),
+                lambda: _measure_baseline(held_out_rows(stored_modelling_rows(workspace))),
+            ],
+        )
     runs = [
         baseline | {"n_train": tuned.n_train},
         untuned,
@@ -191,16 +211,16 @@ def run_experiment(
 
 def run_learning_curve(workspace: Workspace, boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """Return the errors after every tree. The model at its best size is saved as ``candidate``."""
-    rows = stored_modelling_rows(workspace)
-    with training_set(train_rows(rows), held_out_rows(rows)) as data:
-        curve, forecaster = diagnostics.learning_curve(data, boosting)
+    with _trainer(workspace) as trainer:
+        curve, forecaster = diagnostics.learning_curve(trainer.final, boosting)
     workspace.models.save(forecaster, "candidate")
     return curve
 
 
 def run_feature_importance(workspace: Workspace, boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """Fit the untuned model, save it as ``candidate`` and rank its inputs."""
-    path = workspace.models.save(_fit_untuned(workspace, boosting, None), "candidate")
+    with _trainer(workspace) as trainer:
+        path = workspace.models.save(trainer.untuned(boosting), "candidate")
     return diagnostics.feature_importance(workspace.spark, path)
 
 

@@ -14,6 +14,7 @@ class Workspace:
 
     Attributes:
         live_snapshots: One poll of the live service per day.
+        snapshot_files: The delivered files, and how far they are merged into the demand tables.
         station_days: Rentals per station and day.
         stations: One name, position and district per station.
         district_demand: Rentals and active stations per city, district and day.
@@ -31,6 +32,7 @@ class Workspace:
         self.settings = settings
 
         self.live_snapshots = self.table("live_snapshots", "snapshot_date")
+        self.snapshot_files = self.table("snapshot_files")
         self.station_days = self.table("station_days", self.by_period())
         self.stations = self.table("stations")
         self.district_demand = self.table("district_demand")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spokecast.operators import demand, quality, zoning
 from spokecast.operators.distributions import describe_counts, describe_daily_series
 from spokecast.plans.demand import rebuild_demand, run_demand_job, store_stations
-from spokecast.plans.demand_refresh import Delivery, refresh_demand
+from spokecast.plans.file_refresh import refresh_from_files
 from spokecast.plans.ingest import store_daily_snapshots, with_live_snapshots
 from spokecast.plans.reports import stacked_reports
 from spokecast.plans.workspace import Workspace
@@ -120,7 +120,5 @@ def incremental_demand_refresh(
     workspace = Workspace.fresh(spark)
     snapshots = read_table(spark, data_dir, "station_snapshots")
     zones = read_home_zones(spark, data_dir)
-    is_new = F.col("source_file") >= first_new_file
-    rebuild_demand(workspace, snapshots.where(~is_new), zones)
-    delivery = Delivery(first_new_file, arrived=snapshots.where(is_new), received=snapshots)
-    return refresh_demand(workspace, delivery, zones).drop("city_id")
+    refresh_from_files(workspace, snapshots.where(F.col("source_file") < first_new_file), zones)
+    return refresh_from_files(workspace, snapshots, zones).drop("city_id")

@@ -18,9 +18,11 @@ def _feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.build_features(*read_demand_and_weather(spark, data_dir))
 
 
-def workspace_with_features(spark: SparkSession, data_dir: str) -> Workspace:
-    """A fresh workspace that holds the feature matrix of the cities in ``district_demand``."""
-    workspace = Workspace.fresh(spark)
+def workspace_with_features(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> Workspace:
+    """The given or a fresh workspace, with the feature matrix of the cities in ``district_demand``."""
+    workspace = workspace or Workspace.fresh(spark)
     workspace.features.overwrite(_feature_matrix(spark, data_dir))
     return workspace
 

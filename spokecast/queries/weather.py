@@ -15,10 +15,13 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_payloads")
 
 
-def workspace_with_weather(spark: SparkSession, data_dir: str) -> Workspace:
-    """A fresh workspace whose stored weather is a copy of ``weather_days``."""
-    workspace = Workspace.fresh(spark)
-    weather_store.seed_weather(workspace, read_table(spark, data_dir, "weather_days"))
+def workspace_with_weather(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> Workspace:
+    """The given or a fresh workspace; if it has no weather yet, it gets a copy of ``weather_days``."""
+    workspace = workspace or Workspace.fresh(spark)
+    if not workspace.weather.exists():
+        weather_store.seed_weather(workspace, read_table(spark, data_dir, "weather_days"))
     return workspace
 
 
@@ -64,12 +67,12 @@ def weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.weather_features(read_table(spark, data_dir, "weather_days"))
 
 
-def weather_cache_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, store and return the home city's daily weather for the snapshots' time span."""
+def weather_cache_build(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """The workspace's daily weather; without any, the home city's is built for the snapshots' span."""
     summary = dataset_summary(read_table(spark, data_dir, "station_snapshots"))
     span = summary.select("first_date", "last_date").first()
     payloads = read_home_weather(spark, data_dir)
-    stored = weather_store.load_or_build_weather(Workspace.fresh(spark), payloads, *span)
+    stored = weather_store.load_or_build_weather(workspace or Workspace.fresh(spark), payloads, *span)
     return stored.drop("city_id")
 
 

@@ -76,12 +76,11 @@ class StoredTable:
         state = self._state(label)
         return self._scan(state, state["written"])
 
-    def overwrite(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and read it back."""
-        if not self.has(label):
-            state = self._blank_state(rows)
-            written = self._write(state, rows)
-            self._commit(state, written, written, label)
+        state = self._blank_state(rows)
+        written = self._write(state, rows)
+        self._commit(state, written, written, None)
         return self.read()
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:

@@ -20,7 +20,7 @@ def _keep(workspace: Workspace, batch: DataFrame, name: str) -> Delivery:
     """Add a batch to the received snapshots, once, and read it back with the periods it touches."""
     received = workspace.table("received_snapshots", workspace.by_period())
     received.append(batch, name)
-    return Delivery(name, received.read_written(name), received.read(received.partitions(name)))
+    return Delivery(received.read_written(name), received.read(received.partitions(name)))
 
 
 def start_demand_stream(

@@ -21,7 +21,7 @@ def test_home_city_commands(workspace, small_dir):
     demand = run_sql(demand_sql.DISTRICT_DAILY_DEMAND, small_dir)
     live = run_sql(f"FROM ({feeds_sql.DAILY_LIVE_SNAPSHOTS}) WHERE snapshot_date = '2026-05-02'", small_dir)
     assert_same_rows(workspace.district_demand.read().drop("city_id"), demand)
-    assert_same_rows(workspace.live_snapshots.read(), live)
+    assert_same_rows(workspace.live_snapshots.read().drop("source_file"), live)
     assert workspace.features.read().count() == demand.num_rows
 
 
@@ -48,5 +48,6 @@ def test_demand_from_own_files_systems_and_boundaries(spark, workspace, small_di
     deliver("first.parquet", "2025-01-10 08:00", 9)
     run(workspace, "demand", *inputs)
     deliver("second.parquet", "2025-01-10 09:00", 4)
-    run(workspace, "refresh", *inputs, "--files", "second.parquet")
-    assert values(workspace.district_demand.read(), "district", "rentals") == [("Centre", 5)]
+    run(workspace, "refresh", *inputs)
+    run(workspace, "show", "district_demand", "--export", tmp_path / "export")
+    assert values(spark.read.parquet(str(tmp_path / "export")), "district", "rentals") == [("Centre", 5)]

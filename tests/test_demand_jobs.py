@@ -1,20 +1,26 @@
 """Rebuilding and refreshing stored demand, and operating day after day."""
 
 import logging
+from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
+from spokecast import DEFAULTS
 from spokecast.forecasting.boosting import Boosting
 from spokecast.operators.demand import district_daily_demand, station_daily_demand
 from spokecast.operators.zoning import station_districts
 from spokecast.plans.daily_cycle import DailyCycle
 from spokecast.plans.demand import rebuild_demand, run_demand_job
 from spokecast.plans.demand_refresh import Delivery, refresh_demand
+from spokecast.plans.file_refresh import refresh_from_files
 from spokecast.plans.reports import CHARTS, stacked_reports
+from spokecast.plans.workspace import Workspace
 from spokecast.queries import demand_sql
 from spokecast.sources.district_maps import read_home_zones
+from spokecast.sources.snapshot_files import read_snapshot_folder
 from spokecast.sources.tables import read_home_weather, read_table
-from tests.builders import day, snapshot, table, values, weather_payload, zones
+from tests.builders import day, dirty_snapshots, snapshot, table, values, weather_payload, zones
 from tests.compare import assert_same_rows, run_sql
 from tests.stops import stop_at
 
@@ -43,7 +49,7 @@ REFRESHED = [
 @pytest.fixture
 def late_delivery(spark, workspace):
     rebuild_demand(workspace, table(spark, "station_snapshots", EARLY), zones(spark))
-    return Delivery("april", *(table(spark, "station_snapshots", rows) for rows in (LATE, EARLY + LATE)))
+    return Delivery(*(table(spark, "station_snapshots", rows) for rows in (LATE, EARLY + LATE)))
 
 
 def assert_equals_a_rebuild(spark, workspace, snapshots):
@@ -71,8 +77,8 @@ def test_the_demand_job_reports_and_can_be_rerun_after_a_stop(spark, workspace,
 def test_late_rows_correct_old_days_and_move_stations_with_their_history(spark, workspace, late_delivery):
     refreshed = refresh_demand(workspace, late_delivery, zones(spark))
     assert values(refreshed, "date", "district", "rentals", "change") == REFRESHED
-    again = Delivery("again", late_delivery.arrived, late_delivery.received.union(late_delivery.arrived))
-    nothing = Delivery("nothing", late_delivery.arrived.where("false"), again.received)
+    again = Delivery(late_delivery.arrived, late_delivery.received.union(late_delivery.arrived))
+    nothing = Delivery(late_delivery.arrived.where("false"), again.received)
     for delivery in (late_delivery, again, nothing):
         assert values(refresh_demand(workspace, delivery, zones(spark)), "change") == ["same"] * 4
 
@@ -86,6 +92,31 @@ def test_a_refresh_repeated_after_a_stop_equals_a_rebuild(spark, workspace, late
     assert_equals_a_rebuild(spark, workspace, late_delivery.received)
 
 
+def test_a_refresh_with_hubs_and_daily_partitions_equals_a_rebuild(spark, tmp_path):
+    workspace = Workspace(spark, str(tmp_path), replace(DEFAULTS, hub_rows=40, period_format="yyyy-MM-dd"))
+    dirty = dirty_snapshots(600, seed=8)
+    records = [row | {"source_file": str(index % 3)} for index, row in enumerate(dirty)]
+    snapshots = table(spark, "station_snapshots", records)
+    refresh_from_files(workspace, snapshots.where("source_file < '2'"), zones(spark), day("2025-03-30"))
+    assert values(workspace.station_days.read(), "max(date)") == [day("2025-03-30")]
+    refresh_from_files(workspace, snapshots, zones(spark))
+    assert_equals_a_rebuild(spark, workspace, snapshots)
+
+
+def test_a_refresh_opens_only_new_files_and_those_that_share_their_dates(spark, workspace, tmp_path):
+    def refresh(**files):
+        for name, records in files.items():
+            pq.write_table(table(spark, "station_snapshots", records).toArrow(), tmp_path / f"{name}.parquet")
+        changes = refresh_from_files(workspace, read_snapshot_folder(spark, str(tmp_path)), zones(spark))
+        return values(changes, "month(date)", "rentals", "change")
+
+    assert refresh(january=EARLY[:2], february=EARLY[3:5]) == [(1, 1, "new"), (2, 2, "new")]
+    # The damage is made up for the test: reading this file again would fail.
+    (tmp_path / "february.parquet").write_bytes(b"damaged")
+    assert refresh(late=LATE[:1]) == [(1, 7, "changed"), (2, 2, "same")]
+    assert refresh(late=LATE[:1]) == [(1, 7, "same"), (2, 2, "same")]
+
+
 def test_the_cycle_resumes_at_the_failed_stage_and_catches_up(spark, medium_dir, workspace, caplog):
     def cycle():
         tables = (read_table(spark, medium_dir, name) for name in ("station_snapshots", "station_feeds"))
@@ -112,5 +143,5 @@ def test_the_cycle_resumes_at_the_failed_stage_and_catches_up(spark, medium_dir,
     assert_same_rows(workspace.district_demand.read().drop("city_id"), rebuilt)
     published = cycle().published()
     assert values(published, "forecast_date") == [day("2026-04-30")] * 9 + [day("2026-05-07")] * 9
-    assert values(published.where("month(date) = 4"), "ready AND expected_rentals = pred_abs") == [True] * 9
-    assert published.where("expected_rentals IS NULL").isEmpty()
+    assert values(published, "ready AND pred_abs = pred_rel * active_stations") == [True] * 18
+    assert values(published, "max(history_until)") <= [day("2026-05-01")]

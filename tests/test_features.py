@@ -152,6 +152,21 @@ def test_serving_rows_are_those_of_the_city_s_last_day(spark):
     assert values(serving, "city_id", "district", "ready") == [(1, "New", False), (1, "West", True)]
 
 
+def test_features_as_of_a_day_bridge_an_outage_and_otherwise_equal_the_matrix(spark):
+    rentals = [*range(10, 30), 0, 0, 99]
+    rows = demand(spark, *series(rentals), *series([0, 0], district="Closed"))
+    weather = steady_weather(spark, 40)
+
+    def as_of(when, *columns):
+        return values(features.features_as_of(rows, weather, day(when)), *columns)
+
+    ordinary = features.build_features(rows, weather).where("day(date) = 20")
+    assert as_of("2025-01-20", *MODEL_INPUTS) == values(ordinary, *MODEL_INPUTS)
+    shown = ("district", "day(history_until)", "lag_1d", "lag_2d")
+    assert as_of("2025-01-23", *shown) == [("West", 20, 29, 28)]
+    assert as_of("2025-01-26", *shown) == [("West", 23, 99, 29)]
+
+
 def test_distinct_values_are_numbered_by_code_point_across_ranges(spark):
     unmerged = spark.newSession()
     unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
