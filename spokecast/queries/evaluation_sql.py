@@ -20,7 +20,7 @@ _AGAINST_BASELINE = """
 _LOGGED = f"""
 SELECT *, issued_rate AS pred_rel, issued_rate * active_stations AS pred_abs
 FROM ({MODELLING_ROWS}) JOIN forecast_log USING (city_id, district, date)
-WHERE NOT isnan(issued_rate)
+WHERE isfinite(issued_rate)
 """
 
 _SCORED = f"{_LOGGED} AND run_name = 'tuned'"

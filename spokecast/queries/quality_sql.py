@@ -8,9 +8,9 @@ def berlin_date(instant: str) -> str:
 
 MAIN_SNAPSHOTS = """
 SELECT * REPLACE (
-    IF(isnan(latitude), NULL, latitude) AS latitude,
-    IF(isnan(longitude), NULL, longitude) AS longitude,
-    IF(isnan(free), NULL, free) AS free)
+    IF(isfinite(latitude), latitude, NULL) AS latitude,
+    IF(isfinite(longitude), longitude, NULL) AS longitude,
+    IF(isfinite(free), free, NULL) AS free)
 FROM station_snapshots
 WHERE tag IN ('quillbike', 'brimrad')
 """

@@ -8,7 +8,7 @@ _NEWEST_FIRST = "ORDER BY fetched_at DESC, payload_id DESC"
 
 
 def _number(value: str) -> str:
-    return f"IF(isnan({value}), NULL, {value})"
+    return f"IF(isfinite({value}), {value}, NULL)"
 
 
 def _readings(payloads: str) -> str:

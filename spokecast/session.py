@@ -21,6 +21,8 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A job runs more distinct stages than the default 100, and repeats them per batch or day.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=conf or {})
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -18,7 +18,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+                # Parquet statistics leave NaN out, and DuckDB would conclude that there is none.
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', can_have_nan = true)")
         return connection.sql(sql).to_arrow_table()
 
 

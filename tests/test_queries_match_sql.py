@@ -19,6 +19,7 @@ from spokecast.queries import (
     weather,
     weather_sql,
 )
+from tests.awkward_data import write_awkward_tables
 from tests.compare import assert_same_rows, run_sql
 
 EQUIVALENT_SQL = {
@@ -91,8 +92,17 @@ EQUIVALENT_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def awkward_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(spark, folder, seed=1)
+    return str(folder)
+
+
+@pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
 @pytest.mark.parametrize("query", EQUIVALENT_SQL, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, medium_dir, query):
-    expected = run_sql(EQUIVALENT_SQL[query], medium_dir)
+def test_query_equals_its_sql(spark, request, query, data):
+    data_dir = request.getfixturevalue(data)
+    expected = run_sql(EQUIVALENT_SQL[query], data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, medium_dir), expected)
+    assert_same_rows(query(spark, data_dir), expected)
