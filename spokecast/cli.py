@@ -66,7 +66,10 @@ class Commands:
     def train(self) -> None:
         """Tune, refit, evaluate and save the model, and put it into service."""
         options = self.options
-        training.run_training_job(self.workspace, self._boosting(), options.trials, options.holdout_days)
+        if options.per_city:
+            training.train_city_models(self.workspace, self._boosting(), options.trials)
+        else:
+            training.run_training_job(self.workspace, self._boosting(), options.trials, options.holdout_days)
 
     def experiment(self) -> None:
         """Compare the baseline, an untuned and a tuned model, and record the three runs."""
@@ -79,12 +82,12 @@ class Commands:
 
     def score(self) -> None:
         """Predict every modelling row and store the tables that a dashboard shows."""
-        scoring.run_scoring_job(self.workspace)
+        scoring.run_scoring_job(self.workspace, self.options.per_city)
 
     def forecast(self) -> None:
         """Publish tomorrow's expected rentals per district."""
         self._seed_weather()
-        scoring.run_forecast_job(self.workspace, self._demand(), self._payloads())
+        scoring.run_forecast_job(self.workspace, self._demand(), self._payloads(), self.options.per_city)
 
     def cycle(self) -> None:
         """Run or resume a day of operation for the home city, from ingest to published forecast."""
@@ -160,7 +163,7 @@ class Commands:
 
 
 def _option_groups() -> dict[str, argparse.ArgumentParser]:
-    names = ("common", "data", "raw", "cities", "day", "trees", "search")
+    names = ("common", "data", "raw", "cities", "day", "trees", "search", "model")
     groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
 
     add = groups["common"].add_argument
@@ -191,6 +194,9 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     add = groups["search"].add_argument
     add("--trials", type=int, default=training.DEFAULT_TRIALS, help="number of settings to try")
     add("--holdout-days", type=int, help="tune on the last training days, not on the test period")
+
+    add = groups["model"].add_argument
+    add("--per-city", action="store_true", help="use a model for each city, not one for all")
     return groups
 
 
@@ -212,12 +218,12 @@ def build_parser() -> argparse.ArgumentParser:
     command("ingest", "data", "day")
     command("weather", "data", "cities")
     command("features", "data", "cities")
-    command("train", "trees", "search")
+    command("train", "trees", "search", "model")
     command("experiment", "trees", "search")
     backtest = command("backtest", "trees")
     backtest.add_argument("--months", type=int, default=4, help="number of monthly split dates")
-    command("score")
-    command("forecast", "data", "cities")
+    command("score", "model")
+    command("forecast", "data", "cities", "model")
     command("cycle", "data", "raw", "day", "trees")
     stream = command("stream", "data", "raw")
     stream.add_argument("table", choices=("feeds", "demand", "quality", "weather", "features"))
@@ -232,7 +238,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    if options.command == "train" and options.per_city and options.holdout_days is not None:
+        parser.error("--holdout-days does not apply to --per-city")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spokecast").setLevel(logging.INFO)
     chosen = {name: getattr(options, name) for name in _SETTINGS}

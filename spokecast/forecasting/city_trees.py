@@ -5,6 +5,7 @@ Trees here are complete and stored level by level: node i has the children 2i +
 sends a row right if the bit of the row's bin is set in the node's mask.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -122,3 +123,11 @@ def fit_city(train: pd.DataFrame, holdout: pd.DataFrame, boosting: Boosting) ->
     if errors:
         del model.trees[stopping_point(errors, boosting.patience).best :]
     return model
+
+
+def best_of(train: pd.DataFrame, holdout: pd.DataFrame, candidates: Sequence[Boosting]) -> CityTrees:
+    """Fit each candidate and keep the best on ``holdout``; just the first if that has no rows."""
+    if holdout.empty:
+        return fit_city(train, holdout, candidates[0])
+    models = (fit_city(train, holdout, boosting) for boosting in candidates)
+    return min(models, key=lambda model: np.mean((model.predict(holdout) - holdout[TARGET]) ** 2))

@@ -53,6 +53,7 @@ def feature_importance(spark: SparkSession, model_path: str) -> DataFrame:
         .groupBy(F.lit(list(MODEL_INPUTS))[F.col("position")].alias("feature"))
         .agg(F.sum("gain").alias("gain"))
     )
+    # One row per model input.
     return gains.withColumns(
         {
             "share": F.expr("coalesce(try_divide(gain, sum(gain) OVER ()), 0D)"),

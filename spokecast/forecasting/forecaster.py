@@ -95,6 +95,7 @@ def training_set(train: DataFrame, holdout: DataFrame | None = None) -> Iterator
     Raises:
         ValueError: If there are no training rows.
     """
+    # The grand total comes first, then the commonest districts; rarer ones share a category.
     by_size = train.rollup("district").count().orderBy(F.desc("count"), "district").take(MAX_BINS)
     if not by_size:
         raise ValueError("There are no complete feature rows before the split date to train on.")

@@ -2,21 +2,23 @@
 
 import sys
 import uuid
+from collections.abc import Sequence
 from dataclasses import asdict
 from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.forecasting.boosting import Boosting
-from spokecast.forecasting.city_trees import SCHEMA, CityTrees, fit_city
-from spokecast.forecasting.forecaster import Forecaster, fit, training_set
+from spokecast.forecasting.city_trees import SCHEMA, CityTrees, best_of
+from spokecast.forecasting.forecaster import Forecaster, fit, fit_trees, training_set
 from spokecast.forecasting.model_store import ModelStore
+from spokecast.forecasting.tuning import best_trial, search
 from spokecast.operators.evaluation import with_prediction
 from spokecast.operators.modelling import held_out_rows, train_rows
-from spokecast.schemas import DISTRICT_DAY, OUTCOME_COLUMNS, PREDICTION_COLUMNS
 from spokecast.sources.store import StoredTable
 from spokecast.sources.tables import from_records
 
@@ -49,21 +51,26 @@ class CityModels:
         self._catalogue = StoredTable(spark, f"{path}/catalogue")
         self._large_models = ModelStore(spark, f"{path}/large")
 
-    def fit(self, rows: DataFrame, boosting: Boosting, task_rows: int = TASK_ROWS) -> None:
-        """Replace the models by one per city with train rows; its test rows decide when to stop."""
+    def fit(self, rows: DataFrame, candidates: Sequence[Boosting], task_rows: int = TASK_ROWS) -> None:
+        """Replace the models by one for each city that has train rows.
+
+        A city's test rows decide when to stop and which of the candidate settings it keeps. Without
+        any, it gets the first candidate at full length.
+        """
         trainable = city_sizes(rows).where("n_train > 0")
         fits_a_task = F.col("n_train") + F.col("n_test") <= task_rows
 
         def fit_small(city: pd.DataFrame) -> pd.DataFrame:
             city = city.sort_values(["district", "date"])
             train = city[city["split"] == "train"]
-            model = fit_city(train, city[city["split"] == "test"], boosting)
+            model = best_of(train, city[city["split"] == "test"], candidates)
             return pd.DataFrame([(city["city_id"].iloc[0], len(train), asdict(model), None)])
 
         small = rows.join(trainable.where(fits_a_task), "city_id", "left_semi")
         catalogue = small.groupBy("city_id").applyInPandas(fit_small, _CATALOGUE)
+        # There is at most one large city for every ``task_rows`` rows.
         large = [
-            self._fit_large(rows, city.city_id, boosting)
+            self._fit_large(rows, city.city_id, candidates)
             for city in trainable.where(~fits_a_task).collect()
         ]
         self._catalogue.overwrite(catalogue.union(from_records(self._spark, large, _CATALOGUE)))
@@ -83,32 +90,37 @@ class CityModels:
         return counts.join(self._catalogue.read(), "city_id", "left_anti")
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Score modelling rows with their city's stored model, and say how many rows it learnt from."""
+        """Add ``pred_rel`` and ``pred_abs`` by each city's stored model, and that model's ``n_train``."""
         catalogue = self._catalogue.read()
-        kept = [*DISTRICT_DAY, *OUTCOME_COLUMNS]
 
-        def predict_small(city: pd.DataFrame, entry: pd.DataFrame) -> pd.DataFrame:
-            rates = CityTrees(**entry["small_model"].iloc[0]).predict(city)
-            return city[kept].assign(n_train=entry["n_train"].iloc[0], rate=rates)
+        def predict_small(city: pa.Table, entry: pa.Table) -> pa.Table:
+            (stored,) = entry.to_pylist()
+            rates = CityTrees(**stored["small_model"]).predict(city.to_pandas())
+            learnt_from = pa.repeat(stored["n_train"], len(city))
+            return city.append_column("n_train", learnt_from).append_column("rate", pa.array(rates))
 
         small_models = catalogue.where("large_model IS NULL")
         small_rows = rows.join(small_models.selectExpr("city_id AS known"), F.expr("city_id = known"), "semi")
         rated = (
             small_rows.groupBy("city_id")
             .cogroup(small_models.groupBy("city_id"))
-            .applyInPandas(predict_small, f"{rows.select(kept).schema.toDDL()}, n_train long, rate double")
+            .applyInArrow(predict_small, f"{rows.schema.toDDL()}, n_train bigint, rate double")
         )
-        scored = [with_prediction(rated, "rate")]
+        scored = [with_prediction(rated, "rate").drop("rate")]
         for entry in catalogue.where("large_model IS NOT NULL").collect():
             forecaster = self._large_models.load(entry.large_model)
             predicted = forecaster.predict(rows.where(F.col("city_id") == entry.city_id))
             scored.append(predicted.withColumn("n_train", F.lit(entry.n_train)))
-        parts = (part.select(*DISTRICT_DAY, "n_train", *PREDICTION_COLUMNS) for part in scored)
-        return reduce(DataFrame.unionByName, parts)
+        return reduce(DataFrame.unionByName, scored)
 
-    def _fit_large(self, rows: DataFrame, city_id: int, boosting: Boosting) -> dict:
+    def _fit_large(self, rows: DataFrame, city_id: int, candidates: Sequence[Boosting]) -> dict:
         city = rows.where(F.col("city_id") == city_id)
-        name = f"{city_id}-{uuid.uuid4().hex}"
         with training_set(train_rows(city), held_out_rows(city)) as data:
-            self._large_models.save(fit(data, boosting), name)
-            return {"city_id": city_id, "n_train": data.n_train, "large_model": name}
+            if len(candidates) == 1 or data.holdout is None:
+                forecaster = fit(data, candidates[0])
+            else:
+                best = best_trial(search(data, candidates))
+                forecaster = fit_trees(data, best.boosting, best.best_iteration)
+        name = f"{city_id}-{uuid.uuid4().hex}"
+        self._large_models.save(forecaster, name)
+        return {"city_id": city_id, "n_train": forecaster.n_train, "large_model": name}

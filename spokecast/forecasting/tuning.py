@@ -55,16 +55,16 @@ def _try(data: TrainingSet, boosting: Boosting) -> Trial:
     return Trial(boosting, stopping_point(errors, boosting.patience).best, min(errors))
 
 
-def search(data: TrainingSet, base: Boosting, trials: int) -> list[Trial]:
-    """Fit a model for each of ``trials`` drawn settings, each with early stopping.
+def search(data: TrainingSet, candidates: Sequence[Boosting]) -> list[Trial]:
+    """Fit a model for each of the candidate settings, each with early stopping.
 
-    The draws do not depend on earlier results, so several distributed fits run side by side.
+    No trial waits for another's result, so several distributed fits run side by side.
     """
-    if trials < 1:
+    if not candidates:
         raise ValueError("A search needs at least one trial.")
     if data.holdout is None:
         raise ValueError("There are no hold-out rows to compare the trials on.")
-    attempts = (partial(_try, data, boosting) for boosting in draw_settings(base, trials))
+    attempts = (partial(_try, data, boosting) for boosting in candidates)
     return concurrently(data.train.sparkSession, attempts)
 
 

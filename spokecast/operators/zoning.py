@@ -104,6 +104,7 @@ def merge_stations(stored: DataFrame, sighted: DataFrame) -> DataFrame:
 def district_coverage(stations: DataFrame) -> DataFrame:
     """Stations per district, with null for the unmatched, and the share that is matched."""
     counts = stations.groupBy("district").agg(F.count("*").alias("stations"))
+    # One row per district of one city.
     all_districts = Window.partitionBy()
     total = F.sum("stations").over(all_districts)
     matched = F.expr("sum(nvl2(district, stations, 0))").over(all_districts)

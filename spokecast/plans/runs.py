@@ -1,5 +1,6 @@
 """The runs table: what was tried, on which rows, and how well it did."""
 
+import logging
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -12,6 +13,8 @@ from spokecast.plans.workspace import Workspace
 from spokecast.schemas import BASELINE, TARGET
 from spokecast.sources.tables import from_records
 
+log = logging.getLogger(__name__)
+
 _RUNS = """job_id string, recorded_at timestamp_ntz, run_name string,
     target string, split_date date, excluded_districts array<string>,
     settings map<string, double>, trials int, best_iteration int, model_path string,
@@ -28,6 +31,8 @@ def record_runs(workspace: Workspace, runs: Sequence[dict]) -> DataFrame:
         "split_date": workspace.settings.split_date,
         "excluded_districts": list(workspace.settings.low_demand_districts),
     }
+    for run in runs:
+        log.info("Run %(run_name)s on %(n_test)d test rows: RMSE %(rmse_rel)s, R2 %(r2_rel)s", run)
     rows = from_records(workspace.spark, [shared | run for run in runs], _RUNS)
     workspace.runs.append(rows, shared["job_id"])
     return workspace.runs.read_written(shared["job_id"])

@@ -1,10 +1,11 @@
-"""Jobs that apply the model in service. None of them fits anything."""
+"""Jobs that apply the model in service or, with ``per_city``, each city's own. They fit nothing."""
 
 import uuid
 
 from pyspark.sql import DataFrame
 
 from spokecast.forecasting.forecaster import Forecaster
+from spokecast.forecasting.per_city import CityModels
 from spokecast.operators.evaluation import district_scorecard, headline_metrics
 from spokecast.operators.features import build_features, latest_rows, outage_days
 from spokecast.operators.modelling import serving_rows
@@ -15,13 +16,17 @@ from spokecast.schemas import DISTRICT_DAY, PREDICTION_COLUMNS
 from spokecast.session import concurrently
 
 
-def run_scoring_job(workspace: Workspace) -> DataFrame:
+def _saved_model(workspace: Workspace, per_city: bool) -> Forecaster | CityModels:
+    return workspace.city_models if per_city else workspace.models.load()
+
+
+def run_scoring_job(workspace: Workspace, per_city: bool = False) -> DataFrame:
     """Predict every stored modelling row, and store what a dashboard shows.
 
     The predictions go to the table ``scored``, which is returned, and their accuracy to the
     reports ``headline_metrics`` and ``district_scorecard``.
     """
-    predicted = workspace.models.load().predict(stored_modelling_rows(workspace))
+    predicted = _saved_model(workspace, per_city).predict(stored_modelling_rows(workspace))
     scored = workspace.table("scored").overwrite(
         predicted.select(*DISTRICT_DAY, "split", *PREDICTION_COLUMNS)
     )
@@ -45,7 +50,7 @@ def prepare_serving_rows(workspace: Workspace, demand: DataFrame, payloads: Data
     return serving_rows(features, demand, settings)
 
 
-def forecast_next_day(forecaster: Forecaster, serving: DataFrame, *copied: str) -> DataFrame:
+def forecast_next_day(forecaster: Forecaster | CityModels, serving: DataFrame, *copied: str) -> DataFrame:
     """Tomorrow's expected rentals for each serving row, null unless it is ready, and ``copied`` columns."""
     # Filling the gaps lets all rows pass the model together; these rows' predictions are discarded.
     return forecaster.predict(serving.fillna(0)).selectExpr(
@@ -66,10 +71,15 @@ def publish_forecasts(workspace: Workspace, forecasts: DataFrame) -> DataFrame:
     return workspace.forecasts.read_written(publication)
 
 
-def run_forecast_job(workspace: Workspace, demand: DataFrame, payloads: DataFrame) -> DataFrame:
+def run_forecast_job(
+    workspace: Workspace, demand: DataFrame, payloads: DataFrame, per_city: bool = False
+) -> DataFrame:
     """Publish, for every modelled district, the forecast for the day after its city's last demand."""
     forecaster, serving = concurrently(
         workspace.spark,
-        [workspace.models.load, lambda: prepare_serving_rows(workspace, demand, payloads)],
+        [
+            lambda: _saved_model(workspace, per_city),
+            lambda: prepare_serving_rows(workspace, demand, payloads),
+        ],
     )
     return publish_forecasts(workspace, forecast_next_day(forecaster, serving))

@@ -76,10 +76,10 @@ class _Trainer:
 
     def tuned(self, boosting: Boosting, trials: int) -> Forecaster:
         """Search settings, store the trials as a report, and refit the best."""
-        spark = self.workspace.spark
+        spark, candidates = self.workspace.spark, tuning.draw_settings(boosting, trials)
         tried, baseline = concurrently(
             spark,
-            [lambda: tuning.search(self.choosing, boosting, trials), lambda: _measure_baseline(self.holdout)],
+            [lambda: tuning.search(self.choosing, candidates), lambda: _measure_baseline(self.holdout)],
         )
         self.workspace.report("trials").overwrite(tuning.trial_history(spark, tried, baseline["rmse_rel"]))
         best = tuning.best_trial(tried)
@@ -111,15 +111,13 @@ def _save_and_evaluate(workspace: Workspace, run_name: str, forecaster: Forecast
     figures, path = concurrently(
         workspace.spark, [evaluate, lambda: workspace.models.save(forecaster, run_name)]
     )
-    run = figures | {
+    return figures | {
         "run_name": run_name,
         "settings": asdict(forecaster.boosting),
         "best_iteration": forecaster.size,
         "n_train": forecaster.n_train,
         "model_path": path,
     }
-    log.info("Run %(run_name)s: RMSE %(rmse_rel)s against the baseline's %(baseline_rmse)s", run)
-    return run
 
 
 def train_default_model(
@@ -237,15 +235,23 @@ def run_backtest(workspace: Workspace, boosting: Boosting = DEFAULT_BOOSTING, mo
     return predictions
 
 
-def train_city_models(workspace: Workspace, boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
+def train_city_models(
+    workspace: Workspace, boosting: Boosting = DEFAULT_BOOSTING, trials: int = 0
+) -> DataFrame:
     """Fit and save a model per city, and return their test predictions.
 
-    Cities that have test rows but nothing to train on go to the report ``cities_without_model``.
+    With ``trials``, each city also tries that many drawn settings and keeps its own best. Cities that
+    have test rows but nothing to train on go to the report ``cities_without_model``.
     """
     rows = stored_modelling_rows(workspace)
-    workspace.city_models.fit(rows, boosting)
+    workspace.city_models.fit(rows, [boosting, *tuning.draw_settings(boosting, trials)])
     report = workspace.report("cities_without_model")
     left_out = report.overwrite(workspace.city_models.cities_without_model(held_out_rows(rows))).count()
     if left_out:
         log.warning("%d cities have test rows but no model; see %s", left_out, report.path)
-    return workspace.city_models.predict(held_out_rows(rows))
+    scored = workspace.city_models.predict(held_out_rows(rows))
+    predictions = workspace.table("predictions/per_city").overwrite(
+        scored.select(*DISTRICT_DAY, "n_train", *PREDICTION_COLUMNS)
+    )
+    record_runs(workspace, [_measure(predictions) | {"run_name": "per_city", "trials": trials}])
+    return predictions

@@ -12,6 +12,13 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and percent-encoded, as Spark reports where a row was read."""
+    file_system, location = _resolve(spark, path)
+    _, qualified = _resolve(spark, file_system.makeQualified(location).toString())
+    return qualified.toUri().toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _resolve(spark, folder)

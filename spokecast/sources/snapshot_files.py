@@ -1,7 +1,7 @@
 """A folder of delivered snapshot files."""
 
 import logging
-from pathlib import PurePosixPath
+from collections.abc import Sequence
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,20 +10,20 @@ from pyspark.sql import functions as F
 from spokecast.operators.snapshots import keep_systems
 from spokecast.schemas import SNAPSHOT
 from spokecast.settings import DEFAULTS, Settings
-from spokecast.sources.files import list_names
+from spokecast.sources.files import full_uri, list_names
 from spokecast.sources.tables import without_nan
 
 log = logging.getLogger(__name__)
 
 
-def _delivery_name(folder: str) -> Column:
-    """The entry of ``folder`` that a row was read from: its file, or the subfolder with its file."""
-    parent = F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
-    in_subfolder = parent.endswith(".parquet") & (parent != quote(PurePosixPath(folder).name))
-    name = F.when(in_subfolder, parent).otherwise(F.col("_metadata.file_name"))
+def _delivery_name(folder_uri: str, names: Sequence[str]) -> Column:
+    """The entry of the folder that a row was read from: its file, or the subfolder with its file."""
+    start = len(folder_uri.rstrip("/")) + 2
+    name = f"substring_index(substring(_metadata.file_path, {start}), '/', 1)"
+    if all(quote(each) == each for each in names):
+        return F.expr(name)
     # Paths arrive percent-encoded, but a plus sign in them stands for itself.
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name)
+    return F.expr(f"url_decode(replace({name}, '+', '%2B'))")
 
 
 def read_snapshot_folder(
@@ -51,7 +51,7 @@ def read_snapshot_folder(
 
     schema = SNAPSHOT.replace("timestamp_ntz", "bigint") if nanoseconds else SNAPSHOT
     rows = spark.read.schema(schema).parquet(f"{folder}/*.parquet", pathGlobFilter="*.parquet")
-    rows = rows.withColumn("source_file", _delivery_name(folder))
+    rows = rows.withColumn("source_file", _delivery_name(full_uri(spark, folder), found))
     if nanoseconds:
         instant = "timestampadd(MICROSECOND, timestamp DIV 1000, TIMESTAMP_NTZ'1970-01-01')"
         rows = rows.withColumn("timestamp", F.expr(instant))

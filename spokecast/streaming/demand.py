@@ -10,17 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokecast.operators.demand import dated_snapshots
 from spokecast.operators.snapshots import IDENTITY
-from spokecast.plans.demand import rebuild_station_days
+from spokecast.plans.demand import rebuild_demand, rebuild_station_days
 from spokecast.plans.demand_refresh import Delivery, refresh_demand, refresh_station_days
 from spokecast.plans.workspace import Workspace
-from spokecast.streaming.runner import start
-
-
-def _keep(workspace: Workspace, batch: DataFrame, name: str) -> Delivery:
-    """Add a batch to the received snapshots, once, and read it back with the periods it touches."""
-    received = workspace.table("received_snapshots", workspace.by_period())
-    received.append(batch, name)
-    return Delivery(received.read_written(name), received.read(received.partitions(name)))
+from spokecast.streaming.runner import require_streamed, start
 
 
 def start_demand_stream(
@@ -33,15 +26,24 @@ def start_demand_stream(
 
     After each batch these tables equal a rebuild from all snapshots that the stream has delivered.
     """
+    received = workspace.table("received_snapshots", workspace.by_period())
+    require_streamed(workspace.station_days, received)
 
     def absorb(batch: DataFrame, number: int) -> None:
-        delivery = _keep(workspace, batch, f"batch-{number}")
-        if zones is not None:
-            refresh_demand(workspace, delivery, zones)
-        elif workspace.station_days.exists():
-            refresh_station_days(workspace, delivery)
+        name = f"batch-{number}"
+        received.append(batch, name)
+
+        def delivery() -> Delivery:
+            return Delivery(received.read_written(name), received.read(received.partitions(name)))
+
+        if zones is None and workspace.station_days.exists():
+            refresh_station_days(workspace, delivery())
+        elif zones is None:
+            rebuild_station_days(workspace, received.read())
+        elif workspace.district_demand.exists():
+            refresh_demand(workspace, delivery(), zones)
         else:
-            rebuild_station_days(workspace, delivery.received)
+            rebuild_demand(workspace, received.read(), zones)
 
     dated = dated_snapshots(snapshots, workspace.settings)
     needed = dated.select("tag", *IDENTITY, "bikes", "timestamp", "date")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spokecast.operators.features import build_features
 from spokecast.plans.workspace import Workspace
 from spokecast.schemas import DISTRICT_DAY
-from spokecast.streaming.runner import start
+from spokecast.streaming.runner import require_streamed, start
 
 
 def start_feature_stream(
@@ -19,6 +19,7 @@ def start_feature_stream(
     """
     received = workspace.table("received_demand", workspace.by_city())
     features = workspace.table("features", workspace.by_city())
+    require_streamed(features, received)
 
     def refresh(batch: DataFrame, number: int) -> None:
         name = f"batch-{number}"

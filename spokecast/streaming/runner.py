@@ -3,11 +3,20 @@
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokecast.plans.workspace import Workspace
+from spokecast.sources.store import StoredTable
+
+
+def require_streamed(result: StoredTable, received: StoredTable) -> None:
+    """Refuse to update a table that a batch job built from rows which the stream has never received."""
+    if result.exists() and not received.exists():
+        raise ValueError(f"A batch job built {result.path}; give the stream a workspace of its own.")
 
 
 def start(writer: DataStreamWriter, workspace: Workspace, name: str, every: str | None) -> StreamingQuery:
     """Start a stream with its checkpoint in the workspace, beside the tables it maintains.
 
+    The tables recognise a replayed batch by its number, so keep or discard both together.
+
     Args:
         writer: The stream and its sink.
         workspace: Where the checkpoint goes.

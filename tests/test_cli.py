@@ -34,6 +34,16 @@ def test_commands_for_many_cities(workspace, small_dir):
     assert set(values(workspace.forecasts.read(), "forecast_date")) == {day("2026-05-01")}
 
 
+def test_commands_with_a_model_per_city(workspace, small_dir):
+    run(workspace, "features", "--data", small_dir, "--cities")
+    run(workspace, "train", "--per-city", "--trials", 2, "--max-trees", 20)
+    run(workspace, "score", "--per-city")
+    run(workspace, "forecast", "--data", small_dir, "--cities", "--per-city")
+    assert not workspace.models.has()
+    assert values(workspace.report("headline_metrics").read(), "rmse_abs_vs_baseline < 0") == [True]
+    assert set(values(workspace.forecasts.read(), "ready = isnotnull(pred_abs)")) == {True}
+
+
 def test_demand_from_own_files_systems_and_boundaries(spark, workspace, small_dir, tmp_path):
     folder, boundaries = tmp_path / "deliveries", tmp_path / "districts.geojson"
     folder.mkdir()

@@ -191,11 +191,14 @@ def test_a_city_s_model_stops_early_at_its_best_size(rows):
     assert math.sqrt(min(errors)) < 0.5
 
 
-def test_every_city_learns_its_own_signal_in_a_task_or_across_the_cluster(spark, workspace):
+@pytest.mark.parametrize(
+    "candidates", [[SMALL], [replace(SMALL, num_leaves=2), SMALL]], ids=["untuned", "tuned"]
+)
+def test_every_city_learns_its_own_signal_in_a_task_or_across_the_cluster(spark, workspace, candidates):
     large, newcomer = planted(2, warmth=-3.0, days=200), planted(3, start="2026-01-05", days=4)
     rows = modelling(spark, planted(1) + large + newcomer + planted(4, days=1))
     models = workspace.city_models
-    models.fit(rows, SMALL, task_rows=550)
+    models.fit(rows, candidates, task_rows=550)
     scored = models.predict(held_out_rows(rows))
     errors = scored.groupBy("city_id", "n_train").agg(*metrics("n", "rmse_rel"))
     found = values(errors, "city_id", "n_train", "n", "rmse_rel < 0.5")
@@ -208,5 +211,5 @@ def test_every_city_learns_its_own_signal_in_a_task_or_across_the_cluster(spark,
     first_city = rows.where("city_id = 1")
     loaded = models.load(1).predict(held_out_rows(first_city).orderBy(*DISTRICT_DAY).toPandas())
     assert list(loaded) == [row[-1] for row in values(scored.where("city_id = 1"), *DISTRICT_DAY, "pred_rel")]
-    models.fit(first_city, SMALL)
+    models.fit(first_city, [SMALL])
     assert_same_rows(models.predict(held_out_rows(rows)), scored.where("city_id = 1"))

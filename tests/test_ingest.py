@@ -111,16 +111,20 @@ def test_failing_weather_warns_and_keeps_the_snapshot(spark, workspace, caplog):
     assert "weather forecast was not stored" in caplog.text
 
 
-def test_files_with_different_columns_read_as_one_table(spark, tmp_path, caplog):
+@pytest.mark.parametrize("spelling", ["{}", "file://{}/"])
+def test_files_with_different_columns_read_as_one_table(spark, tmp_path, caplog, spelling):
+    folder = tmp_path / "März deliveries.parquet"
+    folder.mkdir()
     caplog.set_level(logging.INFO, "spokecast")
     when = [datetime(2025, 1, 1, 8)]
     old = {"timestamp": when, "tag": ["brimrad"], "free": pa.array([3], pa.int32())}
     new = {"tag": ["quillbike", "other"], "id": ["x", "y"], "free": [NAN, 1.0], "timestamp": when * 2}
-    pq.write_table(pa.table(old), tmp_path / "old 100%+.parquet")
-    (tmp_path / "new.parquet").mkdir()
-    pq.write_table(pa.table(new), tmp_path / "new.parquet" / "part-0.parquet")
-    (tmp_path / "notes.txt").write_text("not Parquet")
-    assert values(read_snapshot_folder(spark, str(tmp_path)), "source_file", "id", "free") == [
+    pq.write_table(pa.table(old), folder / "old 100%+.parquet")
+    (folder / "new.parquet").mkdir()
+    pq.write_table(pa.table(new), folder / "new.parquet" / "part-0.parquet")
+    (folder / "notes.txt").write_text("not Parquet")
+    rows = read_snapshot_folder(spark, spelling.format(folder))
+    assert values(rows, "source_file", "id", "free") == [
         ("new.parquet", "x", None),
         ("old 100%+.parquet", None, 3),
     ]

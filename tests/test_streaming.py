@@ -10,6 +10,7 @@ from spokecast.operators.demand import district_daily_demand, station_daily_dema
 from spokecast.operators.features import build_features
 from spokecast.operators.quality import daily_quality_counts
 from spokecast.operators.zoning import station_districts
+from spokecast.plans.demand import rebuild_station_days
 from spokecast.plans.weather_store import seed_weather, stored_weather
 from spokecast.sources.station_feeds import parse_station_feed
 from spokecast.sources.tables import read_table, stream_table
@@ -66,6 +67,12 @@ def test_district_demand(spark, workspace, replay):
         assert_same_rows(workspace.district_demand.read().drop("city_id"), expected)
 
 
+def test_a_stream_refuses_tables_that_a_batch_job_built(spark, workspace, small_dir):
+    rebuild_station_days(workspace, table(spark, "station_snapshots", [snapshot("2025-01-10", 1)]))
+    with pytest.raises(ValueError, match="workspace of its own"):
+        demand.start_demand_stream(workspace, stream_table(spark, small_dir, "station_snapshots"))
+
+
 def test_quality_counts(workspace, replay):
     def start(stream):
         return quality.start_quality_stream(workspace, stream)
