@@ -11,11 +11,11 @@ MAX_BINS = 63
 
 @dataclass(frozen=True)
 class Boosting:
-    """How a model is grown. The first tree counts in full, the later ones by ``learning_rate``.
+    """How a model is grown.
 
     Attributes:
         num_leaves: Leaves per tree; trees grow level by level to the depth that holds them.
-        learning_rate: The weight of every tree after the first.
+        learning_rate: The weight with which a tree is added.
         feature_fraction: The share of the inputs that is drawn at random to choose splits from.
         bagging_fraction: The share of the rows that is drawn at random for each tree.
         min_child_samples: The fewest rows in a leaf.
@@ -40,6 +40,15 @@ class Boosting:
         """The least depth that holds ``num_leaves``."""
         return math.ceil(math.log2(self.num_leaves))
 
+    @property
+    def head_start(self) -> bool:
+        """Whether the first tree is added in full, as all trees together would not get far enough.
+
+        Starting from the mean ends up more accurate, but takes about ``1.5 / learning_rate`` trees
+        to catch up.
+        """
+        return self.max_trees * self.learning_rate < 1.5
+
 
 class Stop(NamedTuple):
     """Where growing ends.

@@ -14,7 +14,7 @@ import pandas as pd
 from spokecast.forecasting.boosting import MAX_BINS, Boosting, stopping_point
 from spokecast.schemas import NUMERIC_INPUTS, TARGET
 
-SCHEMA = """struct<districts: array<string>, cuts: array<array<double>>,
+SCHEMA = """struct<base: double, districts: array<string>, cuts: array<array<double>>,
     trees: array<struct<inputs: array<bigint>, masks: array<bigint>, leaves: array<double>>>>"""
 
 
@@ -22,6 +22,7 @@ SCHEMA = """struct<districts: array<string>, cuts: array<array<double>>,
 class CityTrees:
     """One city's model, in the shape of ``SCHEMA``."""
 
+    base: float
     districts: list[str]
     cuts: list[np.ndarray]
     trees: list[dict[str, np.ndarray]] = field(default_factory=list)
@@ -35,7 +36,7 @@ class CityTrees:
     def predict(self, rows: pd.DataFrame) -> np.ndarray:
         """The predicted rentals per station."""
         bins = self.bins(rows)
-        return sum(_leaf_values(tree, bins) for tree in self.trees)
+        return self.base + sum(_leaf_values(tree, bins) for tree in self.trees)
 
 
 def _step_down(tree: dict[str, np.ndarray], bins: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -55,21 +56,22 @@ def _best_splits(
     counts: np.ndarray, sums: np.ndarray, drawn: np.ndarray, boosting: Boosting
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each node's best input and mask, from histograms by node, drawn input and bin."""
-    order = np.broadcast_to(np.arange(MAX_BINS), counts.shape).copy()
     # The best division of categories is a cut in the order of their means.
-    order[:, drawn == 0] = np.argsort((sums / np.maximum(counts, 1))[:, drawn == 0], kind="stable")
-    left_n, left_sum = (np.take_along_axis(each, order, 2).cumsum(2) for each in (counts, sums))
-    n, total = left_n[..., -1:], left_sum[..., -1:]
+    by_mean = np.argsort(sums[:, 0] / np.maximum(counts[:, 0], 1), kind="stable")
+    if drawn[0] == 0:
+        counts[:, 0], sums[:, 0] = (np.take_along_axis(each[:, 0], by_mean, 1) for each in (counts, sums))
+    left_n, left_sum = counts.cumsum(2, dtype=float), sums.cumsum(2)
+    n, total = left_n[:, :1, -1:], left_sum[:, :1, -1:]
     right_n = n - left_n
 
-    gap = left_sum / np.maximum(left_n, 1) - (total - left_sum) / np.maximum(right_n, 1)
-    gains = left_n * right_n * (gap / np.maximum(n, 1)) ** 2
-    gains[np.minimum(left_n, right_n) < boosting.min_child_samples] = 0
+    allowed = np.minimum(left_n, right_n) >= boosting.min_child_samples
+    gains = allowed * (left_sum - left_n * (total / n)) ** 2 / np.maximum(left_n * right_n, 1)
     gains = gains.reshape(len(gains), -1)
 
     chosen, cut = np.divmod(gains.argmax(1), MAX_BINS)
-    goes_right = (np.arange(MAX_BINS) > cut[:, None]) & (gains.max(1) > boosting.min_gain)[:, None]
-    return drawn[chosen], (goes_right << order[np.arange(len(gains)), chosen]).sum(1)
+    inputs, positions = drawn[chosen], np.arange(MAX_BINS)
+    goes_right = (positions > cut[:, None]) & (gains.max(1) > boosting.min_gain)[:, None]
+    return inputs, (goes_right << np.where(inputs[:, None] == 0, by_mean, positions)).sum(1)
 
 
 def _grow_tree(
@@ -78,17 +80,18 @@ def _grow_tree(
     inner = 2**boosting.depth - 1
     tree = {"inputs": np.zeros(inner, np.int64), "masks": np.zeros(inner, np.int64)}
     cells = np.arange(len(drawn)) * MAX_BINS + bins[:, drawn]
-    cell_residuals = np.repeat(residuals, len(drawn))
     nodes = np.zeros(len(bins), np.int64)
-    for level in range(boosting.depth):
-        first, shape = 2**level - 1, (2**level, len(drawn), MAX_BINS)
-        slots = (cells + (nodes[:, None] - first) * len(drawn) * MAX_BINS).ravel()
-        counts, sums = (
-            np.bincount(slots, weights, np.prod(shape)).reshape(shape)
-            for weights in (None, cell_residuals)
-        )
-        here = slice(first, 2 * first + 1)
-        tree["inputs"][here], tree["masks"][here] = _best_splits(counts, sums, drawn, boosting)
+    for _ in range(boosting.depth):
+        divisible = np.bincount(nodes)[nodes] >= 2 * boosting.min_child_samples
+        if divisible.any():
+            parents, place = np.unique(nodes[divisible], return_inverse=True)
+            shape = (len(parents), len(drawn), MAX_BINS)
+            slots = (cells[divisible] + place[:, None] * len(drawn) * MAX_BINS).ravel()
+            counts, sums = (
+                np.bincount(slots, weights, np.prod(shape)).reshape(shape)
+                for weights in (None, np.repeat(residuals[divisible], len(drawn)))
+            )
+            tree["inputs"][parents], tree["masks"][parents] = _best_splits(counts, sums, drawn, boosting)
         nodes = _step_down(tree, bins, nodes)
     counts, sums = (np.bincount(nodes - inner, weights, inner + 1) for weights in (None, residuals))
     return tree | {"leaves": sums / np.maximum(counts, 1)}
@@ -99,22 +102,23 @@ def fit_city(train: pd.DataFrame, holdout: pd.DataFrame, boosting: Boosting) ->
     steps = np.linspace(0, 1, MAX_BINS + 1)[1:-1]
     quantiles = np.quantile(train[list(NUMERIC_INPUTS)].to_numpy(float), steps, axis=0)
     model = CityTrees(
+        base=train[TARGET].mean(),
         districts=list(train["district"].value_counts().index[: MAX_BINS - 1]),
         cuts=[np.unique(column) for column in quantiles.T],
     )
-    bins, residuals = model.bins(train), train[TARGET].to_numpy()
-    holdout_bins, holdout_residuals = model.bins(holdout), holdout[TARGET].to_numpy()
+    bins, residuals = model.bins(train), train[TARGET].to_numpy() - model.base
+    holdout_bins, holdout_residuals = model.bins(holdout), holdout[TARGET].to_numpy() - model.base
     random = np.random.default_rng(boosting.seed)
 
     def draw(count: int, share: float) -> np.ndarray:
-        return random.choice(count, int(np.ceil(share * count)), replace=False)
+        return np.sort(random.choice(count, int(np.ceil(share * count)), replace=False))
 
     errors = []
     while len(model.trees) < boosting.max_trees and not stopping_point(errors, boosting.patience).stalled:
         bag = draw(len(bins), boosting.bagging_fraction)
         inputs = draw(bins.shape[1], boosting.feature_fraction)
         tree = _grow_tree(bins[bag], residuals[bag], inputs, boosting)
-        tree["leaves"] *= boosting.learning_rate if model.trees else 1.0
+        tree["leaves"] *= 1.0 if boosting.head_start and not model.trees else boosting.learning_rate
         model.trees.append(tree)
         residuals = residuals - _leaf_values(tree, bins)
         if len(holdout):

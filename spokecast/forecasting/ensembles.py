@@ -1,0 +1,36 @@
+"""Taking MLlib's tree ensembles apart and putting them together.
+
+The constructor from trees and weights is public in MLlib, but has no Python twin.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+
+_PACKAGE = "org.apache.spark.ml.regression"
+
+
+class Term(NamedTuple):
+    """A tree, and the weight with which its predictions are added."""
+
+    tree: JavaObject
+    weight: float
+
+
+def terms_of(model: GBTRegressionModel | RandomForestRegressionModel) -> list[Term]:
+    """A model's weighted trees, in order."""
+    return [Term(*pair) for pair in zip(model._java_obj.trees(), model.treeWeights)]
+
+
+def sum_of(terms: Sequence[Term]) -> GBTRegressionModel:
+    """The model that adds up these weighted trees."""
+    gateway = SparkContext._gateway
+    trees = gateway.new_array(getattr(gateway.jvm, f"{_PACKAGE}.DecisionTreeRegressionModel"), len(terms))
+    weights = gateway.new_array(gateway.jvm.double, len(terms))
+    for index, term in enumerate(terms):
+        trees[index], weights[index] = term.tree, float(term.weight)
+    constructor = getattr(gateway.jvm, f"{_PACKAGE}.GBTRegressionModel")
+    return GBTRegressionModel(constructor("forecaster", trees, weights))

@@ -1,0 +1,106 @@
+"""Growing a forecaster across the cluster, with early stopping.
+
+``GBTRegressor`` adds its first tree in full, which suits a short model only, and it can neither wait
+for an improvement nor extend a model. So it fits the models that want a head start, and all others
+are built up from MLlib's single trees.
+"""
+
+import math
+
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spokecast.forecasting.boosting import MAX_BINS, Boosting, stopping_point
+from spokecast.forecasting.ensembles import Term, sum_of, terms_of
+from spokecast.forecasting.forecaster import Forecaster, TrainingSet
+from spokecast.session import checkpoint_root
+
+# Residuals are cached afresh after this many trees; in between, the newest trees are applied on read.
+_TREES_PER_CACHE = 20
+
+
+def _tree_settings(boosting: Boosting) -> dict:
+    fraction = boosting.feature_fraction
+    return {
+        "maxDepth": boosting.depth,
+        "maxBins": MAX_BINS,
+        "featureSubsetStrategy": "all" if fraction >= 1 else str(fraction),
+        "subsamplingRate": boosting.bagging_fraction,
+        "minInstancesPerNode": boosting.min_child_samples,
+        "minInfoGain": boosting.min_gain,
+    }
+
+
+def _residuals(examples: DataFrame, base: float, terms: list[Term]) -> DataFrame:
+    predicted = sum_of(terms).transform(examples) if terms else examples.withColumn("prediction", F.lit(0.0))
+    return predicted.selectExpr("features", f"label - ({base}D) - prediction AS label")
+
+
+def _extend(data: TrainingSet, boosting: Boosting, terms: list[Term], count: int) -> Forecaster:
+    """Add trees to ``terms`` until there are ``count``, each fitted to what the others leave over.
+
+    Residuals always derive straight from the training set, so their lineage stays short.
+    """
+    terms = list(terms)
+    one_tree = RandomForestRegressor(numTrees=1, bootstrap=False, **_tree_settings(boosting))
+    for start in range(len(terms), count, _TREES_PER_CACHE):
+        cached = _residuals(data.train, data.mean, terms).persist()
+        try:
+            for number in range(start, min(start + _TREES_PER_CACHE, count)):
+                fitted = one_tree.setSeed(boosting.seed + number).fit(_residuals(cached, 0.0, terms[start:]))
+                terms.append(Term(terms_of(fitted)[0].tree, boosting.learning_rate))
+        finally:
+            cached.unpersist()
+    return Forecaster(sum_of(terms), data.mean, data.districts, boosting, data.n_train)
+
+
+def fit_trees(data: TrainingSet, boosting: Boosting, count: int) -> Forecaster:
+    """Fit exactly ``count`` trees."""
+    if not boosting.head_start:
+        return _extend(data, boosting, [], count)
+    # MLlib cuts its growing lineage every ten trees once the context has a checkpoint folder.
+    checkpoint_root(data.train.sparkSession)
+    estimator = GBTRegressor(
+        maxIter=count, stepSize=boosting.learning_rate, seed=boosting.seed, **_tree_settings(boosting)
+    )
+    return Forecaster(estimator.fit(data.train), 0.0, data.districts, boosting, data.n_train)
+
+
+def _loss_by_size(forecaster: Forecaster, examples: DataFrame, loss: str) -> list[float]:
+    return list(forecaster.trees.evaluateEachIteration(_residuals(examples, forecaster.base, []), loss))
+
+
+def rmse_by_size(forecaster: Forecaster, examples: DataFrame) -> list[float]:
+    """The RMSE on encoded rows after one, two, three and more trees, in one pass."""
+    return [math.sqrt(error) for error in _loss_by_size(forecaster, examples, "squared")]
+
+
+def mae_by_size(forecaster: Forecaster, examples: DataFrame) -> list[float]:
+    """The MAE on encoded rows after one, two, three and more trees, in one pass."""
+    return _loss_by_size(forecaster, examples, "absolute")
+
+
+def grow(data: TrainingSet, boosting: Boosting) -> tuple[Forecaster, list[float]]:
+    """Grow trees until the limit or until patience runs out; also give the hold-out RMSE by size.
+
+    The hold-out is read only when patience could just have run out.
+    """
+    limit, patience = boosting.max_trees, boosting.patience
+    if data.holdout is None:
+        return fit_trees(data, boosting, limit), []
+    forecaster = fit_trees(data, boosting, limit if boosting.head_start else min(1 + patience, limit))
+    while True:
+        errors = rmse_by_size(forecaster, data.holdout)
+        stop = stopping_point(errors, patience)
+        if stop.stalled or stop.last == limit:
+            return forecaster.first_trees(stop.last), errors[: stop.last]
+        forecaster = _extend(data, boosting, terms_of(forecaster.trees), min(stop.best + patience, limit))
+
+
+def fit(data: TrainingSet, boosting: Boosting) -> Forecaster:
+    """Grow a model and keep it at the size with the lowest hold-out error."""
+    forecaster, errors = grow(data, boosting)
+    if not errors:
+        return forecaster
+    return forecaster.first_trees(stopping_point(errors, boosting.patience).best)

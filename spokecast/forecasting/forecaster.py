@@ -1,4 +1,4 @@
-"""One model of next-day demand for all districts, fitted with MLlib's distributed boosting."""
+"""One model of next-day demand for all districts, and the encoding of the rows it learns from."""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -7,14 +7,14 @@ from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.forecasting.boosting import MAX_BINS, Boosting, stopping_point
+from spokecast.forecasting.boosting import MAX_BINS, Boosting
+from spokecast.forecasting.ensembles import sum_of, terms_of
 from spokecast.operators.evaluation import with_prediction
 from spokecast.schemas import DISTRICT_DAY, NUMERIC_INPUTS, TARGET
-from spokecast.session import checkpoint_root
 
 # Each level of each tree is one Spark job, so tasks should be neither tiny nor huge.
 _FEWEST_TASK_ROWS = 20_000
@@ -27,12 +27,14 @@ class Forecaster:
 
     Attributes:
         trees: The ensemble.
+        base: The rate to which the trees add.
         districts: The districts that have a category of their own. All others share one.
         boosting: The settings it was grown with.
         n_train: The number of rows it learnt from.
     """
 
     trees: GBTRegressionModel
+    base: float
     districts: tuple[str, ...]
     boosting: Boosting
     n_train: int
@@ -45,17 +47,14 @@ class Forecaster:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred_rel`` and ``pred_abs`` to rows that have all model inputs."""
         predicted = self.trees.transform(_with_vectors(rows, self.districts))
-        return with_prediction(predicted, "prediction").drop("features", "prediction")
+        rated = predicted.withColumn("prediction", F.col("prediction") + self.base)
+        return with_prediction(rated, "prediction").drop("features", "prediction")
 
     def first_trees(self, count: int) -> "Forecaster":
         """This model as it was after ``count`` trees, without fitting again."""
         if count >= self.size:
             return self
-        # The model's constructor from trees and weights is public in MLlib but has no Python twin.
-        whole = self.trees._java_obj
-        constructor = SparkSession.active()._jvm.org.apache.spark.ml.regression.GBTRegressionModel
-        shortened = constructor(whole.uid(), whole.trees()[:count], whole.treeWeights()[:count])
-        return replace(self, trees=GBTRegressionModel(shortened))
+        return replace(self, trees=sum_of(terms_of(self.trees)[:count]))
 
 
 def _with_vectors(rows: DataFrame, districts: Sequence[str]) -> DataFrame:
@@ -68,10 +67,11 @@ def _with_vectors(rows: DataFrame, districts: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows encoded once for any number of fits; see ``training_set``."""
+    """Rows encoded once for any number of fits; ``mean`` is that of the training target."""
 
     train: DataFrame
     n_train: int
+    mean: float
     holdout: DataFrame | None
     n_holdout: int
     districts: tuple[str, ...]
@@ -96,10 +96,11 @@ def training_set(train: DataFrame, holdout: DataFrame | None = None) -> Iterator
         ValueError: If there are no training rows.
     """
     # The grand total comes first, then the commonest districts; rarer ones share a category.
-    by_size = train.rollup("district").count().orderBy(F.desc("count"), "district").take(MAX_BINS)
+    totals = train.rollup("district").agg(F.count("*").alias("size"), F.avg(TARGET))
+    by_size = totals.orderBy(F.desc("size"), "district").take(MAX_BINS)
     if not by_size:
         raise ValueError("There are no complete feature rows before the split date to train on.")
-    n_train = by_size[0]["count"]
+    _, n_train, mean = by_size[0]
     # MLlib wants no more categories than rows, the shared category included.
     districts = tuple(sorted(row.district for row in by_size[1:n_train]))
 
@@ -110,6 +111,8 @@ def training_set(train: DataFrame, holdout: DataFrame | None = None) -> Iterator
     data = TrainingSet(
         train=_examples(placed, districts),
         n_train=n_train,
+        # The last digits of a mean depend on the order of summing, and must not reach the trees.
+        mean=float(f"{mean:.6g}"),
         holdout=_examples(holdout, districts) if n_holdout else None,
         n_holdout=n_holdout,
         districts=districts,
@@ -126,60 +129,3 @@ def split_off_last_days(train: DataFrame, end: date, days: int) -> tuple[DataFra
     """Divide rows dated before ``end`` into the earlier ones and a hold-out of the last ``days``."""
     earlier = F.col("date") < F.lit(end - timedelta(days=days))
     return train.where(earlier), train.where(~earlier)
-
-
-def fit_trees(data: TrainingSet, boosting: Boosting, count: int) -> Forecaster:
-    """Fit exactly ``count`` trees."""
-    # MLlib cuts the growing lineage every ten trees once the context has a checkpoint folder.
-    checkpoint_root(data.train.sparkSession)
-    fraction = boosting.feature_fraction
-    estimator = GBTRegressor(
-        lossType="squared",
-        maxIter=count,
-        maxDepth=boosting.depth,
-        maxBins=MAX_BINS,
-        stepSize=boosting.learning_rate,
-        featureSubsetStrategy="all" if fraction >= 1 else str(fraction),
-        subsamplingRate=boosting.bagging_fraction,
-        minInstancesPerNode=boosting.min_child_samples,
-        minInfoGain=boosting.min_gain,
-        seed=boosting.seed,
-    )
-    return Forecaster(estimator.fit(data.train), data.districts, boosting, data.n_train)
-
-
-def rmse_by_size(forecaster: Forecaster, examples: DataFrame) -> list[float]:
-    """The RMSE on encoded rows after one, two, three and more trees, in one pass."""
-    return [math.sqrt(error) for error in forecaster.trees.evaluateEachIteration(examples, "squared")]
-
-
-def mae_by_size(forecaster: Forecaster, examples: DataFrame) -> list[float]:
-    """The MAE on encoded rows after one, two, three and more trees, in one pass."""
-    return list(forecaster.trees.evaluateEachIteration(examples, "absolute"))
-
-
-def grow(data: TrainingSet, boosting: Boosting) -> tuple[Forecaster, list[float]]:
-    """Grow trees until the limit or until patience runs out; also give the hold-out RMSE by size.
-
-    MLlib can neither wait for an improvement nor extend a model. So a short model is fitted first,
-    and one three times as long only while the error still falls. The shared seed makes each the
-    start of the next.
-    """
-    if data.holdout is None:
-        return fit_trees(data, boosting, boosting.max_trees), []
-    length = boosting.patience
-    while True:
-        length = min(3 * length, boosting.max_trees)
-        forecaster = fit_trees(data, boosting, length)
-        errors = rmse_by_size(forecaster, data.holdout)
-        stop = stopping_point(errors, boosting.patience)
-        if stop.stalled or length == boosting.max_trees:
-            return forecaster.first_trees(stop.last), errors[: stop.last]
-
-
-def fit(data: TrainingSet, boosting: Boosting) -> Forecaster:
-    """Grow a model and keep it at the size with the lowest hold-out error."""
-    forecaster, errors = grow(data, boosting)
-    if not errors:
-        return forecaster
-    return forecaster.first_trees(stopping_point(errors, boosting.patience).best)

@@ -32,6 +32,7 @@ class ModelStore:
         forecaster.trees.save(f"{self._path}/{folder}")
         entry = {
             "folder": folder,
+            "base": forecaster.base,
             "districts": forecaster.districts,
             "boosting": asdict(forecaster.boosting),
             "n_train": forecaster.n_train,
@@ -48,6 +49,7 @@ class ModelStore:
         entry = self._entry(name)
         return Forecaster(
             trees=GBTRegressionModel.load(f"{self._path}/{entry['folder']}"),
+            base=entry["base"],
             districts=tuple(entry["districts"]),
             boosting=Boosting(**entry["boosting"]),
             n_train=entry["n_train"],

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from spokecast.forecasting.boosting import Boosting
 from spokecast.forecasting.city_trees import SCHEMA, CityTrees, best_of
-from spokecast.forecasting.forecaster import Forecaster, fit, fit_trees, training_set
+from spokecast.forecasting.fitting import fit, fit_trees
+from spokecast.forecasting.forecaster import Forecaster, training_set
 from spokecast.forecasting.model_store import ModelStore
 from spokecast.forecasting.tuning import best_trial, search
 from spokecast.operators.evaluation import with_prediction

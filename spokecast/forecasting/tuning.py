@@ -10,7 +10,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.forecasting.boosting import Boosting, stopping_point
-from spokecast.forecasting.forecaster import TrainingSet, grow
+from spokecast.forecasting.fitting import grow
+from spokecast.forecasting.forecaster import TrainingSet
 from spokecast.session import concurrently
 from spokecast.sources.tables import from_records
 

@@ -14,14 +14,8 @@ from pyspark.sql import functions as F
 
 from spokecast.forecasting import backtest, diagnostics, tuning
 from spokecast.forecasting.boosting import Boosting
-from spokecast.forecasting.forecaster import (
-    Forecaster,
-    TrainingSet,
-    fit,
-    fit_trees,
-    split_off_last_days,
-    training_set,
-)
+from spokecast.forecasting.fitting import fit, fit_trees
+from spokecast.forecasting.forecaster import Forecaster, TrainingSet, split_off_last_days, training_set
 from spokecast.operators.evaluation import ERROR_METRICS, district_scorecard, metrics, with_prediction
 from spokecast.operators.modelling import held_out_rows, modelling_rows, train_rows
 from spokecast.plans.runs import record_runs
@@ -219,7 +213,7 @@ def run_feature_importance(workspace: Workspace, boosting: Boosting = DEFAULT_BO
     """Fit the untuned model, save it as ``candidate`` and rank its inputs."""
     with _trainer(workspace) as trainer:
         path = workspace.models.save(trainer.untuned(boosting), "candidate")
-    return diagnostics.feature_importance(workspace.spark, path)
+    return diagnostics.feature_importance(workspace.spark, path, boosting)
 
 
 def run_backtest(workspace: Workspace, boosting: Boosting = DEFAULT_BOOSTING, months: int = 4) -> DataFrame:

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spokecast.forecasting import backtest, diagnostics, tuning
+from spokecast.forecasting import backtest, diagnostics, fitting, tuning
 from spokecast.forecasting.boosting import Boosting, Stop, stopping_point
 from spokecast.forecasting.city_trees import CityTrees, fit_city
-from spokecast.forecasting.forecaster import Forecaster, fit, training_set
+from spokecast.forecasting.fitting import fit, fit_trees
+from spokecast.forecasting.forecaster import Forecaster, training_set
 from spokecast.operators.evaluation import metrics
 from spokecast.operators.modelling import held_out_rows, split_by_date, train_rows
 from spokecast.schemas import DISTRICT_DAY, MODEL_INPUTS, NUMERIC_INPUTS, TARGET
@@ -21,6 +22,7 @@ from tests.builders import day, values
 from tests.compare import assert_same_rows
 
 SMALL = Boosting(num_leaves=8, max_trees=3, learning_rate=0.3, feature_fraction=1.0)
+FROM_THE_MEAN = replace(SMALL, learning_rate=0.7)
 ROWS = "city_id bigint, district string, date date, rentals_tomorrow bigint, " + ", ".join(
     f"{name} double" for name in (*NUMERIC_INPUTS, TARGET)
 )
@@ -53,10 +55,15 @@ def rows(spark):
     return modelling(spark, planted())
 
 
+@pytest.fixture(scope="module", params=[SMALL, FROM_THE_MEAN], ids=["head start", "from the mean"])
+def boosting(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def forecaster(rows):
+def forecaster(rows, boosting):
     with training_set(train_rows(rows)) as data:
-        return fit(data, SMALL)
+        return fit(data, boosting)
 
 
 @pytest.mark.parametrize(
@@ -82,14 +89,14 @@ def test_an_unseen_district_gets_a_finite_prediction(rows, forecaster):
 
 def test_a_fit_does_not_depend_on_the_layout_of_its_input(rows, forecaster):
     with training_set(train_rows(rows).repartition(5, "rain")) as data:
-        assert_same_rows(fit(data, SMALL).predict(rows), forecaster.predict(rows))
+        assert_same_rows(fit(data, forecaster.boosting).predict(rows), forecaster.predict(rows))
 
 
 def test_a_shortened_model_equals_a_shorter_fit_also_after_reloading(rows, forecaster, workspace):
     workspace.models.save(forecaster.first_trees(2), "short")
     workspace.models.promote("short")
     with training_set(train_rows(rows)) as data:
-        shorter = fit(data, replace(SMALL, max_trees=2))
+        shorter = fit_trees(data, forecaster.boosting, 2)
     assert_same_rows(workspace.models.load().predict(rows), shorter.predict(rows))
 
 
@@ -121,11 +128,11 @@ def test_the_learning_curve_ends_early_and_its_best_point_is_the_kept_model(rows
     assert curve.where("NOT mae BETWEEN 0 AND rmse").isEmpty()
 
 
-def test_gains_add_up_to_the_training_error_removed(spark, rows, workspace):
+def test_gains_add_up_to_the_training_error_removed(spark, rows, workspace, boosting):
     train = train_rows(rows)
     with training_set(train) as data:
-        model = fit(data, replace(SMALL, bagging_fraction=1.0))
-    importance = diagnostics.feature_importance(spark, workspace.models.save(model, "all rows"))
+        model = fit(data, replace(boosting, bagging_fraction=1.0))
+    importance = diagnostics.feature_importance(spark, workspace.models.save(model, "all rows"), boosting)
     ranked = [name for _, name in values(importance, "place", "feature")]
     assert ranked[:2] == ["district", "temperature_2m"]
     assert ranked[3:] == sorted(set(MODEL_INPUTS) - {"district", "temperature_2m", "rain"})
@@ -179,6 +186,16 @@ def test_a_city_s_split_is_the_best_of_all_possible_ones(rows):
     assert found == pytest.approx(best)
 
 
+def test_without_random_draws_a_task_and_the_cluster_grow_the_same_model(rows, monkeypatch):
+    monkeypatch.setattr(fitting, "_TREES_PER_CACHE", 2)
+    train = rows.where("date < DATE'2025-09-21'").orderBy(*DISTRICT_DAY)
+    exhaustive = replace(FROM_THE_MEAN, num_leaves=4, max_trees=5, bagging_fraction=1.0, min_child_samples=3)
+    with training_set(train) as data:
+        scored = fit(data, exhaustive).predict(train).toPandas()
+    in_a_task = fit_city(scored, scored[:0], exhaustive).predict(scored)
+    assert list(scored.pred_rel) == pytest.approx(list(in_a_task))
+
+
 def test_a_city_s_model_stops_early_at_its_best_size(rows):
     train, holdout = train_rows(rows).toPandas(), held_out_rows(rows).toPandas()
     settings = Boosting(num_leaves=2, learning_rate=0.5, max_trees=200, patience=5)
