@@ -9,7 +9,7 @@ from functools import reduce
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.forecasting.boosting import Boosting
@@ -40,6 +40,11 @@ def city_sizes(rows: DataFrame) -> DataFrame:
     )
 
 
+def _outside(rows: DataFrame, cities: Sequence[Row]) -> DataFrame:
+    """Leave out large cities by a filter; a join would first shuffle each of them into one task."""
+    return rows.where(~F.col("city_id").isin([city.city_id for city in cities]))
+
+
 class CityModels:
     """Stored models by ``city_id``, each of which learns from its own city alone.
 
@@ -58,22 +63,20 @@ class CityModels:
         A city's test rows decide when to stop and which of the candidate settings it keeps. Without
         any, it gets the first candidate at full length.
         """
-        trainable = city_sizes(rows).where("n_train > 0")
-        fits_a_task = F.col("n_train") + F.col("n_test") <= task_rows
+        sizes = city_sizes(rows)
+        # There is at most one of these for every ``task_rows`` rows.
+        oversized = sizes.where(F.col("n_train") + F.col("n_test") > task_rows).collect()
+        large = [self._fit_large(rows, city.city_id, candidates) for city in oversized if city.n_train]
 
         def fit_small(city: pd.DataFrame) -> pd.DataFrame:
             city = city.sort_values(["district", "date"])
             train = city[city["split"] == "train"]
+            if train.empty:
+                return pd.DataFrame()
             model = best_of(train, city[city["split"] == "test"], candidates)
             return pd.DataFrame([(city["city_id"].iloc[0], len(train), asdict(model), None)])
 
-        small = rows.join(trainable.where(fits_a_task), "city_id", "left_semi")
-        catalogue = small.groupBy("city_id").applyInPandas(fit_small, _CATALOGUE)
-        # There is at most one large city for every ``task_rows`` rows.
-        large = [
-            self._fit_large(rows, city.city_id, candidates)
-            for city in trainable.where(~fits_a_task).collect()
-        ]
+        catalogue = _outside(rows, oversized).groupBy("city_id").applyInPandas(fit_small, _CATALOGUE)
         self._catalogue.overwrite(catalogue.union(from_records(self._spark, large, _CATALOGUE)))
 
     def load(self, city_id: int) -> CityTrees | Forecaster:
@@ -101,14 +104,16 @@ class CityModels:
             return city.append_column("n_train", learnt_from).append_column("rate", pa.array(rates))
 
         small_models = catalogue.where("large_model IS NULL")
-        small_rows = rows.join(small_models.selectExpr("city_id AS known"), F.expr("city_id = known"), "semi")
+        large = catalogue.where("large_model IS NOT NULL").collect()
+        known = small_models.selectExpr("city_id AS known")
+        small_rows = _outside(rows, large).join(known, F.expr("city_id = known"), "left_semi")
         rated = (
             small_rows.groupBy("city_id")
             .cogroup(small_models.groupBy("city_id"))
             .applyInArrow(predict_small, f"{rows.schema.toDDL()}, n_train bigint, rate double")
         )
         scored = [with_prediction(rated, "rate").drop("rate")]
-        for entry in catalogue.where("large_model IS NOT NULL").collect():
+        for entry in large:
             forecaster = self._large_models.load(entry.large_model)
             predicted = forecaster.predict(rows.where(F.col("city_id") == entry.city_id))
             scored.append(predicted.withColumn("n_train", F.lit(entry.n_train)))

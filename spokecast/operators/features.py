@@ -107,7 +107,7 @@ def with_demand_history(demand: DataFrame) -> DataFrame:
     return with_history(rates, "relative_demand", targets=("relative_demand", "rentals"))
 
 
-def latest_rows(demand: DataFrame) -> DataFrame:
+def _latest_rows(demand: DataFrame) -> DataFrame:
     """Each district's last row and the earlier ones that its history features look back on."""
     age = F.expr("row_number() OVER (PARTITION BY city_id, district ORDER BY date DESC)")
     return demand.withColumn("age", age).where(F.col("age") <= 1 + _LOOK_BACK).drop("age")
@@ -142,6 +142,17 @@ def _feature_columns(demand: DataFrame, weather: DataFrame, calendar: DataFrame)
     )
 
 
+def latest_features(demand: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows of the feature matrix on each city's latest day of demand.
+
+    Outages are judged on a city's whole history; everything else needs the last two weeks only.
+    """
+    masked = mask_outages(_latest_rows(demand), outage_days(demand, settings).where("is_outage"))
+    latest = demand.groupBy("city_id").agg(F.max("date").alias("date"))
+    recent = _feature_columns(masked, weather, calendar_table(latest, settings))
+    return recent.join(latest, list(CITY_DAY), "left_semi")
+
+
 def features_as_of(
     demand: DataFrame, weather: DataFrame, day: date, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -160,7 +171,7 @@ def features_as_of(
         .groupBy(*DISTRICT)
         .agg(F.lit(day).alias("date"), F.max_by("active_stations", "date").alias("active_stations"))
     )
-    rows = latest_rows(trusted.unionByName(today, allowMissingColumns=True))
+    rows = _latest_rows(trusted.unionByName(today, allowMissingColumns=True))
     return (
         _feature_columns(rows, weather, calendar_table(today, settings))
         .withColumn("history_until", F.expr(f"lag(date) {ALONG_DISTRICT}"))

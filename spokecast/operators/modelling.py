@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokecast.functions.values import all_present
 from spokecast.operators.keyed import number_distinct
-from spokecast.schemas import CITY_DAY, DISTRICT_DAY, MODEL_INPUTS, NUMERIC_INPUTS, TARGET
+from spokecast.schemas import DISTRICT_DAY, MODEL_INPUTS, NUMERIC_INPUTS, TARGET
 from spokecast.settings import DEFAULTS, Settings
 
 
@@ -14,8 +14,7 @@ def is_complete() -> Column:
     return all_present((*MODEL_INPUTS, TARGET))
 
 
-def is_modelled(settings: Settings = DEFAULTS) -> Column:
-    """Whether a row's district has enough demand to be modelled."""
+def _is_modelled(settings: Settings) -> Column:
     return ~F.col("district").isin(*settings.low_demand_districts)
 
 
@@ -39,7 +38,7 @@ def held_out_rows(rows: DataFrame) -> DataFrame:
 
 def modelling_rows(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The modelled districts' rows that have every input and the target, with their ``split``."""
-    kept = split_by_date(features.where(is_complete() & is_modelled(settings)), settings)
+    kept = split_by_date(features.where(is_complete() & _is_modelled(settings)), settings)
     return kept.selectExpr(*DISTRICT_DAY, "split", *NUMERIC_INPUTS, TARGET, "rentals_tomorrow")
 
 
@@ -48,7 +47,7 @@ def matrix_summary(features: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return (
         split_by_date(features, settings)
         .withColumn("complete", is_complete())
-        .withColumn("kept", F.col("complete") & is_modelled(settings))
+        .withColumn("kept", F.col("complete") & _is_modelled(settings))
         .groupBy("city_id", "split")
         .agg(
             F.count("*").alias("total_rows"),
@@ -76,13 +75,6 @@ def encode_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_readiness(features: DataFrame) -> DataFrame:
-    """Add ``ready``: whether a row has all model inputs. Unlike training, that needs no target."""
-    return features.withColumn("ready", all_present(MODEL_INPUTS))
-
-
-def serving_rows(features: DataFrame, demand: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The model inputs of the modelled districts on their city's latest day of demand, ready or not."""
-    latest = demand.groupBy("city_id").agg(F.max("date").alias("date"))
-    chosen = features.where(is_modelled(settings)).join(latest, list(CITY_DAY), "left_semi")
-    return with_readiness(chosen).selectExpr(*DISTRICT_DAY, *NUMERIC_INPUTS, "ready")
+def serving_rows(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The modelled districts' feature rows, with ``ready`` if they have all inputs. No target is needed."""
+    return features.where(_is_modelled(settings)).withColumn("ready", all_present(MODEL_INPUTS))

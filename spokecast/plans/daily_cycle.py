@@ -11,7 +11,7 @@ from spokecast.forecasting.boosting import Boosting
 from spokecast.forecasting.forecaster import Forecaster
 from spokecast.functions.instants import local_date
 from spokecast.operators.features import features_as_of
-from spokecast.operators.modelling import is_modelled, with_readiness
+from spokecast.operators.modelling import serving_rows
 from spokecast.operators.snapshots import keep_systems
 from spokecast.plans.features import run_feature_job
 from spokecast.plans.file_refresh import refresh_from_files
@@ -135,9 +135,8 @@ class DailyCycle:
         settings = self._workspace.settings
 
         def publish() -> None:
-            inputs = features_as_of(demand, weather, day, settings).where(is_modelled(settings))
-            forecasts = forecast_next_day(self._forecaster, with_readiness(inputs), "history_until")
-            self._published.replace_partitions(forecasts)
+            serving = serving_rows(features_as_of(demand, weather, day, settings), settings)
+            self._published.replace_partitions(forecast_next_day(self._forecaster, serving, "history_until"))
 
         self._advance("features", day, partial(run_feature_job, self._workspace, demand, weather))
         self._advance("publish", day, publish)

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from spokecast.forecasting.forecaster import Forecaster
 from spokecast.forecasting.per_city import CityModels
 from spokecast.operators.evaluation import district_scorecard, headline_metrics
-from spokecast.operators.features import build_features, latest_rows, outage_days
+from spokecast.operators.features import latest_features
 from spokecast.operators.modelling import serving_rows
 from spokecast.plans.training import stored_modelling_rows
 from spokecast.plans.weather_store import stored_weather, upsert_forecasts
 from spokecast.plans.workspace import Workspace
-from spokecast.schemas import DISTRICT_DAY, PREDICTION_COLUMNS
+from spokecast.schemas import DISTRICT_DAY, NUMERIC_INPUTS, PREDICTION_COLUMNS
 from spokecast.session import concurrently
 
 
@@ -43,11 +43,8 @@ def run_scoring_job(workspace: Workspace, per_city: bool = False) -> DataFrame:
 def prepare_serving_rows(workspace: Workspace, demand: DataFrame, payloads: DataFrame) -> DataFrame:
     """Merge the newest forecasts into the stored weather, then derive each city's latest inputs."""
     upsert_forecasts(workspace, payloads)
-    settings = workspace.settings
-    # Outages are judged on a city's whole history; everything else needs the last two weeks only.
-    outages = outage_days(demand, settings)
-    features = build_features(latest_rows(demand), stored_weather(workspace), settings, outages)
-    return serving_rows(features, demand, settings)
+    latest = latest_features(demand, stored_weather(workspace), workspace.settings)
+    return serving_rows(latest, workspace.settings).selectExpr(*DISTRICT_DAY, *NUMERIC_INPUTS, "ready")
 
 
 def forecast_next_day(forecaster: Forecaster | CityModels, serving: DataFrame, *copied: str) -> DataFrame:

@@ -148,7 +148,7 @@ def test_serving_rows_are_those_of_the_city_s_last_day(spark):
         *series([5] * 19, city_id=2),
         district_day("2025-01-20", 5, city_id=2, district="Moorlitz"),
     )
-    serving = modelling.serving_rows(features.build_features(rows, steady_weather(spark, 21)), rows)
+    serving = modelling.serving_rows(features.latest_features(rows, steady_weather(spark, 21)))
     assert values(serving, "city_id", "district", "ready") == [(1, "New", False), (1, "West", True)]
 
 
