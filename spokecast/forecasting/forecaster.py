@@ -67,7 +67,7 @@ def _with_vectors(rows: DataFrame, districts: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows encoded once for any number of fits; ``mean`` is that of the training target."""
+    """Rows encoded once for any number of fits. ``mean`` is that of the training target."""
 
     train: DataFrame
     n_train: int

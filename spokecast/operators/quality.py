@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructField
 
 from spokecast.functions.instants import local_date, minutes_between, utc_month
 from spokecast.functions.values import clamp
@@ -187,17 +188,15 @@ def estimated_station_counts(snapshots: DataFrame, settings: Settings = DEFAULTS
 
 
 def _column_profile(rows: DataFrame, side: str, ranged: Sequence[str]) -> DataFrame:
-    def extreme(function: str, name: str) -> str:
-        number = f"nanvl(try_cast(CAST(`{name}` AS STRING) AS DOUBLE), NULL)"
-        if dict(rows.dtypes)[name] in ("tinyint", "smallint", "int", "bigint", "float", "double"):
-            number = f"nanvl(CAST(`{name}` AS DOUBLE), NULL)"
-        return f"{function}({number if name in ranged else 'CAST(NULL AS DOUBLE)'})"
+    """One row per column, with its type and, if it is ranged, the extremes of what reads as a number."""
 
-    profiles = ", ".join(
-        f"""struct('{name}' AS column_name, '{kind}' AS {side}_type,
-                   {extreme("min", name)} AS {side}_min, {extreme("max", name)} AS {side}_max)"""
-        for name, kind in rows.dtypes
-    )
+    def profile(field: StructField) -> str:
+        readable = field.name in ranged and isinstance(field.dataType, NumericType | StringType)
+        number = f"nanvl(try_cast(`{field.name}` AS DOUBLE), NULL)" if readable else "CAST(NULL AS DOUBLE)"
+        return f"""struct('{field.name}' AS column_name, '{field.dataType.simpleString()}' AS {side}_type,
+                          min({number}) AS {side}_min, max({number}) AS {side}_max)"""
+
+    profiles = ", ".join(map(profile, rows.schema))
     return rows.selectExpr(f"array({profiles}) AS profiles").selectExpr("inline(profiles)")
 
 

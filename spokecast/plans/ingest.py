@@ -56,6 +56,8 @@ def store_daily_snapshots(workspace: Workspace, feeds: DataFrame) -> None:
     """Store the earliest usable poll of each local day that is not stored yet, in one write."""
     settings, table = workspace.settings, workspace.live_snapshots
     polls = _first_usable_polls(feeds, settings)
+    if not polls:
+        log.warning("No usable poll has landed, so there is no snapshot to store")
     for day in sorted(polls.keys() & table.partitions()):
         log.info("%s: the snapshot is stored already", day)
         del polls[day]

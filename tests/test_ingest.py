@@ -102,6 +102,12 @@ def test_a_given_day_is_ingested_alone(spark, workspace):
     assert values(stored_weather(workspace), "date") == [day("2026-05-03")]
 
 
+def test_a_day_on_which_nothing_landed_only_warns(spark, workspace, caplog):
+    landed = feeds(spark, feed(1, "2026-05-01 05:00", GOOD))
+    assert run_ingest_job(workspace, landed, forecasts(spark), day("2026-05-09")).isEmpty()
+    assert "No usable poll has landed" in caplog.text
+
+
 def test_failing_weather_warns_and_keeps_the_snapshot(spark, workspace, caplog):
     weather = forecasts(spark, forecast(1, "2026-05-01 06:00", 1.0))
     failing = weather.withColumn("step_s", F.raise_error("unreadable").cast("bigint"))
