@@ -39,11 +39,16 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Create a small JSON file, which appears whole or not at all."""
+    write_bytes(spark, path, json.dumps(document).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which appears whole or not at all."""
     file_system, location = _resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(document).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
