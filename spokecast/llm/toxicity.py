@@ -8,6 +8,7 @@ and are not divided by the length, so abuse is not diluted by a long text around
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ MAX_WORDS = 20_000
 REJECT_FROM = 0.5
 
 _WORD = re.compile(r"\w+")
-# The chi-square value of a word's correlation with the grade that chance exceeds once in a hundred.
-_SIGNIFICANT = 6.63
+# The deviances that chance gives one word in a thousand, and one in a million.
+_SIGNIFICANT, _BEYOND_DOUBT = 10.8, 23.9
 _STEPS = 600
 
 
@@ -66,11 +67,12 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MA
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "grade")
 
 
-def fit_severity_model(examples: DataFrame, max_words: int = MAX_WORDS, penalty: float = 0.3) -> SeverityModel:
+def fit_severity_model(examples: DataFrame, max_words: int = MAX_WORDS, penalty: float = 0.5) -> SeverityModel:
     """Fit the model to a bounded table of ``text`` and ``grade``, such as ``labelled_examples`` gives.
 
-    Spark counts all words and picks at most ``max_words`` that rise with the grade. Only the sparse
-    matrix of these is collected. Without examples, or with one grade only, all texts get the same grade.
+    Spark counts all words and picks at most ``max_words`` that go with the higher grades. Only the
+    sparse matrix of these is collected. Without examples, or with one grade only, all texts get the
+    same grade.
 
     Args:
         examples: The labelled texts. A null text is empty; rows without a grade are ignored.
@@ -80,27 +82,32 @@ def fit_severity_model(examples: DataFrame, max_words: int = MAX_WORDS, penalty:
     ship_library(examples.sparkSession)
     rows = examples.select(whole_text(), F.col("grade").cast("double")).dropna()
     featured = stored(rows.mapInArrow(_with_words, "grade double, words array<string>"), "toxicity-examples")
-    totals = featured.agg(F.count("*"), F.avg("grade"), F.var_pop("grade")).first()
-    if not totals[2]:
-        return SeverityModel((totals[1] or 0.0,), (), {})
-    vocabulary = _telling_words(featured, *totals, max_words)
+    per_grade = dict(sorted(featured.groupBy("grade").count().collect()))
+    if len(per_grade) < 2:
+        return SeverityModel(tuple(per_grade) or (0.0,), (), {})
+    telling = _telling_words(featured, per_grade, max_words)
+    vocabulary = telling["word"].combine_chunks()
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = pc.index_in(pc.list_flatten(batch["words"]), pa.array(vocabulary, pa.string()))
+            columns = pc.index_in(pc.list_flatten(batch["words"]), vocabulary)
             owners = pc.list_parent_indices(batch["words"]).filter(columns.is_valid()).to_numpy()
             bounds = np.searchsorted(owners, np.arange(batch.num_rows + 1))
-            yield pa.record_batch([batch["grade"], as_lists(columns.drop_null(), bounds)], ["grade", "columns"])
+            yield pa.record_batch({"grade": batch["grade"], "columns": as_lists(columns.drop_null(), bounds)})
 
     matrix = featured.mapInArrow(numbered, "grade double, columns array<int>")
     matrix = matrix.groupBy("grade", F.sort_array("columns").alias("columns")).count()
     matrix = matrix.withColumn("order", F.xxhash64("grade", "columns")).toArrow().sort_by("order")
-    grades, levels = np.unique(matrix["grade"].to_numpy(), return_inverse=True)
-    weights, thresholds = _maximise_likelihood(
-        *flattened(matrix["columns"]), levels, matrix["count"].to_numpy(), len(vocabulary), penalty
-    )
-    used = {word: weight for word, weight in zip(vocabulary, weights.tolist()) if weight > 0}
-    return SeverityModel(tuple(grades.tolist()), tuple(thresholds.tolist()), used)
+    levels = np.searchsorted(list(per_grade), matrix["grade"].to_numpy())
+    fit = partial(_maximise_likelihood, *flattened(matrix["columns"]), levels, matrix["count"].to_numpy())
+
+    # Insults come in company, so the penalty leaves each too light to count alone. Words that it keeps
+    # and that are beyond doubt are therefore fitted again without it, starting from their own odds.
+    weights, _ = fit(np.zeros(len(vocabulary)), penalty)
+    certain = (weights > 0) & (telling["deviance"].to_numpy() > _BEYOND_DOUBT)
+    weights, thresholds = fit(np.where(certain, telling["log_odds"], weights), penalty * ~certain)
+    used = {word: weight for word, weight in zip(vocabulary.to_pylist(), weights.tolist()) if weight > 0}
+    return SeverityModel(tuple(per_grade), tuple(thresholds.tolist()), used)
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel, reject_from: float = REJECT_FROM) -> DataFrame:
@@ -145,14 +152,26 @@ def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["grade"], words], ["grade", "words"])
 
 
-def _telling_words(featured: DataFrame, examples: int, mean: float, variance: float, limit: int) -> list[str]:
-    """The words whose presence is most significantly correlated with a higher grade."""
+def _telling_words(featured: DataFrame, per_grade: dict[float, int], limit: int) -> pa.Table:
+    """The words most significantly common above the lowest grade, with ``deviance`` and ``log_odds`` ratio."""
+    lowest, examples = min(per_grade), sum(per_grade.values())
+    all_harmless, all_harmful = per_grade[lowest], examples - per_grade[lowest]
     per_word = featured.select("grade", F.explode("words").alias("word")).groupBy("word")
-    counts = per_word.agg(F.count("*").alias("texts"), F.sum(F.col("grade") - mean).alias("excess"))
-    spread = variance * F.col("texts") * (1 - F.col("texts") / examples)
-    ranked = counts.withColumn("chi_square", F.try_divide(F.col("excess") ** 2, spread))
-    telling = ranked.where((F.col("texts") > 1) & (F.col("excess") > 0) & (F.col("chi_square") > _SIGNIFICANT))
-    return sorted(telling.orderBy(F.desc("chi_square"), "word").limit(limit).toArrow()["word"].to_pylist())
+    counts = per_word.agg(F.count("*").alias("texts"), F.count_if(F.col("grade") > lowest).alias("harmful"))
+    texts, harmful, harmless = F.col("texts"), F.col("harmful"), F.col("texts") - F.col("harmful")
+
+    def surprise(seen: Column, among: int) -> Column:
+        return F.coalesce(2 * seen * F.log(seen / texts * (examples / among)), F.lit(0.0))
+
+    def log_odds(seen: Column, among: int) -> Column:
+        return F.log((seen + 0.5) / (among - seen + 0.5))
+
+    tested = counts.where(harmful / texts > all_harmful / examples).select(
+        "word",
+        (surprise(harmful, all_harmful) + surprise(harmless, all_harmless)).alias("deviance"),
+        (log_odds(harmful, all_harmful) - log_odds(harmless, all_harmless)).alias("log_odds"),
+    )
+    return tested.where(F.col("deviance") > _SIGNIFICANT).orderBy(F.desc("deviance"), "word").limit(limit).toArrow()
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -160,14 +179,19 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _maximise_likelihood(
-    columns: np.ndarray, lengths: np.ndarray, levels: np.ndarray, repeats: np.ndarray, width: int, penalty: float
+    columns: np.ndarray,
+    lengths: np.ndarray,
+    levels: np.ndarray,
+    repeats: np.ndarray,
+    start: np.ndarray,
+    penalty: float | np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Nonnegative weights and ordered thresholds of the highest penalised likelihood.
 
     This is accelerated projected gradient ascent. Each parameter steps by the inverse of a bound on
     its curvature, so rare words learn as fast as common ones.
     """
-    rows, top = np.repeat(np.arange(len(levels)), lengths), levels.max()
+    rows, top, width = np.repeat(np.arange(len(levels)), lengths), levels.max(), len(start)
     per_level = np.bincount(levels, repeats)
     at_most = np.cumsum(per_level)[:-1] / repeats.sum()
     load = repeats * (lengths + 2) / 2
@@ -185,7 +209,7 @@ def _maximise_likelihood(
         by_weight = np.bincount(columns, (repeats * (1 - reached - passed))[rows], width) - penalty
         return np.concatenate([by_weight, by_lower[1:] + by_upper[:-1]])
 
-    current = previous = np.concatenate([np.zeros(width), np.log(at_most / (1 - at_most))])
+    current = previous = np.concatenate([start, np.log(at_most / (1 - at_most))])
     for step in range(_STEPS):
         ahead = current + step / (step + 3) * (current - previous)
         moved = ahead + gradient(ahead) / curvature
