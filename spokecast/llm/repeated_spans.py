@@ -183,11 +183,13 @@ def _cut_repeats(docs: pa.Table, repeats: pa.Table) -> pa.Table:
     span_bounds = np.searchsorted(starts, chunk.bounds)
     remaining = b"".join(chunk.data[start:end] for start, end in zip([0, *ends], [*starts, len(chunk.data)]))
     kept_bounds = (chunk.bounds - offsets(ends - starts)[span_bounds]).tolist()
+    origins = np.repeat(chunk.bounds[:-1], np.diff(span_bounds))
+    spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
     return pa.table(
         {
             "doc_id": chunk.ids,
             "n_bytes": np.diff(chunk.bounds),
-            "spans": as_lists(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), span_bounds),
+            "spans": as_lists(spans, span_bounds),
             "kept": pa.array([remaining[start:end] for start, end in zip(kept_bounds, kept_bounds[1:])], pa.binary()),
         }
     )
