@@ -1,16 +1,25 @@
 """Starting a Spark session and using it safely on a cluster."""
 
+import io
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from spokecast.sources.files import write_bytes
+
 Result = TypeVar("Result")
 
+_PACKAGE = Path(__file__).resolve().parent
+_supplied_contexts = weakref.WeakSet()
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start a session. Any other session works too: no result depends on these settings."""
@@ -23,6 +32,8 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A job runs more distinct stages than the default 100, and repeats them per batch or day.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Otherwise listing a table with a folder per day takes a task per folder.
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "32")
         .config(map=conf or {})
     )
     return (builder.master(master) if master else builder).getOrCreate()
@@ -54,6 +65,27 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str = "rows") -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder. Spark knows its size, unlike a checkpoint's."""
+    path = fresh_folder(rows.sparkSession, purpose)
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this library importable by the executors' Python workers, even if it is not installed there."""
+    if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in _PACKAGE.rglob("*.py"):
+            archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
+    path = f"{fresh_folder(spark, 'library')}.zip"
+    write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _supplied_contexts.add(spark.sparkContext)
+
+
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 4
 ) -> list[Result]:
