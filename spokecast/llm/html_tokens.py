@@ -34,8 +34,8 @@ _FURNITURE_WORDS = frozenset(
     "modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# Class names that begin like this describe a state or a topic, not the element.
-_MODIFIERS = ("has-", "no-", "with-", "without-", "tag-", "category-")
+# Class names like these describe a state or a topic, not the element.
+_MODIFIER = re.compile(r"(?:^|[-_])(?:has|no|with|without)[-_]|^(?:tag|category)-")
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -45,6 +45,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_FIRST_FORM = re.compile(r"<form\b[^>]*+>?(.*?)(?:</form|\Z)", re.IGNORECASE | re.DOTALL)
+_CONTENT_TAG = re.compile(r"<(?:article|h1|main)[\s>]", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+\b|\d{3,}")
@@ -85,7 +87,7 @@ def tokenise(html: str) -> Page:
     none. In a text, character references are decoded and white space is collapsed and trimmed.
     """
     reader = _Reader()
-    parts = _MARKUP.split(html.removeprefix("﻿"))
+    parts = _MARKUP.split(_without_page_form(html.removeprefix("\ufeff")))
     for text, closing, name, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
             reader.text(text)
@@ -97,12 +99,18 @@ def tokenise(html: str) -> Page:
     return reader.finish()
 
 
+def _without_page_form(html: str) -> str:
+    """Some frameworks wrap the whole page in a form, which then is no furniture."""
+    form = _FIRST_FORM.search(html)
+    return html[: form.start()] + html[form.start(1) :] if form and _CONTENT_TAG.search(form[1]) else html
+
+
 @lru_cache(maxsize=2**12)
 def _describe(name: str, attributes: str) -> tuple[bytes, bool]:
     """What tells an element from its siblings, and whether its markup says that it is no article text."""
     given = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(given.get(key, "") for key in ("id", "class", "role")).split()
-    names = [_SERIAL_NUMBER.sub("", own) for own in names if not own.startswith(_MODIFIERS)]
+    names = [_SERIAL_NUMBER.sub("", own) for own in names if not _MODIFIER.search(own)]
     marked = any(word.lower() in _FURNITURE_WORDS for own in names for word in _NAME_WORD.findall(own))
     hidden = "hidden" in given or given.get("aria-hidden") == "true" or _INVISIBLE.search(given.get("style", ""))
     return " ".join([name, *names]).encode(), name in _FURNITURE or marked and name != "main" or bool(hidden)
@@ -127,7 +135,8 @@ class _Reader:
         is_block = name in _CONTAINERS or name in _PARAGRAPHS
         if is_block or name in _BREAKS:
             self._end_text()
-        if name in _BREAKS or name in _WITHOUT_CONTENT or not is_block and attributes.endswith(('"/', " /")):
+        closes_itself = not is_block and f" {attributes}".endswith((" /", '"/', "'/"))
+        if name in _BREAKS or name in _WITHOUT_CONTENT or closes_itself:
             return
         if is_block:
             self._end_implied_by(name)

@@ -144,7 +144,11 @@ def equivalence_classes(parsed: DataFrame, min_pages: int, min_share: float) ->
 
 
 def broken_classes(tokens: list[int], members: dict[int, Member]) -> set[int]:
-    """The classes that are not valid on a page: out of order, or crossing a more frequent class."""
+    """The classes that are not valid on a page: out of order, or crossing a more frequent class.
+
+    The instances of a class that always repeats equally often, such as a layout's table cells, are
+    distinct roles within the class around them, and so cannot cross it.
+    """
     stream = [members[token] for token in tokens if token in members]
     broken, expected = set(), defaultdict(int)
     for member in stream:
@@ -152,9 +156,9 @@ def broken_classes(tokens: list[int], members: dict[int, Member]) -> set[int]:
             broken.add(member.leader)
         expected[member.leader] = (member.place + 1) % member.size
 
-    nest: list[Member] = []
+    nest, occurrences = [], Counter(stream)
     for member in stream:
-        if member.leader in broken:
+        if member.leader in broken or member.fixed and occurrences[member] > 1:
             continue
         if member.place == 0:
             nest.append(member)
