@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.llm import bpe, exact_dedup, mixing, queries, simhash, toxicity
-from spokecast.llm.runtime import stored
+from spokecast.session import stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
