@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokecast.llm.characters import character_classes, code_points
-from spokecast.llm.runtime import as_lists, as_long, offsets, ship_library, slices, whole_text
+from spokecast.llm.runtime import as_lists, as_long, offsets, slices, whole_text
 from spokecast.llm.transducer import Transducer
+from spokecast.session import ship_library
 
 # The pieces that are encoded separately are the matches of this pattern.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.llm.runtime import flattened, ship_library, stored
+from spokecast.llm.runtime import flattened
+from spokecast.session import ship_library, stored
 
 _PENDING_LINKS = 2**20
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from spokecast.llm.components import connected_components, smallest_reachable
 from spokecast.llm.hnsw import Graph, paired_products
-from spokecast.llm.runtime import as_long, flattened, ship_library, stored
+from spokecast.llm.runtime import as_long, flattened
+from spokecast.session import ship_library, stored
 
 _QUERIES_PER_STEP = 256
 _GROUP = ["label", "dimensions"]

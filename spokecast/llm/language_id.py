@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokecast.llm.characters import character_classes, code_points
-from spokecast.llm.runtime import as_long, run_starts, ship_library, slices, whole_text
+from spokecast.llm.runtime import as_long, run_starts, slices, whole_text
+from spokecast.session import ship_library
 
 UNDETERMINED = "und"
 LANGUAGE_GRAMS = 1000

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokecast.llm.html_tokens import Kind, tokenise
-from spokecast.llm.runtime import as_long, flattened, ranges, ship_library, slices, stored, whole_text
+from spokecast.llm.runtime import as_long, flattened, ranges, slices, whole_text
+from spokecast.session import ship_library, stored
 
 MIN_PAGES = 3
 MIN_SHARE = 0.05

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from spokecast.llm import anchors
 from spokecast.llm.burrows_wheeler import earliest_owners
-from spokecast.llm.runtime import as_lists, as_long, offsets, ranges, run_starts, ship_library, text_bytes
+from spokecast.llm.runtime import as_lists, as_long, offsets, ranges, run_starts, text_bytes
+from spokecast.session import ship_library
 
 MIN_LENGTH = 50
 CHUNK_BYTES = 4 * 2**20

@@ -1,46 +1,15 @@
-"""What the operators share to run on a cluster: stored intermediates and bounded Arrow batches."""
+"""What the operators share: text columns, bounded Arrow batches, and runs and ranges in arrays."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokecast.session import fresh_folder
-from spokecast.sources.files import write_bytes
-
 SLICE_BYTES = 2 * 2**20
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_supplied_contexts = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable by the executors' Python workers, even if it is not installed there."""
-    if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-    path = f"{fresh_folder(spark, 'library')}.zip"
-    write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied_contexts.add(spark.sparkContext)
-
-
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, where it outlives any executor."""
-    path = fresh_folder(rows.sparkSession, purpose)
-    rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
 
 def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is among the chosen, one row per id. Shuffles ``docs`` once."""

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.llm.runtime import as_lists, flattened, ship_library, slices, stored, whole_text
+from spokecast.llm.runtime import as_lists, flattened, slices, whole_text
+from spokecast.session import ship_library, stored
 
 MAX_EXAMPLES = 40_000
 MAX_WORDS = 20_000
