@@ -3,7 +3,7 @@
 import base64
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +79,7 @@ class Decoder:
     """Turns token ids back into text. A null or unknown id gives U+FFFD."""
 
     def __init__(self, vocabulary: Vocabulary):
-        spellings = [token or "�".encode() for token in (*vocabulary.tokens, b"")]
+        spellings = [token or "\ufffd".encode() for token in (*vocabulary.tokens, b"")]
         self._spellings = pa.array(spellings, pa.binary())
 
     def stream(self, parts: Iterable[Sequence[int]]) -> Iterator[str]:
@@ -96,21 +96,28 @@ class Decoder:
         return "".join(self.stream(ids[at : at + _IDS_PER_STEP] for at in range(0, len(ids), _IDS_PER_STEP)))
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = ()) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = (), decode: bool = False
+) -> DataFrame:
     """Encode ``text`` without special tokens: ``doc_id``, the ``carry`` columns and ``token_ids``.
 
     Every row gives one row, repeated ones and those with a null id too. A null or empty text has
-    no tokens. Texts of any length are encoded whole.
+    no tokens. Texts of any length are encoded whole. With ``decode`` the result also has the ``text``
+    that ``decode_documents`` would add, without a second Python worker per task.
     """
     ship_library(docs.sparkSession)
     rows = docs.select(as_long("doc_id"), *carry, whole_text())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transducer = _transducer(vocabulary)
         for batch in slices(batches, "text"):
-            ids = encode_texts(batch["text"].to_pylist(), _transducer(vocabulary))
+            ids = encode_texts(batch["text"].to_pylist(), transducer)
             yield batch.drop_columns(["text"]).append_column("token_ids", ids)
 
-    return rows.mapInArrow(encode, _with_field(rows.drop("text").schema, "token_ids array<int>"))
+    schema = _with_field(rows.drop("text").schema, "token_ids array<int>")
+    if decode:
+        return rows.mapInArrow(lambda batches: _decode(vocabulary, encode(batches)), _with_field(schema, "text string"))
+    return rows.mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -120,16 +127,16 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     ship_library(encoded.sparkSession)
     rows = encoded.drop("text").withColumn("token_ids", F.col("token_ids").cast("array<int>"))
+    return rows.mapInArrow(partial(_decode, vocabulary), _with_field(rows.schema, "text string"))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(vocabulary)
-        for batch in batches:
-            ids = pc.list_flatten(batch["token_ids"]).fill_null(-1).to_numpy()
-            bounds = offsets(pc.list_value_length(batch["token_ids"]).fill_null(0).to_numpy())
-            texts = [decoder.decode(ids[start:end]) for start, end in zip(bounds, bounds[1:])]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
 
-    return rows.mapInArrow(decode, _with_field(rows.schema, "text string"))
+def _decode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decoder = Decoder(vocabulary)
+    for batch in batches:
+        ids = pc.list_flatten(batch["token_ids"]).fill_null(-1).to_numpy()
+        bounds = offsets(pc.list_value_length(batch["token_ids"]).fill_null(0).to_numpy())
+        texts = [decoder.decode(ids[start:end]) for start, end in zip(bounds, bounds[1:])]
+        yield batch.append_column("text", pa.array(texts, pa.string()))
 
 
 def encode_texts(texts: list[str], transducer: Transducer) -> pa.ListArray:

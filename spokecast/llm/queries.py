@@ -57,9 +57,8 @@ def language_classifier(spark: SparkSession, data_dir: str) -> mixing.DomainClas
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    vocabulary = default_vocabulary()
-    encoded = bpe.encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode_documents(encoded, vocabulary).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return bpe.encode_documents(docs, default_vocabulary(), decode=True).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
