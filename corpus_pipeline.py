@@ -34,10 +34,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``lang``, ``source``, ``token_ids``, ``n_tokens`` and the ``text`` that the ids decode to."""
-    vocabulary = queries.default_vocabulary()
-    encoded = bpe.encode_documents(docs, vocabulary, carry=["lang", "source"])
-    return bpe.decode_documents(encoded.withColumn("n_tokens", F.size("token_ids").cast("long")), vocabulary)
+    """``doc_id``, ``lang``, ``source``, ``token_ids``, the ``text`` that these decode to, and ``n_tokens``."""
+    encoded = bpe.encode_documents(docs, queries.default_vocabulary(), carry=["lang", "source"], decode=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
