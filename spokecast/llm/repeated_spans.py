@@ -32,7 +32,7 @@ _WINDOWS_PER_PIECE = 2**14
 _NO_OWNER = np.iinfo(np.int64).max
 
 # A piece is the bytes from start to end of a chunk. Without its text it is known to be a repeat.
-_PIECES = "route long, doc_id long, chunk long, start long, end long, text binary"
+_PIECES = "route long, doc_id long, start long, end long, text binary, chunk long"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -77,7 +77,7 @@ def remove_repeated_spans(
     rows = docs.select(as_long("doc_id"), text_bytes())
     chunks = (rows.agg(F.sum(F.length("text") + 16)).first()[0] or 0) // chunk_bytes + 1
     buckets = chunks // _CHUNKS_PER_BUCKET + 1
-    tasks = max(chunks // _CHUNKS_PER_TASK, min(chunks, 4 * spark.sparkContext.defaultParallelism))
+    tasks = max(chunks // _CHUNKS_PER_TASK, min(chunks, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
     # The texts are shuffled once; all three passes over the chunks read that one exchange.
     chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks))).repartition(tasks, "chunk")
@@ -106,24 +106,26 @@ def remove_repeated_spans(
 
 
 def _pieces(number: int, chunk: _Chunk, runs: anchors.Runs, length: int) -> pa.Table:
-    sizes = runs.windows + length - 1
-    texts = [chunk.data[start : start + size] for start, size in zip(runs.starts.tolist(), sizes.tolist())]
-    routes = runs.keys.copy()
-    alone = np.flatnonzero(routes == anchors.BY_WINDOW)
-    routes[alone] = [xxhash.xxh3_64_intdigest(texts[piece]) >> 1 for piece in alone]
-    texts = pa.array(texts, pa.binary())
+    """A chunk's pieces. Those that it has in an earlier document go without text, joined into spans."""
+    starts, ends = runs.starts, runs.starts + runs.windows + length - 1
+    texts = pa.array([chunk.data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
     owners = chunk.ids.fill_null(_NO_OWNER).to_numpy()[runs.documents]
     repeated = _has_earlier_copy(texts, owners)
-    return pa.table(
-        {
-            "route": np.where(repeated, ~number, routes),
-            "doc_id": owners,
-            "chunk": np.full(len(routes), number),
-            "start": runs.starts,
-            "end": runs.starts + sizes,
-            "text": pc.if_else(pa.array(repeated, pa.bool_()), None, texts),
-        }
-    )
+    routes, alone = runs.keys.copy(), (runs.keys == anchors.BY_WINDOW) & ~repeated
+    routes[alone] = [xxhash.xxh3_64_intdigest(text) >> 1 for text in texts.filter(alone).to_pylist()]
+    undecided = pa.table({"route": routes, "doc_id": owners, "start": starts, "end": ends, "text": texts})
+
+    starts, ends = _maximal_spans(starts[repeated], ends[repeated], chunk.bounds)
+    decided = pa.table({"route": ~starts, "start": starts, "end": ends})
+    pieces = pa.concat_tables([undecided.filter(~repeated), decided], promote_options="default")
+    return pieces.append_column("chunk", [np.full(pieces.num_rows, number)])
+
+
+def _maximal_spans(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join spans, ordered by start, that overlap or touch within a document."""
+    reach = np.maximum.accumulate(ends)
+    opens = run_starts(np.searchsorted(bounds, starts, "right")) | (starts > np.roll(reach, 1))
+    return starts[opens], reach[np.roll(opens, -1)]
 
 
 def _has_earlier_copy(texts: pa.Array, owners: np.ndarray) -> np.ndarray:
@@ -140,7 +142,7 @@ def _find_repeats(batches: Iterator[pa.RecordBatch], length: int, block_bytes: i
     for batch in batches:
         pieces = pa.concat_batches([*unfinished, batch])
         last_route = pieces["route"][-1].as_py()
-        repeated = _has_earlier_copy(pieces["text"], pieces["doc_id"].to_numpy())
+        repeated = _has_earlier_copy(pieces["text"], pieces["doc_id"].fill_null(_NO_OWNER).to_numpy())
         yield pieces.select(["chunk", "start", "end"]).filter(repeated)
         pieces = pieces.filter(~repeated)
         complete = np.searchsorted(pieces["route"].to_numpy(), last_route)
@@ -177,9 +179,7 @@ def _repeats_in_block(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
 def _cut_repeats(docs: pa.Table, repeats: pa.Table) -> pa.Table:
     chunk = _Chunk.of(docs)
     repeats = repeats.sort_by("start")
-    starts, reach = repeats["start"].to_numpy(), np.maximum.accumulate(repeats["end"].to_numpy())
-    opens = run_starts(np.searchsorted(chunk.bounds, starts, "right")) | (starts > np.roll(reach, 1))
-    starts, ends = starts[opens], reach[np.roll(opens, -1)]
+    starts, ends = _maximal_spans(repeats["start"].to_numpy(), repeats["end"].to_numpy(), chunk.bounds)
 
     span_bounds = np.searchsorted(starts, chunk.bounds)
     remaining = b"".join(chunk.data[start:end] for start, end in zip([0, *ends], [*starts, len(chunk.data)]))
