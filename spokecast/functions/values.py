@@ -28,7 +28,9 @@ def parse_whole_json(text: str, schema: str) -> Column:
     """Parse a document into ``struct<document, whole>``; ``whole`` is true for valid JSON only.
 
     ``from_json`` stops at the end of the first value and ignores whatever follows it. Putting the
-    text in front of a closing marker makes the parser account for every character, in one pass.
+    text in front of a closing marker makes the parser account for every character. Only a single
+    value fits both into an object and into a list, so no trailing text can pose as part of the wrapper.
     """
+    is_one_value = F.json_array_length(F.concat(F.lit("["), F.col(text), F.lit(",0]"))) == 2
     wrapped = F.concat(F.lit('{"document":'), F.col(text), F.lit(',"whole":true}'))
-    return F.from_json(wrapped, f"document {schema}, whole boolean", _STANDARD_JSON)
+    return F.from_json(F.when(is_one_value, wrapped), f"document {schema}, whole boolean", _STANDARD_JSON)

@@ -8,6 +8,7 @@ from spokecast.operators import evaluation
 from spokecast.plans.runs import compare_logged_runs
 from spokecast.plans.workspace import Workspace
 from spokecast.queries.features import modelling_rows
+from spokecast.session import stored
 from spokecast.sources import district_maps
 from spokecast.sources.tables import read_table
 
@@ -51,9 +52,9 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_district_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's district outlines with bounding boxes; unreadable files are reported."""
-    maps = read_table(spark, data_dir, "city_maps")
-    district_maps.report_unreadable_maps(maps)
-    return district_maps.outlines(district_maps.parse_collections(maps))
+    checked = stored(district_maps.check_collections(read_table(spark, data_dir, "city_maps")), "maps")
+    district_maps.report_unreadable_maps(checked)
+    return district_maps.outlines(district_maps.zone_rows(checked))
 
 
 def district_map_layer(spark: SparkSession, data_dir: str, metric: str = "r2_rel") -> DataFrame:

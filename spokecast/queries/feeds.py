@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokecast.operators.quality import compare_batches
 from spokecast.plans.ingest import run_ingest_job
 from spokecast.plans.workspace import Workspace
+from spokecast.session import stored
 from spokecast.sources import station_feeds
 from spokecast.sources.tables import read_home_weather, read_table, table_path
 
@@ -12,8 +13,9 @@ from spokecast.sources.tables import read_home_weather, read_table, table_path
 def parse_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable payloads as snapshot rows; the others are reported."""
     feeds = read_table(spark, data_dir, "station_feeds")
-    station_feeds.report_unusable_feeds(feeds)
-    return station_feeds.parse_station_feed(feeds)
+    checked = stored(station_feeds.check_payloads(station_feeds.distinct_payloads(feeds)), "payloads")
+    station_feeds.report_unusable_feeds(checked)
+    return station_feeds.station_rows(checked)
 
 
 def feed_poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

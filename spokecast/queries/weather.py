@@ -69,10 +69,11 @@ def weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_cache_build(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The workspace's daily weather; without any, the home city's is built for the snapshots' span."""
-    summary = dataset_summary(read_table(spark, data_dir, "station_snapshots"))
-    span = summary.select("first_date", "last_date").first()
-    payloads = read_home_weather(spark, data_dir)
-    stored = weather_store.load_or_build_weather(workspace or Workspace.fresh(spark), payloads, *span)
+    workspace, span = workspace or Workspace.fresh(spark), (None, None)
+    if not workspace.weather.exists():
+        summary = dataset_summary(read_table(spark, data_dir, "station_snapshots"))
+        span = summary.select("first_date", "last_date").first()
+    stored = weather_store.load_or_build_weather(workspace, read_home_weather(spark, data_dir), *span)
     return stored.drop("city_id")
 
 

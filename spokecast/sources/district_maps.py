@@ -50,16 +50,21 @@ def check_collections(maps: DataFrame) -> DataFrame:
     )
 
 
-def parse_collections(maps: DataFrame) -> DataFrame:
-    """The zones of each row's FeatureCollection; ``zone_index`` counts skipped features too."""
-    kept = [column for column in maps.columns if column != "geojson"]
+def zone_rows(checked: DataFrame) -> DataFrame:
+    """The zones of checked documents; ``zone_index`` counts skipped features too."""
+    kept = [column for column in checked.columns if column not in ("features", "problem")]
     features = "posexplode(nvl(features, array())) AS (zone_index, feature)"
-    return parse_features(check_collections(maps).selectExpr(*kept, features))
+    return parse_features(checked.selectExpr(*kept, features))
+
+
+def parse_collections(maps: DataFrame) -> DataFrame:
+    """The zones of each row's FeatureCollection."""
+    return zone_rows(check_collections(maps))
 
 
-def report_unreadable_maps(maps: DataFrame) -> dict[str, int]:
-    """Warn about the cities whose boundary file gives no zones, and count them by reason."""
-    return report_rejects(check_collections(maps), "city_id", "boundary files")
+def report_unreadable_maps(checked: DataFrame) -> dict[str, int]:
+    """Warn about the cities whose checked boundary file gives no zones, and count them by reason."""
+    return report_rejects(checked, "city_id", "boundary files")
 
 
 def outlines(zones: DataFrame) -> DataFrame:

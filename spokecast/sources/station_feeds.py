@@ -67,9 +67,8 @@ def parse_station_feed(feeds: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return station_rows(check_payloads(distinct_payloads(feeds, settings)))
 
 
-def report_unusable_feeds(feeds: DataFrame, settings: Settings = DEFAULTS) -> dict[str, int]:
-    """Warn about the payloads that ``parse_station_feed`` skips, and count them by reason."""
-    checked = check_payloads(distinct_payloads(feeds, settings), _BARE_ENTRY)
+def report_unusable_feeds(checked: DataFrame) -> dict[str, int]:
+    """Warn about the checked payloads that give no stations, and count them by reason."""
     return report_rejects(checked, "payload_id", "station payloads")
 
 

@@ -43,12 +43,13 @@ def test_entries_get_their_defaults_and_keep_their_text(spark):
 def test_unusable_payloads_give_no_rows_and_are_counted_by_reason(spark):
     # The damaged bodies are made up for the test.
     invalid = [GOOD[:-1], GOOD[:-3], GOOD + "}", GOOD + " ok", GOOD.replace('"', "'"), "<html>", "", None]
+    invalid += [GOOD + ',"x":1', GOOD + ',"whole":true} junk', GOOD + ",0]"]
     listless = ['{"network": {}}', '{"network": {"stations": {"id": "a"}}}', f"[{GOOD}]", "null"]
     answers = [(body, 200) for body in invalid + listless] + [(GOOD, 400), (GOOD, None)]
     landed = feeds(spark, *(feed(index, "2026-05-01", *answer) for index, answer in enumerate(answers)))
     assert station_feeds.parse_station_feed(landed).isEmpty()
-    assert station_feeds.report_unusable_feeds(landed) == {
-        "invalid JSON": 8,
+    assert station_feeds.report_unusable_feeds(station_feeds.check_payloads(landed)) == {
+        "invalid JSON": 11,
         "no station list": 4,
         "error status": 1,
         "no answer": 1,

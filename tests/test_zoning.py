@@ -90,7 +90,7 @@ def test_only_areas_of_readable_documents_become_zones(spark):
     ]
     document = json.dumps({"features": features}, indent=2)
     # The broken documents are made up for the test.
-    documents = [document, document[:-9], document + "}", '{"type": "FeatureCollection"}']
+    documents = [document, document[:-9], document + "}", document + ',"x":1', '{"type": "FeatureCollection"}']
     maps = table(spark, "city_maps", [{"city_id": i, "geojson": text} for i, text in enumerate(documents)])
     outlines = district_maps.outlines(district_maps.parse_collections(maps))
     shown = ("city_id", "zone_index", "district", "polygons", "size(rings)", "min_y", "max_x")
@@ -100,7 +100,8 @@ def test_only_areas_of_readable_documents_become_zones(spark):
         (0, 5, "Isles", 0, 0, None, None),
         (0, 6, "Blank", 1, 0, None, None),
     ]
-    assert district_maps.report_unreadable_maps(maps) == {"invalid JSON": 2, "no feature list": 1}
+    reported = district_maps.report_unreadable_maps(district_maps.check_collections(maps))
+    assert reported == {"invalid JSON": 3, "no feature list": 1}
 
 
 def test_a_boundary_file_keeps_its_points_exactly(spark, tmp_path):
