@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-# Every input is cut into at most this many bins, the district into as many categories.
-MAX_BINS = 63
+# Every input is cut into at most this many bins.
+MAX_BINS = 255
+# Trees add to this input, so that even a few small steps improve on a district's recent mean.
+START = "roll_14d_mean"
 
 
 @dataclass(frozen=True)
@@ -40,15 +42,6 @@ class Boosting:
         """The least depth that holds ``num_leaves``."""
         return math.ceil(math.log2(self.num_leaves))
 
-    @property
-    def head_start(self) -> bool:
-        """Whether the first tree is added in full, as all trees together would not get far enough.
-
-        Starting from the mean ends up more accurate, but takes about ``1.5 / learning_rate`` trees
-        to catch up.
-        """
-        return self.max_trees * self.learning_rate < 1.5
-
 
 class Stop(NamedTuple):
     """Where growing ends.

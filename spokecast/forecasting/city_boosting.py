@@ -1,0 +1,224 @@
+"""Boosting all cities side by side, in one plan keyed by ``city_id``.
+
+MLlib fits one model at a time, so a model per city would take a series of jobs per city. Here rows
+are binned once and packed into blocks of bounded size. For each tree level, every block sums its
+residuals by node, input and bin, Spark brings a city's sums together, and the best splits go back to
+the city's blocks. Residuals are whole millionths and draws are hashes of a row's key, so a model
+depends on neither the blocks nor the other cities.
+
+A tree is a complete heap: node ``n`` has the children ``2n`` and ``2n + 1``, and rows whose bin of the
+node's input is above its cut go right. A node without a split has a cut that no bin exceeds.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spokecast.forecasting.boosting import MAX_BINS, Boosting
+from spokecast.schemas import MODEL_INPUTS
+from spokecast.session import fresh_folder, stored
+
+UNIT = 1e-6
+BLOCK = ["city_id", "block"]
+
+_ROW = np.dtype([("bins", "u1", len(MODEL_INPUTS)), ("is_train", "?"), ("key", "u8"), ("residual", "i8")])
+_NODE = np.dtype([("input", "u1"), ("cut", "u1"), ("value", "i8")])
+_TREES = "city_id bigint, blocks bigint, trees binary"
+# Trees are taken out of the stored residuals, and cities are stopped, after this many at a time.
+_TREES_PER_RUN = 10
+
+
+def boost_cities(binned: DataFrame, boosting: Boosting, tasks: int) -> DataFrame:
+    """Grow every city's trees until the limit or until its patience runs out.
+
+    Args:
+        binned: ``city_id``, its number of ``blocks``, the row's ``block``, ``bins``, ``is_train``, a hash
+            of its ``key``, and its ``residual`` in ``UNIT``. Rows that are not for training are the hold-out.
+        boosting: The settings. The inputs are drawn anew for each tree.
+        tasks: How many tasks share the blocks.
+
+    Returns:
+        Per city its ``trees`` up to the best ``size``, their ``depth``, and the hold-out's squared ``error``.
+    """
+    spark, folder = binned.sparkSession, fresh_folder(binned.sparkSession, "city-trees")
+    blocks = binned.groupBy(BLOCK).applyInArrow(_pack, "city_id bigint, block bigint, rows binary")
+    progress = binned.groupBy("city_id", "blocks").agg(F.bool_and("is_train").alias("unjudged"))
+    growing = progress = stored(progress.withColumns({"size": F.lit(0), "error": F.lit(float("inf"))}))
+    for first in range(0, boosting.max_trees, _TREES_PER_RUN):
+        numbers = range(first, min(first + _TREES_PER_RUN, boosting.max_trees))
+        placed = blocks.repartition(tasks, *BLOCK).persist()
+        try:
+            trees = _grow_run(placed, growing, boosting, numbers, tasks)
+            trees.select("city_id", F.lit(first).alias("first"), "trees").write.parquet(folder, mode="append")
+            updated = _with_trees(placed, trees, tasks).mapInArrow(
+                partial(_subtract, boosting), "city_id bigint, block bigint, rows binary, errors array<double>"
+            )
+            updated = stored(updated, "city-blocks")
+        finally:
+            placed.unpersist()
+        progress = stored(_track_best(progress, updated, first, boosting.patience))
+        growing = progress.where(numbers.stop - F.col("size") < boosting.patience)
+        blocks = updated.drop("errors").join(growing, "city_id", "left_semi")
+        if numbers.stop < boosting.max_trees and growing.isEmpty():
+            break
+    runs = spark.read.schema("city_id bigint, first int, trees binary").parquet(folder)
+    grown = runs.groupBy("city_id").agg(F.expr("listagg(trees) WITHIN GROUP (ORDER BY first) AS trees"))
+    kept = F.substring("trees", 1, F.col("size") * _blank_tree(boosting.depth).nbytes).alias("trees")
+    return progress.join(grown, "city_id").select("city_id", "size", "error", kept, F.lit(boosting.depth).alias("depth"))
+
+
+def predict_bins(bins: np.ndarray, trees: bytes, depth: int) -> np.ndarray:
+    """What a city's trees add to the starting rate of each binned row."""
+    return UNIT * sum(tree["value"][_descend(tree, bins, depth)] for tree in _unpack_trees(trees, depth))
+
+
+def _grow_run(blocks: DataFrame, cities: DataFrame, boosting: Boosting, numbers: range, tasks: int) -> DataFrame:
+    """The trees with these numbers of every city; each takes one query, however many cities there are."""
+    trees = cities.select("city_id", "blocks", F.lit(b"").alias("trees"))
+    for number in numbers:
+        trees = trees.withColumn("trees", F.concat("trees", F.lit(_blank_tree(boosting.depth).tobytes())))
+        for level in range(boosting.depth):
+            sums = _with_trees(blocks, trees, tasks).mapInArrow(
+                partial(_sum_blocks, boosting, number, level), f"{_TREES}, sums binary"
+            )
+            by_city = sums.repartition(tasks, "city_id").sortWithinPartitions("city_id")
+            trees = by_city.mapInArrow(partial(_split_cities, boosting, level), _TREES)
+        trees = stored(trees, "city-trees")
+    return trees
+
+
+def _with_trees(blocks: DataFrame, trees: DataFrame, tasks: int) -> DataFrame:
+    """Send each city's trees to its blocks, which stay where they are."""
+    addressed = trees.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return blocks.join(addressed.repartition(tasks, *BLOCK).hint("shuffle_hash"), BLOCK)
+
+
+def _track_best(progress: DataFrame, updated: DataFrame, first: int, patience: int) -> DataFrame:
+    """Move each city's best ``size`` and ``error`` along a run of trees, for as long as it is patient."""
+    per_tree = updated.select("city_id", F.posexplode("errors")).groupBy("city_id", "pos")
+    points = per_tree.agg(F.struct((F.col("pos") + first + 1).alias("size"), F.sum("col").alias("error")).alias("point"))
+    curves = points.groupBy("city_id").agg(F.sort_array(F.collect_list("point")).alias("curve"))
+    best = f"""aggregate(nvl(curve, array()), struct(size, error), (best, point) ->
+        IF(unjudged OR point.error < best.error AND point.size - best.size <= {patience}, point, best))"""
+    tracked = progress.join(curves, "city_id", "left").withColumn("best", F.expr(best))
+    return tracked.select("city_id", "blocks", "unjudged", "best.*")
+
+
+def _blank_tree(depth: int) -> np.ndarray:
+    return np.array([(0, MAX_BINS, 0)] * 2 ** (depth + 1), _NODE)
+
+
+def _unpack_trees(trees: bytes, depth: int) -> np.ndarray:
+    return np.frombuffer(trees, _NODE).reshape(-1, 2 ** (depth + 1))
+
+
+def _descend(tree: np.ndarray, bins: np.ndarray, levels: int) -> np.ndarray:
+    rows, nodes = np.arange(len(bins)), np.ones(len(bins), np.int64)
+    for _ in range(levels):
+        nodes = 2 * nodes + (bins[rows, tree["input"][nodes]] > tree["cut"][nodes])
+    return nodes
+
+
+def _pack(block: pa.Table) -> pa.Table:
+    rows = np.empty(block.num_rows, _ROW)
+    rows["bins"] = block["bins"].combine_chunks().flatten().to_numpy().reshape(block.num_rows, -1)
+    for name in _ROW.names[1:]:
+        rows[name] = block[name].to_numpy()
+    return block.select(BLOCK).slice(0, 1).append_column("rows", [[rows.tobytes()]])
+
+
+def _sum_blocks(boosting: Boosting, number: int, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block, the count and residual sum of the drawn rows in each cell of a node, an input and a bin."""
+    draws = np.random.default_rng([boosting.seed, number])
+    inputs = draws.permutation(len(MODEL_INPUTS))[: max(round(boosting.feature_fraction * len(MODEL_INPUTS)), 1)]
+    scramble = draws.integers(2**64, dtype=np.uint64) | np.uint64(1)
+
+    def summed(block: bytes, trees: bytes) -> bytes:
+        rows = np.frombuffer(block, _ROW)
+        drawn = rows["is_train"] & (rows["key"] * scramble / 2.0**64 <= boosting.bagging_fraction)
+        bins, residuals = rows["bins"][drawn], rows["residual"][drawn]
+        *grown, growing = _unpack_trees(trees, boosting.depth)
+        for tree in grown:
+            residuals -= tree["value"][_descend(tree, bins, boosting.depth)]
+        nodes = _descend(growing, bins, level)
+        # Below a node without a split there is none to find.
+        is_open = (growing["cut"][nodes // 2] < MAX_BINS) | (level == 0)
+        cells = nodes[is_open, None] << 16 | inputs << 8 | bins[is_open][:, inputs]
+        return _add_up(cells.ravel(), None, np.repeat(residuals[is_open], len(inputs))).tobytes()
+
+    for batch in batches:
+        sums = pa.array(map(summed, batch["rows"].to_pylist(), batch["trees"].to_pylist()), pa.binary())
+        yield batch.select(["city_id", "blocks", "trees"]).append_column("sums", sums)
+
+
+def _add_up(cells: np.ndarray, counts: np.ndarray | None, sums: np.ndarray) -> np.ndarray:
+    distinct, which = np.unique(cells, return_inverse=True)
+    return np.array([distinct, np.bincount(which, counts), np.bincount(which, sums)], np.int64)
+
+
+def _split_cities(boosting: Boosting, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the blocks of each city, which arrive together, and give its newest tree the next level."""
+
+    def split(blocks: Iterator[dict]) -> dict:
+        sums = None
+        for city in blocks:
+            own = np.frombuffer(city.pop("sums"), np.int64).reshape(3, -1)
+            sums = own if sums is None else _add_up(*np.hstack([sums, own]))
+        trees = _unpack_trees(city["trees"], boosting.depth).copy()
+        _split_level(trees[-1], level, *sums, boosting)
+        return city | {"trees": trees.tobytes()}
+
+    blocks = (block for batch in batches for block in batch.to_pylist())
+    cities = (split(own) for _, own in groupby(blocks, itemgetter("city_id")))
+    while some := list(islice(cities, 256)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
+def _split_level(
+    tree: np.ndarray, level: int, cells: np.ndarray, counts: np.ndarray, sums: np.ndarray, boosting: Boosting
+) -> None:
+    """Split each node where most squared error goes; of equal splits, at the first input and bin."""
+    nodes = cells >> 16
+    _, starts, series = np.unique(cells >> 8, return_index=True, return_inverse=True)
+    figures = np.array([counts, sums])
+    running = figures.cumsum(axis=1)
+    left = (running - (running - figures)[:, starts[series]]).astype(float)
+    whole = np.add.reduceat(figures, starts, axis=1)[:, series].astype(float)
+    right = whole - left
+    left_mean, right_mean, mean = (total / np.maximum(count, 1) for count, total in (left, right, whole))
+    if level == 0 and len(cells):
+        tree["value"][1] = round(boosting.learning_rate * mean[0])
+    children = np.arange(2 ** (level + 1), 2 ** (level + 2))
+    tree["value"][children] = tree["value"][children // 2]
+
+    gains = left[0] * right[0] / whole[0] ** 2 * (UNIT * (left_mean - right_mean)) ** 2
+    allowed = np.flatnonzero((np.minimum(left[0], right[0]) >= boosting.min_child_samples) & (gains > boosting.min_gain))
+    highest = np.zeros(len(tree))
+    np.maximum.at(highest, nodes[allowed], gains[allowed])
+    winners = allowed[gains[allowed] == highest[nodes[allowed]]]
+    split, first = np.unique(nodes[winners], return_index=True)
+    best = winners[first]
+    tree["input"][split] = cells[best] >> 8 & 0xFF
+    tree["cut"][split] = (cells[best] + cells[best + 1]) // 2 & 0xFF
+    tree["value"][2 * split] = np.round(boosting.learning_rate * left_mean[best])
+    tree["value"][2 * split + 1] = np.round(boosting.learning_rate * right_mean[best])
+
+
+def _subtract(boosting: Boosting, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take trees out of each block's residuals, noting the hold-out's squared error after each."""
+    for batch in batches:
+        blocks, errors = [], []
+        for block, trees in zip(batch["rows"].to_pylist(), batch["trees"].to_pylist()):
+            rows = np.frombuffer(block, _ROW).copy()
+            errors.append([])
+            for tree in _unpack_trees(trees, boosting.depth):
+                rows["residual"] -= tree["value"][_descend(tree, rows["bins"], boosting.depth)]
+                errors[-1].append(np.round(UNIT * rows["residual"][~rows["is_train"]] ** 2.0).sum())
+            blocks.append(rows.tobytes())
+        yield batch.select(BLOCK).append_column("rows", pa.array(blocks)).append_column("errors", pa.array(errors))

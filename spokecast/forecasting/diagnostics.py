@@ -30,20 +30,18 @@ def learning_curve(data: TrainingSet, boosting: Boosting) -> tuple[DataFrame, Fo
     return from_records(data.train.sparkSession, records, _CURVE), forecaster.first_trees(best)
 
 
-def feature_importance(spark: SparkSession, model_path: str, boosting: Boosting) -> DataFrame:
+def feature_importance(spark: SparkSession, model_path: str) -> DataFrame:
     """Rank a saved model's inputs by the squared training error that their splits remove.
 
     MLlib saves each split's reduction in variance. A tree that is added with weight w realises
-    w * (2 - w) of it. After a head start, trees are fitted to twice the residuals and realise
-    w * (1 - w).
+    w * (2 - w) of it.
     """
-    realised = "IF(treeID = 0, 1D, w * (1 - w))" if boosting.head_start else "w * (2 - w)"
     weights = spark.read.parquet(f"{model_path}/treesMetadata").toDF("treeID", "metadata", "w")
     nodes = spark.read.parquet(f"{model_path}/data").select("treeID", "nodeData.*")
     splits = (
         nodes.where("leftChild >= 0")
         .join(weights, "treeID")
-        .selectExpr("split.featureIndex AS position", f"greatest(gain, 0D) * rawCount * {realised} AS gain")
+        .selectExpr("split.featureIndex AS position", "greatest(gain, 0D) * rawCount * w * (2 - w) AS gain")
     )
     every_input = spark.range(len(MODEL_INPUTS), numPartitions=1).selectExpr(
         "CAST(id AS INT) AS position", "0D AS gain"

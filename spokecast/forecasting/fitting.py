@@ -1,20 +1,18 @@
 """Growing a forecaster across the cluster, with early stopping.
 
-``GBTRegressor`` adds its first tree in full, which suits a short model only, and it can neither wait
-for an improvement nor extend a model. So it fits the models that want a head start, and all others
-are built up from MLlib's single trees.
+``GBTRegressor`` adds its first tree in full whatever the learning rate, and can neither wait for an
+improvement nor extend a model. So models are built up from MLlib's single trees, and one with a
+lower limit is the beginning of one with a higher.
 """
 
 import math
 
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spokecast.forecasting.boosting import MAX_BINS, Boosting, stopping_point
 from spokecast.forecasting.ensembles import Term, sum_of, terms_of
 from spokecast.forecasting.forecaster import Forecaster, TrainingSet
-from spokecast.session import checkpoint_root
 
 # Residuals are cached afresh after this many trees; in between, the newest trees are applied on read.
 _TREES_PER_CACHE = 20
@@ -32,9 +30,10 @@ def _tree_settings(boosting: Boosting) -> dict:
     }
 
 
-def _residuals(examples: DataFrame, base: float, terms: list[Term]) -> DataFrame:
-    predicted = sum_of(terms).transform(examples) if terms else examples.withColumn("prediction", F.lit(0.0))
-    return predicted.selectExpr("features", f"label - ({base}D) - prediction AS label")
+def _residuals(examples: DataFrame, terms: list[Term]) -> DataFrame:
+    if not terms:
+        return examples
+    return sum_of(terms).transform(examples).selectExpr("features", "label - prediction AS label")
 
 
 def _extend(data: TrainingSet, boosting: Boosting, terms: list[Term], count: int) -> Forecaster:
@@ -45,30 +44,23 @@ def _extend(data: TrainingSet, boosting: Boosting, terms: list[Term], count: int
     terms = list(terms)
     one_tree = RandomForestRegressor(numTrees=1, bootstrap=False, **_tree_settings(boosting))
     for start in range(len(terms), count, _TREES_PER_CACHE):
-        cached = _residuals(data.train, data.mean, terms).persist()
+        cached = _residuals(data.train, terms).persist()
         try:
             for number in range(start, min(start + _TREES_PER_CACHE, count)):
-                fitted = one_tree.setSeed(boosting.seed + number).fit(_residuals(cached, 0.0, terms[start:]))
+                fitted = one_tree.setSeed(boosting.seed + number).fit(_residuals(cached, terms[start:]))
                 terms.append(Term(terms_of(fitted)[0].tree, boosting.learning_rate))
         finally:
             cached.unpersist()
-    return Forecaster(sum_of(terms), data.mean, data.districts, boosting, data.n_train)
+    return Forecaster(sum_of(terms), data.districts, boosting, data.n_train)
 
 
 def fit_trees(data: TrainingSet, boosting: Boosting, count: int) -> Forecaster:
     """Fit exactly ``count`` trees."""
-    if not boosting.head_start:
-        return _extend(data, boosting, [], count)
-    # MLlib cuts its growing lineage every ten trees once the context has a checkpoint folder.
-    checkpoint_root(data.train.sparkSession)
-    estimator = GBTRegressor(
-        maxIter=count, stepSize=boosting.learning_rate, seed=boosting.seed, **_tree_settings(boosting)
-    )
-    return Forecaster(estimator.fit(data.train), 0.0, data.districts, boosting, data.n_train)
+    return _extend(data, boosting, [], count)
 
 
 def _loss_by_size(forecaster: Forecaster, examples: DataFrame, loss: str) -> list[float]:
-    return list(forecaster.trees.evaluateEachIteration(_residuals(examples, forecaster.base, []), loss))
+    return list(forecaster.trees.evaluateEachIteration(examples, loss))
 
 
 def rmse_by_size(forecaster: Forecaster, examples: DataFrame) -> list[float]:
@@ -89,7 +81,7 @@ def grow(data: TrainingSet, boosting: Boosting) -> tuple[Forecaster, list[float]
     limit, patience = boosting.max_trees, boosting.patience
     if data.holdout is None:
         return fit_trees(data, boosting, limit), []
-    forecaster = fit_trees(data, boosting, limit if boosting.head_start else min(1 + patience, limit))
+    forecaster = fit_trees(data, boosting, min(1 + patience, limit))
     while True:
         errors = rmse_by_size(forecaster, data.holdout)
         stop = stopping_point(errors, patience)

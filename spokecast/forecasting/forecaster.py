@@ -8,13 +8,14 @@ from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokecast.forecasting.boosting import MAX_BINS, Boosting
+from spokecast.forecasting.boosting import START, Boosting
 from spokecast.forecasting.ensembles import sum_of, terms_of
 from spokecast.operators.evaluation import with_prediction
 from spokecast.schemas import DISTRICT_DAY, NUMERIC_INPUTS, TARGET
+from spokecast.session import concurrently, stored
 
 # Each level of each tree is one Spark job, so tasks should be neither tiny nor huge.
 _FEWEST_TASK_ROWS = 20_000
@@ -26,16 +27,14 @@ class Forecaster:
     """A fitted model.
 
     Attributes:
-        trees: The ensemble.
-        base: The rate to which the trees add.
-        districts: The districts that have a category of their own. All others share one.
+        trees: The ensemble. It predicts how far tomorrow's rate lies from the district's recent mean.
+        districts: The ``district_code`` of every district that it learnt from.
         boosting: The settings it was grown with.
         n_train: The number of rows it learnt from.
     """
 
     trees: GBTRegressionModel
-    base: float
-    districts: tuple[str, ...]
+    districts: DataFrame
     boosting: Boosting
     n_train: int
 
@@ -46,8 +45,8 @@ class Forecaster:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred_rel`` and ``pred_abs`` to rows that have all model inputs."""
-        predicted = self.trees.transform(_with_vectors(rows, self.districts))
-        rated = predicted.withColumn("prediction", F.col("prediction") + self.base)
+        predicted = self.trees.transform(_with_vectors(with_district_code(rows, self.districts)))
+        rated = predicted.withColumn("prediction", F.col("prediction") + F.col(START))
         return with_prediction(rated, "prediction").drop("features", "prediction")
 
     def first_trees(self, count: int) -> "Forecaster":
@@ -57,28 +56,46 @@ class Forecaster:
         return replace(self, trees=sum_of(terms_of(self.trees)[:count]))
 
 
-def _with_vectors(rows: DataFrame, districts: Sequence[str]) -> DataFrame:
-    category = F.array_position(F.lit(list(districts)).cast("array<string>"), F.col("district"))
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(districts) + 1}}
-    coded = rows.select("*", category.cast("double").alias("category", metadata=nominal))
-    assembler = VectorAssembler(inputCols=["category", *NUMERIC_INPUTS], outputCol="features")
-    return assembler.transform(coded).drop("category")
+def district_codes(train: DataFrame, keys: Sequence[str] = ("district",)) -> DataFrame:
+    """Code each district by how far its target lies above the starting rate on average.
+
+    Under squared error, the best division of categories is a cut in the order of their means, so
+    trees can tell any number of districts apart. Decimals make the mean independent of the row order.
+    """
+    excess = (F.col(TARGET) - F.col(START)).cast("decimal(28, 9)")
+    return train.groupBy(*keys).agg(F.avg(excess).cast("double").alias("district_code"))
+
+
+def with_district_code(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add ``district_code``; a district unseen in training gets the neutral 0."""
+    coded = rows.join(codes, codes.columns[:-1], "left")
+    return coded.select(*rows.columns, F.coalesce("district_code", F.lit(0.0)).alias("district_code"))
+
+
+def _with_vectors(coded: DataFrame) -> DataFrame:
+    assembler = VectorAssembler(inputCols=["district_code", *NUMERIC_INPUTS], outputCol="features")
+    return assembler.transform(coded).drop("district_code")
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows encoded once for any number of fits. ``mean`` is that of the training target."""
+    """Rows encoded once for any number of fits, labelled with the target's distance from the starting rate."""
 
     train: DataFrame
     n_train: int
-    mean: float
     holdout: DataFrame | None
     n_holdout: int
-    districts: tuple[str, ...]
+    districts: DataFrame
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share this many training rows."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(math.ceil(rows / _MOST_TASK_ROWS), min(cores, math.ceil(rows / _FEWEST_TASK_ROWS)), 1)
 
 
-def _examples(rows: DataFrame, districts: Sequence[str]) -> DataFrame:
-    return _with_vectors(rows, districts).selectExpr("features", f"{TARGET} AS label").persist()
+def _examples(coded: DataFrame) -> DataFrame:
+    return _with_vectors(coded).selectExpr("features", f"{TARGET} - {START} AS label").persist()
 
 
 @contextmanager
@@ -95,25 +112,19 @@ def training_set(train: DataFrame, holdout: DataFrame | None = None) -> Iterator
     Raises:
         ValueError: If there are no training rows.
     """
-    # The grand total comes first, then the commonest districts; rarer ones share a category.
-    totals = train.rollup("district").agg(F.count("*").alias("size"), F.avg(TARGET))
-    by_size = totals.orderBy(F.desc("size"), "district").take(MAX_BINS)
-    if not by_size:
+    n_train, n_holdout, districts = concurrently(
+        train.sparkSession,
+        [train.count, lambda: 0 if holdout is None else holdout.count(), lambda: stored(district_codes(train))],
+    )
+    if not n_train:
         raise ValueError("There are no complete feature rows before the split date to train on.")
-    _, n_train, mean = by_size[0]
-    # MLlib wants no more categories than rows, the shared category included.
-    districts = tuple(sorted(row.district for row in by_size[1:n_train]))
-
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(n_train / _MOST_TASK_ROWS), min(cores, math.ceil(n_train / _FEWEST_TASK_ROWS)))
-    placed = train.repartition(tasks, *DISTRICT_DAY).sortWithinPartitions(*DISTRICT_DAY)
-    n_holdout = 0 if holdout is None else holdout.count()
+
+    tasks = task_count(train.sparkSession, n_train)
+    placed = with_district_code(train, districts).repartition(tasks, *DISTRICT_DAY)
     data = TrainingSet(
-        train=_examples(placed, districts),
+        train=_examples(placed.sortWithinPartitions(*DISTRICT_DAY)),
         n_train=n_train,
-        # The last digits of a mean depend on the order of summing, and must not reach the trees.
-        mean=float(f"{mean:.6g}"),
-        holdout=_examples(holdout, districts) if n_holdout else None,
+        holdout=_examples(with_district_code(holdout, districts)) if n_holdout else None,
         n_holdout=n_holdout,
         districts=districts,
     )

@@ -30,13 +30,8 @@ class ModelStore:
         """Save a model and return the path of its trees."""
         folder = uuid.uuid4().hex
         forecaster.trees.save(f"{self._path}/{folder}")
-        entry = {
-            "folder": folder,
-            "base": forecaster.base,
-            "districts": forecaster.districts,
-            "boosting": asdict(forecaster.boosting),
-            "n_train": forecaster.n_train,
-        }
+        forecaster.districts.write.parquet(f"{self._path}/{folder}/districts")
+        entry = {"folder": folder, "boosting": asdict(forecaster.boosting), "n_train": forecaster.n_train}
         self._journal.record(entry, name)
         return f"{self._path}/{folder}"
 
@@ -47,10 +42,10 @@ class ModelStore:
     def load(self, name: str = SERVING) -> Forecaster:
         """Read a model back."""
         entry = self._entry(name)
+        path = f"{self._path}/{entry['folder']}"
         return Forecaster(
-            trees=GBTRegressionModel.load(f"{self._path}/{entry['folder']}"),
-            base=entry["base"],
-            districts=tuple(entry["districts"]),
+            trees=GBTRegressionModel.load(path),
+            districts=self._spark.read.schema("district string, district_code double").parquet(f"{path}/districts"),
             boosting=Boosting(**entry["boosting"]),
             n_train=entry["n_train"],
         )

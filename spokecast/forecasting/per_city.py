@@ -1,132 +1,139 @@
 """A separate model for every city."""
 
-import sys
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import dataclass
 from functools import reduce
 
-import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokecast.forecasting.boosting import Boosting
-from spokecast.forecasting.city_trees import SCHEMA, CityTrees, best_of
-from spokecast.forecasting.fitting import fit, fit_trees
-from spokecast.forecasting.forecaster import Forecaster, training_set
-from spokecast.forecasting.model_store import ModelStore
-from spokecast.forecasting.tuning import best_trial, search
+from spokecast.forecasting.boosting import MAX_BINS, START, Boosting
+from spokecast.forecasting.city_boosting import BLOCK, UNIT, boost_cities, predict_bins
+from spokecast.forecasting.forecaster import district_codes, task_count, with_district_code
 from spokecast.operators.evaluation import with_prediction
-from spokecast.operators.modelling import held_out_rows, train_rows
-from spokecast.sources.store import StoredTable
-from spokecast.sources.tables import from_records
+from spokecast.operators.keyed import greatest_per_key
+from spokecast.operators.modelling import train_rows
+from spokecast.schemas import DISTRICT, NUMERIC_INPUTS, TARGET
+from spokecast.session import ship_library, stored
+from spokecast.sources.files import Journal
 
-# The most rows that one task is given to fit: about 60 MB.
-TASK_ROWS = 250_000
+# About how many of a city's rows one task holds at a time: some 25 MB. No result depends on it.
+BLOCK_ROWS = 500_000
 
-_CATALOGUE = f"city_id bigint, n_train bigint, small_model {SCHEMA}, large_model string"
+_INPUTS = ("district_code", *NUMERIC_INPUTS)
 
-# Send the code that tasks run along with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[Boosting.__module__])
-cloudpickle.register_pickle_by_value(sys.modules[CityTrees.__module__])
 
+@dataclass(frozen=True)
+class CityForecasters:
+    """Fitted models of any number of cities.
 
-def city_sizes(rows: DataFrame) -> DataFrame:
-    """``n_train`` and ``n_test``, the numbers of modelling rows per city."""
-    return rows.groupBy("city_id").agg(
-        F.expr("count_if(split = 'train') AS n_train"), F.expr("count_if(split = 'test') AS n_test")
-    )
+    Attributes:
+        models: Per city ``n_train``, the ``lows`` and ``highs`` of its inputs, and its ``size`` ``trees``.
+        districts: The ``district_code`` of each city's districts.
+    """
 
+    models: DataFrame
+    districts: DataFrame
 
-def _outside(rows: DataFrame, cities: Sequence[Row]) -> DataFrame:
-    """Leave out large cities by a filter; a join would first shuffle each of them into one task."""
-    return rows.where(~F.col("city_id").isin([city.city_id for city in cities]))
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``pred_rel``, ``pred_abs`` and the model's ``n_train`` to the rows of cities that have a model."""
+        ship_library(rows.sparkSession)
+        models = self.models.join(_block_counts(rows, BLOCK_ROWS), "city_id")
+        binned = _binned(rows, self.districts, models.select("city_id", "blocks", "n_train", "lows", "highs"))
+        copies = models.selectExpr("city_id AS city", "explode(sequence(0L, blocks - 1)) AS copy", "trees", "depth")
+        paired = binned.select(*rows.columns, "n_train", "block", "bins").groupBy(BLOCK)
+        rated = paired.cogroup(copies.groupBy("city", "copy")).applyInArrow(
+            _predict_block, f"{rows.schema.toDDL()}, n_train bigint, rate double"
+        )
+        return with_prediction(rated.withColumn("rate", F.col("rate") + F.col(START)), "rate").drop("rate")
 
 
-class CityModels:
-    """Stored models by ``city_id``, each of which learns from its own city alone.
+def fit_cities(rows: DataFrame, candidates: Sequence[Boosting], block_rows: int = BLOCK_ROWS) -> CityForecasters:
+    """Fit a model for each city that has train rows, on these alone.
 
-    Cities of ordinary size are fitted side by side, one per task, in a single Spark job. A city
-    too large for a task gets a distributed MLlib fit of its own.
+    A city's test rows decide when to stop and which of the candidate settings it keeps. Without any,
+    it gets the first candidate at full length.
     """
+    ship_library(rows.sparkSession)
+    districts = stored(district_codes(train_rows(rows), DISTRICT))
+    ranges = (
+        with_district_code(train_rows(rows), districts)
+        .groupBy("city_id")
+        .agg(
+            F.count("*").alias("n_train"),
+            F.array(*(F.min(name).cast("double") for name in _INPUTS)).alias("lows"),
+            F.array(*(F.max(name).cast("double") for name in _INPUTS)).alias("highs"),
+        )
+    )
+    cities = stored(ranges.join(_block_counts(rows, block_rows), "city_id"))
+    binned = _binned(rows, districts, cities).selectExpr(
+        *BLOCK,
+        "blocks",
+        "bins",
+        "split = 'train' AS is_train",
+        "xxhash64(district, date) AS key",
+        f"CAST(rint(({TARGET} - {START}) / {UNIT}) AS BIGINT) AS residual",
+    )
+    tasks = task_count(rows.sparkSession, rows.count())
+    tried = (
+        boost_cities(binned, boosting, tasks).withColumn("candidate", F.lit(number))
+        for number, boosting in enumerate(candidates)
+    )
+    best = greatest_per_key(reduce(DataFrame.union, tried), ["city_id"], ["-error", "-candidate"])
+    return CityForecasters(cities.drop("blocks").join(best, "city_id"), districts)
+
+
+class CityModels:
+    """The stored models of single cities. Saving replaces them all at once."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._catalogue = StoredTable(spark, f"{path}/catalogue")
-        self._large_models = ModelStore(spark, f"{path}/large")
-
-    def fit(self, rows: DataFrame, candidates: Sequence[Boosting], task_rows: int = TASK_ROWS) -> None:
-        """Replace the models by one for each city that has train rows.
-
-        A city's test rows decide when to stop and which of the candidate settings it keeps. Without
-        any, it gets the first candidate at full length.
-        """
-        sizes = city_sizes(rows)
-        # There is at most one of these for every ``task_rows`` rows.
-        oversized = sizes.where(F.col("n_train") + F.col("n_test") > task_rows).collect()
-        large = [self._fit_large(rows, city.city_id, candidates) for city in oversized if city.n_train]
-
-        def fit_small(city: pd.DataFrame) -> pd.DataFrame:
-            city = city.sort_values(["district", "date"])
-            train = city[city["split"] == "train"]
-            if train.empty:
-                return pd.DataFrame()
-            model = best_of(train, city[city["split"] == "test"], candidates)
-            return pd.DataFrame([(city["city_id"].iloc[0], len(train), asdict(model), None)])
-
-        catalogue = _outside(rows, oversized).groupBy("city_id").applyInPandas(fit_small, _CATALOGUE)
-        self._catalogue.overwrite(catalogue.union(from_records(self._spark, large, _CATALOGUE)))
-
-    def load(self, city_id: int) -> CityTrees | Forecaster:
-        """One city's model. Raises ``KeyError`` if it has none."""
-        entry = self._catalogue.read().where(F.col("city_id") == city_id).first()
+        self._path = path
+        self._journal = Journal(spark, f"{path}/journal")
+
+    def save(self, forecasters: CityForecasters) -> None:
+        """Put these models in place of all earlier ones."""
+        folder = uuid.uuid4().hex
+        forecasters.models.write.parquet(f"{self._path}/{folder}/models")
+        forecasters.districts.write.parquet(f"{self._path}/{folder}/districts")
+        self._journal.record({"folder": folder})
+
+    def load(self, city_id: int | None = None) -> CityForecasters:
+        """The models of all cities, or of one. Raises ``KeyError`` if that city has none."""
+        entry = self._journal.latest()
         if entry is None:
-            raise KeyError(f"City {city_id} has no model.")
-        if entry.large_model is not None:
-            return self._large_models.load(entry.large_model)
-        return CityTrees(**entry.small_model.asDict(recursive=True))
+            raise FileNotFoundError(f"No models are saved in {self._path}.")
+        tables = [self._spark.read.parquet(f"{self._path}/{entry['folder']}/{name}") for name in ("models", "districts")]
+        if city_id is not None:
+            tables = [table.where(F.col("city_id") == city_id) for table in tables]
+            if tables[0].isEmpty():
+                raise KeyError(f"City {city_id} has no model.")
+        return CityForecasters(*tables)
 
-    def cities_without_model(self, rows: DataFrame) -> DataFrame:
-        """The cities in ``rows`` that ``predict`` leaves out, with their number of ``rows``."""
-        counts = rows.groupBy("city_id").agg(F.count("*").alias("rows"))
-        return counts.join(self._catalogue.read(), "city_id", "left_anti")
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``pred_rel`` and ``pred_abs`` by each city's stored model, and that model's ``n_train``."""
-        catalogue = self._catalogue.read()
-
-        def predict_small(city: pa.Table, entry: pa.Table) -> pa.Table:
-            (stored,) = entry.to_pylist()
-            rates = CityTrees(**stored["small_model"]).predict(city.to_pandas())
-            learnt_from = pa.repeat(stored["n_train"], len(city))
-            return city.append_column("n_train", learnt_from).append_column("rate", pa.array(rates))
-
-        small_models = catalogue.where("large_model IS NULL")
-        large = catalogue.where("large_model IS NOT NULL").collect()
-        known = small_models.selectExpr("city_id AS known")
-        small_rows = _outside(rows, large).join(known, F.expr("city_id = known"), "left_semi")
-        rated = (
-            small_rows.groupBy("city_id")
-            .cogroup(small_models.groupBy("city_id"))
-            .applyInArrow(predict_small, f"{rows.schema.toDDL()}, n_train bigint, rate double")
-        )
-        scored = [with_prediction(rated, "rate").drop("rate")]
-        for entry in large:
-            forecaster = self._large_models.load(entry.large_model)
-            predicted = forecaster.predict(rows.where(F.col("city_id") == entry.city_id))
-            scored.append(predicted.withColumn("n_train", F.lit(entry.n_train)))
-        return reduce(DataFrame.unionByName, scored)
-
-    def _fit_large(self, rows: DataFrame, city_id: int, candidates: Sequence[Boosting]) -> dict:
-        city = rows.where(F.col("city_id") == city_id)
-        with training_set(train_rows(city), held_out_rows(city)) as data:
-            if len(candidates) == 1 or data.holdout is None:
-                forecaster = fit(data, candidates[0])
-            else:
-                best = best_trial(search(data, candidates))
-                forecaster = fit_trees(data, best.boosting, best.best_iteration)
-        name = f"{city_id}-{uuid.uuid4().hex}"
-        self._large_models.save(forecaster, name)
-        return {"city_id": city_id, "n_train": forecaster.n_train, "large_model": name}
+def cities_without_model(forecasters: CityForecasters, rows: DataFrame) -> DataFrame:
+    """The cities in ``rows`` that ``predict`` leaves out, with their number of ``rows``."""
+    counts = rows.groupBy("city_id").agg(F.count("*").alias("rows"))
+    return counts.join(forecasters.models, "city_id", "left_anti")
+
+
+def _block_counts(rows: DataFrame, block_rows: int) -> DataFrame:
+    return rows.groupBy("city_id").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+
+
+def _binned(rows: DataFrame, districts: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add the columns of ``cities``, each row's ``block``, and ``bins`` of equal width over the training range."""
+    shares = (
+        f"nvl(try_divide({name} - lows[{at}], highs[{at}] - lows[{at}]), 0D)" for at, name in enumerate(_INPUTS)
+    )
+    bins = (f"smallint(least(greatest({share}, 0D) * {MAX_BINS}, {MAX_BINS - 1}))" for share in shares)
+    placed = {"block": F.expr("pmod(hash(district, date), blocks)"), "bins": F.expr(f"array({', '.join(bins)})")}
+    return with_district_code(rows, districts).join(cities, "city_id").withColumns(placed)
+
+
+def _predict_block(rows: pa.Table, model: pa.Table) -> pa.Table:
+    bins = rows["bins"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, len(_INPUTS))
+    added = predict_bins(bins, model["trees"][0].as_py(), model["depth"][0].as_py())
+    return rows.drop_columns(["block", "bins"]).append_column("rate", [added])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.forecasting.boosting import Boosting, stopping_point
 from spokecast.forecasting.fitting import grow
-from spokecast.forecasting.forecaster import TrainingSet
+from spokecast.forecasting.forecaster import Forecaster, TrainingSet
 from spokecast.session import concurrently
 from spokecast.sources.tables import from_records
 
@@ -22,11 +22,12 @@ _TRIALS = """trial int, num_leaves int, learning_rate double, feature_fraction d
 
 @dataclass(frozen=True)
 class Trial:
-    """One tried setting, with the number of trees at which it did best and its error there."""
+    """One tried setting, with the number of trees at which it did best, and its error and model there."""
 
     boosting: Boosting
     best_iteration: int
     rmse: float
+    forecaster: Forecaster | None = None
 
 
 def draw_settings(base: Boosting, count: int) -> list[Boosting]:
@@ -52,8 +53,9 @@ def draw_settings(base: Boosting, count: int) -> list[Boosting]:
 
 
 def _try(data: TrainingSet, boosting: Boosting) -> Trial:
-    _, errors = grow(data, boosting)
-    return Trial(boosting, stopping_point(errors, boosting.patience).best, min(errors))
+    forecaster, errors = grow(data, boosting)
+    best = stopping_point(errors, boosting.patience).best
+    return Trial(boosting, best, min(errors), forecaster.first_trees(best))
 
 
 def search(data: TrainingSet, candidates: Sequence[Boosting]) -> list[Trial]:

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame
 
 from spokecast.forecasting.forecaster import Forecaster
-from spokecast.forecasting.per_city import CityModels
+from spokecast.forecasting.per_city import CityForecasters
 from spokecast.operators.evaluation import district_scorecard, headline_metrics
 from spokecast.operators.features import latest_features
 from spokecast.operators.modelling import serving_rows
@@ -16,8 +16,8 @@ from spokecast.schemas import DISTRICT_DAY, NUMERIC_INPUTS, PREDICTION_COLUMNS
 from spokecast.session import concurrently
 
 
-def _saved_model(workspace: Workspace, per_city: bool) -> Forecaster | CityModels:
-    return workspace.city_models if per_city else workspace.models.load()
+def _saved_model(workspace: Workspace, per_city: bool) -> Forecaster | CityForecasters:
+    return workspace.city_models.load() if per_city else workspace.models.load()
 
 
 def run_scoring_job(workspace: Workspace, per_city: bool = False) -> DataFrame:
@@ -47,7 +47,7 @@ def prepare_serving_rows(workspace: Workspace, demand: DataFrame, payloads: Data
     return serving_rows(latest, workspace.settings).selectExpr(*DISTRICT_DAY, *NUMERIC_INPUTS, "ready")
 
 
-def forecast_next_day(forecaster: Forecaster | CityModels, serving: DataFrame, *copied: str) -> DataFrame:
+def forecast_next_day(forecaster: Forecaster | CityForecasters, serving: DataFrame, *copied: str) -> DataFrame:
     """Tomorrow's expected rentals for each serving row, null unless it is ready, and ``copied`` columns."""
     # Filling the gaps lets all rows pass the model together; these rows' predictions are discarded.
     return forecaster.predict(serving.fillna(0)).selectExpr(

@@ -16,6 +16,7 @@ from spokecast.forecasting import backtest, diagnostics, tuning
 from spokecast.forecasting.boosting import Boosting
 from spokecast.forecasting.fitting import fit, fit_trees
 from spokecast.forecasting.forecaster import Forecaster, TrainingSet, split_off_last_days, training_set
+from spokecast.forecasting.per_city import cities_without_model, fit_cities
 from spokecast.operators.evaluation import ERROR_METRICS, district_scorecard, metrics, with_prediction
 from spokecast.operators.modelling import held_out_rows, modelling_rows, train_rows
 from spokecast.plans.runs import record_runs
@@ -65,8 +66,7 @@ class _Trainer:
     final: TrainingSet
 
     def untuned(self, boosting: Boosting) -> Forecaster:
-        chosen = fit(self.choosing, boosting)
-        return chosen if self.final is self.choosing else fit_trees(self.final, boosting, chosen.size)
+        return self._refitted(fit(self.choosing, boosting))
 
     def tuned(self, boosting: Boosting, trials: int) -> Forecaster:
         """Search settings, store the trials as a report, and refit the best."""
@@ -78,7 +78,11 @@ class _Trainer:
         self.workspace.report("trials").overwrite(tuning.trial_history(spark, tried, baseline["rmse_rel"]))
         best = tuning.best_trial(tried)
         log.info("The best of %d trials has RMSE %.4f with %s", trials, best.rmse, best.boosting)
-        return fit_trees(self.final, best.boosting, best.best_iteration)
+        return self._refitted(best.forecaster)
+
+    def _refitted(self, chosen: Forecaster) -> Forecaster:
+        """A model of the same settings and size on the final rows. On the same rows, that is the model itself."""
+        return chosen if self.final is self.choosing else fit_trees(self.final, chosen.boosting, chosen.size)
 
 
 @contextmanager
@@ -213,7 +217,7 @@ def run_feature_importance(workspace: Workspace, boosting: Boosting = DEFAULT_BO
     """Fit the untuned model, save it as ``candidate`` and rank its inputs."""
     with _trainer(workspace) as trainer:
         path = workspace.models.save(trainer.untuned(boosting), "candidate")
-    return diagnostics.feature_importance(workspace.spark, path, boosting)
+    return diagnostics.feature_importance(workspace.spark, path)
 
 
 def run_backtest(workspace: Workspace, boosting: Boosting = DEFAULT_BOOSTING, months: int = 4) -> DataFrame:
@@ -238,12 +242,13 @@ def train_city_models(
     have test rows but nothing to train on go to the report ``cities_without_model``.
     """
     rows = stored_modelling_rows(workspace)
-    workspace.city_models.fit(rows, [boosting, *tuning.draw_settings(boosting, trials)])
+    workspace.city_models.save(fit_cities(rows, [boosting, *tuning.draw_settings(boosting, trials)]))
+    forecasters = workspace.city_models.load()
     report = workspace.report("cities_without_model")
-    left_out = report.overwrite(workspace.city_models.cities_without_model(held_out_rows(rows))).count()
+    left_out = report.overwrite(cities_without_model(forecasters, held_out_rows(rows))).count()
     if left_out:
         log.warning("%d cities have test rows but no model; see %s", left_out, report.path)
-    scored = workspace.city_models.predict(held_out_rows(rows))
+    scored = forecasters.predict(held_out_rows(rows))
     predictions = workspace.table("predictions/per_city").overwrite(
         scored.select(*DISTRICT_DAY, "n_train", *PREDICTION_COLUMNS)
     )

@@ -9,11 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spokecast.forecasting import backtest, diagnostics, fitting, tuning
+from spokecast.forecasting import backtest, city_boosting, diagnostics, fitting, tuning
 from spokecast.forecasting.boosting import Boosting, Stop, stopping_point
-from spokecast.forecasting.city_trees import CityTrees, fit_city
 from spokecast.forecasting.fitting import fit, fit_trees
-from spokecast.forecasting.forecaster import Forecaster, training_set
+from spokecast.forecasting.forecaster import training_set
+from spokecast.forecasting.per_city import cities_without_model, fit_cities
 from spokecast.operators.evaluation import metrics
 from spokecast.operators.modelling import held_out_rows, split_by_date, train_rows
 from spokecast.schemas import DISTRICT_DAY, MODEL_INPUTS, NUMERIC_INPUTS, TARGET
@@ -21,8 +21,7 @@ from spokecast.sources.tables import from_records
 from tests.builders import day, values
 from tests.compare import assert_same_rows
 
-SMALL = Boosting(num_leaves=8, max_trees=3, learning_rate=0.3, feature_fraction=1.0)
-FROM_THE_MEAN = replace(SMALL, learning_rate=0.7)
+SMALL = Boosting(num_leaves=8, max_trees=3, learning_rate=0.7, feature_fraction=1.0)
 ROWS = "city_id bigint, district string, date date, rentals_tomorrow bigint, " + ", ".join(
     f"{name} double" for name in (*NUMERIC_INPUTS, TARGET)
 )
@@ -55,15 +54,10 @@ def rows(spark):
     return modelling(spark, planted())
 
 
-@pytest.fixture(scope="module", params=[SMALL, FROM_THE_MEAN], ids=["head start", "from the mean"])
-def boosting(request):
-    return request.param
-
-
 @pytest.fixture(scope="module")
-def forecaster(rows, boosting):
+def forecaster(rows):
     with training_set(train_rows(rows)) as data:
-        return fit(data, boosting)
+        return fit(data, SMALL)
 
 
 @pytest.mark.parametrize(
@@ -109,6 +103,29 @@ def test_any_number_of_districts_can_be_fitted(spark, count):
     assert len(predictions) == count and all(map(math.isfinite, predictions))
 
 
+def test_an_effect_in_the_150th_commonest_district_is_learnt(spark):
+    ordinary = planted(warmth=0.0)[:30]
+    records = [
+        row | {"district": f"D{place}", TARGET: row[TARGET] + 5 * (place == 150)}
+        for place in range(1, 201)
+        for row in ordinary[: 30 if place < 150 else 28 if place == 150 else 26]
+    ]
+    train = modelling(spark, records)
+    with training_set(train) as data:
+        scored = fit(data, replace(SMALL, min_child_samples=10)).predict(train)
+    assert error(scored.where("district = 'D150'")) < 0.5
+
+
+def test_a_lower_limit_only_shortens_the_curve_and_the_first_step_is_the_learning_rate(rows):
+    stumps = replace(SMALL, num_leaves=2, learning_rate=0.05, bagging_fraction=1.0)
+    with training_set(train_rows(rows), held_out_rows(rows)) as data:
+        short, model = diagnostics.learning_curve(data, replace(stumps, max_trees=10))
+        long, _ = diagnostics.learning_curve(data, replace(stumps, max_trees=60))
+    assert_same_rows(short.drop("is_best"), long.where("iteration <= 10").drop("is_best"))
+    moved = "avg(pred_rel - roll_14d_mean) / avg(relative_demand_tomorrow - roll_14d_mean)"
+    assert values(model.first_trees(1).predict(train_rows(rows)), moved) == [pytest.approx(0.05)]
+
+
 def test_training_without_rows_is_a_clear_error(rows):
     with pytest.raises(ValueError, match="no complete feature rows"), training_set(rows.where("rain > 9")):
         pass
@@ -128,15 +145,15 @@ def test_the_learning_curve_ends_early_and_its_best_point_is_the_kept_model(rows
     assert curve.where("NOT mae BETWEEN 0 AND rmse").isEmpty()
 
 
-def test_gains_add_up_to_the_training_error_removed(spark, rows, workspace, boosting):
+def test_gains_add_up_to_the_training_error_removed(spark, rows, workspace):
     train = train_rows(rows)
     with training_set(train) as data:
-        model = fit(data, replace(boosting, bagging_fraction=1.0))
-    importance = diagnostics.feature_importance(spark, workspace.models.save(model, "all rows"), boosting)
+        model = fit(data, replace(SMALL, bagging_fraction=1.0))
+    importance = diagnostics.feature_importance(spark, workspace.models.save(model, "all rows"))
     ranked = [name for _, name in values(importance, "place", "feature")]
     assert ranked[:2] == ["district", "temperature_2m"]
     assert ranked[3:] == sorted(set(MODEL_INPUTS) - {"district", "temperature_2m", "rain"})
-    removed = model.n_train * (np.var(values(train, TARGET)) - error(model.predict(train)) ** 2)
+    removed = model.n_train * (np.mean(values(train, f"pow({TARGET} - roll_14d_mean, 2)")) - error(model.predict(train)) ** 2)
     assert values(importance, "sum(gain)", "sum(share)") == [pytest.approx((removed, 1))]
 
 
@@ -175,58 +192,52 @@ def test_a_backtest_fold_learns_nothing_from_its_own_or_later_days(rows):
 
 
 def test_a_city_s_split_is_the_best_of_all_possible_ones(rows):
-    train = rows.where("district = 'A' AND month(date) = 9").toPandas()
-    stump = replace(SMALL, num_leaves=2, max_trees=1, bagging_fraction=1.0, min_child_samples=4)
-    found = np.sum((fit_city(train, train[:0], stump).predict(train) - train[TARGET]) ** 2)
+    few = rows.where("district = 'A' AND month(date) = 9")
+    stump = replace(SMALL, num_leaves=2, max_trees=1, learning_rate=1.0, bagging_fraction=1.0, min_child_samples=4)
+    train = fit_cities(few, [stump]).predict(few).toPandas()
     best = min(
         sum(np.var(side) * len(side) for side in np.split(train.sort_values(name)[TARGET].to_numpy(), [cut]))
         for name in ("temperature_2m", "rain")
         for cut in range(4, len(train) - 3)
     )
-    assert found == pytest.approx(best)
+    assert np.sum((train.pred_rel - train[TARGET]) ** 2) == pytest.approx(best)
 
 
-def test_without_random_draws_a_task_and_the_cluster_grow_the_same_model(rows, monkeypatch):
+def test_without_random_draws_a_city_s_model_is_the_one_that_mllib_grows(rows, monkeypatch):
     monkeypatch.setattr(fitting, "_TREES_PER_CACHE", 2)
-    train = rows.where("date < DATE'2025-09-21'").orderBy(*DISTRICT_DAY)
-    exhaustive = replace(FROM_THE_MEAN, num_leaves=4, max_trees=5, bagging_fraction=1.0, min_child_samples=3)
+    monkeypatch.setattr(city_boosting, "_TREES_PER_RUN", 2)
+    coarse = {"temperature_2m": F.round("temperature_2m"), "rain": F.round("rain", 1)}
+    train = rows.where("date < DATE'2025-09-21'").withColumns(coarse)
+    exhaustive = replace(SMALL, num_leaves=4, bagging_fraction=1.0, min_child_samples=3)
     with training_set(train) as data:
-        scored = fit(data, exhaustive).predict(train).toPandas()
-    in_a_task = fit_city(scored, scored[:0], exhaustive).predict(scored)
-    assert list(scored.pred_rel) == pytest.approx(list(in_a_task))
-
-
-def test_a_city_s_model_stops_early_at_its_best_size(rows):
-    train, holdout = train_rows(rows).toPandas(), held_out_rows(rows).toPandas()
-    settings = Boosting(num_leaves=2, learning_rate=0.5, max_trees=200, patience=5)
-    kept, full = fit_city(train, holdout, settings), fit_city(train, holdout[:0], settings)
-    errors = [
-        np.mean((replace(full, trees=full.trees[:size]).predict(holdout) - holdout[TARGET]) ** 2)
-        for size in range(1, len(kept.trees) + 6)
-    ]
-    assert 1 < len(kept.trees) == np.argmin(errors) + 1 < 195
-    assert math.sqrt(min(errors)) < 0.5
+        shared = values(fit(data, exhaustive).predict(train), *DISTRICT_DAY, "pred_rel")
+    own = values(fit_cities(train, [exhaustive]).predict(train), *DISTRICT_DAY, "pred_rel")
+    assert [row[-1] for row in own] == pytest.approx([row[-1] for row in shared], abs=1e-5)
 
 
-@pytest.mark.parametrize(
-    "candidates", [[SMALL], [replace(SMALL, num_leaves=2), SMALL]], ids=["untuned", "tuned"]
-)
-def test_every_city_learns_its_own_signal_in_a_task_or_across_the_cluster(spark, workspace, candidates):
-    large, newcomer = planted(2, warmth=-3.0, days=200), planted(3, start="2026-01-05", days=4)
-    rows = modelling(spark, planted(1) + large + newcomer + planted(4, days=1))
-    models = workspace.city_models
-    models.fit(rows, candidates, task_rows=550)
+def test_each_city_stops_at_its_own_best_size(spark, monkeypatch):
+    monkeypatch.setattr(city_boosting, "_TREES_PER_RUN", 3)
+    # Each tree halves the way from the starting rate 1 to 17; the test rows lie after one or three trees.
+    rows = modelling(spark, planted(1) + planted(2))
+    rows = rows.withColumn(TARGET, F.expr("IF(split = 'train', 17D, IF(city_id = 1, 9D, 15D))"))
+    halving = Boosting(num_leaves=2, learning_rate=0.5, max_trees=200, patience=2)
+    assert values(fit_cities(rows, [halving]).models, "city_id", "size", "error") == [(1, 1, 0), (2, 3, 0)]
+
+
+def test_every_city_learns_its_own_signal_whatever_its_blocks_and_the_other_cities(spark, workspace):
+    opposite, newcomer = planted(2, warmth=-3.0, days=200), planted(3, start="2026-01-05", days=4)
+    rows = modelling(spark, planted(1) + opposite + newcomer + planted(4, days=1))
+    workspace.city_models.save(fit_cities(rows, [replace(SMALL, num_leaves=2, max_trees=1), SMALL]))
+    models = workspace.city_models.load()
     scored = models.predict(held_out_rows(rows))
     errors = scored.groupBy("city_id", "n_train").agg(*metrics("n", "rmse_rel"))
     found = values(errors, "city_id", "n_train", "n", "rmse_rel < 0.5")
     assert found == [(1, 366, 174, True), (2, 366, 234, True)]
-    assert values(models.cities_without_model(held_out_rows(rows)), "city_id", "rows") == [(3, 12)]
-    assert isinstance(models.load(1), CityTrees) and isinstance(models.load(2), Forecaster)
+    assert values(cities_without_model(models, held_out_rows(rows)), "city_id", "rows") == [(3, 12)]
     with pytest.raises(KeyError):
-        models.load(3)
+        workspace.city_models.load(3)
 
-    first_city = rows.where("city_id = 1")
-    loaded = models.load(1).predict(held_out_rows(first_city).orderBy(*DISTRICT_DAY).toPandas())
-    assert list(loaded) == [row[-1] for row in values(scored.where("city_id = 1"), *DISTRICT_DAY, "pred_rel")]
-    models.fit(first_city, [SMALL])
-    assert_same_rows(models.predict(held_out_rows(rows)), scored.where("city_id = 1"))
+    first_city = scored.where("city_id = 1").toArrow()
+    assert_same_rows(workspace.city_models.load(1).predict(held_out_rows(rows)), first_city)
+    alone = fit_cities(rows.where("city_id = 1").repartition(5, "rain"), [SMALL], block_rows=100)
+    assert_same_rows(alone.predict(held_out_rows(rows)), first_city)
