@@ -55,6 +55,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(f"{path} was written by someone else.")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Callers pass only what they have just made themselves."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 class Journal:
     """Numbered JSON entries in a folder, for one writer at a time.
 
@@ -75,11 +81,13 @@ class Journal:
         name = self._newest(label)
         return None if name is None else read_json(self._spark, f"{self._folder}/{name}")
 
-    def record(self, entry: dict, label: str | None = None) -> None:
-        """Add an entry."""
+    def record(self, entry: dict, label: str | None = None) -> str:
+        """Add an entry and return its path."""
         newest = self._newest(None)
         number = 1 if newest is None else int(newest.partition("+")[0]) + 1
-        write_json(self._spark, f"{self._folder}/{number:010d}{self._ending(label or '')}", entry)
+        path = f"{self._folder}/{number:010d}{self._ending(label or '')}"
+        write_json(self._spark, path, entry)
+        return path
 
     def _newest(self, label: str | None) -> str | None:
         ending = ".json" if label is None else self._ending(label)

@@ -18,9 +18,11 @@ def start_quality_stream(
     The running counts are Spark's stream state, one row per system and day. That is small enough
     to need no watermark and to be written out whole, so a replayed batch is not counted twice.
     """
+    report = workspace.report(REPORT)
 
     def publish(counts: DataFrame, _: int) -> None:
-        workspace.report(REPORT).overwrite(counts)
+        report.overwrite(counts)
+        report.tidy()
 
     writer = daily_quality_counts(snapshots, workspace.settings).writeStream.outputMode("complete")
     return start(writer.foreachBatch(publish), workspace, "quality", every)
