@@ -11,19 +11,17 @@ from pyspark.sql import functions as F
 
 from spokecast.functions.calendar import weekday_name
 from spokecast.functions.instants import local_date
-from spokecast.operators.snapshots import (
-    IDENTITY,
-    find_hubs,
-    is_identified,
-    keep_systems,
-    with_previous,
-)
+from spokecast.operators.snapshots import IDENTITY, is_identified, keep_systems
 from spokecast.settings import DEFAULTS, Settings
 
 STATION_DAY = ("nuid", "date", "tag")
 
 # ``greatest`` skips nulls, so a missing count on either side gives no rentals.
 _DROP = "greatest(CAST(previous AS BIGINT) - bikes, 0)"
+# Readings of one instant are ordered by rising count, so their disagreement is no demand.
+_READING = ("timestamp", "bikes")
+_IDENTIFIED_READING = (*_READING, "name", "latitude", "longitude")
+_COPIES_PER_BATCH = 10_000
 
 
 def dated_snapshots(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -32,15 +30,33 @@ def dated_snapshots(snapshots: DataFrame, settings: Settings = DEFAULTS) -> Data
     return kept.withColumn("date", local_date("timestamp", settings.time_zone))
 
 
-def snapshot_drops(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rentals between each snapshot and the one before it on the same local day.
+def fold_copies(dated: DataFrame, reading: Sequence[str] = _IDENTIFIED_READING) -> DataFrame:
+    """Each station-day's distinct readings with their number of ``copies``.
 
-    Readings of one instant are ordered by rising count, so their disagreement is no demand.
+    Tasks fold their own copies before the shuffle. Afterwards a window holds one day of one station,
+    so neither a busy station nor an endlessly repeated row fills a task.
     """
-    dated = dated_snapshots(snapshots, settings)
-    hubs = find_hubs(dated, settings, per=["date"])
-    paired = with_previous(dated, STATION_DAY, ("timestamp", "bikes"), "bikes", hubs, fold_copies=False)
-    return paired.selectExpr(
+    return dated.groupBy(*STATION_DAY, *reading).agg(F.count("*").alias("copies"))
+
+
+def _with_previous(folded: DataFrame, reading: Sequence[str]) -> DataFrame:
+    return folded.withColumn("previous", F.lag("bikes").over(Window.partitionBy(*STATION_DAY).orderBy(*reading)))
+
+
+def snapshot_drops(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rentals between each snapshot and the one before it on the same local day."""
+    folded = fold_copies(dated_snapshots(snapshots, settings), _READING)
+    # Each further copy follows its own twin. They are made a bounded batch per task.
+    repeats = (
+        folded.where("copies > 1")
+        .withColumn("start", F.expr(f"explode(sequence(1L, copies - 1, {_COPIES_PER_BATCH}L))"))
+        .repartition(snapshots.sparkSession.sparkContext.defaultParallelism, "timestamp", "start")
+        .withColumn("repeat", F.expr(f"explode(sequence(1L, least(copies - start, {_COPIES_PER_BATCH}L)))"))
+        .withColumn("previous", F.col("bikes"))
+    )
+    # Always true, but it keeps the counts in this branch too, so that both share one scan and exchange.
+    firsts = _with_previous(folded.where("copies > 0"), _READING)
+    return firsts.unionByName(repeats.drop("start", "repeat")).selectExpr(
         "tag", "nuid", "date", "timestamp", "bikes", "previous AS prev_bikes", f"{_DROP} AS rentals"
     )
 
@@ -51,21 +67,32 @@ def station_daily_demand(snapshots: DataFrame, settings: Settings = DEFAULTS) ->
     A snapshot without name or position still serves as the next one's predecessor, but its own
     drop is lost.
     """
-    dated = dated_snapshots(snapshots, settings)
-    return sum_station_days(dated, find_hubs(dated, settings, per=["date"]))
+    return sum_station_days(fold_copies(dated_snapshots(snapshots, settings)))
 
 
-def sum_station_days(dated: DataFrame, hubs: Sequence[str]) -> DataFrame:
-    """``station_daily_demand`` from dated snapshots with known hubs. Window and sum share one shuffle."""
-    order = ("timestamp", "bikes", "name", "latitude", "longitude")
+def sum_station_days(folded: DataFrame) -> DataFrame:
+    """``station_daily_demand`` from folded snapshots. Window and sum share one shuffle."""
     return (
-        with_previous(dated, STATION_DAY, order, "bikes", hubs)
+        _with_previous(folded, _IDENTIFIED_READING)
         .where(is_identified())
         .groupBy("tag", *IDENTITY, "date")
         .agg(F.expr(f"sum({_DROP}) AS rentals"), F.expr("sum(nvl2(bikes, copies, 0)) AS snapshots"))
     )
 
 
+def measured_station_days(station_days: DataFrame, min_snapshots: int = 3, min_share: float = 0.5) -> DataFrame:
+    """The station-days whose rentals could be measured.
+
+    A station that is seen once or twice a day and shows no rental tells nothing about demand. Nor does
+    a partial day, on which the others have less than ``min_share`` of the median day's snapshots.
+    """
+    seen = station_days.where((F.col("snapshots") >= min_snapshots) | (F.col("rentals") > 0))
+    per_day = seen.groupBy("date").agg(F.sum("snapshots").alias("snapshots"))
+    # One row per day.
+    usual = per_day.withColumn("usual", F.percentile("snapshots", 0.5).over(Window.partitionBy()))
+    return seen.join(usual.where(F.col("snapshots") >= min_share * F.col("usual")), "date", "left_semi")
+
+
 def system_daily_demand(station_days: DataFrame) -> DataFrame:
     """Rentals per system and day, stations outside every district included."""
     return station_days.groupBy("tag", "date").agg(F.sum("rentals").alias("rentals"))
@@ -76,14 +103,19 @@ def attach_district(rows: DataFrame, stations: DataFrame) -> DataFrame:
     return rows.join(stations.select("nuid", "district"), "nuid", "left")
 
 
-def _zoned_station_totals(station_days: DataFrame, stations: DataFrame) -> DataFrame:
+def _zoned_station_totals(station_days: DataFrame, stations: DataFrame | None) -> DataFrame:
     """One row per station and day across systems and names, so no station is a crowded join key."""
-    totals = station_days.groupBy("nuid", "date").agg(F.sum("rentals").alias("rentals"))
-    return attach_district(totals, stations)
+    rentals = F.sum("rentals").alias("rentals")
+    if stations is None:
+        return station_days.groupBy("nuid", "date", "district").agg(rentals)
+    return attach_district(station_days.groupBy("nuid", "date").agg(rentals), stations)
+
 
+def district_daily_demand(station_days: DataFrame, stations: DataFrame | None = None) -> DataFrame:
+    """Rentals and the exact number of stations seen, per day and district.
 
-def district_daily_demand(station_days: DataFrame, stations: DataFrame) -> DataFrame:
-    """Rentals and the exact number of stations seen, per day and district."""
+    Without ``stations``, the station-days must have their ``district`` already.
+    """
     return (
         _zoned_station_totals(station_days, stations)
         .where("district IS NOT NULL")
@@ -92,7 +124,7 @@ def district_daily_demand(station_days: DataFrame, stations: DataFrame) -> DataF
     )
 
 
-def city_daily_demand(station_days: DataFrame, stations: DataFrame) -> DataFrame:
+def city_daily_demand(station_days: DataFrame, stations: DataFrame | None = None) -> DataFrame:
     """The city's rentals per day, and how they divide into inside and outside the districts."""
     return (
         _zoned_station_totals(station_days, stations)

@@ -19,7 +19,7 @@ from spokecast.settings import DEFAULTS, Settings
 
 ALONG_DISTRICT = "OVER (PARTITION BY city_id, district ORDER BY date)"
 
-_LOOK_BACK = max(*LAGS, *ROLLING_SPANS)
+LOOK_BACK = max(*LAGS, *ROLLING_SPANS)
 
 
 def city_totals(demand: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def with_demand_history(demand: DataFrame) -> DataFrame:
 def _latest_rows(demand: DataFrame) -> DataFrame:
     """Each district's last row and the earlier ones that its history features look back on."""
     age = F.expr("row_number() OVER (PARTITION BY city_id, district ORDER BY date DESC)")
-    return demand.withColumn("age", age).where(F.col("age") <= 1 + _LOOK_BACK).drop("age")
+    return demand.withColumn("age", age).where(F.col("age") <= 1 + LOOK_BACK).drop("age")
 
 
 def build_features(
@@ -129,12 +129,13 @@ def build_features(
     """
     outages = outage_days(demand, settings) if outages is None else outages
     masked = mask_outages(demand, outages.where("is_outage"))
-    return _feature_columns(masked, weather, calendar_table(demand, settings))
+    return feature_columns(masked, weather_features(weather), calendar_table(demand, settings))
 
 
-def _feature_columns(demand: DataFrame, weather: DataFrame, calendar: DataFrame) -> DataFrame:
+def feature_columns(demand: DataFrame, weather: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The feature rows of demand that is masked already, given ``weather_features`` and the calendar."""
     # The weather joins on the keys of the outages, and before the window, while rows are narrow.
-    history = with_demand_history(attach_weather(demand, weather_features(weather)))
+    history = with_demand_history(attach_weather(demand, weather))
     return (
         attach_calendar(history, calendar)
         .withColumn("apparent_temp_x_weekend", F.expr("apparent_temperature * is_weekend + 0D"))
@@ -149,31 +150,36 @@ def latest_features(demand: DataFrame, weather: DataFrame, settings: Settings =
     """
     masked = mask_outages(_latest_rows(demand), outage_days(demand, settings).where("is_outage"))
     latest = demand.groupBy("city_id").agg(F.max("date").alias("date"))
-    recent = _feature_columns(masked, weather, calendar_table(latest, settings))
+    recent = feature_columns(masked, weather_features(weather), calendar_table(latest, settings))
     return recent.join(latest, list(CITY_DAY), "left_semi")
 
 
 def features_as_of(
-    demand: DataFrame, weather: DataFrame, day: date, settings: Settings = DEFAULTS
+    demand: DataFrame,
+    weather: DataFrame,
+    day: date,
+    settings: Settings = DEFAULTS,
+    outages: DataFrame | None = None,
 ) -> DataFrame:
     """A feature row dated ``day`` for each district seen in the two weeks up to it, even in an outage.
 
     In the feature matrix, one outage leaves a district without inputs for two weeks. Here the history
     passes over outages and days without any rentals, as it does over missing days, and
-    ``history_until`` says where it ends. The number of stations is the last one known.
+    ``history_until`` says where it ends. The number of stations is that of the last day not passed over.
+    Pass the whole history's ``outage_days`` if ``demand`` is only its recent part.
     """
     known = demand.where(F.col("date") <= day)
-    outages = outage_days(known, settings)
-    blind_days = outages.where("is_outage OR city_total = 0")
-    trusted = known.where(F.col("date") < day).join(blind_days, list(CITY_DAY), "left_anti")
+    outages = outage_days(known, settings) if outages is None else outages
+    trusted = known.join(outages.where("is_outage OR city_total = 0"), list(CITY_DAY), "left_anti")
     today = (
-        known.where(F.datediff(F.lit(day), "date") <= _LOOK_BACK)
+        trusted.where(F.datediff(F.lit(day), "date") <= LOOK_BACK)
         .groupBy(*DISTRICT)
         .agg(F.lit(day).alias("date"), F.max_by("active_stations", "date").alias("active_stations"))
     )
-    rows = _latest_rows(trusted.unionByName(today, allowMissingColumns=True))
+    rows = _latest_rows(trusted.where(F.col("date") < day).unionByName(today, allowMissingColumns=True))
+    calendar = calendar_table(demand.sparkSession.range(1).select(F.lit(day).alias("date")), settings)
     return (
-        _feature_columns(rows, weather, calendar_table(today, settings))
+        feature_columns(rows, weather_features(weather), calendar)
         .withColumn("history_until", F.expr(f"lag(date) {ALONG_DISTRICT}"))
         .where(F.col("date") == day)
     )

@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType, StringType, StructField
 from spokecast.functions.instants import local_date, minutes_between, utc_month
 from spokecast.functions.values import clamp
 from spokecast.operators.distributions import describe_counts, estimated_quantiles, exact_quantiles
-from spokecast.operators.snapshots import find_hubs, is_identified, keep_systems, with_previous
+from spokecast.operators.snapshots import is_identified, keep_systems
 from spokecast.settings import DEFAULTS, Settings
 
 _CADENCE = {"median_minutes": 0.5, "p95_minutes": 0.95, "p99_minutes": 0.99}
@@ -114,14 +114,20 @@ def bikes_histogram(
 
 
 def snapshot_gaps(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Minutes from each instant at which a station reported back to the one before, across days."""
+    """Minutes from each instant at which a station reported back to the one before, across days.
+
+    Gaps within a day come from that day's distinct instants. Only a day's first and last instant take
+    part in the window over a station's life, so the calendar bounds it however busy the station is.
+    """
     kept = keep_systems(snapshots, settings).where("nuid IS NOT NULL")
-    hubs = find_hubs(kept, settings)
-    return (
-        with_previous(kept, ("nuid", "tag"), ("timestamp",), "timestamp", hubs)
-        .where("timestamp > previous")
-        .select("tag", "nuid", "timestamp", minutes_between("previous", "timestamp").alias("gap_minutes"))
-    )
+    by_day = kept.groupBy("tag", "nuid", F.col("timestamp").cast("date").alias("day"))
+    days = by_day.agg(F.sort_array(F.collect_set("timestamp")).alias("instants"))
+    neighbours = "arrays_zip(slice(instants, 2, size(instants)), instants)"
+    within = days.selectExpr("tag", "nuid", f"inline({neighbours}) AS (timestamp, previous)")
+    day_before = "lag(array_max(instants)) OVER (PARTITION BY tag, nuid ORDER BY day)"
+    across = days.selectExpr("tag", "nuid", "array_min(instants)", day_before)
+    gaps = within.union(across).where("timestamp > previous")
+    return gaps.select("tag", "nuid", "timestamp", minutes_between("previous", "timestamp").alias("gap_minutes"))
 
 
 def snapshot_cadence(gaps: DataFrame) -> DataFrame:

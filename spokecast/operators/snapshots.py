@@ -1,23 +1,13 @@
-"""Selecting snapshots, and pairing each with the one before it without a task per busy station."""
+"""Selecting the snapshots that count."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.functions.instants import epoch_seconds
 from spokecast.functions.values import all_present
 from spokecast.settings import DEFAULTS, Settings
 
 IDENTITY = ("nuid", "name", "latitude", "longitude")
 
-# Any station beyond the largest thousand holds under a thousandth of the rows, and takes the
-# ordinary path to the same result.
-_MAX_HUBS = 1000
-_SLICE_SECONDS = 600
-_COPIES_PER_BATCH = 10_000
-
 
 def keep_systems(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows whose ``tag`` is exactly that of a main system."""
@@ -27,97 +17,3 @@ def keep_systems(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def is_identified() -> Column:
     """Whether a row says which station it is from, what that is called and where it stands."""
     return all_present(IDENTITY)
-
-
-def union_systems(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack one table per system by column name, with the mapping's key as ``tag``."""
-    tagged = (rows.withColumn("tag", F.lit(tag)) for tag, rows in frames.items())
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-
-
-def find_hubs(snapshots: DataFrame, settings: Settings = DEFAULTS, per: Sequence[str] = ()) -> list[str]:
-    """The stations with more than ``settings.hub_rows`` rows, in all or ``per`` further columns.
-
-    This runs a job that reads nothing but ids. Only stations that are large in all are counted again.
-    """
-
-    def crowded(rows: DataFrame, *keys: str) -> list[str]:
-        sizes = rows.groupBy("nuid", *keys).count().where(F.col("count") > settings.hub_rows)
-        if keys:
-            sizes = sizes.groupBy("nuid").agg(F.max("count").alias("count"))
-        return [row.nuid for row in sizes.orderBy(F.desc("count"), "nuid").take(_MAX_HUBS)]
-
-    large = crowded(snapshots.where("nuid IS NOT NULL"))
-    return crowded(snapshots.where(F.col("nuid").isin(large)), *per) if large and per else large
-
-
-def with_previous(
-    snapshots: DataFrame,
-    series: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    hubs: Sequence[str],
-    fold_copies: bool = True,
-) -> DataFrame:
-    """Add ``previous``: the ``value`` of the row just before in the same series.
-
-    Ordinary stations take one window. The rows of hubs are first rid of copies and then cut into
-    time slices, so that neither a busy station nor an endlessly repeated row fills one task.
-
-    Args:
-        snapshots: Rows with a non-null ``nuid``. Only ``series`` and ``order`` columns are kept.
-        series: The columns that identify a series, ``nuid`` among them.
-        order: The columns that order it, ``timestamp`` first and ``value`` among them.
-        value: The column to look back at.
-        hubs: The result of ``find_hubs``. It changes how the work is spread, never the result.
-        fold_copies: Whether equal rows may come back as the first of them, counted in ``copies``.
-    """
-    rows = snapshots.select(*series, *order)
-    is_hub = F.col("nuid").isin(*hubs)
-    paired = rows.where(~is_hub).withColumns(
-        {
-            "copies": F.expr("1L"),
-            "previous": F.lag(value).over(Window.partitionBy(*series).orderBy(*order)),
-        }
-    )
-    if not hubs:
-        return paired
-    folded = rows.where(is_hub).groupBy(*series, *order).agg(F.count("*").alias("copies"))
-    sliced = _previous_across_slices(folded, series, order, value)
-    return paired.unionByName(sliced if fold_copies else _unfold_copies(sliced, value))
-
-
-def _previous_across_slices(
-    rows: DataFrame, series: Sequence[str], order: Sequence[str], value: str
-) -> DataFrame:
-    """Look back within each time slice, then hand each slice the last value of the one before.
-
-    Only a slice's first and last row take the second step, whose size the calendar bounds.
-    """
-    in_slice = Window.partitionBy(*series, "slice").orderBy(*order)
-    marked = rows.withColumn("slice", F.floor(epoch_seconds("timestamp") / _SLICE_SECONDS)).withColumns(
-        {
-            "previous": F.lag(value).over(in_slice),
-            "opens": F.lag("copies").over(in_slice).isNull(),
-            "closes": F.lead("copies").over(in_slice).isNull(),
-        }
-    )
-    carried = F.lag(value).over(Window.partitionBy(*series).orderBy(*order))
-    ends = marked.where("opens OR closes").withColumn(
-        "previous", F.when(F.col("opens"), carried).otherwise(F.col("previous"))
-    )
-    return marked.where("NOT (opens OR closes)").unionByName(ends).drop("slice", "opens", "closes")
-
-
-def _unfold_copies(rows: DataFrame, value: str) -> DataFrame:
-    """Repeat folded rows again, a bounded batch per task; each repeat follows its own twin."""
-    batches = f"explode(sequence(1L, copies - 1, {_COPIES_PER_BATCH}L))"
-    in_batch = f"explode(sequence(1L, least(copies - start, {_COPIES_PER_BATCH}L)))"
-    repeats = (
-        rows.where("copies > 1")
-        .withColumn("start", F.expr(batches))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "timestamp", "start")
-        .withColumn("repeat", F.expr(in_batch))
-        .withColumn("previous", F.col(value))
-    )
-    return rows.unionByName(repeats.drop("start", "repeat")).withColumn("copies", F.expr("1L"))

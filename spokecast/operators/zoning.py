@@ -1,6 +1,6 @@
 """Placing stations in districts: a spatial join built from equi-joins."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokecast.functions.geometry import ring_edges, strictly_inside
@@ -16,19 +16,22 @@ _PRECEDENCE = "system_rank, name, latitude, longitude"
 STATION_COLUMNS = (*IDENTITY, "district")
 
 
+def _system_rank(settings: Settings) -> Column:
+    return F.array_position(F.lit(list(settings.systems)), F.col("tag"))
+
+
 def distinct_stations(sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One name and position per station, from snapshots or station-days.
 
     The least sighting by system, name and position is taken, so the choice depends on neither time
     nor order of arrival. ``system_rank`` lets later sightings compete with the result.
     """
-    rank = F.array_position(F.lit(list(settings.systems)), F.col("tag"))
     return (
         keep_systems(sightings, settings)
         .where(is_identified())
         # Hashing away the repeats first spares the sort that the minimum of a struct needs.
         .groupBy(*IDENTITY)
-        .agg(F.min(rank).alias("system_rank"))
+        .agg(F.min(_system_rank(settings)).alias("system_rank"))
         .groupBy("nuid")
         .agg(F.expr(f"min(struct({_PRECEDENCE})) AS chosen"))
         .select("nuid", "chosen.*")
@@ -86,6 +89,20 @@ def station_districts(
     return assign_districts(distinct_stations(sightings, settings), zones)
 
 
+def zoned_station_days(station_days: DataFrame, zones: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``nuid``, ``date`` and ``rentals`` of station-days with the station's ``district``, in one pass over them.
+
+    A station carries its days, which the calendar bounds, through the spatial join.
+    """
+    stations = (
+        station_days.withColumn("system_rank", _system_rank(settings))
+        .groupBy("nuid")
+        .agg(F.expr(f"min(struct({_PRECEDENCE})) AS chosen"), F.expr("collect_list(struct(date, rentals)) AS days"))
+    )
+    zoned = assign_districts(stations.select("nuid", "chosen.latitude", "chosen.longitude", "days"), zones)
+    return zoned.select("nuid", "district", F.inline("days"))
+
+
 def merge_stations(stored: DataFrame, sighted: DataFrame) -> DataFrame:
     """Let the stations placed from new sightings compete with the stored ones for their position.
 

@@ -105,8 +105,11 @@ def run_ingest_job(
 
 
 def with_live_snapshots(workspace: Workspace, history: DataFrame) -> DataFrame:
-    """The delivered snapshots and the stored live ones as one table, columns matched by name."""
-    if not workspace.live_snapshots.exists():
-        return history
-    live = workspace.live_snapshots.read().drop("snapshot_date")
-    return history.unionByName(live, allowMissingColumns=True)
+    """The delivered snapshots, the daily polls and the streamed ones as one table, columns matched by name."""
+    if workspace.live_snapshots.exists():
+        daily = workspace.live_snapshots.read().drop("snapshot_date")
+        history = history.unionByName(daily, allowMissingColumns=True)
+    if workspace.feed_snapshots.exists():
+        streamed = workspace.feed_snapshots.read().withColumn("source_file", F.expr("concat('feed-', payload_id)"))
+        history = history.unionByName(streamed.drop("payload_id"), allowMissingColumns=True)
+    return history

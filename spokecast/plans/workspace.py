@@ -1,5 +1,7 @@
 """The folder in which jobs keep their tables and models, and find those of earlier jobs."""
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from spokecast.forecasting.model_store import ModelStore
@@ -14,7 +16,8 @@ class Workspace:
 
     Attributes:
         live_snapshots: One poll of the live service per day.
-        snapshot_files: The delivered files, and how far they are merged into the demand tables.
+        feed_snapshots: Every streamed poll of the live service, by local day.
+        snapshot_files: The dates of each delivered file, and whether they are merged into the demand.
         station_days: Rentals per station and day.
         stations: One name, position and district per station.
         district_demand: Rentals and active stations per city, district and day.
@@ -32,6 +35,8 @@ class Workspace:
         self.settings = settings
 
         self.live_snapshots = self.table("live_snapshots", "snapshot_date")
+        local_day = f"CAST(convert_timezone('UTC', '{settings.time_zone}', timestamp) AS DATE)"
+        self.feed_snapshots = self.table("feed_snapshots", local_day)
         self.snapshot_files = self.table("snapshot_files")
         self.station_days = self.table("station_days", self.by_period())
         self.stations = self.table("stations")
@@ -52,9 +57,9 @@ class Workspace:
         """The partitioning of a table by the month, or other period, of a date or instant."""
         return f"date_format(CAST({day} AS DATE), '{self.settings.period_format}')"
 
-    def by_city(self) -> str:
-        """The partitioning of a table into buckets of cities."""
-        return f"pmod(xxhash64(city_id), {self.settings.city_buckets})"
+    def by_day(self) -> "Workspace":
+        """This workspace, but giving the dated tables that it creates one partition per day."""
+        return Workspace(self.spark, self.root, replace(self.settings, period_format="yyyy-MM-dd"))
 
     def table(self, name: str, partition: str | None = None) -> StoredTable:
         """The table of this name."""

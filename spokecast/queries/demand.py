@@ -19,14 +19,20 @@ def _station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.station_daily_demand(read_table(spark, data_dir, "station_snapshots"))
 
 
+def _zoned_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zoning.zoned_station_days(_station_days(spark, data_dir), read_home_zones(spark, data_dir))
+
+
 def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = read_table(spark, data_dir, "station_snapshots")
     return zoning.station_districts(snapshots, read_home_zones(spark, data_dir))
 
 
-def workspace_with_demand(spark: SparkSession, data_dir: str, with_reports: bool = False) -> Workspace:
-    """A fresh workspace in which the demand job has run on the data folder."""
-    workspace = Workspace.fresh(spark)
+def workspace_with_demand(
+    spark: SparkSession, data_dir: str, with_reports: bool = False, workspace: Workspace | None = None
+) -> Workspace:
+    """The given or a fresh workspace, in which the demand job has run on the data folder."""
+    workspace = workspace or Workspace.fresh(spark)
     run_demand_job(
         workspace,
         read_table(spark, data_dir, "station_snapshots"),
@@ -54,12 +60,12 @@ def system_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rentals and active stations per district and day, without storing anything."""
-    return demand.district_daily_demand(_station_days(spark, data_dir), _stations(spark, data_dir))
+    return demand.district_daily_demand(_zoned_days(spark, data_dir))
 
 
 def city_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city's rentals per day, and how many of them fall inside districts."""
-    return demand.city_daily_demand(_station_days(spark, data_dir), _stations(spark, data_dir))
+    return demand.city_daily_demand(_zoned_days(spark, data_dir))
 
 
 def city_demand_stats(spark: SparkSession, data_dir: str) -> DataFrame:

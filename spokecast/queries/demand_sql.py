@@ -1,6 +1,6 @@
 """The demand queries in plain DuckDB SQL. Every station is tested against every edge here."""
 
-from spokecast.queries.feeds_sql import DAILY_LIVE_SNAPSHOTS
+from spokecast.queries.feeds_sql import DAILY_LIVE_SNAPSHOTS, HOURLY_SNAPSHOTS
 from spokecast.queries.quality_sql import DESCRIBE_VALUE, MAIN_SNAPSHOTS, berlin_date
 
 _IDENTIFIED = "nuid IS NOT NULL AND name IS NOT NULL AND latitude + longitude IS NOT NULL"
@@ -118,6 +118,8 @@ DEMAND_WITH_LIVE_FEEDS = _district_days(
     f"({MAIN_SNAPSHOTS}) UNION ALL BY NAME ({DAILY_LIVE_SNAPSHOTS})"
 )
 
+DEMAND_WITH_HOURLY_FEEDS = _district_days(f"({MAIN_SNAPSHOTS}) UNION ALL BY NAME ({HOURLY_SNAPSHOTS})")
+
 DEMAND_CHANGES = f"""
 SELECT refreshed.*,
     CASE WHEN earlier.rentals IS NULL THEN 'new'

@@ -18,6 +18,8 @@ SELECT payload_id, tag, entry ->> 'id' AS id, entry ->> 'id' AS nuid, entry ->>
 FROM (SELECT *, unnest(entries) AS entry FROM ({_PAYLOADS}))
 """
 
+HOURLY_SNAPSHOTS = FEED_SNAPSHOTS.replace("station_feeds", "hourly_feeds")
+
 FEED_POLL_OUTCOMES = f"""
 SELECT fetched_at, tag, {berlin_date("fetched_at")} AS poll_date, count(*) AS payloads,
     count(*) - count(entries) AS failed, coalesce(sum(len(entries)), 0)::BIGINT AS stations,

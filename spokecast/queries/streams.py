@@ -18,6 +18,15 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.table(feeds.SNAPSHOTS).read()
 
 
+def stream_feed_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history's district demand, then keep it current from the stream of hourly payloads."""
+    workspace = Workspace.fresh(spark)
+    payloads = stream_table(spark, data_dir, "hourly_feeds")
+    history, zones = read_table(spark, data_dir, "station_snapshots"), read_home_zones(spark, data_dir)
+    feeds.start_feed_demand(workspace, payloads, history, zones).awaitTermination()
+    return workspace.district_demand.read().drop("city_id")
+
+
 def stream_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the snapshots into stored rentals per station and day."""
     workspace = Workspace.fresh(spark)

@@ -58,6 +58,7 @@ SNAPSHOT = (
     "bikes int, free double, extra string, timestamp timestamp_ntz"
 )
 
+_STATION_PAYLOAD = "payload_id bigint, tag string, fetched_at timestamp_ntz, http_status int, body string"
 _WEATHER_PAYLOAD = (
     "kind string, fetched_at timestamp_ntz, start_s bigint, end_s bigint, step_s bigint, "
     + ", ".join(f"{name} array<double>" for name in WEATHER_COLUMNS)
@@ -66,9 +67,8 @@ _DAILY_WEATHER = ", ".join(f"{name} double" for name in WEATHER_MEASURES) + ", w
 
 INPUT_TABLES = {
     "station_snapshots": f"{SNAPSHOT}, source_file string",
-    "station_feeds": (
-        "payload_id bigint, tag string, fetched_at timestamp_ntz, http_status int, body string"
-    ),
+    "station_feeds": _STATION_PAYLOAD,
+    "hourly_feeds": f"{_STATION_PAYLOAD}, landed_at timestamp_ntz",
     "district_shapes": "feature_index bigint, feature string",
     "home_weather": f"payload_id bigint, {_WEATHER_PAYLOAD}",
     "weather_payloads": f"payload_id bigint, city_id bigint, {_WEATHER_PAYLOAD}",

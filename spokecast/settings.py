@@ -40,10 +40,8 @@ class Settings:
         outage_quantile: A day is an outage if its city total is below this quantile of all days.
         low_demand_districts: Districts too quiet to be modelled.
         split_date: The first day of the test period.
-        hub_rows: A station with more snapshots than this is processed in time slices.
-        period_format: Date pattern that names the partitions of dated tables. Use ``yyyy-MM-dd``
-            once a month is too much to rewrite for a late row.
-        city_buckets: Number of partitions of tables that are refreshed city by city.
+        period_format: Date pattern that names the partitions of dated tables. Streams of snapshots,
+            which change few days at a time, always use one partition per day.
     """
 
     systems: tuple[str, ...] = ("quillbike", "brimrad")
@@ -54,9 +52,7 @@ class Settings:
     outage_quantile: float = 0.02
     low_demand_districts: tuple[str, ...] = ("Farnwick", "Moorlitz", "Quellrand")
     split_date: date = date(2026, 1, 1)
-    hub_rows: int = 100_000
     period_format: str = "yyyy-MM"
-    city_buckets: int = 16
 
 
 DEFAULTS = Settings()

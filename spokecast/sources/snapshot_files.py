@@ -26,6 +26,23 @@ def _delivery_name(folder_uri: str, names: Sequence[str]) -> Column:
     return F.expr(f"url_decode(replace({name}, '+', '%2B'))")
 
 
+def _deliveries(spark: SparkSession, folder: str) -> list[str]:
+    found = [
+        name
+        for name in list_names(spark, folder)
+        if name.endswith(".parquet") and not name.startswith(("_", "."))
+    ]
+    if not found:
+        raise FileNotFoundError(f"There are no Parquet files in {folder}.")
+    return found
+
+
+def list_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The values of ``source_file`` that ``read_snapshot_folder`` can give, without opening any file."""
+    files = spark.read.format("binaryFile").load(f"{folder}/*.parquet", pathGlobFilter="*.parquet")
+    return files.select(_delivery_name(full_uri(spark, folder), _deliveries(spark, folder)).alias("source_file"))
+
+
 def read_snapshot_folder(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, nanoseconds: bool = False
 ) -> DataFrame:
@@ -40,13 +57,7 @@ def read_snapshot_folder(
         settings: Names the systems to keep.
         nanoseconds: Whether the files hold timestamps in nanoseconds, as pandas writes them.
     """
-    found = [
-        name
-        for name in list_names(spark, folder)
-        if name.endswith(".parquet") and not name.startswith(("_", "."))
-    ]
-    if not found:
-        raise FileNotFoundError(f"There are no Parquet files in {folder}.")
+    found = _deliveries(spark, folder)
     log.info("Found %d snapshot files in %s", len(found), folder)
 
     schema = SNAPSHOT.replace("timestamp_ntz", "bigint") if nanoseconds else SNAPSHOT

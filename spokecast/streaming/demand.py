@@ -1,7 +1,7 @@
 """Keeping daily rentals current from a stream of snapshots.
 
 A snapshot may be months late and then changes the drops on both its sides. Stream state would have
-to hold every snapshot for ever, so they are kept in a table by period instead, and each batch
+to hold every snapshot for ever, so they are kept in a table by day instead, and each batch
 recomputes the station-days it touches from there.
 """
 
@@ -26,6 +26,7 @@ def start_demand_stream(
 
     After each batch these tables equal a rebuild from all snapshots that the stream has delivered.
     """
+    workspace = workspace.by_day()
     received = workspace.table("received_snapshots", workspace.by_period())
     require_streamed(workspace.station_days, received)
 
@@ -39,11 +40,13 @@ def start_demand_stream(
         if zones is None and workspace.station_days.exists():
             refresh_station_days(workspace, delivery())
         elif zones is None:
-            rebuild_station_days(workspace, received.read())
+            rebuild_station_days(workspace, batch if number == 0 else received.read())
         elif workspace.district_demand.exists():
             refresh_demand(workspace, delivery(), zones)
         else:
-            rebuild_demand(workspace, received.read(), zones)
+            rebuild_demand(workspace, batch if number == 0 else received.read(), zones)
+        for table in (received, workspace.station_days, workspace.stations, workspace.district_demand):
+            table.tidy()
 
     dated = dated_snapshots(snapshots, workspace.settings)
     needed = dated.select("tag", *IDENTITY, "bikes", "timestamp", "date")

@@ -1,11 +1,31 @@
-"""Keeping the feature matrix current from a stream of district-days."""
+"""Keeping the feature matrix current from a stream of district-days.
 
-from pyspark.sql import DataFrame
+A row changes when it arrives, and when its city's outage threshold moves across its day's total.
+That reaches the row before it, whose target it is, and the rows that look back on it. Two small
+tables find these without reading the history: each city's daily totals, and how many rows each
+district has in each period.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokecast.operators.features import build_features
+from spokecast.operators.features import (
+    LOOK_BACK,
+    calendar_table,
+    city_totals,
+    feature_columns,
+    mask_outages,
+    outage_days,
+)
+from spokecast.operators.keyed import without_keys_of
+from spokecast.operators.weather import weather_features
 from spokecast.plans.workspace import Workspace
-from spokecast.schemas import DISTRICT_DAY
+from spokecast.schemas import CITY_DAY, DISTRICT, DISTRICT_DAY
+from spokecast.session import concurrently, stored
+from spokecast.settings import Settings
 from spokecast.streaming.runner import require_streamed, start
 
 
@@ -14,22 +34,80 @@ def start_feature_stream(
 ) -> StreamingQuery:
     """After each batch, make the workspace's features equal to a build from all demand so far.
 
-    One row can move its city's outage threshold and thereby change any of the city's days, but
-    never another city. So the cities in a batch are rebuilt, and only their buckets are rewritten.
+    Only the rows that the batch can change are recomputed, and only their periods are rewritten.
     """
-    received = workspace.table("received_demand", workspace.by_city())
-    features = workspace.table("features", workspace.by_city())
+    period = workspace.by_period()
+    received, features = workspace.table("received_demand", period), workspace.table("features", period)
+    totals, sizes = workspace.table("received_city_totals"), workspace.table("received_period_sizes")
     require_streamed(features, received)
+    trends = workspace.table("weather_features", period)
+    trends.overwrite(weather_features(weather))
 
     def refresh(batch: DataFrame, number: int) -> None:
         name = f"batch-{number}"
-        received.upsert(batch.dropDuplicates(list(DISTRICT_DAY)), DISTRICT_DAY, name)
-        cities = received.read_written(name).select("city_id").distinct()
-        rebuilt = build_features(
-            received.read(received.partitions(name)).join(cities, "city_id", "left_semi"),
-            weather.join(cities, "city_id", "left_semi"),
-            workspace.settings,
+        new = batch.dropDuplicates(list(DISTRICT_DAY))
+        if received.exists():
+            new = without_keys_of(new, received.read(received.partitions_of(batch)), DISTRICT_DAY)
+        received.append(new, name)
+        arrived = received.read_written(name).withColumn("period", F.expr(period))
+        summaries = {totals: city_totals(arrived), sizes: arrived.groupBy(*DISTRICT, "period").count()}
+        concurrently(
+            workspace.spark,
+            (partial(table.append, rows.withColumn("batch", F.lit(name)), name) for table, rows in summaries.items()),
         )
-        features.upsert(rebuilt, ["city_id"], name)
+
+        cities = arrived.select("city_id").distinct()
+        outages = stored(_outages(totals.read().join(cities, "city_id", "left_semi"), name, workspace.settings))
+        if features.exists():
+            flips = outages.where("flipped").select(*CITY_DAY, F.expr(period).alias("period"))
+            nearby = stored(_periods_near_changes(sizes.read().join(cities, "city_id", "left_semi"), name, flips))
+            periods = [row.period for row in nearby.select("period").distinct().collect()]
+            rows = received.read(periods).withColumn("period", F.expr(period)).join(nearby, nearby.columns, "left_semi")
+        else:
+            flips, periods, rows = None, received.partitions(), received.read()
+        masked = mask_outages(rows, outages.where("is_outage"))
+        rebuilt = feature_columns(masked, trends.read(periods), calendar_table(rows, workspace.settings))
+        if flips is not None:
+            rebuilt = rebuilt.join(_reached_rows(rows, arrived, flips), list(DISTRICT_DAY), "left_semi")
+        features.upsert(rebuilt, DISTRICT_DAY, name)
+        for table in (received, totals, sizes, features):
+            table.tidy()
 
     return start(demand.writeStream.foreachBatch(refresh), workspace, "features", every)
+
+
+def _outages(totals: DataFrame, batch: str, settings: Settings) -> DataFrame:
+    """The days that are outages now, or were before the batch; ``flipped`` if not both."""
+
+    def outages_of(parts: DataFrame, flag: str) -> DataFrame:
+        days = outage_days(parts.withColumnRenamed("city_total", "rentals"), settings)
+        return days.where("is_outage").select(*CITY_DAY, F.lit(True).alias(flag))
+
+    earlier = outages_of(totals.where(F.col("batch") != batch), "was_outage")
+    either = outages_of(totals, "is_outage").join(earlier, list(CITY_DAY), "full")
+    return either.selectExpr(*CITY_DAY, "is_outage", "NOT is_outage <=> was_outage AS flipped")
+
+
+def _periods_near_changes(sizes: DataFrame, batch: str, flips: DataFrame) -> DataFrame:
+    """Each district's periods that hold a changed row or one that its neighbours need, however long the gaps."""
+    flipped = flips.select("city_id", "period", F.lit(True).alias("flipped")).distinct()
+    periods = sizes.groupBy(*DISTRICT, "period").agg(
+        F.sum("count").alias("size"), F.bool_or(F.col("batch") == batch).alias("grown")
+    )
+    in_order = Window.partitionBy(*DISTRICT).orderBy("period")
+    backwards = Window.partitionBy(*DISTRICT).orderBy(F.desc("period"))
+    placed = periods.join(flipped, ["city_id", "period"], "left").withColumn("end", F.sum("size").over(in_order))
+    changed, start, end = F.col("grown") | F.col("flipped"), F.col("end") - F.col("size"), F.col("end")
+    rows_between = F.least(
+        start - F.max(F.when(changed, end)).over(in_order), F.min(F.when(changed, start)).over(backwards) - end
+    )
+    return placed.withColumn("near", rows_between <= LOOK_BACK).where("near").select(*DISTRICT, "period")
+
+
+def _reached_rows(rows: DataFrame, arrived: DataFrame, flips: DataFrame) -> DataFrame:
+    """The keys of the changed rows, the one before each, and those that look back on one."""
+    marked = rows.join(arrived.select(*DISTRICT_DAY, F.lit(True).alias("new")), list(DISTRICT_DAY), "left")
+    marked = marked.join(flips.select(*CITY_DAY, F.lit(True).alias("flipped")), list(CITY_DAY), "left")
+    inputs = Window.partitionBy(*DISTRICT).orderBy("date").rowsBetween(-LOOK_BACK, 1)
+    reached = F.bool_or(F.col("new") | F.col("flipped")).over(inputs)
+    return marked.withColumn("reached", reached).where("reached").select(*DISTRICT_DAY)

@@ -1,16 +1,26 @@
-"""Turning landed station payloads into stored snapshots, continuously.
+"""Turning landed station payloads into stored snapshots and demand, continuously.
 
 The payloads seen so far are kept in a table, not in stream state: with no copy being too late that
 state would never shrink, and the streaming ``dropDuplicates`` sends all copies to one task.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spokecast.operators.keyed import without_keys_of
+from spokecast.plans.demand_refresh import Delivery, refresh_demand
+from spokecast.plans.file_refresh import refresh_from_files, snapshots_on
+from spokecast.plans.ingest import with_live_snapshots
 from spokecast.plans.workspace import Workspace
-from spokecast.sources.rejects import report_rejects
-from spokecast.sources.station_feeds import check_payloads, distinct_payloads, station_rows
+from spokecast.sources.station_feeds import (
+    check_payloads,
+    distinct_payloads,
+    report_unusable_feeds,
+    station_rows,
+)
+from spokecast.sources.store import StoredTable
 from spokecast.streaming.runner import start
 
 SNAPSHOTS = "feed_snapshots"
@@ -22,20 +32,54 @@ def start_feed_ingest(workspace: Workspace, feeds: DataFrame, every: str | None
 
     Every payload is then listed in ``feed_payloads``, an unusable one with its problem.
     """
-    snapshots = workspace.table(SNAPSHOTS, workspace.by_period("timestamp"))
-    seen = workspace.table(PAYLOADS, workspace.by_period("fetched_at"))
+    seen = _seen_payloads(workspace)
 
     def ingest(batch: DataFrame, number: int) -> None:
-        name = f"batch-{number}"
-        new = distinct_payloads(batch, workspace.settings)
-        if seen.exists():
-            new = without_keys_of(new, seen.read(seen.partitions_of(batch)), ["payload_id"])
-        checked = check_payloads(new).persist()
-        try:
-            snapshots.append(station_rows(checked), name)
-            seen.append(checked.drop("stations"), name)
-        finally:
-            checked.unpersist()
-        report_rejects(seen.read_written(name), "payload_id", "station payloads")
+        _store_new_payloads(workspace, seen, batch, f"batch-{number}")
 
     return start(feeds.writeStream.foreachBatch(ingest), workspace, "feeds", every)
+
+
+def start_feed_demand(
+    workspace: Workspace, feeds: DataFrame, history: DataFrame, zones: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Ingest payloads as ``start_feed_ingest`` does, and keep the stored demand current with them.
+
+    The demand of ``history``, the delivered snapshot files, is stored first. After each batch the
+    demand tables equal a rebuild from the history and every poll received, however late.
+    """
+    workspace = workspace.by_day()
+    seen, live = _seen_payloads(workspace), workspace.feed_snapshots
+    refresh_from_files(workspace, with_live_snapshots(workspace, history), zones)
+    files = workspace.snapshot_files.read()
+
+    def absorb(batch: DataFrame, number: int) -> None:
+        name = f"batch-{number}"
+        _store_new_payloads(workspace, seen, batch, name)
+        if days := live.partitions(name):
+            delivered = snapshots_on(workspace, history, files, [date.fromisoformat(day) for day in days])
+            received = live.read(days).unionByName(delivered, allowMissingColumns=True)
+            refresh_demand(workspace, Delivery(live.read_written(name), received), zones)
+        for table in (workspace.station_days, workspace.stations, workspace.district_demand):
+            table.tidy()
+
+    return start(feeds.writeStream.foreachBatch(absorb), workspace, "feeds", every)
+
+
+def _seen_payloads(workspace: Workspace) -> StoredTable:
+    return workspace.table(PAYLOADS, workspace.by_day().by_period("fetched_at"))
+
+
+def _store_new_payloads(workspace: Workspace, seen: StoredTable, batch: DataFrame, name: str) -> None:
+    new = distinct_payloads(batch, workspace.settings)
+    if seen.exists():
+        new = without_keys_of(new, seen.read(seen.partitions_of(batch)), ["payload_id"])
+    checked = check_payloads(new).persist()
+    try:
+        workspace.feed_snapshots.append(station_rows(checked), name)
+        seen.append(checked.drop("stations"), name)
+    finally:
+        checked.unpersist()
+    report_unusable_feeds(seen.read_written(name))
+    for table in (workspace.feed_snapshots, seen):
+        table.tidy()

@@ -119,7 +119,8 @@ def write_awkward_tables(spark: SparkSession, folder: Path, seed: int) -> None:
     demand = _district_demand(draw)
     tables = {
         "station_snapshots": _snapshots(draw),
-        "station_feeds": _feeds(draw),
+        "station_feeds": (payloads := _feeds(draw)),
+        "hourly_feeds": [payload | {"landed_at": payload["fetched_at"]} for payload in payloads],
         "district_shapes": [{"feature_index": 7 - i, "feature": json.dumps(s)} for i, s in enumerate(shapes)],
         "home_weather": _weather_payloads(draw, datetime(2025, 3, 28)),
         "weather_payloads": _weather_payloads(draw, datetime(2026, 2, 26)),

@@ -5,6 +5,12 @@ import re
 import pytest
 
 from spokecast.queries import demand, evaluation, features, feeds, profiles, quality, weather
+from spokecast.sources.station_feeds import parse_station_feed
+from spokecast.sources.tables import read_table
+
+
+def parsed_feed(spark, data_dir):
+    return parse_station_feed(read_table(spark, data_dir, "station_feeds"))
 
 
 @pytest.fixture(scope="module")
@@ -43,9 +49,7 @@ def test_no_python_no_pairwise_join_and_no_single_partition(plan, query):
 @pytest.mark.parametrize(
     "query",
     [
-        demand.station_daily_demand,
-        quality.snapshot_gaps,
-        feeds.parse_station_feed,
+        parsed_feed,
         weather.tomorrow_weather,
         features.demand_history_features,
         profiles.lag_autocorrelation,
@@ -56,13 +60,30 @@ def test_one_shuffle_is_enough(plan, query):
     assert plan(query).count("Exchange") == 1
 
 
+def test_station_days_take_one_shuffle_to_fold_copies_and_one_for_window_and_sum(plan):
+    assert plan(demand.station_daily_demand).count("Exchange") == 2
+
+
+@pytest.mark.parametrize(
+    "query", [demand.district_daily_demand, demand.city_daily_demand, demand.snapshot_drops, quality.snapshot_gaps]
+)
+def test_snapshots_are_scanned_once_and_not_before_the_result_is_asked_for(large_cluster, small_dir, query):
+    jobs = large_cluster.sparkContext.statusTracker().getJobIdsForGroup
+    earlier = set(jobs())
+    rows = query(large_cluster, small_dir)
+    assert set(jobs()) <= earlier
+    rows.collect()
+    executed = rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert len(re.findall("FileScan.*station_snapshots", executed)) == 1
+
+
 def test_the_snapshot_scan_is_filtered_and_pruned(plan):
     (scan,) = re.findall("FileScan.*", plan(demand.station_daily_demand))
     assert "In(tag, [brimrad,quillbike])" in scan
     assert not re.search("extra|source_file|free", scan)
 
 
-@pytest.mark.parametrize("query", [feeds.parse_station_feed, feeds.feed_poll_outcomes])
+@pytest.mark.parametrize("query", [parsed_feed, feeds.feed_poll_outcomes])
 def test_a_body_is_parsed_once(plan, query):
     assert plan(query, "formatted").count("from_json") == 1
 

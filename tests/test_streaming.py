@@ -11,6 +11,7 @@ from spokecast.operators.features import build_features
 from spokecast.operators.quality import daily_quality_counts
 from spokecast.operators.zoning import station_districts
 from spokecast.plans.demand import rebuild_station_days
+from spokecast.plans.ingest import with_live_snapshots
 from spokecast.plans.weather_store import seed_weather, stored_weather
 from spokecast.sources.station_feeds import parse_station_feed
 from spokecast.sources.tables import read_table, stream_table
@@ -128,3 +129,40 @@ def test_feature_refresh(spark, workspace, replay):
     batches = [days[::2] + others, days[1::2] + days[:2], [new_low, new_low]]
     for landed in replay("district_demand", batches, start, "received_demand"):
         assert_same_rows(workspace.features.read(), build_features(landed.distinct(), daily_weather))
+
+
+def test_a_day_added_to_a_long_history_rewrites_only_what_it_reaches(spark, workspace, replay):
+    daily_weather = table(spark, "weather_days", [builders.weather_day("2025-06-29")])
+
+    def start(stream):
+        return features.start_feature_stream(workspace, stream, daily_weather)
+
+    # The second batch moves the outage threshold past 5 January. East pauses from February to May.
+    west = builders.series([50] * 4 + [5, 4, 3, 2] + [50 + index % 7 for index in range(172)])
+    east = builders.series([0] * 20, district="East")
+    batches = [west + east, builders.series([1, 1], "2025-06-30") + builders.series([0], "2025-06-30", district="East")]
+    untouched = []
+    for landed in replay("district_demand", batches, start, "features"):
+        assert_same_rows(workspace.features.read(), build_features(landed, daily_weather))
+        untouched.append(sorted(workspace.features.read([f"2025-0{month}" for month in (2, 3, 4, 5)]).inputFiles()))
+    assert untouched[0] == untouched[1] != []
+
+
+def test_feed_demand_follows_late_polls_and_leaves_other_days_files_alone(spark, workspace, replay):
+    history = table(spark, "station_snapshots", [snapshot("2026-04-29 08:00", 9), snapshot("2026-04-30 08:00", 9)])
+
+    def start(stream):
+        return feeds.start_feed_demand(workspace, stream, history, zones(spark))
+
+    def poll(payload_id, when, bikes, **other):
+        return builders.feed(payload_id, when, builders.station_list(builders.station_entry("s1", bikes, **other)))
+
+    first = [poll(1, "2026-04-30 12:00", 8), poll(2, "2026-05-01 08:00", 8)]
+    late, move = poll(3, "2026-04-30 10:00", 2), poll(4, "2026-05-01 09:00", 5, name="Abbey", longitude=1.5)
+    seen, files = [], []
+    for _ in replay("station_feeds", [first, [late, move, first[0]]], start, "station_days"):
+        seen.append(values(workspace.district_demand.read(), "day(date)", "district", "rentals"))
+        files.append(workspace.station_days.read(["2026-04-29"]).inputFiles())
+    assert seen == [[(1, "West", 0), (29, "West", 0), (30, "West", 1)], [(1, "East", 3), (29, "East", 0), (30, "East", 7)]]
+    assert files[0] == files[1] != []
+    assert_same_rows(workspace.station_days.read(), station_daily_demand(with_live_snapshots(workspace, history)))
