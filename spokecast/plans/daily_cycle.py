@@ -2,37 +2,48 @@
 
 import logging
 from collections.abc import Callable, Iterable
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokecast.forecasting.boosting import Boosting
 from spokecast.forecasting.forecaster import Forecaster
-from spokecast.functions.instants import local_date
-from spokecast.operators.features import features_as_of
+from spokecast.functions.instants import local_date, within_days
+from spokecast.operators.demand import district_daily_demand, measured_station_days
+from spokecast.operators.features import LOOK_BACK, features_as_of, outage_days
+from spokecast.operators.keyed import without_keys_of
 from spokecast.operators.modelling import serving_rows
 from spokecast.operators.snapshots import keep_systems
+from spokecast.plans.demand_refresh import station_days_on
 from spokecast.plans.features import run_feature_job
 from spokecast.plans.file_refresh import refresh_from_files
-from spokecast.plans.ingest import fetched_within, store_daily_snapshots, with_live_snapshots
+from spokecast.plans.ingest import store_daily_snapshots, with_live_snapshots
 from spokecast.plans.scoring import forecast_next_day
 from spokecast.plans.training import DEFAULT_BOOSTING, ensure_serving_model
 from spokecast.plans.weather_store import refresh_observations, stored_weather, upsert_forecasts
 from spokecast.plans.workspace import Workspace
-from spokecast.session import concurrently
+from spokecast.session import concurrently, stored
 from spokecast.sources.files import Journal
+from spokecast.sources.tables import in_home_city
 
 log = logging.getLogger(__name__)
 
+# A forecast is stale if its history ends more than this many days before the day it is made on.
+STALE_AFTER_DAYS = 2
+# The history features need two weeks of usable days, which are looked for among this many.
+_RECENT_DAYS = 4 * LOOK_BACK
+
 
 class DailyCycle:
     """Runs a day's stages, at its end, on what had landed by then.
 
     The stages are ``poll``, ``weather``, ``demand``, ``features`` and ``publish``. Each notes in the
-    workspace which day it has reached, so running a day again resumes at the stage that failed. A
-    stage takes in whatever has landed since then: the first run loads the whole history, and trains a
-    model if none is in service.
+    workspace which day it has reached, so running a day again resumes at the stage that failed. Files
+    and payloads are remembered by name and id, so one that lands late is taken in by the next run.
+    Payloads with a ``landed_at`` column wait for the day on which they landed. The first run loads the
+    whole history, and trains a model if none is in service; later runs derive only the day's features.
 
     Args:
         workspace: Where the tables, the model and the progress are kept.
@@ -74,7 +85,7 @@ class DailyCycle:
             concurrently(workspace.spark, intake + unfinished)
             # These reads keep showing the tables as they are now, whatever the next day adds.
             demand, weather = workspace.district_demand.read(), stored_weather(workspace)
-            unfinished = [partial(self._finish, day, demand, weather)]
+            unfinished = [partial(self._finish, day, demand, self._measured_demand(day), weather)]
         concurrently(workspace.spark, unfinished)
 
     def run_polled_days(self) -> None:
@@ -84,7 +95,7 @@ class DailyCycle:
         self.run_days(day for (day,) in polled.distinct().collect())
 
     def published(self) -> DataFrame:
-        """Every forecast published so far. ``history_until`` is the last day of demand that it used."""
+        """Every forecast so far, with ``history_until``, its last day of demand, and whether that is ``stale``."""
         return self._published.read()
 
     def _progress(self, stage: str) -> Journal:
@@ -101,44 +112,68 @@ class DailyCycle:
             work()
             self._progress(stage).record({"day": str(day)})
 
-    def _new_to(self, stage: str, payloads: DataFrame, day: date) -> DataFrame:
-        reached = self._reached(stage)
-        first = None if reached is None else reached + timedelta(days=1)
-        return fetched_within(payloads, first, day, self._workspace.settings)
+    def _landed_by(self, payloads: DataFrame, day: date) -> DataFrame:
+        landing = "landed_at" if "landed_at" in payloads.columns else "fetched_at"
+        return payloads.where(within_days(landing, None, day, self._workspace.settings.time_zone))
+
+    def _take_in(self, stage: str, payloads: DataFrame, day: date, work: Callable[[DataFrame], object]) -> None:
+        """Give a stage the payloads that it has not had yet, and then note their ids."""
+        seen = self._workspace.table(f"daily_cycle/{stage}_payloads")
+
+        def work_on_new() -> None:
+            ids = self._landed_by(payloads, day).select("payload_id").distinct()
+            ids = without_keys_of(ids, seen.read(), ["payload_id"]) if seen.exists() else ids
+            lowest, highest = ids.agg(F.min("payload_id"), F.max("payload_id")).first()
+            if lowest is not None:
+                # The range lets the scan skip the bodies of earlier days.
+                work(payloads.where(F.col("payload_id").between(lowest, highest)).join(ids, "payload_id", "left_semi"))
+                seen.append(ids)
+                seen.tidy()
+
+        self._advance(stage, day, work_on_new)
 
     def _take_in_snapshots(self, day: date) -> None:
         workspace = self._workspace
 
-        def store_poll() -> None:
-            store_daily_snapshots(workspace, self._new_to("poll", self._feeds, day))
-
         def refresh() -> None:
             refresh_from_files(workspace, with_live_snapshots(workspace, self._snapshots), self._zones, day)
 
-        self._advance("poll", day, store_poll)
+        self._take_in("poll", self._feeds, day, partial(store_daily_snapshots, workspace))
         self._advance("demand", day, refresh)
 
     def _take_in_weather(self, day: date) -> None:
-        workspace = self._workspace
+        def merge(new: DataFrame) -> None:
+            first, last = new.where("kind = 'archive'").agg(F.min("start_s"), F.max("end_s")).first()
+            if first is not None:
+                dates = (datetime.fromtimestamp(first, UTC).date(), datetime.fromtimestamp(last, UTC).date())
+                refresh_observations(self._workspace, self._landed_by(self._weather_payloads, day), dates)
+            upsert_forecasts(self._workspace, new)
 
-        def merge() -> None:
-            new = self._new_to("weather", self._weather_payloads, day)
-            if not new.where("kind = 'archive'").isEmpty():
-                # A day at the edge of a new archive is completed by an older one.
-                known = fetched_within(self._weather_payloads, None, day, workspace.settings)
-                refresh_observations(workspace, known)
-            upsert_forecasts(workspace, new)
+        self._take_in("weather", self._weather_payloads, day, merge)
 
-        self._advance("weather", day, merge)
+    def _measured_demand(self, day: date) -> DataFrame:
+        """The recent district demand, without partial days and stations that cannot show a rental."""
+        workspace = self._workspace
+        recent = station_days_on(workspace, [day - timedelta(days=age) for age in range(_RECENT_DAYS)])
+        demand = district_daily_demand(measured_station_days(recent), workspace.stations.read())
+        return in_home_city(demand, workspace.settings)
 
-    def _finish(self, day: date, demand: DataFrame, weather: DataFrame) -> None:
-        settings = self._workspace.settings
+    def _finish(self, day: date, demand: DataFrame, measured: DataFrame, weather: DataFrame) -> None:
+        workspace, settings = self._workspace, self._workspace.settings
+        inputs = workspace.table("daily_features", "date")
+
+        def derive() -> None:
+            if not workspace.models.has():
+                run_feature_job(workspace, demand, weather)
+            outages = outage_days(demand, settings)
+            inputs.replace_partitions(features_as_of(stored(measured), weather, day, settings, outages))
 
         def publish() -> None:
-            serving = serving_rows(features_as_of(demand, weather, day, settings), settings)
-            self._published.replace_partitions(forecast_next_day(self._forecaster, serving, "history_until"))
+            stale = f"nvl(datediff(date, history_until) > {STALE_AFTER_DAYS}, true) AS stale"
+            serving = serving_rows(inputs.read([str(day)]), settings)
+            self._published.replace_partitions(forecast_next_day(self._forecaster, serving, "history_until", stale))
 
-        self._advance("features", day, partial(run_feature_job, self._workspace, demand, weather))
+        self._advance("features", day, derive)
         self._advance("publish", day, publish)
 
     @cached_property

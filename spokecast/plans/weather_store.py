@@ -1,11 +1,12 @@
 """Keeping the stored daily weather: built once, then extended by forecasts and observations."""
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokecast.functions.instants import from_epoch_seconds
 from spokecast.operators.keyed import greatest_per_key
 from spokecast.operators.weather import (
     RECENCY,
@@ -82,12 +83,22 @@ def upsert_forecasts(workspace: Workspace, payloads: DataFrame) -> None:
     )
 
 
-def refresh_observations(workspace: Workspace, payloads: DataFrame) -> DataFrame:
+def refresh_observations(
+    workspace: Workspace, payloads: DataFrame, around: tuple[date, date] | None = None
+) -> DataFrame:
     """Replace stored days by observed weather wherever the archive has the complete day.
 
-    Returns the stored weather, with ``refreshed`` marking the observed rows.
+    Given a first and a last UTC date ``around``, only the local days that touch these are refreshed,
+    from the archives that reach them. Returns the stored weather, with ``refreshed`` marking the
+    observed rows.
     """
-    observed = daily_weather(observed_readings(payloads, workspace.settings))
+    wanted = F.lit(True)
+    if around is not None:
+        first, last = around[0] - timedelta(days=1), around[1] + timedelta(days=1)
+        starts, ends = (from_epoch_seconds(bound).cast("date") for bound in ("start_s", "end_s"))
+        payloads = payloads.where((starts - 1 <= last) & (ends + 1 >= first))
+        wanted = F.col("date").between(first, last)
+    observed = daily_weather(observed_readings(payloads, workspace.settings)).where(wanted)
     updates = _from_source(complete_days(observed, workspace.settings), "observation")
     workspace.weather.upsert(updates, CITY_DAY)
     return workspace.weather.read().selectExpr(

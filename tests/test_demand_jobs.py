@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from spokecast import DEFAULTS
 from spokecast.forecasting.boosting import Boosting
@@ -18,9 +19,20 @@ from spokecast.plans.reports import CHARTS, stacked_reports
 from spokecast.plans.workspace import Workspace
 from spokecast.queries import demand_sql
 from spokecast.sources.district_maps import read_home_zones
-from spokecast.sources.snapshot_files import read_snapshot_folder
+from spokecast.sources.snapshot_files import list_snapshot_folder, read_snapshot_folder
 from spokecast.sources.tables import read_home_weather, read_table
-from tests.builders import day, dirty_snapshots, snapshot, table, values, weather_payload, zones
+from tests.builders import (
+    day,
+    dirty_snapshots,
+    feed,
+    snapshot,
+    station_entry,
+    station_list,
+    table,
+    values,
+    weather_payload,
+    zones,
+)
 from tests.compare import assert_same_rows, run_sql
 from tests.stops import stop_at
 
@@ -92,8 +104,8 @@ def test_a_refresh_repeated_after_a_stop_equals_a_rebuild(spark, workspace, late
     assert_equals_a_rebuild(spark, workspace, late_delivery.received)
 
 
-def test_a_refresh_with_hubs_and_daily_partitions_equals_a_rebuild(spark, tmp_path):
-    workspace = Workspace(spark, str(tmp_path), replace(DEFAULTS, hub_rows=40, period_format="yyyy-MM-dd"))
+def test_a_refresh_with_daily_partitions_equals_a_rebuild(spark, tmp_path):
+    workspace = Workspace(spark, str(tmp_path), replace(DEFAULTS, period_format="yyyy-MM-dd"))
     dirty = dirty_snapshots(600, seed=8)
     records = [row | {"source_file": str(index % 3)} for index, row in enumerate(dirty)]
     snapshots = table(spark, "station_snapshots", records)
@@ -107,7 +119,8 @@ def test_a_refresh_opens_only_new_files_and_those_that_share_their_dates(spark,
     def refresh(**files):
         for name, records in files.items():
             pq.write_table(table(spark, "station_snapshots", records).toArrow(), tmp_path / f"{name}.parquet")
-        changes = refresh_from_files(workspace, read_snapshot_folder(spark, str(tmp_path)), zones(spark))
+        snapshots, listing = (read(spark, str(tmp_path)) for read in (read_snapshot_folder, list_snapshot_folder))
+        changes = refresh_from_files(workspace, snapshots, zones(spark), listing=listing)
         return values(changes, "month(date)", "rentals", "change")
 
     assert refresh(january=EARLY[:2], february=EARLY[3:5]) == [(1, 1, "new"), (2, 2, "new")]
@@ -144,4 +157,25 @@ def test_the_cycle_resumes_at_the_failed_stage_and_catches_up(spark, medium_dir,
     published = cycle().published()
     assert values(published, "forecast_date") == [day("2026-04-30")] * 9 + [day("2026-05-07")] * 9
     assert values(published, "ready AND pred_abs = pred_rel * active_stations") == [True] * 18
-    assert values(published, "max(history_until)") <= [day("2026-05-01")]
+    # 1 May has only its first hours, and from 29 April on most stations are seen just once a day.
+    latest = published.groupBy("date", "stale").agg(F.max("history_until").alias("until"))
+    assert values(latest, "day(until)", "day(date)", "stale") == [(28, 29, False), (30, 6, True)]
+    delivered = run_sql(demand_sql.DISTRICT_DAILY_DEMAND, medium_dir).to_pandas()
+    actual = delivered[delivered.date == day("2026-04-30")].rentals.sum()
+    (forecast,) = values(published.where("NOT stale"), "sum(pred_abs)")
+    assert 0.5 * actual < forecast < 1.5 * actual
+
+
+def test_the_cycle_takes_in_a_poll_that_lands_after_its_day_has_run(spark, small_dir, workspace):
+    def run(when, *payloads):
+        inputs = (read_table(spark, small_dir, "station_snapshots"), table(spark, "station_feeds", list(payloads)))
+        city = (read_home_zones(spark, small_dir), read_home_weather(spark, small_dir))
+        DailyCycle(workspace, *inputs, *city, Boosting(max_trees=1)).run_day(day(when))
+        return workspace.features.read().inputFiles()
+
+    on_time = feed(7, "2026-04-28 10:00", station_list(station_entry("punctual")))
+    late = feed(3, "2026-04-29 10:00", station_list(station_entry("belated")))
+    matrix = run("2026-04-29", on_time)
+    assert run("2026-04-30", on_time, late) == matrix
+    polled = workspace.station_days.read().where("nuid IN ('punctual', 'belated')")
+    assert values(polled, "day(date)", "nuid") == [(28, "punctual"), (29, "belated")]
