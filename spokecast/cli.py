@@ -9,8 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.forecasting.boosting import Boosting
+from spokecast.operators.evaluation import MAP_METRICS
+from spokecast.operators.preview import ordered_preview
 from spokecast.plans import scoring, training, weather_store
 from spokecast.plans.daily_cycle import DailyCycle
+from spokecast.plans.dashboard import publish_dashboard
 from spokecast.plans.demand import run_demand_job
 from spokecast.plans.features import run_feature_job
 from spokecast.plans.file_refresh import refresh_from_files
@@ -19,15 +22,17 @@ from spokecast.plans.workspace import Workspace
 from spokecast.session import build_session
 from spokecast.settings import DEFAULTS
 from spokecast.sources.district_maps import read_boundary_file, read_home_zones
-from spokecast.sources.snapshot_files import read_snapshot_folder
+from spokecast.sources.snapshot_files import list_snapshot_folder, read_snapshot_folder
 from spokecast.sources.tables import read_home_weather, read_table, stream_table
 from spokecast.streaming.demand import start_demand_stream
 from spokecast.streaming.features import start_feature_stream
-from spokecast.streaming.feeds import start_feed_ingest
+from spokecast.streaming.feeds import start_feed_demand, start_feed_ingest
 from spokecast.streaming.quality import start_quality_stream
 from spokecast.streaming.weather import start_weather_stream
 
 _SETTINGS = ("systems", "time_zone", "latitude", "low_demand_districts", "split_date", "period_format")
+# Tables are shown by those of these columns that they have. A scorecard's first place is its worst district.
+_USUAL_ORDER = ("city_id", "place", "recorded_at", "trial", "district", "tag", "nuid", "date", "timestamp")
 
 
 @dataclass(frozen=True)
@@ -46,7 +51,9 @@ class Commands:
     def refresh(self) -> None:
         """Merge the snapshot files and live days that are new since the last refresh into the demand."""
         snapshots = with_live_snapshots(self.workspace, self._snapshots())
-        refresh_from_files(self.workspace, snapshots, self._zones())
+        folder = self.options.snapshot_folder
+        listing = folder and with_live_snapshots(self.workspace, list_snapshot_folder(self.spark, folder))
+        refresh_from_files(self.workspace, snapshots, self._zones(), listing=listing)
 
     def ingest(self) -> None:
         """Store a day's station poll and merge its forecast for tomorrow into the weather."""
@@ -84,6 +91,10 @@ class Commands:
         """Predict every modelling row and store the tables that a dashboard shows."""
         scoring.run_scoring_job(self.workspace, self.options.per_city)
 
+    def dashboard(self) -> None:
+        """Store the home city's forecast series, scorecards, district map and station map."""
+        publish_dashboard(self.workspace, self._zones(), self.options.metric, self.options.include_train)
+
     def forecast(self) -> None:
         """Publish tomorrow's expected rentals per district."""
         self._seed_weather()
@@ -110,6 +121,9 @@ class Commands:
         match self.options.table:
             case "feeds":
                 query = start_feed_ingest(workspace, landing("station_feeds"), every)
+            case "live":
+                payloads = landing("hourly_feeds")
+                query = start_feed_demand(workspace, payloads, self._snapshots(), self._zones(), every)
             case "demand":
                 query = start_demand_stream(workspace, landing("station_snapshots"), self._zones(), every)
             case "quality":
@@ -123,12 +137,16 @@ class Commands:
         query.awaitTermination()
 
     def show(self) -> None:
-        """Print a stored table, such as runs or reports/district_scorecard, or export it as Parquet."""
-        rows = self.workspace.table(self.options.table).read()
-        if self.options.export is None:
-            rows.show(self.options.rows, truncate=False)
-        else:
-            rows.write.parquet(self.options.export)
+        """Print the first and last rows of a stored table in order, or export all of it as Parquet."""
+        options, rows = self.options, self.workspace.table(self.options.table).read()
+        if options.export is not None:
+            rows.write.parquet(options.export)
+            return
+        keys = options.order or [name for name in _USUAL_ORDER if name in rows.columns] or rows.columns[:1]
+        order = [key.removesuffix(":desc") for key in keys]
+        descending = {name for name, key in zip(order, keys) if name != key}
+        shown = ordered_preview(rows, order, descending, options.head, options.tail)
+        shown.show(options.head + options.tail, truncate=False)
 
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.options.data, name)
@@ -223,15 +241,20 @@ def build_parser() -> argparse.ArgumentParser:
     backtest = command("backtest", "trees")
     backtest.add_argument("--months", type=int, default=4, help="number of monthly split dates")
     command("score", "model")
+    dashboard = command("dashboard", "data", "raw")
+    dashboard.add_argument("--metric", choices=MAP_METRICS, default="r2_rel", help="what colours the map")
+    dashboard.add_argument("--include-train", action="store_true", help="show the training period too")
     command("forecast", "data", "cities", "model")
     command("cycle", "data", "raw", "day", "trees")
     stream = command("stream", "data", "raw")
-    stream.add_argument("table", choices=("feeds", "demand", "quality", "weather", "features"))
+    stream.add_argument("table", choices=("feeds", "live", "demand", "quality", "weather", "features"))
     stream.add_argument("--every", help="such as '5 minutes'; without it, stop when all is worked off")
     stream.set_defaults(cities=True)
     show = command("show")
     show.add_argument("table", help="the table's folder within the workspace")
-    show.add_argument("--rows", type=int, default=50, help="how many rows to print")
+    show.add_argument("--order", nargs="+", help="columns, each as NAME or NAME:desc; by default the keys")
+    show.add_argument("--head", type=int, default=50, help="how many first rows to print")
+    show.add_argument("--tail", type=int, default=0, help="how many last rows to print")
     show.add_argument("--export", help="write all rows to this new folder instead")
     return parser
 

@@ -27,9 +27,11 @@ def workspace_with_features(
     return workspace
 
 
-def workspace_with_home_features(spark: SparkSession, data_dir: str) -> Workspace:
-    """A fresh workspace in which the demand and feature jobs have run for the home city."""
-    workspace = workspace_with_demand(spark, data_dir)
+def workspace_with_home_features(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> Workspace:
+    """The given or a fresh workspace, in which the demand and feature jobs have run for the home city."""
+    workspace = workspace_with_demand(spark, data_dir, workspace=workspace)
     run_feature_job(workspace, workspace.district_demand.read(), stored_weather(workspace))
     return workspace
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokecast.operators import profiles
+from spokecast.operators import preview, profiles
 from spokecast.operators.distributions import describe_daily_series
-from spokecast.schemas import DISTRICT
+from spokecast.schemas import DISTRICT, DISTRICT_DAY
 from spokecast.sources.tables import read_demand_and_weather, read_table
 
 
@@ -56,3 +56,9 @@ def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each candidate feature correlates with next-day rentals."""
     return profiles.feature_correlation(feature_preview(spark, data_dir))
+
+
+def ordered_preview(spark: SparkSession, data_dir: str, head: int = 10, tail: int = 5) -> DataFrame:
+    """The first and last district-days in the order of city, district and date."""
+    demand = read_table(spark, data_dir, "district_demand").select(*DISTRICT_DAY, "rentals", "active_stations")
+    return preview.ordered_preview(demand, DISTRICT_DAY, head=head, tail=tail)

@@ -143,3 +143,13 @@ UNION ALL SELECT 'weather_overview', measure, date::VARCHAR, value
 FROM sky UNPIVOT INCLUDE NULLS (value FOR measure IN (
     temperature_2m, apparent_temperature, precipitation, snowfall, wind_speed_10m, cloud_cover))
 """
+
+FIRST_AND_LAST_DISTRICT_DAYS = """
+WITH numbered AS (
+    SELECT row_number() OVER (ORDER BY city_id, district, date) AS position,
+        city_id, district, date, rentals, active_stations
+    FROM district_demand)
+SELECT 'head' AS part, * FROM numbered WHERE position <= 10
+UNION ALL
+SELECT 'tail', * FROM numbered WHERE position > (SELECT count(*) FROM numbered) - 5
+"""

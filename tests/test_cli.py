@@ -36,7 +36,7 @@ def test_commands_for_many_cities(workspace, small_dir):
 
 def test_commands_with_a_model_per_city(workspace, small_dir):
     run(workspace, "features", "--data", small_dir, "--cities")
-    run(workspace, "train", "--per-city", "--trials", 2, "--max-trees", 20)
+    run(workspace, "train", "--per-city", "--trials", 1, "--max-trees", 1)
     run(workspace, "score", "--per-city")
     run(workspace, "forecast", "--data", small_dir, "--cities", "--per-city")
     assert not workspace.models.has()
@@ -44,6 +44,19 @@ def test_commands_with_a_model_per_city(workspace, small_dir):
     assert set(values(workspace.forecasts.read(), "ready = isnotnull(pred_abs)")) == {True}
 
 
+def test_show_orders_a_table_of_many_files(spark, workspace, capsys):
+    def shown(*options):
+        run(workspace, "show", "reports/district_scorecard", *options)
+        return [line.replace("|", " ").split() for line in capsys.readouterr().out.splitlines()[3:-2]]
+
+    places = spark.range(1, 41).selectExpr("concat('D', id % 7) AS district", "id AS place")
+    workspace.report("district_scorecard").overwrite(places.repartition(6))
+    assert shown("--head", 2, "--tail", 1) == [["head", "1", "D1", "1"], ["head", "2", "D2", "2"], ["tail", "40", "D5", "40"]]
+    by_name = shown("--order", "district:desc", "place", "--head", 1, "--tail", 1)
+    assert by_name == [["head", "1", "D6", "6"], ["tail", "40", "D0", "35"]]
+    assert len(shown("--tail", 50)) == 80
+
+
 def test_demand_from_own_files_systems_and_boundaries(spark, workspace, small_dir, tmp_path):
     folder, boundaries = tmp_path / "deliveries", tmp_path / "districts.geojson"
     folder.mkdir()

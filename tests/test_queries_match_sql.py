@@ -38,6 +38,8 @@ EQUIVALENT_SQL = {
     demand.incremental_demand_refresh: demand_sql.DEMAND_CHANGES,
     streams.stream_station_demand: demand_sql.STATION_DAILY_DEMAND,
     streams.stream_district_demand: demand_sql.DISTRICT_DAILY_DEMAND,
+    streams.stream_feed_demand: demand_sql.DEMAND_WITH_HOURLY_FEEDS,
+    profiles.ordered_preview: profiles_sql.FIRST_AND_LAST_DISTRICT_DAYS,
     quality.dataset_summary: quality_sql.DATASET_SUMMARY,
     quality.file_summary: quality_sql.FILE_SUMMARY,
     quality.snapshot_quality_audit: quality_sql.SNAPSHOT_QUALITY_AUDIT,
