@@ -42,9 +42,8 @@ def default_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
 
 
 def severity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel:
-    """The toxicity model of the labelled documents: grade 0 is harmless, 1 toxic, 2 toxic and of low quality."""
-    grade = F.col("toxic") * F.when(F.col("quality") == 0, 2).otherwise(1)
-    labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    """The toxicity model of the labelled documents. The values of the label ``toxic`` are the grades."""
+    labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
     examples = toxicity.labelled_examples(read_corpus_table(spark, data_dir, "documents"), labels)
     return toxicity.fit_severity_model(examples)
 
