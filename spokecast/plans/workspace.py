@@ -2,14 +2,17 @@
 
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.forecasting.model_store import ModelStore
 from spokecast.forecasting.per_city import CityModels
+from spokecast.functions.instants import utc_month
 from spokecast.session import fresh_folder
 from spokecast.settings import DEFAULTS, Settings
 from spokecast.sources.store import StoredTable
 
+_SMALL_MONTH_ROWS = 500_000
+
 
 class Workspace:
     """Everything the jobs store, below one root that all executors can reach.
@@ -55,11 +58,20 @@ class Workspace:
 
     def by_period(self, day: str = "date") -> str:
         """The partitioning of a table by the month, or other period, of a date or instant."""
-        return f"date_format(CAST({day} AS DATE), '{self.settings.period_format}')"
+        settings, day = self.settings, f"CAST({day} AS DATE)"
+        period = f"date_format({day}, '{settings.period_format}')"
+        return f"IF({day} < DATE'{settings.daily_from}', {period}, CAST({day} AS STRING))"
+
+    def by_day(self, history: DataFrame | None = None) -> "Workspace":
+        """This workspace, but giving the dated tables that it creates one partition per day.
 
-    def by_day(self) -> "Workspace":
-        """This workspace, but giving the dated tables that it creates one partition per day."""
-        return Workspace(self.spark, self.root, replace(self.settings, period_format="yyyy-MM-dd"))
+        The finished months at the start of a ``history`` of snapshots stay whole while they are so
+        small that rewriting one costs less than keeping thirty tiny files.
+        """
+        months = [] if history is None else sorted(history.groupBy(utc_month("timestamp")).count().collect())
+        large = (month for month, rows in months if rows > _SMALL_MONTH_ROWS)
+        first = next(large, months[-1][0] if months else date.min)
+        return Workspace(self.spark, self.root, replace(self.settings, daily_from=first))
 
     def table(self, name: str, partition: str | None = None) -> StoredTable:
         """The table of this name."""

@@ -40,8 +40,8 @@ class Settings:
         outage_quantile: A day is an outage if its city total is below this quantile of all days.
         low_demand_districts: Districts too quiet to be modelled.
         split_date: The first day of the test period.
-        period_format: Date pattern that names the partitions of dated tables. Streams of snapshots,
-            which change few days at a time, always use one partition per day.
+        period_format: Date pattern that names the partitions of dated tables.
+        daily_from: From this date on, every day has a partition of its own. Streams of snapshots set it.
     """
 
     systems: tuple[str, ...] = ("quillbike", "brimrad")
@@ -53,6 +53,7 @@ class Settings:
     low_demand_districts: tuple[str, ...] = ("Farnwick", "Moorlitz", "Quellrand")
     split_date: date = date(2026, 1, 1)
     period_format: str = "yyyy-MM"
+    daily_from: date = date.max
 
 
 DEFAULTS = Settings()

@@ -15,6 +15,8 @@ from spokecast.plans.demand_refresh import Delivery, refresh_demand, refresh_sta
 from spokecast.plans.workspace import Workspace
 from spokecast.streaming.runner import require_streamed, start
 
+_RECEIVED = "received_snapshots"
+
 
 def start_demand_stream(
     workspace: Workspace,
@@ -26,25 +28,29 @@ def start_demand_stream(
 
     After each batch these tables equal a rebuild from all snapshots that the stream has delivered.
     """
-    workspace = workspace.by_day()
-    received = workspace.table("received_snapshots", workspace.by_period())
+    received = workspace.table(_RECEIVED)
     require_streamed(workspace.station_days, received)
 
+    def load_history(batch: DataFrame, name: str) -> None:
+        """Create the tables from the first batch, which decides how they are partitioned."""
+        daily = workspace.by_day(batch)
+        daily.table(_RECEIVED, daily.by_period()).append(batch, name)
+        if zones is None:
+            rebuild_station_days(daily, batch)
+        else:
+            rebuild_demand(daily, batch, zones)
+
     def absorb(batch: DataFrame, number: int) -> None:
         name = f"batch-{number}"
+        if number == 0:
+            load_history(batch, name)
+            return
         received.append(batch, name)
-
-        def delivery() -> Delivery:
-            return Delivery(received.read_written(name), received.read(received.partitions(name)))
-
-        if zones is None and workspace.station_days.exists():
-            refresh_station_days(workspace, delivery())
-        elif zones is None:
-            rebuild_station_days(workspace, batch if number == 0 else received.read())
-        elif workspace.district_demand.exists():
-            refresh_demand(workspace, delivery(), zones)
+        delivery = Delivery(received.read_written(name), received.read(received.partitions(name)))
+        if zones is None:
+            refresh_station_days(workspace, delivery)
         else:
-            rebuild_demand(workspace, batch if number == 0 else received.read(), zones)
+            refresh_demand(workspace, delivery, zones)
         for table in (received, workspace.station_days, workspace.stations, workspace.district_demand):
             table.tidy()
 

@@ -166,3 +166,14 @@ def test_feed_demand_follows_late_polls_and_leaves_other_days_files_alone(spark,
     assert seen == [[(1, "West", 0), (29, "West", 0), (30, "West", 1)], [(1, "East", 3), (29, "East", 0), (30, "East", 7)]]
     assert files[0] == files[1] != []
     assert_same_rows(workspace.station_days.read(), station_daily_demand(with_live_snapshots(workspace, history)))
+
+
+def test_a_new_day_of_snapshots_leaves_all_stored_files_alone(workspace, replay):
+    def start(stream):
+        return demand.start_demand_stream(workspace, stream)
+
+    history = [snapshot(day("2025-01-01") + timedelta(index), 5) for index in range(62)]
+    batches = replay("station_snapshots", [history, [snapshot("2025-03-04", 5)]], start, "station_days")
+    before, after = (set(workspace.station_days.read().inputFiles()) for _ in batches)
+    assert before < after
+    assert workspace.station_days.partitions() == ["2025-01", "2025-02", *(f"2025-03-0{n}" for n in range(1, 5))]
