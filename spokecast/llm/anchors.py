@@ -21,6 +21,7 @@ ROUTES_SCHEMA = "chunk long, anchors array<long>, routes array<long>"
 BY_WINDOW = -1
 
 _REGION_BITS = 14
+# Up to how many occurrences an anchor is rare, and up to how many it is merely frequent.
 _FEW, _MANY = 48, 2**14
 _WINDOWS_PER_STEP = 2**15
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -66,7 +67,8 @@ def census_of_chunk(chunk: int, runs: Runs, length: int) -> pa.Table:
     """
     order = np.argsort(runs.keys)
     firsts = np.flatnonzero(run_starts(runs.keys[order]))
-    anchors, first, last = runs.keys[order[firsts]], np.minimum.reduceat(order, firsts), np.maximum.reduceat(order, firsts)
+    anchors = runs.keys[order[firsts]]
+    first, last = np.minimum.reduceat(order, firsts), np.maximum.reduceat(order, firsts)
     counts = np.minimum(np.add.reduceat(1 + runs.windows[order] // length, firsts), _MANY + 1)
     counts = np.where(runs.documents[first] == runs.documents[last], counts, -counts)
     rows = np.flatnonzero(run_starts(anchors >> 32))

@@ -102,8 +102,9 @@ def encode_documents(
     """Encode ``text`` without special tokens: ``doc_id``, the ``carry`` columns and ``token_ids``.
 
     Every row gives one row, repeated ones and those with a null id too. A null or empty text has
-    no tokens. Texts of any length are encoded whole. With ``decode`` the result also has the ``text``
-    that ``decode_documents`` would add, without a second Python worker per task.
+    no tokens. Texts of any length are encoded whole, other columns are ignored, and an empty table
+    gives no rows. With ``decode`` the result also has the ``text`` that ``decode_documents`` would add,
+    without a second Python worker per task.
     """
     ship_library(docs.sparkSession)
     rows = docs.select(as_long("doc_id"), *carry, whole_text())

@@ -23,6 +23,7 @@ from spokecast.session import ship_library, stored
 
 _QUERIES_PER_STEP = 256
 _GROUP = ["label", "dimensions"]
+_FOUND = "node long, links long, root long, recall double"
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,7 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search()) -> Da
     A vector links with nothing if its label is null, or if it is null, empty, zero, or has a null or
     non-finite component. Vectors of different lengths never link. Equal vectors are indexed once and
     link with each other. A repeated row counts as another vector; rows without an id are left out.
+    Other columns are ignored, and an empty table gives no rows.
 
     Args:
         embeddings: ``vec_id``, ``embedding`` and ``label``.
@@ -175,7 +177,7 @@ def _search_all_shards(distinct: DataFrame, search: Search) -> DataFrame:
         F.col("packed").alias("queries"),
     )
     meetings = as_index.join(as_queries.hint("merge"), [*_GROUP, "indexed", "asking"]).select("index", "queries")
-    return meetings.mapInArrow(partial(_search_shards, search=search), "node long, links long, root long, recall double")
+    return meetings.mapInArrow(partial(_search_shards, search=search), _FOUND)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -92,7 +92,8 @@ def exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
     """Group the documents whose ``text`` is identical after lower-casing A to Z.
 
     A null text counts as empty, and empty texts are copies of each other. A repeated row counts as
-    often as it occurs and gives as many rows. Rows without a ``doc_id`` are left out.
+    often as it occurs and gives as many rows. Rows without a ``doc_id`` are left out. Other columns
+    are ignored, and an empty table gives no rows.
 
     Copies are merged before the shuffle and their ids travel apart from the text, so a group of any
     size reaches its bucket as one record per task.

@@ -16,17 +16,27 @@ from typing import NamedTuple
 from xxhash import xxh3_64_intdigest
 
 # Elements of HTML by how they take part in a page's text.
-_CONTAINERS = frozenset("article aside center details dialog div fieldset footer form header main nav section td".split())
+_CONTAINERS = frozenset(
+    "article aside center details dialog div fieldset footer form header main nav section td".split()
+)
 _PARAGRAPHS = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup legend li menu ol p pre "
     "summary table tbody tfoot th thead tr ul".split()
 )
 _BREAKS = frozenset({"br", "hr"})
 _WITHOUT_CONTENT = frozenset("area base body col embed head html img input link meta param source track wbr".split())
-_FURNITURE = frozenset("aside audio button canvas dialog footer form header label menu nav object select svg video".split())
+_FURNITURE = frozenset(
+    "aside audio button canvas dialog footer form header label menu nav object select svg video".split()
+)
 # Open elements that the start of another one ends.
-_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_ENDED_BY["tr"] = {"td", "th", "tr"}
+_ENDED_BY = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 # Words in a class, id or role by which sites mark what surrounds an article.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
@@ -147,8 +157,10 @@ class _Reader:
         path = xxh3_64_intdigest(signature, around.path) >> 1 if is_block else around.path
         self._open.append(_Element(name, path, is_block, furniture or around.muted and not self._stands_out(name)))
         self._open_names[name] += 1
-        if is_block:
-            self._add(path, Kind.ARTICLE if name == "article" else Kind.CONTAINER if name in _CONTAINERS else Kind.PARAGRAPH)
+        if name == "article":
+            self._add(path, Kind.ARTICLE)
+        elif is_block:
+            self._add(path, Kind.CONTAINER if name in _CONTAINERS else Kind.PARAGRAPH)
 
     def end(self, name: str) -> None:
         if not self._open_names[name]:

@@ -81,7 +81,8 @@ def identify_languages(
 
     The score falls from 1, for equal profiles, to 0 when they share nothing. Of equally distant
     languages the first by name wins. A null text, one without a letter, and every text when no
-    language was learnt is ``und`` with score 0. Repeated rows and null ids are kept. Nothing is shuffled.
+    language was learnt is ``und`` with score 0. Repeated rows and null ids are kept, other columns are
+    ignored, and an empty table gives no rows. Nothing is shuffled.
     """
     ship_library(docs.sparkSession)
 

@@ -73,9 +73,10 @@ def domain_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFram
     """Per ``doc_id``: ``n_tokens`` (words between white space) and ``posteriors``, a map by domain.
 
     Words are far from independent, so the evidence of n words is divided by the root of n; otherwise
-    nearly every posterior would be 0 or 1. A text that is null or has no known word gets the priors.
-    Rows that share an id, null included, are one document. A text's words are summed in the task
-    that read it, so one narrow row per document is shuffled.
+    nearly every posterior would be 0 or 1. A text that is null or has no word gets the priors.
+    Rows that share an id, null included, are one document. Other columns are ignored, and an empty
+    table gives no rows. A text of any length is summed in the task that read it, so one narrow row per
+    document is shuffled.
     """
     columns = _positions(classifier.domains)
     words = _word_buckets(docs, ["doc_id"], classifier.buckets)

@@ -91,7 +91,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
     A null or empty ``html`` gives an empty text. Pages without a readable ``url`` count as one host.
     A page that its host's template does not describe, such as a host's only page, is judged by its own
     markup, and so is one whose every text would be template because the host only has copies of it.
-    Of slots with equally much prose the first wins. Repeated rows and null ids are kept.
+    Of slots with equally much prose the first wins. Repeated rows and null ids are kept, other columns
+    are ignored, and an empty table gives no rows. No page is too long.
 
     Args:
         pages: ``page_id``, ``url`` and the whole ``html``.
@@ -232,6 +233,10 @@ def _members(host: dict) -> dict[int, Member]:
     return {entry.pop("token"): Member(**entry) for entry in host["members"] or ()}
 
 
+def _without(members: dict[int, Member], classes: set[int]) -> dict[int, Member]:
+    return {token: own for token, own in members.items() if own.leader not in classes} if classes else members
+
+
 def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per host: on how many pages each class is valid, and how much prose each slot holds."""
     for batch in batches:
@@ -242,8 +247,7 @@ def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for page in own_pages:
                 broken = broken_classes(page["tokens"], members)
                 found = {(leader, _VALIDITY): leader not in broken for leader in leaders.intersection(page["tokens"])}
-                valid = {token: own for token, own in members.items() if own.leader not in broken} if broken else members
-                regions, _ = _fill_slots(page, valid)
+                regions, _ = _fill_slots(page, _without(members, broken))
                 for key, amount in (found | _prose_by_slot([own for own in regions if own.templated])).items():
                     pages[host["host"], *key] += 1
                     amounts[host["host"], *key] += amount
@@ -256,11 +260,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for host, pages in _pages_by_host(batch, ["members", "findings"]):
             means = {(own["token"], own["ordinal"]): own["mean"] for own in host["findings"] or ()}
-            template = {
-                token: member
-                for token, member in _members(host).items()
-                if means[member.leader, _VALIDITY] >= MIN_VALID_SHARE
-            }
+            invalid = {key[0] for key, mean in means.items() if key[1] == _VALIDITY and mean < MIN_VALID_SHARE}
+            template = _without(_members(host), invalid)
             rows = [{**page, "text": _main_text(page, template, means)} for page in pages]
             yield pa.RecordBatch.from_pylist(rows, schema)
 

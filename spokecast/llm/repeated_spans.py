@@ -58,7 +58,8 @@ def remove_repeated_spans(
 
     Matches never cross documents and are judged on the input. Repeats within one document stay, and
     so do those between rows with the same id. A null text is empty, and a null id comes after all
-    others. The result is exact and depends on neither of the two sizes.
+    others. Other columns are ignored, and an empty table gives no rows. The result is exact for texts
+    of any length, and depends on neither of the two sizes.
 
     Args:
         docs: ``doc_id`` and ``text``, which is taken as UTF-8 bytes.
@@ -173,7 +174,8 @@ def _repeats_in_block(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
     starts, ends = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
     piece = np.searchsorted(bounds, starts, "right") - 1
     shift = pieces["start"].to_numpy()[piece] - bounds[piece]
-    return pa.record_batch({"chunk": pieces["chunk"].take(piece), "start": starts + shift, "end": ends + shift + length - 1})
+    spans = {"start": starts + shift, "end": ends + shift + length - 1}
+    return pa.record_batch({"chunk": pieces["chunk"].take(piece), **spans})
 
 
 def _cut_repeats(docs: pa.Table, repeats: pa.Table) -> pa.Table:

@@ -66,7 +66,8 @@ def simhash_duplicates(
 
     Null texts and texts without words have the fingerprint 0, which links like any other. A repeated
     row gives as many rows; rows without a ``doc_id`` are left out. Equal fingerprints are merged
-    before the search, so copies cost nothing there.
+    before the search, so copies cost nothing there. Texts of any length are read whole, other columns
+    are ignored, and an empty table gives no rows.
 
     Returns:
         Per document ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id of its group.

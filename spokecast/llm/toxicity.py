@@ -114,7 +114,8 @@ def fit_severity_model(examples: DataFrame, max_words: int = MAX_WORDS, penalty:
 def score_toxicity(docs: DataFrame, model: SeverityModel, reject_from: float = REJECT_FROM) -> DataFrame:
     """Grade the whole ``text`` of every row, repeated rows and null ids included. Nothing is shuffled.
 
-    Null and empty texts are graded as texts without any known word.
+    Null and empty texts are graded as texts without any known word. Other columns are ignored, and an
+    empty table gives no rows.
 
     Returns:
         ``doc_id``, ``expected_severity``, the likeliest ``grade`` (the lowest of equally likely

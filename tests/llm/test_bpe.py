@@ -80,7 +80,8 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
 
 
 def test_missing_and_unknown_ids_decode_to_replacement_characters(spark):
-    encoded = table(spark, [(None, "old"), ([], "old"), ([64, None, 10**6, -1], "old")], "token_ids array<int>, text string")
+    rows = [(None, "old"), ([], "old"), ([64, None, 10**6, -1], "old")]
+    encoded = table(spark, rows, "token_ids array<int>, text string")
     assert [row.text for row in bpe.decode_documents(encoded, VOCABULARY).collect()] == ["", "", "a���"]
 
 

@@ -47,7 +47,8 @@ def test_clusters_chains_and_copies_match_brute_force(spark, shard_rows):
     lone = unit(random.normal(size=(400, 16)))
     chain = np.pad([[np.cos(step * 0.15), np.sin(step * 0.15)] for step in range(20)], ((0, 0), (0, 14)))
     crowd = lone[0] + random.normal(scale=0.02, size=(250, 16))
-    vectors = np.vstack([chain, crowd, lone, lone[:60] + random.normal(scale=0.05, size=(60, 16)), lone[[5] * 30], 3 * lone[:9]])
+    borderline = lone[:60] + random.normal(scale=0.05, size=(60, 16))
+    vectors = np.vstack([chain, crowd, lone, borderline, lone[[5] * 30], 3 * lone[:9]])
     labels = np.where(np.arange(len(vectors)) < 270, 0, random.integers(2, size=len(vectors)))
     linked = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels)
     smallest = components(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())

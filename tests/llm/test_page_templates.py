@@ -15,7 +15,8 @@ LAYOUTS = {
         <section id="comments">{comments}</section><form><label>Name</label></form></main>
         <aside>{noise}</aside><footer>{noise}</footer>""",
     "meaningless-names": """<div class="w"><div class="a"><a>Home</a> <a>{noise}</a></div><div class="b">{noise}</div>
-        <div class="c"><h1>{title}</h1>{body}<p class="z">Tell all your friends.</p><div class="d">{comments}</div></div>
+        <div class="c"><h1>{title}</h1>{body}<p class="z">Tell all your friends.</p>
+        <div class="d">{comments}</div></div>
         <div class="e">Made with care. {noise}</div></div>""",
     "no-names": "<div>{noise}</div><div><h1>{title}</h1></div><div>{body}</div><div>{noise}</div>",
     "tables": "<table><tr><td><a>Home</a><br>{noise}<td><h1>{title}</h1>{body}<tr><td>{noise}</table>",
@@ -72,7 +73,7 @@ def test_a_class_must_keep_its_order_and_nest_in_more_frequent_ones(tokens, brok
 @pytest.mark.parametrize("broadcast_entries", [10**6, 0], ids=["broadcast", "joined"])
 def test_every_host_s_template_is_removed(spark, monkeypatch, broadcast_entries):
     monkeypatch.setattr(page_templates, "_BROADCAST_ENTRIES", broadcast_entries)
-    pages = [(f"https://{layout}.example/{number}", *page(layout, number)) for layout in LAYOUTS for number in range(20)]
+    pages = [(f"https://{layout}.example/{n}", *page(layout, n)) for layout in LAYOUTS for n in range(20)]
     assert extracted(spark, [row[:2] for row in pages]) == [row[2] for row in pages]
 
 

@@ -22,7 +22,9 @@ def close_pairs(values, distance):
     return {(a, b) for a, b in combinations(sorted(values), 2) if (values[a] ^ values[b]).bit_count() <= distance}
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS, "Two WORDS", "a b c d", "É\x0bé\x0cb", prose(1, 33_000)], ids=lambda _: "")
+@pytest.mark.parametrize(
+    "text", [*ODD_TEXTS, "Two WORDS", "a b c d", "É\x0bé\x0cb", prose(1, 33_000)], ids=lambda _: "text"
+)
 def test_a_bit_is_set_if_more_than_half_the_shingles_have_it(text):
     assert simhash.fingerprint((text or "").encode()) % 2**64 == plain_fingerprint(text)
 
@@ -31,8 +33,8 @@ def test_a_bit_is_set_if_more_than_half_the_shingles_have_it(text):
 def test_every_close_pair_is_found_however_crowded_the_cells(spark, distance, cell_size):
     draw = random.Random(distance)
     centres = [0, 2**64 - 1, *[draw.getrandbits(64)] * 4]
-    spread = {draw.choice(centres) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 4))) for _ in range(600)}
-    values = dict(enumerate(spread))
+    flips = [sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 4))) for _ in range(600)]
+    values = dict(enumerate({draw.choice(centres) ^ flip for flip in flips}))
     signed = [(node, value - (value >> 63 << 64)) for node, value in values.items()]
     found = simhash.hamming_neighbours(table(spark, signed, "node long, fingerprint long"), distance, cell_size)
     pairs = {tuple(sorted((node, other))) for node, neighbours in found.collect() for other in neighbours}
@@ -47,7 +49,8 @@ def test_components_span_tasks_along_paths_and_through_hubs(spark):
     session.conf.set("spark.sql.shuffle.partitions", "3")
     adjacency = table(session, [(a, [b]) for a, b in links], "node long, neighbours array<long>").repartition(3)
     expected = components({node for link in links for node in link}, links)
-    assert sorted(connected_components(adjacency).collect()) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    found = sorted(connected_components(adjacency).collect())
+    assert found == sorted((node, smallest) for node, smallest in expected.items() if node != smallest)
 
 
 def test_wordless_texts_are_one_group_and_repeated_rows_survive_once(spark):

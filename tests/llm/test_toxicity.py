@@ -41,7 +41,8 @@ def test_odd_texts_are_harmless_and_length_hides_no_insult(spark, model):
 
 def test_repeated_rows_null_ids_and_empty_tables(spark, model):
     docs = table(spark, [(1, "mopface"), (1, "mopface"), (None, "fine")], DOCUMENTS)
-    assert toxicity.score_toxicity(docs, model).select("doc_id", "toxic").collect() == [(1, True), (1, True), (None, False)]
+    scored = toxicity.score_toxicity(docs, model).select("doc_id", "toxic")
+    assert scored.collect() == [(1, True), (1, True), (None, False)]
     assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
 
 
@@ -51,15 +52,16 @@ def test_without_examples_nothing_is_toxic(spark):
 
 
 def test_the_sample_is_bounded_and_takes_a_document_s_highest_grade(spark):
-    labels = [(number, grade) for number in range(100) for grade in (0, 2, None)]
-    examples = toxicity.labelled_examples(documents(spark, ["a"] * 20), table(spark, labels, "doc_id long, grade int"), 5)
+    labels = table(spark, [(n, grade) for n in range(100) for grade in (0, 2, None)], "doc_id long, grade int")
+    examples = toxicity.labelled_examples(documents(spark, ["a"] * 20), labels, 5)
     assert examples.collect() == [("a", 2.0)] * 5
 
 
 def test_held_out_labels_of_the_sample_corpus_are_met(spark, medium_dir):
     docs, labels = (queries.read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels"))
     learnt_from = labels.where("doc_id % 4 > 0").selectExpr("doc_id", "toxic AS grade")
-    scored = by_id(toxicity.score_toxicity(docs, toxicity.fit_severity_model(toxicity.labelled_examples(docs, learnt_from))))
+    model = toxicity.fit_severity_model(toxicity.labelled_examples(docs, learnt_from))
+    scored = by_id(toxicity.score_toxicity(docs, model))
     held_out = labels.where("doc_id % 4 = 0").collect()
     assert np.mean([scored[row.doc_id].toxic for row in held_out if row.toxic]) > 0.5
     assert np.mean([scored[row.doc_id].toxic for row in held_out if not row.toxic]) < 0.03
