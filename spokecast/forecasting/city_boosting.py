@@ -70,7 +70,8 @@ def boost_cities(binned: DataFrame, boosting: Boosting, tasks: int) -> DataFrame
     runs = spark.read.schema("city_id bigint, first int, trees binary").parquet(folder)
     grown = runs.groupBy("city_id").agg(F.expr("listagg(trees) WITHIN GROUP (ORDER BY first) AS trees"))
     kept = F.substring("trees", 1, F.col("size") * _blank_tree(boosting.depth).nbytes).alias("trees")
-    return progress.join(grown, "city_id").select("city_id", "size", "error", kept, F.lit(boosting.depth).alias("depth"))
+    depth = F.lit(boosting.depth).alias("depth")
+    return progress.join(grown, "city_id").select("city_id", "size", "error", kept, depth)
 
 
 def predict_bins(bins: np.ndarray, trees: bytes, depth: int) -> np.ndarray:
@@ -102,7 +103,7 @@ def _with_trees(blocks: DataFrame, trees: DataFrame, tasks: int) -> DataFrame:
 def _track_best(progress: DataFrame, updated: DataFrame, first: int, patience: int) -> DataFrame:
     """Move each city's best ``size`` and ``error`` along a run of trees, for as long as it is patient."""
     per_tree = updated.select("city_id", F.posexplode("errors")).groupBy("city_id", "pos")
-    points = per_tree.agg(F.struct((F.col("pos") + first + 1).alias("size"), F.sum("col").alias("error")).alias("point"))
+    points = per_tree.agg(F.expr(f"struct(pos + {first + 1} AS size, sum(col) AS error) AS point"))
     curves = points.groupBy("city_id").agg(F.sort_array(F.collect_list("point")).alias("curve"))
     best = f"""aggregate(nvl(curve, array()), struct(size, error), (best, point) ->
         IF(unjudged OR point.error < best.error AND point.size - best.size <= {patience}, point, best))"""
@@ -133,7 +134,9 @@ def _pack(block: pa.Table) -> pa.Table:
     return block.select(BLOCK).slice(0, 1).append_column("rows", [[rows.tobytes()]])
 
 
-def _sum_blocks(boosting: Boosting, number: int, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_blocks(
+    boosting: Boosting, number: int, level: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Per block, the count and residual sum of the drawn rows in each cell of a node, an input and a bin."""
     draws = np.random.default_rng([boosting.seed, number])
     inputs = draws.permutation(len(MODEL_INPUTS))[: max(round(boosting.feature_fraction * len(MODEL_INPUTS)), 1)]
@@ -198,7 +201,8 @@ def _split_level(
     tree["value"][children] = tree["value"][children // 2]
 
     gains = left[0] * right[0] / whole[0] ** 2 * (UNIT * (left_mean - right_mean)) ** 2
-    allowed = np.flatnonzero((np.minimum(left[0], right[0]) >= boosting.min_child_samples) & (gains > boosting.min_gain))
+    large_enough = np.minimum(left[0], right[0]) >= boosting.min_child_samples
+    allowed = np.flatnonzero(large_enough & (gains > boosting.min_gain))
     highest = np.zeros(len(tree))
     np.maximum.at(highest, nodes[allowed], gains[allowed])
     winners = allowed[gains[allowed] == highest[nodes[allowed]]]

@@ -105,7 +105,8 @@ class CityModels:
         entry = self._journal.latest()
         if entry is None:
             raise FileNotFoundError(f"No models are saved in {self._path}.")
-        tables = [self._spark.read.parquet(f"{self._path}/{entry['folder']}/{name}") for name in ("models", "districts")]
+        folder = f"{self._path}/{entry['folder']}"
+        tables = [self._spark.read.parquet(f"{folder}/{name}") for name in ("models", "districts")]
         if city_id is not None:
             tables = [table.where(F.col("city_id") == city_id) for table in tables]
             if tables[0].isEmpty():

@@ -51,7 +51,8 @@ def test_show_orders_a_table_of_many_files(spark, workspace, capsys):
 
     places = spark.range(1, 41).selectExpr("concat('D', id % 7) AS district", "id AS place")
     workspace.report("district_scorecard").overwrite(places.repartition(6))
-    assert shown("--head", 2, "--tail", 1) == [["head", "1", "D1", "1"], ["head", "2", "D2", "2"], ["tail", "40", "D5", "40"]]
+    worst_first = shown("--head", 2, "--tail", 1)
+    assert worst_first == [["head", "1", "D1", "1"], ["head", "2", "D2", "2"], ["tail", "40", "D5", "40"]]
     by_name = shown("--order", "district:desc", "place", "--head", 1, "--tail", 1)
     assert by_name == [["head", "1", "D6", "6"], ["tail", "40", "D0", "35"]]
     assert len(shown("--tail", 50)) == 80

@@ -163,7 +163,8 @@ def test_feed_demand_follows_late_polls_and_leaves_other_days_files_alone(spark,
     for _ in replay("station_feeds", [first, [late, move, first[0]]], start, "station_days"):
         seen.append(values(workspace.district_demand.read(), "day(date)", "district", "rentals"))
         files.append(workspace.station_days.read(["2026-04-29"]).inputFiles())
-    assert seen == [[(1, "West", 0), (29, "West", 0), (30, "West", 1)], [(1, "East", 3), (29, "East", 0), (30, "East", 7)]]
+    assert seen[0] == [(1, "West", 0), (29, "West", 0), (30, "West", 1)]
+    assert seen[1] == [(1, "East", 3), (29, "East", 0), (30, "East", 7)]
     assert files[0] == files[1] != []
     assert_same_rows(workspace.station_days.read(), station_daily_demand(with_live_snapshots(workspace, history)))
 

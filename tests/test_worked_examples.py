@@ -94,7 +94,9 @@ def test_system_totals_and_the_charts_of_three_days(spark, workspace):
     by_system = [("brimrad", "2025-01-06", 4), *(("quillbike", f"2025-01-0{5 + n}", n) for n in (1, 2, 3))]
     assert values(totals, "tag", "string(date)", "rentals") == by_system
 
-    warmer = [weather_payload(n, "archive", "2025-02-01", f"2025-01-0{4 + n} 23:00", 24, n, city_id=0) for n in (1, 2, 3)]
+    warmer = [
+        weather_payload(n, "archive", "2025-02-01", f"2025-01-0{4 + n} 23:00", 24, n, city_id=0) for n in (1, 2, 3)
+    ]
     run_demand_job(workspace, snapshots, zones(spark), table(spark, "weather_payloads", warmer), with_reports=True)
     points = values(stacked_reports(workspace), "report", "series", "x", "round(y, 9)")
 
