@@ -26,6 +26,8 @@ REJECT_FROM = 0.5
 _WORD = re.compile(r"\w+")
 # The deviances that chance gives one word in a thousand, and one in a million.
 _SIGNIFICANT, _BEYOND_DOUBT = 10.8, 23.9
+# Among many examples even a slight lean is significant; a word must also double the odds.
+_LEAST_LOG_ODDS = 0.7
 _STEPS = 600
 
 
@@ -173,7 +175,8 @@ def _telling_words(featured: DataFrame, per_grade: dict[float, int], limit: int)
         (surprise(harmful, all_harmful) + surprise(harmless, all_harmless)).alias("deviance"),
         (log_odds(harmful, all_harmful) - log_odds(harmless, all_harmless)).alias("log_odds"),
     )
-    return tested.where(F.col("deviance") > _SIGNIFICANT).orderBy(F.desc("deviance"), "word").limit(limit).toArrow()
+    telling = tested.where((F.col("deviance") > _SIGNIFICANT) & (F.col("log_odds") > _LEAST_LOG_ODDS))
+    return telling.orderBy(F.desc("deviance"), "word").limit(limit).toArrow()
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
