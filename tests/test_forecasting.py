@@ -153,8 +153,9 @@ def test_gains_add_up_to_the_training_error_removed(spark, rows, workspace):
     ranked = [name for _, name in values(importance, "place", "feature")]
     assert ranked[:2] == ["district", "temperature_2m"]
     assert ranked[3:] == sorted(set(MODEL_INPUTS) - {"district", "temperature_2m", "rain"})
-    at_the_start = np.mean(values(train, f"pow({TARGET} - roll_14d_mean, 2)"))
-    removed = model.n_train * (at_the_start - error(model.predict(train)) ** 2)
+    # Splits remove variance; the shift of the mean residual needs none.
+    remaining = values(model.predict(train), f"{TARGET} - pred_rel")
+    removed = model.n_train * (np.var(values(train, TARGET)) - np.var(remaining))
     assert values(importance, "sum(gain)", "sum(share)") == [pytest.approx((removed, 1))]
 
 
