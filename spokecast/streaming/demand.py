@@ -49,8 +49,10 @@ def start_demand_stream(
         delivery = Delivery(received.read_written(name), received.read(received.partitions(name)))
         if zones is None:
             refresh_station_days(workspace, delivery)
-        else:
+        elif workspace.district_demand.exists():
             refresh_demand(workspace, delivery, zones)
+        else:
+            rebuild_demand(workspace, received.read(), zones)
         for table in (received, workspace.station_days, workspace.stations, workspace.district_demand):
             table.tidy()
 
