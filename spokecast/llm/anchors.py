@@ -22,7 +22,7 @@ BY_WINDOW = -1
 
 _REGION_BITS = 14
 # Up to how many occurrences an anchor is rare, and up to how many it is merely frequent.
-_FEW, _MANY = 48, 2**14
+_FEW, _MANY = 48, 2**11
 _WINDOWS_PER_STEP = 2**15
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
