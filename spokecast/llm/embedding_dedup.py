@@ -9,7 +9,7 @@ as pairs, only as counts and as the stars of their components.
 import io
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -51,24 +51,34 @@ class Search:
 
 @dataclass(frozen=True)
 class Shard:
-    """Distinct unit vectors in double precision with their ids, numbers of copies and graph."""
+    """Distinct embeddings as they were given, with their ids, numbers of copies and the layers of their graph."""
 
     ids: np.ndarray
     copies: np.ndarray
-    vectors: np.ndarray
-    graph: Graph
+    embeddings: np.ndarray
+    layers: list[np.ndarray]
+
+    @cached_property
+    def vectors(self) -> np.ndarray:
+        """The embeddings at unit length, in double precision."""
+        return _unit(self.embeddings)
+
+    @cached_property
+    def graph(self) -> Graph:
+        """The graph to search."""
+        return Graph(self.vectors.astype(np.float32), self.layers)
 
     def to_bytes(self) -> bytes:
         """The shard as one value of a binary column."""
         packed = io.BytesIO()
-        np.savez(packed, self.ids, self.copies, self.vectors, *self.graph.layers)
+        np.savez(packed, self.ids, self.copies, self.embeddings, *self.layers)
         return packed.getvalue()
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> "Shard":
         """The inverse of ``to_bytes``."""
-        ids, copies, vectors, *layers = np.load(io.BytesIO(packed)).values()
-        return cls(ids, copies, vectors, Graph(vectors.astype(np.float32), layers))
+        ids, copies, embeddings, *layers = np.load(io.BytesIO(packed)).values()
+        return cls(ids, copies, embeddings, layers)
 
 
 def embedding_duplicates(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
@@ -91,10 +101,10 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search()) -> Da
     if not 0 < search.threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     ship_library(embeddings.sparkSession)
-    vector = F.col("embedding").cast("array<double>")
+    vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     usable = F.coalesce(F.col("label").isNotNull() & finite & F.exists(vector, lambda value: value != 0), F.lit(False))
-    rows = embeddings.select(as_long("vec_id"), "label", vector.alias("embedding")).dropna(subset="vec_id")
+    rows = embeddings.select(as_long("vec_id"), "label", vector).dropna(subset="vec_id")
 
     merged = rows.where(usable).groupBy("label", "embedding")
     distinct = stored(merged.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
@@ -170,26 +180,27 @@ def _search_all_shards(distinct: DataFrame, search: Search) -> DataFrame:
         F.explode(F.sequence("shard", F.col("shards") - 1)).alias("asking"),
         F.col("packed").alias("index"),
     )
-    as_queries = graphs.select(
+    as_queries = graphs.where("shard > 0").select(
         *_GROUP,
-        F.explode(F.sequence(F.lit(0), "shard")).alias("indexed"),
+        F.explode(F.sequence(F.lit(0), F.col("shard") - 1)).alias("indexed"),
         F.col("shard").alias("asking"),
         F.col("packed").alias("queries"),
     )
-    meetings = as_index.join(as_queries.hint("merge"), [*_GROUP, "indexed", "asking"]).select("index", "queries")
-    return meetings.mapInArrow(partial(_search_shards, search=search), _FOUND)
+    # A shard that meets itself has no second side.
+    meetings = as_index.join(as_queries.hint("merge"), [*_GROUP, "indexed", "asking"], "left")
+    return meetings.select("index", "queries").mapInArrow(partial(_search_shards, search=search), _FOUND)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def _build_shard(rows: pa.Table, search: Search) -> pa.Table:
     rows = rows.sort_by("order")
-    vectors = _unit(flattened(rows["embedding"])[0].reshape(rows.num_rows, -1))
-    graph = Graph.build(vectors, search.degree, search.build_beam)
-    shard = Shard(rows["node"].to_numpy(), rows["copies"].to_numpy(), vectors, graph)
+    embeddings = flattened(rows["embedding"])[0].reshape(rows.num_rows, -1)
+    graph = Graph.build(_unit(embeddings), search.degree, search.build_beam)
+    shard = Shard(rows["node"].to_numpy(), rows["copies"].to_numpy(), embeddings, graph.layers)
     return rows.select([*_GROUP, "shards", "shard"]).slice(0, 1).append_column("packed", [[shard.to_bytes()]])
 
 
@@ -197,7 +208,7 @@ def _search_shards(batches: Iterator[pa.RecordBatch], search: Search) -> Iterato
     for batch in batches:
         for index, queries in zip(batch["index"], batch["queries"]):
             shard = Shard.from_bytes(index.as_py())
-            yield _meet(shard, shard if index == queries else Shard.from_bytes(queries.as_py()), search)
+            yield _meet(shard, Shard.from_bytes(queries.as_py()) if queries.is_valid else shard, search)
 
 
 def _meet(index: Shard, queries: Shard, search: Search) -> pa.RecordBatch:

@@ -23,7 +23,7 @@ def outcomes(spark, rows, search=Search()):
 @pytest.fixture(scope="module")
 def shard():
     vectors = unit(np.random.default_rng(1).normal(size=(2500, 48)))
-    return Shard(np.arange(2500), np.ones(2500, int), vectors, Graph.build(vectors, degree=12, beam=32))
+    return Shard(np.arange(2500), np.ones(2500, int), vectors, Graph.build(vectors, degree=12, beam=32).layers)
 
 
 def test_a_graph_finds_the_nearest_neighbours(shard):
