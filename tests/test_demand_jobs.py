@@ -161,9 +161,10 @@ def test_the_cycle_resumes_at_the_failed_stage_and_catches_up(spark, medium_dir,
     latest = published.groupBy("date", "stale").agg(F.max("history_until").alias("until"))
     assert values(latest, "day(until)", "day(date)", "stale") == [(28, 29, False), (30, 6, True)]
     delivered = run_sql(demand_sql.DISTRICT_DAILY_DEMAND, medium_dir).to_pandas()
-    actual = delivered[delivered.date == day("2026-04-30")].rentals.sum()
+    modelled = delivered[~delivered.district.isin(DEFAULTS.low_demand_districts)]
+    actual = modelled[modelled.date == day("2026-04-30")].rentals.sum()
     (forecast,) = values(published.where("NOT stale"), "sum(pred_abs)")
-    assert 0.5 * actual < forecast < 1.5 * actual
+    assert forecast == pytest.approx(actual, rel=0.25)
 
 
 def test_the_cycle_takes_in_a_poll_that_lands_after_its_day_has_run(spark, small_dir, workspace):
