@@ -5,11 +5,15 @@ given. A null text is treated as an empty one throughout, a repeated row survive
 once, rows without an id end there, and an empty table passes through every stage.
 """
 
+import argparse
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.llm import bpe, exact_dedup, mixing, queries, simhash, toxicity
-from spokecast.session import stored
+from spokecast.session import build_session, fresh_folder
+from spokecast.sources.store import StoredTable
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +52,42 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is stored in the shared folder and read back."""
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
+def run_stages(spark: SparkSession, sf_dir: str, workspace: str) -> dict[str, DataFrame]:
+    """Apply the stages to the folder's ``documents``, and give each one's result by its name.
+
+    A result is stored as Parquet below ``workspace`` and read back. Stages that have finished there
+    for this data folder are not repeated, so a stopped run resumes; changed data needs a new workspace.
+    """
+    label = hashlib.sha256(sf_dir.rstrip("/").encode()).hexdigest()
+    docs, results = queries.read_corpus_table(spark, sf_dir, "documents"), {}
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+        table = StoredTable(spark, f"{workspace.rstrip('/')}/{name}")
+        if not table.has(label):
+            table.overwrite(stage(spark, docs, sf_dir), label)
+        docs = results[name] = table.read_written(label)
+    return results
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The last stage's result, from a run of all stages in a new workspace in the shared folder."""
+    *_, tokenised = run_stages(spark, sf_dir, fresh_folder(spark, "corpus")).values()
+    return tokenised
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised training mixture.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents and labels")
+    parser.add_argument("--workspace", required=True, help="where the stages are stored; a stopped run resumes here")
+    parser.add_argument("--export", help="a new folder for the tokenised mixture, as plain Parquet")
+    options = parser.parse_args(arguments)
+    results = run_stages(SparkSession.getActiveSession() or build_session(), options.data, options.workspace)
+    for name, kept in results.items():
+        print(f"{name}: {kept.count()} documents")
+    if options.export:
+        *_, tokenised = results.values()
+        tokenised.write.parquet(options.export)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,7 @@
 """Each stage's decisions take effect on what the stage before it kept."""
 
+import pytest
+
 import corpus_pipeline
 from spokecast.llm import queries
 from spokecast.session import stored
@@ -39,3 +41,29 @@ def test_empty_tables_pass_through_all_stages(spark, small_dir, tmp_path):
     for name in ("documents", "labels"):
         queries.read_corpus_table(spark, small_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, small_dir, medium_dir, tmp_path, monkeypatch, capsys):
+    started = []
+
+    def keeping(name, condition):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    def run(data, last_condition, *options):
+        stages = [keeping("few", "doc_id IN (1, 2, 3)"), keeping("last", last_condition)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        corpus_pipeline.main(["--data", data, "--workspace", str(tmp_path / "stages"), *options])
+
+    with pytest.raises(Exception, match="stopped halfway"):
+        run(small_dir, "assert_true(doc_id != 3, 'stopped halfway') IS NULL")
+    run(small_dir, "doc_id > 1", "--export", str(tmp_path / "mixture"))
+    assert started == ["few", "last", "last"]
+    assert capsys.readouterr().out.splitlines()[-2:] == ["few: 3 documents", "last: 2 documents"]
+    assert sorted(by_id(spark.read.parquet(str(tmp_path / "mixture")))) == [2, 3]
+
+    run(medium_dir, "true")
+    assert started[3:] == ["few", "last"]
