@@ -8,18 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from spokecast.schemas import INPUT_TABLES
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL with the folder's input tables as views."""
+    """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                # Parquet statistics leave NaN out, and DuckDB would conclude that there is none.
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', can_have_nan = true)")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            # Parquet statistics leave NaN out, and DuckDB would conclude that there is none.
+            connection.execute(f"""CREATE VIEW "{path.stem}" AS FROM read_parquet('{files}', can_have_nan = true)""")
         return connection.sql(sql).to_arrow_table()
 
 
