@@ -1,11 +1,15 @@
 """Toxicity grades by cumulative-link ordinal regression (McCullagh, 1980).
 
-A text's score is the sum of the weights of the distinct words in it. All grades share that score,
-and differ by ordered thresholds: ``P(grade > k) = sigmoid(score - threshold[k])``. Words count once
-and are not divided by the length, so abuse is not diluted by a long text around it.
+A text's score is the sum of the weights of its terms. All grades share that score, and differ by
+ordered thresholds: ``P(grade > k) = sigmoid(score - threshold[k])``.
+
+Terms are words and stems. A word counts once, whatever the length, so a known insult is not diluted
+by a long text around it. A stem counts where a noticeable share of the words begin with it, which
+catches forms that no example had, and leaves alone a long text that has one of them by chance.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,13 +24,16 @@ from spokecast.llm.runtime import as_lists, flattened, slices, whole_text
 from spokecast.session import ship_library, stored
 
 MAX_EXAMPLES = 40_000
-MAX_WORDS = 20_000
+MAX_TERMS = 20_000
 REJECT_FROM = 0.5
 
 _WORD = re.compile(r"\w+")
-# The deviances that chance gives one word in a thousand, and one in a million.
+_SHORTEST_STEM, _LONGEST_STEM = 3, 7
+# A stem is a term of a text if two of its distinct words, and one in this many, begin with it.
+_WORDS_PER_STEM = 100
+# The deviances that chance gives one term in a thousand, and one in a million.
 _SIGNIFICANT, _BEYOND_DOUBT = 10.8, 23.9
-# Among many examples even a slight lean is significant; a word must also double the odds.
+# Among many examples even a slight lean is significant; a term must also double the odds.
 _LEAST_LOG_ODDS = 0.7
 _STEPS = 600
 
@@ -38,7 +45,7 @@ class SeverityModel:
     Attributes:
         grades: The severity grades, ascending.
         thresholds: The scores, ascending, at which each grade but the first is as likely reached as not.
-        weights: What each word adds to the score.
+        weights: What each term adds to the score. Stems end in a hyphen.
     """
 
     grades: tuple[float, ...]
@@ -48,14 +55,22 @@ class SeverityModel:
     def probabilities(self, texts: list[str]) -> np.ndarray:
         """The probability of every grade for each text."""
         known = set(self.weights)
-        scores = np.array([sum(self.weights[word] for word in sorted(known & words_of(text))) for text in texts])
+        openings = {term[:_SHORTEST_STEM] for term in known if term.endswith("-")}
+        found = (sorted(known & terms_of(text, openings)) for text in texts)
+        scores = np.array([sum(self.weights[term] for term in terms) for terms in found])
         above = _sigmoid(scores[:, None] - np.array([-np.inf, *self.thresholds, np.inf]))
         return above[:, :-1] - above[:, 1:]
 
 
-def words_of(text: str) -> set[str]:
-    """A text's features: its distinct words, whatever their case."""
-    return set(_WORD.findall(text.casefold()))
+def terms_of(text: str, openings: set[str] | None = None) -> set[str]:
+    """A text's distinct words, whatever their case, and its frequent stems: all, or those with these ``openings``."""
+    words = set(_WORD.findall(text.casefold()))
+    wanted = words if openings is None else [word for word in words if word[:_SHORTEST_STEM] in openings]
+    sizes = range(_SHORTEST_STEM, _LONGEST_STEM + 1)
+    stems = Counter([word[:size] for size in sizes for word in wanted if len(word) > size])
+    least = max(2, len(words) / _WORDS_PER_STEM)
+    words.update([f"{stem}-" for stem, forms in stems.items() if forms >= least])
+    return words
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
@@ -70,31 +85,31 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MA
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "grade")
 
 
-def fit_severity_model(examples: DataFrame, max_words: int = MAX_WORDS, penalty: float = 0.5) -> SeverityModel:
+def fit_severity_model(examples: DataFrame, max_terms: int = MAX_TERMS, penalty: float = 0.5) -> SeverityModel:
     """Fit the model to a bounded table of ``text`` and ``grade``, such as ``labelled_examples`` gives.
 
-    Spark counts all words and picks at most ``max_words`` that go with the higher grades. Only the
+    Spark counts all terms and picks at most ``max_terms`` that go with the higher grades. Only the
     sparse matrix of these is collected. Without examples, or with one grade only, all texts get the
     same grade.
 
     Args:
         examples: The labelled texts. A null text is empty; rows without a grade are ignored.
-        max_words: The most words that may have a weight.
+        max_terms: The most terms that may have a weight.
         penalty: The log-likelihood that a unit of weight must gain, which keeps most weights at zero.
     """
     ship_library(examples.sparkSession)
     rows = examples.select(whole_text(), F.col("grade").cast("double")).dropna()
-    featured = stored(rows.mapInArrow(_with_words, "grade double, words array<string>"), "toxicity-examples")
+    featured = stored(rows.mapInArrow(_with_terms, "grade double, terms array<string>"), "toxicity-examples")
     per_grade = dict(sorted(featured.groupBy("grade").count().collect()))
     if len(per_grade) < 2:
         return SeverityModel(tuple(per_grade) or (0.0,), (), {})
-    telling = _telling_words(featured, per_grade, max_words)
-    vocabulary = telling["word"].combine_chunks()
+    telling = _telling_terms(featured, per_grade, max_terms)
+    vocabulary = telling["term"].combine_chunks()
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = pc.index_in(pc.list_flatten(batch["words"]), vocabulary)
-            owners = pc.list_parent_indices(batch["words"]).filter(columns.is_valid()).to_numpy()
+            columns = pc.index_in(pc.list_flatten(batch["terms"]), vocabulary)
+            owners = pc.list_parent_indices(batch["terms"]).filter(columns.is_valid()).to_numpy()
             bounds = np.searchsorted(owners, np.arange(batch.num_rows + 1))
             yield pa.record_batch({"grade": batch["grade"], "columns": as_lists(columns.drop_null(), bounds)})
 
@@ -104,7 +119,7 @@ def fit_severity_model(examples: DataFrame, max_words: int = MAX_WORDS, penalty:
     levels = np.searchsorted(list(per_grade), matrix["grade"].to_numpy())
     fit = partial(_maximise_likelihood, *flattened(matrix["columns"]), levels, matrix["count"].to_numpy())
 
-    # Insults come in company, so the penalty leaves each too light to count alone. Words that it keeps
+    # Insults come in company, so the penalty leaves each too light to count alone. Terms that it keeps
     # and that are beyond doubt are therefore fitted again without it, starting from their own odds.
     weights, _ = fit(np.zeros(len(vocabulary)), penalty)
     certain = (weights > 0) & (telling["deviance"].to_numpy() > _BEYOND_DOUBT)
@@ -116,7 +131,7 @@ def fit_severity_model(examples: DataFrame, max_words: int = MAX_WORDS, penalty:
 def score_toxicity(docs: DataFrame, model: SeverityModel, reject_from: float = REJECT_FROM) -> DataFrame:
     """Grade the whole ``text`` of every row, repeated rows and null ids included. Nothing is shuffled.
 
-    Null and empty texts are graded as texts without any known word. Other columns are ignored, and an
+    Null and empty texts are graded as texts without any known term. Other columns are ignored, and an
     empty table gives no rows.
 
     Returns:
@@ -150,18 +165,18 @@ def _severity(model: SeverityModel) -> Column:
     return severity(whole_text())
 
 
-def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        words = pa.array([list(words_of(text)) for text in batch["text"].to_pylist()], pa.list_(pa.string()))
-        yield pa.record_batch([batch["grade"], words], ["grade", "words"])
+        terms = pa.array([list(terms_of(text)) for text in batch["text"].to_pylist()], pa.list_(pa.string()))
+        yield pa.record_batch([batch["grade"], terms], ["grade", "terms"])
 
 
-def _telling_words(featured: DataFrame, per_grade: dict[float, int], limit: int) -> pa.Table:
-    """The words most significantly common above the lowest grade, with ``deviance`` and ``log_odds`` ratio."""
+def _telling_terms(featured: DataFrame, per_grade: dict[float, int], limit: int) -> pa.Table:
+    """The terms most significantly common above the lowest grade, with ``deviance`` and ``log_odds`` ratio."""
     lowest, examples = min(per_grade), sum(per_grade.values())
     all_harmless, all_harmful = per_grade[lowest], examples - per_grade[lowest]
-    per_word = featured.select("grade", F.explode("words").alias("word")).groupBy("word")
-    counts = per_word.agg(F.count("*").alias("texts"), F.count_if(F.col("grade") > lowest).alias("harmful"))
+    per_term = featured.select("grade", F.explode("terms").alias("term")).groupBy("term")
+    counts = per_term.agg(F.count("*").alias("texts"), F.count_if(F.col("grade") > lowest).alias("harmful"))
     texts, harmful, harmless = F.col("texts"), F.col("harmful"), F.col("texts") - F.col("harmful")
 
     def surprise(seen: Column, among: int) -> Column:
@@ -171,12 +186,12 @@ def _telling_words(featured: DataFrame, per_grade: dict[float, int], limit: int)
         return F.log((seen + 0.5) / (among - seen + 0.5))
 
     tested = counts.where(harmful / texts > all_harmful / examples).select(
-        "word",
+        "term",
         (surprise(harmful, all_harmful) + surprise(harmless, all_harmless)).alias("deviance"),
         (log_odds(harmful, all_harmful) - log_odds(harmless, all_harmless)).alias("log_odds"),
     )
     telling = tested.where((F.col("deviance") > _SIGNIFICANT) & (F.col("log_odds") > _LEAST_LOG_ODDS))
-    return telling.orderBy(F.desc("deviance"), "word").limit(limit).toArrow()
+    return telling.orderBy(F.desc("deviance"), "term").limit(limit).toArrow()
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -194,7 +209,7 @@ def _maximise_likelihood(
     """Nonnegative weights and ordered thresholds of the highest penalised likelihood.
 
     This is accelerated projected gradient ascent. Each parameter steps by the inverse of a bound on
-    its curvature, so rare words learn as fast as common ones.
+    its curvature, so rare terms learn as fast as common ones.
     """
     rows, top, width = np.repeat(np.arange(len(levels)), lengths), levels.max(), len(start)
     per_level = np.bincount(levels, repeats)

@@ -39,6 +39,25 @@ def test_odd_texts_are_harmless_and_length_hides_no_insult(spark, model):
     assert sorted(by_id(kept)) == list(range(len(ODD_TEXTS)))
 
 
+def test_a_stem_is_a_term_only_where_enough_words_share_it():
+    assert toxicity.terms_of("Mopface, MOPPED mop!") == {"mopface", "mopped", "mop", "mop-"}
+    assert toxicity.terms_of("mopface mopface") == {"mopface"}
+    filler = [str(number) for number in range(199)]
+    assert "mop-" in toxicity.terms_of(" ".join(["mopface", "mopped", *filler[1:]]))
+    assert "mop-" not in toxicity.terms_of(" ".join(["mopface", "mopped", *filler]))
+    assert {"mop-", "dul-"} & toxicity.terms_of("mopface mopped dullwit dullard", {"dul"}) == {"dul-"}
+
+
+def test_forms_of_an_insult_that_no_example_had_are_caught(spark):
+    def text(number, forms):
+        return " ".join([prose(number, 40, "abcd"), *(f"sludge{number}x{form}" for form in range(forms))])
+
+    rows = [(text(number, 3 * (number % 5 == 0)), int(number % 5 == 0)) for number in range(300)]
+    model = toxicity.fit_severity_model(table(spark, rows, "text string, grade int"))
+    unseen = documents(spark, [text(1000, 0), text(1001, 1), text(1002, 2), text(1003, 5)])
+    assert sorted(by_id(toxicity.drop_toxic(unseen, model))) == [0, 1]
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark, model):
     docs = table(spark, [(1, "mopface"), (1, "mopface"), (None, "fine")], DOCUMENTS)
     scored = toxicity.score_toxicity(docs, model).select("doc_id", "toxic")
