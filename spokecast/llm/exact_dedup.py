@@ -137,8 +137,18 @@ def exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
 
 
 def drop_exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
-    """One row of ``docs`` per distinct text: the one with the largest id, and once if it is repeated."""
-    return keep_once(docs, exact_duplicates(docs, table_bytes).where("kept"))
+    """One row of ``docs`` per distinct text: the one with the largest id, and once if it is repeated.
+
+    Rows that share an id are judged each by its own text.
+    """
+
+    @F.arrow_udf("string")
+    def digest(texts: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(text.as_py().lower()).hexdigest() for text in texts], pa.string())
+
+    kept = exact_duplicates(docs, table_bytes).where("kept").select("doc_id", "text_sha256")
+    # Spark would compute a nullable join key twice, once only to filter out nulls.
+    return keep_once(docs, kept, F.coalesce(digest(text_bytes()), F.lit("")))
 
 
 def _rows(**columns) -> pa.RecordBatch:

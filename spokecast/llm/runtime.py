@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 2 * 2**20
 
 
-def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is among the chosen, one row per id. Shuffles ``docs`` once."""
-    packed = docs.select("doc_id", F.struct("*").alias("row")).join(chosen.select("doc_id"), "doc_id", "left_semi")
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return packed.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
+def keep_once(docs: DataFrame, chosen: DataFrame, content: Column) -> DataFrame:
+    """One row of ``docs`` for each chosen pair of a ``doc_id`` and a value of ``content``. Shuffles ``docs`` once.
+
+    ``content`` tells apart rows that share an id. Among rows that agree in both, a hash of all columns
+    decides, so a retried task keeps the same one.
+    """
+    keys = ["doc_id", "content"]
+    packed = docs.select("doc_id", content.alias("content"), F.struct("*").alias("row"))
+    wanted = packed.join(chosen.toDF(*keys), keys, "left_semi")
+    repeat = F.row_number().over(Window.partitionBy(keys).orderBy(F.xxhash64(F.col("row").cast("string"))))
+    return wanted.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
 
 
 def whole_text(column: str = "text") -> Column:

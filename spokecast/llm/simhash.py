@@ -5,7 +5,7 @@ has a table; a fingerprint probes the small Hamming ball around its own segment
 fingerprints filed there, and verifies the complete distance.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import combinations
 
@@ -44,16 +44,17 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * votes > count).tobytes(), signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the ``fingerprint`` of its whole ``text``."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, carry: Sequence[Column] = ()) -> DataFrame:
+    """``doc_id``, the ``carry`` columns and the ``fingerprint`` of the whole ``text``."""
     ship_library(docs.sparkSession)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             values = [fingerprint(text, shingle_words) for text in batch["text"].to_pylist()]
-            yield pa.record_batch([batch["doc_id"], pa.array(values, pa.int64())], ["doc_id", "fingerprint"])
+            yield batch.drop_columns(["text"]).append_column("fingerprint", pa.array(values, pa.int64()))
 
-    return docs.select(as_long("doc_id"), text_bytes()).mapInArrow(compute, "doc_id long, fingerprint long")
+    rows = docs.select(as_long("doc_id"), *carry, text_bytes())
+    return rows.mapInArrow(compute, f"{rows.drop('text').schema.toDDL()}, fingerprint long")
 
 
 def simhash_duplicates(
@@ -72,22 +73,22 @@ def simhash_duplicates(
     Returns:
         Per document ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id of its group.
     """
-    signed = stored(fingerprints(docs.where(F.col("doc_id").isNotNull()), shingle_words), "fingerprints")
-    distinct = stored(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints")
-    components = connected_components(hamming_neighbours(distinct, max_distance, cell_size))
-    groups = distinct.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
-    )
-    # Stored, so that Spark is free to split the join's partition of a very common fingerprint.
-    return signed.join(stored(groups, "fingerprints"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = _with_components(fingerprints(docs, shingle_words), max_distance, cell_size)
+    return groups.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_simhash_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of ``docs`` per group of near duplicates: the one with the smallest id."""
-    groups = simhash_duplicates(docs, shingle_words, max_distance)
-    return keep_once(docs, groups.where(F.col("doc_id") == F.col("component_id")))
+    """One row of ``docs`` per group of near duplicates: the one with the smallest id.
+
+    Where rows share that id, the one that stays is a member of the group. Groups with the same smallest
+    id are one group.
+    """
+    content = F.xxhash64("text")
+    groups = _with_components(fingerprints(docs, shingle_words, [content.alias("content")]), max_distance, CELL_SIZE)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(F.min("content"))
+    return keep_once(docs, first, content)
 
 
 def hamming_neighbours(
@@ -114,6 +115,17 @@ def hamming_neighbours(
         entries = stored(_divide(entries, crowded, max_distance), "crowded-cells")
 
 
+def _with_components(signed: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
+    signed = stored(signed.dropna(subset="doc_id"), "fingerprints")
+    distinct = stored(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints")
+    components = connected_components(hamming_neighbours(distinct, max_distance, cell_size))
+    groups = distinct.join(components, "node", "left").select(
+        "fingerprint", F.coalesce("component", "node").alias("component_id")
+    )
+    # Stored, so that Spark is free to split the join's partition of a very common fingerprint.
+    return signed.join(stored(groups, "fingerprints"), "fingerprint")
+
+
 def _long(bits: int) -> Column:
     return F.lit(bits - (bits >> 63 << 64)).cast("long")
 

@@ -52,3 +52,17 @@ def test_the_sample_corpus_matches_sql(spark, medium_dir):
     connection.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
     expected = connection.sql(queries.EXACT_COPIES_SQL).fetchall()
     assert sorted(queries.exact_copies(spark, medium_dir).collect()) == sorted(expected)
+
+
+def test_no_distinct_text_is_lost_where_rows_share_an_id(spark):
+    rows = [(5, "Copied"), (5, "own"), (5, "OWN"), (5, "another"), (5, None), (7, "copied")]
+    kept = drop_exact_duplicates(table(spark, rows, DOCUMENTS)).collect()
+    distinct = [(5, ""), (5, "another"), (5, "own"), (7, "copied")]
+    assert sorted((row.doc_id, (row.text or "").lower()) for row in kept) == distinct
+
+
+def test_texts_that_are_no_valid_utf8_stay_as_they_are(spark):
+    # These bytes are corrupted on purpose.
+    docs = table(spark, [(1, b"A\xff"), (2, b"a\xff"), (3, b"a\xfe")], "doc_id long, raw binary")
+    kept = drop_exact_duplicates(docs.selectExpr("doc_id", "CAST(raw AS STRING) AS text"))
+    assert sorted(kept.selectExpr("doc_id", "hex(text)").collect()) == [(2, "61FF"), (3, "61FE")]

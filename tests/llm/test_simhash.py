@@ -73,3 +73,16 @@ def test_the_sample_corpus_matches_brute_force(spark, small_dir):
     smallest = components(values, close_pairs(values, 2))
     expected = sorted((doc_id, f"{value:016x}", smallest[doc_id]) for doc_id, value in values.items())
     assert sorted(queries.simhash_groups(spark, small_dir).collect()) == expected
+
+
+def test_the_row_that_stays_of_a_shared_id_does_not_depend_on_the_order(spark):
+    rows = [(1, prose(1), "en", "web"), (1, prose(1), "en", "book"), (1, prose(1).upper(), None, "news")]
+    forward, backward = (table(spark, own, DOCUMENTS).coalesce(1) for own in (rows, rows[::-1]))
+    kept = simhash.drop_simhash_duplicates(forward).collect()
+    assert len(kept) == 1 and kept == simhash.drop_simhash_duplicates(backward).collect()
+
+
+def test_a_group_is_not_represented_by_another_text_with_its_id(spark):
+    rows = [(doc_id, prose(seed)) for doc_id in range(8) for seed in (0, doc_id)]
+    kept = simhash.drop_simhash_duplicates(table(spark, rows, DOCUMENTS)).select("doc_id", "text")
+    assert sorted(kept.collect()) == [(doc_id, prose(doc_id)) for doc_id in range(8)]
