@@ -110,7 +110,7 @@ def encode_documents(
     rows = docs.select(as_long("doc_id"), *carry, whole_text())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = _transducer(vocabulary)
+        transducer = transducer_of(vocabulary)
         for batch in slices(batches, "text"):
             ids = encode_texts(batch["text"].to_pylist(), transducer)
             yield batch.drop_columns(["text"]).append_column("token_ids", ids)
@@ -178,7 +178,7 @@ def _piece_borders(characters: np.ndarray, text_bounds: np.ndarray) -> np.ndarra
 
 
 @lru_cache(maxsize=1)
-def _transducer(vocabulary: Vocabulary) -> Transducer:
+def transducer_of(vocabulary: Vocabulary) -> Transducer:
     """One machine per Python worker, so that later tasks profit from the states already built."""
     return Transducer(vocabulary.ranks)
 

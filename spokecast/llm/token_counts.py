@@ -5,12 +5,16 @@ old row with the insert of the new. The totals are sums, so a batch costs one ag
 rows and never a pass over the corpus.
 """
 
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokecast.llm.bpe import Vocabulary, encode_documents
+from spokecast.llm.bpe import Vocabulary, encode_texts, transducer_of
+from spokecast.llm.runtime import as_long, slices, whole_text
+from spokecast.session import ship_library
 from spokecast.sources.store import StoredTable
 
 KEYS = ("source", "lang", "tokenizer")
@@ -19,20 +23,28 @@ WORDS = "words"
 _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the keys and ``n_tokens`` of every row, a token being a run without ASCII white space.
+def count_tokens(docs: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> DataFrame:
+    """``doc_id``, the keys and ``n_tokens`` of every row under every tokenizer, from one pass over the texts.
 
-    A null text has none.
+    The tokenizers are the byte-level BPEs given, by their version, and ``WORDS``, whose tokens are runs
+    without ASCII white space. A null or empty text has no tokens, and a text of any length is counted
+    whole. Repeated rows and null ids are kept, other columns are ignored, and an empty table gives no rows.
     """
-    words = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0))
-    return docs.select("doc_id", "source", "lang", F.lit(WORDS).alias("tokenizer"), words.alias("n_tokens"))
-
-
-def count_bpe_tokens(docs: DataFrame, vocabulary: Vocabulary, version: str) -> DataFrame:
-    """``doc_id``, the keys and ``n_tokens`` of every row under a byte-level BPE. A null text has none."""
-    encoded = encode_documents(docs, vocabulary, carry=["source", "lang"])
-    tokens = F.size("token_ids").alias("n_tokens")
-    return encoded.select("doc_id", "source", "lang", F.lit(version).alias("tokenizer"), tokens)
+    if WORDS in vocabularies:
+        raise ValueError(f"The version {WORDS!r} is taken by the count of words.")
+    ship_library(docs.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transducers = {version: transducer_of(vocabulary) for version, vocabulary in vocabularies.items()}
+        for batch in slices(batches, "text"):
+            texts, keys = batch["text"].to_pylist(), batch.drop_columns(["text"])
+            counts = {version: encode_texts(texts, own).value_lengths() for version, own in transducers.items()}
+            counts[WORDS] = pa.array([len(text.encode().split()) for text in texts], pa.int32())
+            for version, tokens in counts.items():
+                yield keys.append_column("tokenizer", pa.repeat(version, len(texts))).append_column("n_tokens", tokens)
+
+    rows = docs.select(as_long("doc_id"), F.col("source").cast("string"), F.col("lang").cast("string"), whole_text())
+    return rows.mapInArrow(count, "doc_id long, source string, lang string, tokenizer string, n_tokens int")
 
 
 class TokenRollup:

@@ -3,8 +3,9 @@
 import pytest
 
 from spokecast.llm import queries
-from spokecast.llm.token_counts import TokenRollup, count_bpe_tokens, count_words
-from tests.llm.corpus import documents, table, with_clashes
+from spokecast.llm.bpe import Vocabulary
+from spokecast.llm.token_counts import WORDS, TokenRollup, count_tokens
+from tests.llm.corpus import DOCUMENTS, documents, table, with_clashes
 from tests.stops import stop_at
 
 
@@ -15,9 +16,24 @@ def counts(spark, *rows):
 
 def test_whole_texts_are_counted_under_each_tokenizer(spark):
     docs = documents(spark, [None, "", " Hello,\tworld ", " the" * 100_000])
-    assert [row.n_tokens for row in count_words(docs).collect()] == [0, 0, 2, 100_000]
-    by_bpe = count_bpe_tokens(docs, queries.default_vocabulary(), "v1").select("tokenizer", "n_tokens")
-    assert by_bpe.collect() == [("v1", 0), ("v1", 0), ("v1", 5), ("v1", 100_000)]
+    single_bytes = Vocabulary(tuple(bytes([byte]) for byte in range(256)))
+    counted = count_tokens(docs, {"v1": queries.default_vocabulary(), "bytes": single_bytes}).collect()
+    expected = {WORDS: [0, 0, 2, 100_000], "v1": [0, 0, 5, 100_000], "bytes": [0, 0, 14, 400_000]}
+    assert len(counted) == 12
+    assert {name: [row.n_tokens for row in counted if row.tokenizer == name] for name in expected} == expected
+
+
+def test_texts_are_scanned_once_for_all_tokenizers(spark, small_dir, capsys):
+    docs = queries.read_corpus_table(spark, small_dir, "documents")
+    count_tokens(docs, {"v1": queries.default_vocabulary()}).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_repeated_rows_null_ids_and_empty_tables_are_counted(spark):
+    docs = table(spark, [(1, "a b", "en", "web"), (1, "a b", "en", "web"), (None, "c")], DOCUMENTS)
+    assert count_tokens(docs, {}).collect() == [(1, "web", "en", WORDS, 2)] * 2 + [(None, None, None, WORDS, 1)]
+    assert count_tokens(docs.limit(0), {}).count() == 0
 
 
 def test_inserts_revisions_and_deletes_move_the_totals(spark, tmp_path):
