@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,13 @@ from spokecast.forecasting.boosting import START, Boosting
 from spokecast.forecasting.ensembles import sum_of, terms_of
 from spokecast.operators.evaluation import with_prediction
 from spokecast.schemas import DISTRICT_DAY, NUMERIC_INPUTS, TARGET
-from spokecast.session import concurrently, stored
+from spokecast.session import checkpointed, concurrently, stored
 
 # Each level of each tree is one Spark job, so tasks should be neither tiny nor huge.
 _FEWEST_TASK_ROWS = 20_000
 _MOST_TASK_ROWS = 1_000_000
+# MLlib sorts an input's distinct values for every tree. Rounding to about its bins' precision leaves few.
+_SIGNIFICANT_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -72,9 +74,16 @@ def with_district_code(rows: DataFrame, codes: DataFrame) -> DataFrame:
     return coded.select(*rows.columns, F.coalesce("district_code", F.lit(0.0)).alias("district_code"))
 
 
+def rounded_input(name: str) -> str:
+    """SQL for a column as the trees see it, in training and prediction alike: rounded by Veltkamp's splitting."""
+    scaled = f"{name} * {2 ** (53 - _SIGNIFICANT_BITS) + 1}D"
+    return f"nanvl({scaled} - ({scaled} - {name}), {name})"
+
+
 def _with_vectors(coded: DataFrame) -> DataFrame:
-    assembler = VectorAssembler(inputCols=["district_code", *NUMERIC_INPUTS], outputCol="features")
-    return assembler.transform(coded).drop("district_code")
+    inputs = ", ".join(map(rounded_input, ("district_code", *NUMERIC_INPUTS)))
+    vector = array_to_vector(F.expr(f"array({inputs})"))
+    return coded.withColumn("features", vector).drop("district_code")
 
 
 @dataclass(frozen=True)
@@ -95,7 +104,7 @@ def task_count(spark: SparkSession, rows: int) -> int:
 
 
 def _examples(coded: DataFrame) -> DataFrame:
-    return _with_vectors(coded).selectExpr("features", f"{TARGET} - {START} AS label").persist()
+    return _with_vectors(coded).selectExpr("features", f"{TARGET} - {START} AS label")
 
 
 @contextmanager
@@ -122,9 +131,10 @@ def training_set(train: DataFrame, holdout: DataFrame | None = None) -> Iterator
     tasks = task_count(train.sparkSession, n_train)
     placed = with_district_code(train, districts).repartition(tasks, *DISTRICT_DAY)
     data = TrainingSet(
-        train=_examples(placed.sortWithinPartitions(*DISTRICT_DAY)),
+        # Without the checkpoint, the plan of the encoding would be analysed again for every tree.
+        train=checkpointed(_examples(placed.sortWithinPartitions(*DISTRICT_DAY))).persist(),
         n_train=n_train,
-        holdout=_examples(with_district_code(holdout, districts)) if n_holdout else None,
+        holdout=_examples(with_district_code(holdout, districts)).persist() if n_holdout else None,
         n_holdout=n_holdout,
         districts=districts,
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spokecast.forecasting import backtest, city_boosting, diagnostics, fitting, tuning
 from spokecast.forecasting.boosting import Boosting, Stop, stopping_point
 from spokecast.forecasting.fitting import fit, fit_trees
-from spokecast.forecasting.forecaster import training_set
+from spokecast.forecasting.forecaster import rounded_input, training_set
 from spokecast.forecasting.per_city import cities_without_model, fit_cities
 from spokecast.operators.evaluation import metrics
 from spokecast.operators.modelling import held_out_rows, split_by_date, train_rows
@@ -76,6 +76,12 @@ def test_the_model_finds_the_signal_on_held_out_days(rows, forecaster):
     assert error(forecaster.predict(held_out_rows(rows))) < 0.5
 
 
+def test_inputs_are_rounded_to_eight_significant_bits(spark):
+    expected = {0.0: 0.0, 255.0: 255.0, 1001.0: 1000.0, -1 / 3: -171 / 512, 1e308: 1e308}
+    given = from_records(spark, [{"value": value} for value in expected], "value double")
+    assert dict(values(given, "value", rounded_input("value"))) == expected
+
+
 def test_an_unseen_district_gets_a_finite_prediction(rows, forecaster):
     scored = forecaster.predict(rows.withColumn("district", F.lit("Unseen")))
     assert all(map(math.isfinite, values(scored, "pred_rel")))
