@@ -47,7 +47,9 @@ def boost_cities(binned: DataFrame, boosting: Boosting, tasks: int) -> DataFrame
         Per city its ``trees`` up to the best ``size``, their ``depth``, and the hold-out's squared ``error``.
     """
     spark, folder = binned.sparkSession, fresh_folder(binned.sparkSession, "city-trees")
-    blocks = binned.groupBy(BLOCK).applyInArrow(_pack, "city_id bigint, block bigint, rows binary")
+    packed = binned.groupBy(BLOCK).applyInArrow(_pack, "city_id bigint, block bigint, rows binary")
+    # Stored, or the plan of the binning would be analysed again for every level of every tree.
+    blocks = stored(packed, "city-blocks")
     progress = binned.groupBy("city_id", "blocks").agg(F.bool_and("is_train").alias("unjudged"))
     growing = progress = stored(progress.withColumns({"size": F.lit(0), "error": F.lit(float("inf"))}))
     for first in range(0, boosting.max_trees, _TREES_PER_RUN):
@@ -137,12 +139,16 @@ def _pack(block: pa.Table) -> pa.Table:
 def _sum_blocks(
     boosting: Boosting, number: int, level: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per block, the count and residual sum of the drawn rows in each cell of a node, an input and a bin."""
+    """Per block, the count and residual sum of the drawn rows in each cell of a node, an input and a bin.
+
+    The sums of a city's only block are complete, and larger than its rows. They are turned into the
+    next level at once, so that only the trees are shuffled.
+    """
     draws = np.random.default_rng([boosting.seed, number])
     inputs = draws.permutation(len(MODEL_INPUTS))[: max(round(boosting.feature_fraction * len(MODEL_INPUTS)), 1)]
     scramble = draws.integers(2**64, dtype=np.uint64) | np.uint64(1)
 
-    def summed(block: bytes, trees: bytes) -> bytes:
+    def summed(block: bytes, trees: bytes) -> np.ndarray:
         rows = np.frombuffer(block, _ROW)
         drawn = rows["is_train"] & (rows["key"] * scramble / 2.0**64 <= boosting.bagging_fraction)
         bins, residuals = rows["bins"][drawn], rows["residual"][drawn]
@@ -153,11 +159,15 @@ def _sum_blocks(
         # Below a node without a split there is none to find.
         is_open = (growing["cut"][nodes // 2] < MAX_BINS) | (level == 0)
         cells = nodes[is_open, None] << 16 | inputs << 8 | bins[is_open][:, inputs]
-        return _add_up(cells.ravel(), None, np.repeat(residuals[is_open], len(inputs))).tobytes()
+        return _add_up(cells.ravel(), None, np.repeat(residuals[is_open], len(inputs)))
+
+    def reduced(block: dict) -> dict:
+        sums = summed(block.pop("rows"), block["trees"])
+        return _with_level(block, level, sums, boosting) if block["blocks"] == 1 else block | {"sums": sums.tobytes()}
 
     for batch in batches:
-        sums = pa.array(map(summed, batch["rows"].to_pylist(), batch["trees"].to_pylist()), pa.binary())
-        yield batch.select(["city_id", "blocks", "trees"]).append_column("sums", sums)
+        schema = batch.select(["city_id", "blocks", "trees"]).schema.append(pa.field("sums", pa.binary()))
+        yield pa.RecordBatch.from_pylist(list(map(reduced, batch.to_pylist())), schema)
 
 
 def _add_up(cells: np.ndarray, counts: np.ndarray | None, sums: np.ndarray) -> np.ndarray:
@@ -171,11 +181,11 @@ def _split_cities(boosting: Boosting, level: int, batches: Iterator[pa.RecordBat
     def split(blocks: Iterator[dict]) -> dict:
         sums = None
         for city in blocks:
-            own = np.frombuffer(city.pop("sums"), np.int64).reshape(3, -1)
+            if (packed := city.pop("sums")) is None:
+                return city
+            own = np.frombuffer(packed, np.int64).reshape(3, -1)
             sums = own if sums is None else _add_up(*np.hstack([sums, own]))
-        trees = _unpack_trees(city["trees"], boosting.depth).copy()
-        _split_level(trees[-1], level, *sums, boosting)
-        return city | {"trees": trees.tobytes()}
+        return _with_level(city, level, sums, boosting)
 
     blocks = (block for batch in batches for block in batch.to_pylist())
     cities = (split(own) for _, own in groupby(blocks, itemgetter("city_id")))
@@ -183,6 +193,12 @@ def _split_cities(boosting: Boosting, level: int, batches: Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pylist(some)
 
 
+def _with_level(city: dict, level: int, sums: np.ndarray, boosting: Boosting) -> dict:
+    trees = _unpack_trees(city["trees"], boosting.depth).copy()
+    _split_level(trees[-1], level, *sums, boosting)
+    return city | {"trees": trees.tobytes()}
+
+
 def _split_level(
     tree: np.ndarray, level: int, cells: np.ndarray, counts: np.ndarray, sums: np.ndarray, boosting: Boosting
 ) -> None:
