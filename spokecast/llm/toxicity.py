@@ -4,8 +4,9 @@ A text's score is the sum of the weights of its terms. All grades share that sco
 ordered thresholds: ``P(grade > k) = sigmoid(score - threshold[k])``.
 
 Terms are words and stems. A word counts once, whatever the length, so a known insult is not diluted
-by a long text around it. A stem counts where a noticeable share of the words begin with it, which
-catches forms that no example had, and leaves alone a long text that has one of them by chance.
+by a long text around it. A stem counts where a noticeable share of a passage's words begin with it, which
+catches forms that no example had, and leaves alone a long text that has scattered ones by chance.
+Passages overlap and cover the whole text, so the bar does not rise with its length.
 """
 
 import re
@@ -29,8 +30,10 @@ REJECT_FROM = 0.5
 
 _WORD = re.compile(r"\w+")
 _SHORTEST_STEM, _LONGEST_STEM = 3, 7
-# A stem is a term of a text if two of its distinct words, and one in this many, begin with it.
+# A stem is a term of a text if two of a passage's distinct words, and one in this many, begin with it.
 _WORDS_PER_STEM = 100
+# Three forms within 200 words thus always count, wherever they stand.
+_PASSAGE_WORDS, _PASSAGE_STEP = 300, 100
 # The deviances that chance gives one term in a thousand, and one in a million.
 _SIGNIFICANT, _BEYOND_DOUBT = 10.8, 23.9
 # Among many examples even a slight lean is significant; a term must also double the odds.
@@ -63,14 +66,19 @@ class SeverityModel:
 
 
 def terms_of(text: str, openings: set[str] | None = None) -> set[str]:
-    """A text's distinct words, whatever their case, and its frequent stems: all, or those with these ``openings``."""
-    words = set(_WORD.findall(text.casefold()))
-    wanted = words if openings is None else [word for word in words if word[:_SHORTEST_STEM] in openings]
-    sizes = range(_SHORTEST_STEM, _LONGEST_STEM + 1)
-    stems = Counter([word[:size] for size in sizes for word in wanted if len(word) > size])
-    least = max(2, len(words) / _WORDS_PER_STEM)
-    words.update([f"{stem}-" for stem, forms in stems.items() if forms >= least])
-    return words
+    """A text's distinct words, in any case, and its passages' frequent stems: all, or those with these ``openings``."""
+    words = _WORD.findall(text.casefold())
+    terms = set(words)
+    wanted = {word for word in terms if openings is None or word[:_SHORTEST_STEM] in openings}
+    if len(wanted) < 2:
+        return terms
+    sizes, last = range(_SHORTEST_STEM, _LONGEST_STEM + 1), max(len(words) - _PASSAGE_WORDS, 0)
+    for start in (*range(0, last, _PASSAGE_STEP), last):
+        passage = set(words[start : start + _PASSAGE_WORDS])
+        stems = Counter([word[:size] for word in passage & wanted for size in sizes if len(word) > size])
+        least = max(2, len(passage) / _WORDS_PER_STEM)
+        terms.update([f"{stem}-" for stem, forms in stems.items() if forms >= least])
+    return terms
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:

@@ -1,5 +1,7 @@
 """Severity is learnt from graded texts and judged on others. The insults are made up for the test."""
 
+from itertools import cycle, islice
+
 import numpy as np
 import pytest
 
@@ -48,6 +50,32 @@ def test_a_stem_is_a_term_only_where_enough_words_share_it():
     assert {"mop-", "dul-"} & toxicity.terms_of("mopface mopped dullwit dullard", {"dul"}) == {"dul-"}
 
 
+@pytest.mark.parametrize("start", [0, 299, 9_950, 19_850])
+def test_a_stem_counts_wherever_its_forms_stand_close_together(start):
+    def terms(*places):
+        forms = dict(zip(places, ["mopface", "mopped", "mopping"]))
+        return toxicity.terms_of(" ".join(forms.get(place, str(place)) for place in range(20_050)), {"mop"})
+
+    assert "mop-" in terms(start, start + 100, start + 199)
+    assert "mop-" not in terms(start, 5_000, 15_000)
+
+
+def test_long_texts_of_the_sample_corpus_are_judged_by_their_passages(spark, medium_dir):
+    docs, labels = (queries.read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    rows = docs.join(labels, "doc_id").orderBy("doc_id").collect()
+
+    def words(lang, toxic):
+        joined = [word for row in rows if (row.lang, row.toxic) == (lang, toxic) for word in row.text.split()]
+        return list(islice(cycle(joined), 20_000))
+
+    texts = []
+    for lang in ("de", "fr", "es"):
+        clean, toxic = words(lang, 0), words(lang, 1)
+        texts += [clean, toxic, [*clean[:9_000], *toxic[:400], *clean[9_000:]]]
+    scored = toxicity.score_toxicity(documents(spark, map(" ".join, texts)), queries.severity_model(spark, medium_dir))
+    assert [row.toxic for row in sorted(scored.collect())] == [False, True, True] * 3
+
+
 def test_forms_of_an_insult_that_no_example_had_are_caught(spark):
     def text(number, forms):
         return " ".join([prose(number, 40, "abcd"), *(f"sludge{number}x{form}" for form in range(forms))])
