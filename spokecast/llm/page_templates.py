@@ -6,7 +6,8 @@ its instances nest with those of the other classes. The valid classes are the te
 leave open are slots, and the slot that holds most of a host's prose is its article.
 
 Pages are parsed once. Everything about a host is learnt by aggregation, so a host of any size is
-spread over all tasks.
+spread over all tasks. A host's common classes go to all its pages. Each rarer one goes only to the
+layouts, or sets of elements, that have it, so what a page carries does not grow with its host.
 """
 
 from collections import Counter, defaultdict
@@ -33,6 +34,7 @@ MIN_VALID_SHARE = 0.9
 _BROADCAST_ENTRIES = 500_000
 _PAGES_PER_STEP = 256
 _PAGE_LEVEL = (0, 0)
+_LAYOUT = ["host", "layout"]
 
 _PARSED = pa.schema(
     {
@@ -41,11 +43,19 @@ _PARSED = pa.schema(
         "tokens": pa.list_(pa.int64()),
         "kinds": pa.list_(pa.int8()),
         "sizes": pa.list_(pa.int32()),
+        "elements": pa.list_(pa.int64()),
         "text": pa.string(),
     }
 )
 _FINDINGS = pa.schema(
-    {"host": pa.string(), "token": pa.int64(), "ordinal": pa.int32(), "pages": pa.int64(), "amount": pa.float64()}
+    {
+        "host": pa.string(),
+        "token": pa.int64(),
+        "ordinal": pa.int32(),
+        "pages": pa.int64(),
+        "amount": pa.float64(),
+        "wins": pa.int64(),
+    }
 )
 # The ordinal under which a class reports on how many pages it is valid; slots have 0 and above.
 _VALIDITY = -1
@@ -91,32 +101,36 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
     A null or empty ``html`` gives an empty text. Pages without a readable ``url`` count as one host.
     A page that its host's template does not describe, such as a host's only page, is judged by its own
     markup, and so is one whose every text would be template because the host only has copies of it.
+    Where a page fills no slot that usually holds an article, its containers outside the template
+    compete by their own prose.
     Of slots with equally much prose the first wins. Repeated rows and null ids are kept, other columns
     are ignored, and an empty table gives no rows. No page is too long.
 
     Args:
         pages: ``page_id``, ``url`` and the whole ``html``.
         min_pages: The fewest pages that a class must occur on.
-        min_share: The least share of its host's pages that it must occur on. A template thus has at
-            most a mean page's tokens divided by this share.
+        min_share: The share of its host's pages from which a class is sent to all of them. Rarer classes
+            are sent to the layouts that have their elements; rare texts without any element are data.
     """
     ship_library(pages.sparkSession)
     rows = pages.select(as_long("page_id"), F.col("url").cast("string"), whole_text("html"))
     parsed = stored(rows.mapInArrow(_parse, from_arrow_schema(_PARSED)), "page-tokens").withColumn("host", _host())
-    hosts = stored(equivalence_classes(parsed, min_pages, min_share), "page-classes")
+    parsed = parsed.withColumn("layout", F.xxhash64("elements"))
+    members = stored(equivalence_classes(parsed, min_pages, min_share), "page-classes")
+    layouts = stored(_rare_classes_by_layout(parsed, members), "page-layouts")
 
-    inspected = _with_host(parsed.select("page_id", "host", "tokens", "kinds", "sizes"), hosts, F.size("members"))
+    inspected = _with_members(parsed.select(*_LAYOUT, "tokens", "kinds", "sizes"), members, layouts)
     findings = inspected.mapInArrow(_inspect, from_arrow_schema(_FINDINGS)).groupBy("host", "token", "ordinal")
-    means = findings.agg((F.sum("amount") / F.sum("pages")).alias("mean"))
-    per_host = means.groupBy("host").agg(F.collect_list(F.struct("token", "ordinal", "mean")).alias("findings"))
-    templates = stored(hosts.join(per_host, "host"), "page-templates")
+    means = findings.agg(F.expr("sum(amount) / sum(pages) AS mean"), F.expr("2 * sum(wins) > sum(pages) AS is_main"))
+    listed = F.collect_list(F.struct("ordinal", "mean", "is_main")).alias("findings")
+    templates = members.join(means.groupBy("host", "token").agg(listed), ["host", "token"], "left")
 
-    matched = _with_host(parsed, templates, F.size("members") + F.size("findings"))
+    matched = _with_members(parsed.drop("elements"), stored(templates, "page-templates"), layouts)
     return matched.mapInArrow(_extract, "page_id long, url string, text string")
 
 
 def equivalence_classes(parsed: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Per ``host`` its number of ``host_pages`` and the ``members`` of its large, frequent classes.
+    """Per ``host`` and ``token`` in a class its ``Member`` fields, and whether the class is ``common`` there.
 
     An occurrence vector has an entry per page, so it is compared by a sum of hashes of its entries.
     """
@@ -130,7 +144,8 @@ def equivalence_classes(parsed: DataFrame, min_pages: int, min_share: float) ->
     )
     repeated = stored(tokens.where(F.col("pages") >= min_pages), "page-classes")
     sizes = repeated.where(F.col("token").isNull()).select("host", F.col("pages").alias("host_pages"))
-    frequent = repeated.dropna().join(sizes, "host").where(F.col("pages") >= min_share * F.col("host_pages"))
+    common = F.col("pages") >= min_share * F.col("host_pages")
+    frequent = repeated.dropna().join(sizes, "host").withColumn("common", common)
 
     together = Window.partitionBy("host", "pages", "vector")
     in_order = together.orderBy("position")
@@ -141,8 +156,7 @@ def equivalence_classes(parsed: DataFrame, min_pages: int, min_share: float) ->
             "size": F.count("*").over(together),
         }
     )
-    listed = F.collect_list(F.struct("token", *Member._fields)).alias("members")
-    return members.where("size > 1").groupBy("host", "host_pages").agg(listed)
+    return members.where("size > 1").select("host", "common", "token", *Member._fields)
 
 
 def broken_classes(tokens: list[int], members: dict[int, Member]) -> set[int]:
@@ -178,11 +192,28 @@ def _host() -> Column:
     return F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def _with_host(pages: DataFrame, hosts: DataFrame, entries: Column) -> DataFrame:
-    """Give each page its host's row: by broadcast if all are small, else by a join whose skew Spark splits."""
-    if (hosts.agg(F.sum(entries)).first()[0] or 0) <= _BROADCAST_ENTRIES:
-        return pages.join(F.broadcast(hosts.drop("host_pages")), "host", "left")
-    return pages.join(hosts.drop("host_pages").hint("merge"), "host", "left")
+def _rare_classes_by_layout(parsed: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``leader`` of each rare class that has an element of a ``host``'s ``layout``."""
+    elements = parsed.select(*_LAYOUT, "elements").distinct().withColumn("token", F.explode("elements"))
+    return elements.join(members.where("NOT common"), ["host", "token"]).select(*_LAYOUT, "leader").distinct()
+
+
+def _with_members(pages: DataFrame, members: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Give each page the ``common`` members of its host and the ``rare`` ones of its layout."""
+    entry = F.struct(*members.drop("host", "common").columns)
+    common = members.where("common").groupBy("host").agg(F.collect_list(entry).alias("common"))
+    rare = members.join(layouts, ["host", "leader"]).groupBy(_LAYOUT).agg(F.collect_list(entry).alias("rare"))
+    joined = _with_list(_with_list(pages, rare, _LAYOUT, "rare"), common, ["host"], "common")
+    # All layouts without rare classes have the same template.
+    return joined.withColumn("layout", F.when(F.col("rare").isNotNull(), F.col("layout")))
+
+
+def _with_list(pages: DataFrame, lists: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """Give each page its list: by broadcast if all are small, else by a join whose skew Spark splits."""
+    lists = stored(lists, "page-templates")
+    if (lists.agg(F.sum(F.size(column))).first()[0] or 0) <= _BROADCAST_ENTRIES:
+        return pages.join(F.broadcast(lists), keys, "left")
+    return pages.join(lists.hint("merge"), keys, "left")
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,6 +225,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "tokens": [page.tokens for page in pages],
             "kinds": [page.kinds for page in pages],
             "sizes": [list(map(len, page.texts)) for page in pages],
+            "elements": [sorted({t for t, kind in zip(page.tokens, page.kinds) if kind < Kind.END}) for page in pages],
             "text": ["".join(page.texts) for page in pages],
         }
         yield pa.record_batch(columns, schema=_PARSED)
@@ -217,20 +249,32 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from pa.table(columns, ["host", "page", "token", "count", "first"]).to_batches()
 
 
-def _pages_by_host(batch: pa.RecordBatch, host_columns: list[str]) -> Iterator[tuple[dict, Iterator[dict]]]:
-    """Each host's columns, converted once, with the batch's pages of that host."""
+def _pages_by_template(batch: pa.RecordBatch) -> Iterator[tuple[list[dict], set[int], Iterator[dict]]]:
+    """Each template's entries, converted once, and its rare tokens, with the batch's pages that have it."""
     positions = defaultdict(list)
-    for position, host in enumerate(batch["host"].to_pylist()):
-        positions[host].append(position)
-    pages = batch.drop_columns(host_columns)
+    for position, layout in enumerate(zip(*(batch[name].to_pylist() for name in _LAYOUT))):
+        positions[layout].append(position)
+    pages = batch.drop_columns(["common", "rare"])
     for own in positions.values():
         parts = (pages.take(own[at : at + _PAGES_PER_STEP]) for at in range(0, len(own), _PAGES_PER_STEP))
-        host = batch.select(["host", *host_columns]).slice(own[0], 1).to_pylist()[0]
-        yield host, (page for part in parts for page in part.to_pylist())
+        common, rare = (batch[name][own[0]].as_py() or [] for name in ("common", "rare"))
+        yield common + rare, {entry["token"] for entry in rare}, (page for part in parts for page in part.to_pylist())
+
+
+def _members(entries: list[dict]) -> dict[int, Member]:
+    return {entry["token"]: Member(*(entry[name] for name in Member._fields)) for entry in entries}
 
 
-def _members(host: dict) -> dict[int, Member]:
-    return {entry.pop("token"): Member(**entry) for entry in host["members"] or ()}
+def _without_copied_text(page: dict, template: dict[int, Member], rare: set[int]) -> dict[int, Member]:
+    """A few copies of one article form a rare class too. Its texts, the title and most of the page, are data."""
+    if not rare:
+        return template
+    texts = [text for text in zip(page["tokens"], page["kinds"], page["sizes"]) if text[1] > Kind.END]
+    shared = {token: size for token, _, size in texts if token in rare}
+    own = [(kind, size) for token, kind, size in texts if token not in template and token not in rare]
+    if any(kind == Kind.TITLE for kind, _ in own) or sum(shared.values()) <= sum(size for _, size in own):
+        return template
+    return {token: member for token, member in template.items() if token not in shared}
 
 
 def _without(members: dict[int, Member], classes: set[int]) -> dict[int, Member]:
@@ -238,38 +282,48 @@ def _without(members: dict[int, Member], classes: set[int]) -> dict[int, Member]
 
 
 def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host: on how many pages each class is valid, and how much prose each slot holds."""
+    """Per host: on how many pages each class is valid, how much prose each slot holds, and how often the most."""
     for batch in batches:
-        pages, amounts = Counter(), Counter()
-        for host, own_pages in _pages_by_host(batch, ["members"]):
-            members = _members(host)
+        pages, amounts, wins = Counter(), Counter(), Counter()
+        for entries, rare, own_pages in _pages_by_template(batch):
+            members = _members(entries)
             leaders = {member.leader for member in members.values()}
             for page in own_pages:
                 broken = broken_classes(page["tokens"], members)
                 found = {(leader, _VALIDITY): leader not in broken for leader in leaders.intersection(page["tokens"])}
-                regions, _ = _fill_slots(page, _without(members, broken))
-                for key, amount in (found | _prose_by_slot([own for own in regions if own.templated])).items():
-                    pages[host["host"], *key] += 1
-                    amounts[host["host"], *key] += amount
-        rows = [dict(zip(_FINDINGS.names, (*key, pages[key], amounts[key]))) for key in pages]
+                regions, _ = _fill_slots(page, _without_copied_text(page, _without(members, broken), rare))
+                prose = _prose_by_slot([own for own in regions if own.templated])
+                for key, amount in (found | prose).items():
+                    pages[page["host"], *key] += 1
+                    amounts[page["host"], *key] += amount
+                if any(prose.values()):
+                    wins[page["host"], *max(prose, key=prose.get)] += 1
+        rows = [dict(zip(_FINDINGS.names, (*key, pages[key], amounts[key], wins[key]))) for key in pages]
         yield pa.RecordBatch.from_pylist(rows, _FINDINGS)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([_PARSED.field(name) for name in ("page_id", "url", "text")])
     for batch in batches:
-        for host, pages in _pages_by_host(batch, ["members", "findings"]):
-            means = {(own["token"], own["ordinal"]): own["mean"] for own in host["findings"] or ()}
+        for entries, rare, pages in _pages_by_template(batch):
+            findings = {(entry["token"], own["ordinal"]): own for entry in entries for own in entry["findings"] or ()}
+            means = {key: own["mean"] for key, own in findings.items()}
+            main_slots = {key for key, own in findings.items() if own["is_main"]}
             invalid = {key[0] for key, mean in means.items() if key[1] == _VALIDITY and mean < MIN_VALID_SHARE}
-            template = _without(_members(host), invalid)
-            rows = [{**page, "text": _main_text(page, template, means)} for page in pages]
+            template = _without(_members(entries), invalid)
+            rows = [
+                {**page, "text": _main_text(page, _without_copied_text(page, template, rare), means, main_slots)}
+                for page in pages
+            ]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _fill_slots(page: dict, template: dict[int, Member]) -> tuple[list[_Region], dict[int, _Region]]:
+def _fill_slots(
+    page: dict, template: dict[int, Member], divide_all: bool = False
+) -> tuple[list[_Region], dict[int, _Region]]:
     """Match a page to a template: its regions, and the region of each text that the template did not print.
 
-    Inside the template only its own containers divide the text; outside it every container does.
+    Inside the template only its own containers divide the text; outside it, or with ``divide_all``, all do.
     """
     tokens, kinds = page["tokens"], page["kinds"]
     regions, filled, seen = [_Region(_PAGE_LEVEL, None, 0, len(tokens))], {}, Counter()
@@ -286,7 +340,7 @@ def _fill_slots(page: dict, template: dict[int, Member]) -> tuple[list[_Region],
             if nest.pop()[1] is not nest[-1][1]:
                 region.end = position
         else:
-            if kind != Kind.PARAGRAPH and (member or not region.templated):
+            if kind != Kind.PARAGRAPH and (member or divide_all or not region.templated):
                 seen[token] += 1
                 slot = token, seen[token] if member and member.fixed else 0
                 region = _Region(slot, region, position, position, kind == Kind.ARTICLE, bool(member))
@@ -303,7 +357,9 @@ def _prose_by_slot(regions: list[_Region]) -> dict[tuple[int, int], int]:
     return {slot: round(prose[slot] / count**0.5) for slot, count in instances.items()}
 
 
-def _main_text(page: dict, template: dict[int, Member], mean_prose: dict[tuple[int, int], float]) -> str:
+def _main_text(
+    page: dict, template: dict[int, Member], mean_prose: dict[tuple[int, int], float], main_slots: set[tuple[int, int]]
+) -> str:
     """The text of the page's main slot, with what leads up to it in its article, and its title."""
     kinds = page["kinds"]
     if _only_copies(page, template):
@@ -311,6 +367,12 @@ def _main_text(page: dict, template: dict[int, Member], mean_prose: dict[tuple[i
     regions, filled = _fill_slots(page, template)
     prose = _prose_by_slot(regions)
     best = max(prose, key=lambda slot: mean_prose.get(slot, prose[slot]))
+    if template and not (best in main_slots and prose[best]):
+        divided = _fill_slots(page, template, divide_all=True)
+        own = _prose_by_slot(divided[0])
+        fullest = max([best, *(slot for slot in own if slot not in prose)], key=own.get)
+        if fullest != best:
+            (regions, filled), best = divided, fullest
     body = [region for region in regions if region.slot == best]
 
     around, core = body[0], {best}

@@ -77,6 +77,42 @@ def test_every_host_s_template_is_removed(spark, monkeypatch, broadcast_entries)
     assert extracted(spark, [row[:2] for row in pages]) == [row[2] for row in pages]
 
 
+def restyled(number, name):
+    html, article = page("meaningless-names", number)
+    return html.replace('class="c"', f'class="{name}"'), article
+
+
+def assert_articles_of_one_host(spark, pages):
+    rows = [(f"https://large.example/{number}", html) for number, (html, _) in enumerate(pages)]
+    assert extracted(spark, rows) == [article for _, article in pages]
+
+
+@pytest.mark.parametrize("broadcast_entries", [10**6, 0], ids=["broadcast", "joined"])
+def test_a_layout_on_one_page_in_a_hundred_is_deduced(spark, monkeypatch, broadcast_entries):
+    monkeypatch.setattr(page_templates, "_BROADCAST_ENTRIES", broadcast_entries)
+    assert_articles_of_one_host(spark, [restyled(n, "k" if n < 10 else "c") for n in range(1000)])
+
+
+def test_a_host_may_have_nothing_but_rare_layouts(spark):
+    assert_articles_of_one_host(spark, [restyled(n, f"k{n // 10}") for n in range(500)])
+
+
+def test_single_pages_and_copies_in_a_large_host_keep_their_articles(spark):
+    frame = '<div class="w"><div class="a"></div><div class="b">{0}</div>{1}<div class="e">{0}</div></div>'
+    pages, long = [restyled(n, "c") for n in range(200)], prose("long", 400)
+    for tag in ("article", "section"):
+        text = prose(tag, 80)
+        pages.append((frame.format(prose(tag, 12), f"<{tag}><h1>A</h1><p>{text}</p></{tag}>"), f"A\n{text}"))
+    html, article = restyled(200, "c")
+    pages.append((html.replace('<p class="z">', f'<div class="box">{long}</div><p class="z">'), f"{article}\n{long}"))
+    html, article = restyled(201, "c")
+    pages.append((html.replace('<div class="e">', f'<div class="x">{long}</div><div class="e">'), article))
+    html, article = restyled(220, "c")
+    pages += [(html.replace('<p class="z">', '<pre>quoted</pre><p class="z">'), f"{article}\nquoted")] * 3
+    pages += [(frame.format("", f'<div class="k"><h1>B</h1><p>{long}</p></div>'), f"B\n{long}")] * 3
+    assert_articles_of_one_host(spark, pages)
+
+
 def test_lone_pages_copies_and_odd_pages(spark):
     long = prose(1, 200_000)
     pages = [(f"http://lone-{layout}.example", *page(layout, 3)) for layout in ("semantic", "wrapped", "blocks")]
