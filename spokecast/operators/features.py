@@ -154,6 +154,18 @@ def latest_features(demand: DataFrame, weather: DataFrame, settings: Settings =
     return recent.join(latest, list(CITY_DAY), "left_semi")
 
 
+def trusted_days(demand: DataFrame, outages: DataFrame) -> DataFrame:
+    """The district-days that are neither outages nor days without any rentals in their city."""
+    return demand.join(outages.where("is_outage OR city_total = 0"), list(CITY_DAY), "left_anti")
+
+
+def short_histories(demand: DataFrame, day: date, outages: DataFrame) -> DataFrame:
+    """The districts that ``features_as_of`` gives a row, but that have too few trusted days before it."""
+    districts = trusted_days(demand.where(F.col("date") <= day), outages).groupBy(*DISTRICT)
+    spans = districts.agg(F.max("date").alias("last"), F.count_if(F.col("date") < day).alias("days"))
+    return spans.where((F.datediff(F.lit(day), "last") <= LOOK_BACK) & (F.col("days") < LOOK_BACK)).select(*DISTRICT)
+
+
 def features_as_of(
     demand: DataFrame,
     weather: DataFrame,
@@ -170,7 +182,7 @@ def features_as_of(
     """
     known = demand.where(F.col("date") <= day)
     outages = outage_days(known, settings) if outages is None else outages
-    trusted = known.join(outages.where("is_outage OR city_total = 0"), list(CITY_DAY), "left_anti")
+    trusted = trusted_days(known, outages)
     today = (
         trusted.where(F.datediff(F.lit(day), "date") <= LOOK_BACK)
         .groupBy(*DISTRICT)

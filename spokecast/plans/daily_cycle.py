@@ -12,7 +12,7 @@ from spokecast.forecasting.boosting import Boosting
 from spokecast.forecasting.forecaster import Forecaster
 from spokecast.functions.instants import local_date, within_days
 from spokecast.operators.demand import district_daily_demand, measured_station_days
-from spokecast.operators.features import LOOK_BACK, features_as_of, outage_days
+from spokecast.operators.features import LOOK_BACK, features_as_of, outage_days, short_histories, trusted_days
 from spokecast.operators.keyed import without_keys_of
 from spokecast.operators.modelling import serving_rows
 from spokecast.operators.snapshots import keep_systems
@@ -24,6 +24,7 @@ from spokecast.plans.scoring import forecast_next_day
 from spokecast.plans.training import DEFAULT_BOOSTING, ensure_serving_model
 from spokecast.plans.weather_store import refresh_observations, stored_weather, upsert_forecasts
 from spokecast.plans.workspace import Workspace
+from spokecast.schemas import DISTRICT
 from spokecast.session import concurrently, stored
 from spokecast.sources.files import Journal
 from spokecast.sources.tables import in_home_city
@@ -32,8 +33,8 @@ log = logging.getLogger(__name__)
 
 # A forecast is stale if its history ends more than this many days before the day it is made on.
 STALE_AFTER_DAYS = 2
-# The history features need two weeks of usable days, which are looked for among this many.
-_RECENT_DAYS = 4 * LOOK_BACK
+# The history features need two weeks of usable days, which are looked for among this many at a time.
+_PERIOD_DAYS = 4 * LOOK_BACK
 
 
 class DailyCycle:
@@ -85,7 +86,7 @@ class DailyCycle:
             concurrently(workspace.spark, intake + unfinished)
             # These reads keep showing the tables as they are now, whatever the next day adds.
             demand, weather = workspace.district_demand.read(), stored_weather(workspace)
-            unfinished = [partial(self._finish, day, demand, self._measured_demand(day), weather)]
+            unfinished = [partial(self._finish, day, demand, self._measured_demand(day, demand), weather)]
         concurrently(workspace.spark, unfinished)
 
     def run_polled_days(self) -> None:
@@ -151,11 +152,24 @@ class DailyCycle:
 
         self._take_in("weather", self._weather_payloads, day, merge)
 
-    def _measured_demand(self, day: date) -> DataFrame:
-        """The recent district demand, without partial days and stations that cannot show a rental."""
+    def _measured_demand(self, day: date, demand: DataFrame) -> DataFrame:
+        """The measured demand of the latest period, and of older ones for districts whose history needs them."""
+        outages = outage_days(demand, self._workspace.settings)
+        measured, last = stored(self._measured_period(day)), day
+        while True:
+            short = short_histories(measured, day, outages)
+            older = trusted_days(demand, outages).where(F.col("date") <= last - timedelta(days=_PERIOD_DAYS))
+            (last,) = older.join(short, list(DISTRICT), "left_semi").agg(F.max("date")).first()
+            if last is None:
+                return measured
+            added = self._measured_period(last).join(short, list(DISTRICT), "left_semi")
+            measured = stored(measured.unionByName(added))
+
+    def _measured_period(self, last: date) -> DataFrame:
+        """A period's district demand, without partial days and stations that cannot show a rental."""
         workspace = self._workspace
-        recent = station_days_on(workspace, [day - timedelta(days=age) for age in range(_RECENT_DAYS)])
-        demand = district_daily_demand(measured_station_days(recent), workspace.stations.read())
+        period = station_days_on(workspace, [last - timedelta(days=age) for age in range(_PERIOD_DAYS)])
+        demand = district_daily_demand(measured_station_days(period), workspace.stations.read())
         return in_home_city(demand, workspace.settings)
 
     def _finish(self, day: date, demand: DataFrame, measured: DataFrame, weather: DataFrame) -> None:
@@ -166,7 +180,7 @@ class DailyCycle:
             if not workspace.models.has():
                 run_feature_job(workspace, demand, weather)
             outages = outage_days(demand, settings)
-            inputs.replace_partitions(features_as_of(stored(measured), weather, day, settings, outages))
+            inputs.replace_partitions(features_as_of(measured, weather, day, settings, outages))
 
         def publish() -> None:
             stale = f"nvl(datediff(date, history_until) > {STALE_AFTER_DAYS}, true) AS stale"

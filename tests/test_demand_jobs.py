@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -180,3 +181,22 @@ def test_the_cycle_takes_in_a_poll_that_lands_after_its_day_has_run(spark, small
     assert run("2026-04-30", on_time, late) == matrix
     polled = workspace.station_days.read().where("nuid IN ('punctual', 'belated')")
     assert values(polled, "day(date)", "nuid") == [(28, "punctual"), (29, "belated")]
+
+
+def test_the_cycle_finds_the_history_of_a_district_that_reopens(spark, small_dir, workspace):
+    today = day("2026-04-29")
+
+    def station(nuid, longitude, rentals_by_age):
+        return [
+            snapshot(f"{today - timedelta(age)} {hour}:00", bikes, nuid=nuid, longitude=longitude)
+            for age, rentals in rentals_by_age.items()
+            for hour, bikes in ((10, rentals), (11, 0), (12, 0))
+        ]
+
+    steady = [row for nuid in "abc" for row in station(nuid, 0.5, dict.fromkeys(range(220), 1))]
+    reopened = station("d", 1.5, {0: 9, 1: 8} | dict.fromkeys(range(80, 86), 5) | dict.fromkeys(range(200, 220), 2))
+    inputs = (table(spark, "station_snapshots", steady + reopened), table(spark, "station_feeds", []))
+    with stop_at("daily_features", after_commit=True):
+        DailyCycle(workspace, *inputs, zones(spark), read_home_weather(spark, small_dir)).run_day(today)
+    features = values(workspace.table("daily_features").read(), "district", "lag_1d", "lag_7d", "roll_14d_mean")
+    assert features == [("East", 8, 5, pytest.approx((8 + 6 * 5 + 7 * 2) / 14)), ("West", 1, 1, 1)]
