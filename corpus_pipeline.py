@@ -7,13 +7,14 @@ once, rows without an id end there, and an empty table passes through every stag
 
 import argparse
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.llm import bpe, exact_dedup, mixing, queries, simhash, toxicity
 from spokecast.session import build_session, fresh_folder
-from spokecast.sources.store import StoredTable
+from spokecast.sources.files import list_names
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,17 +58,25 @@ def run_stages(spark: SparkSession, sf_dir: str, workspace: str) -> dict[str, Da
 
     A result is stored as Parquet below ``workspace`` and read back. Stages that have finished there
     for this data folder are not repeated, so a stopped run resumes; changed data needs a new workspace.
+    Every attempt at a stage writes a folder of its own, so nothing is ever overwritten.
     """
     label = hashlib.sha256(sf_dir.rstrip("/").encode()).hexdigest()
     docs, results = queries.read_corpus_table(spark, sf_dir, "documents"), {}
     for name, stage in STAGES:
-        table = StoredTable(spark, f"{workspace.rstrip('/')}/{name}")
-        if not table.has(label):
-            table.overwrite(stage(spark, docs, sf_dir), label)
-        docs = results[name] = table.read_written(label)
+        attempts = f"{workspace.rstrip('/')}/{name}/{label}"
+        folder = _finished_attempt(spark, attempts)
+        if folder is None:
+            folder = f"{attempts}/{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = results[name] = spark.read.parquet(folder)
     return results
 
 
+def _finished_attempt(spark: SparkSession, attempts: str) -> str | None:
+    folders = (f"{attempts}/{name}" for name in list_names(spark, attempts))
+    return next((folder for folder in folders if "_SUCCESS" in list_names(spark, folder)), None)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last stage's result, from a run of all stages in a new workspace in the shared folder."""
     *_, tokenised = run_stages(spark, sf_dir, fresh_folder(spark, "corpus")).values()

@@ -67,3 +67,16 @@ def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, small_dir, medium_
 
     run(medium_dir, "true")
     assert started[3:] == ["few", "last"]
+
+
+def test_a_stage_is_a_plain_folder_that_counts_once_marked_finished(spark, small_dir, tmp_path, monkeypatch):
+    def run(rows):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("few", lambda spark, docs, sf_dir: docs.limit(rows))])
+        return corpus_pipeline.run_stages(spark, small_dir, str(tmp_path))["few"].count()
+
+    assert [run(3), run(5)] == [3, 3]
+    (marker,) = tmp_path.rglob("_SUCCESS")
+    marker.unlink()
+    assert run(5) == 5
+    assert spark.read.parquet(str(marker.parent)).count() == 3
+    assert not list(tmp_path.rglob("*.json"))
