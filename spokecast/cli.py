@@ -78,6 +78,11 @@ class Commands:
         else:
             training.run_training_job(self.workspace, self._boosting(), options.trials, options.holdout_days)
 
+    def study(self) -> None:
+        """Begin, resume or extend a named search for settings, and put its refitted winner into service."""
+        options = self.options
+        training.run_study(self.workspace, options.study, self._boosting(), options.trials, options.holdout_days)
+
     def experiment(self) -> None:
         """Compare the baseline, an untuned and a tuned model, and record the three runs."""
         options = self.options
@@ -237,6 +242,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("weather", "data", "cities")
     command("features", "data", "cities")
     command("train", "trees", "search", "model")
+    command("study", "trees", "search").add_argument("study", help="its name; more --trials extend it")
     command("experiment", "trees", "search")
     backtest = command("backtest", "trees")
     backtest.add_argument("--months", type=int, default=4, help="number of monthly split dates")

@@ -1,15 +1,18 @@
-"""Settings of the boosted-tree models, and the rule for when to stop adding trees."""
+"""Settings of the boosted-tree models, and the order in which their trees are grown."""
 
 import math
-from collections.abc import Sequence
+import random
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
-# Every input is cut into at most this many bins.
-MAX_BINS = 255
+from spokecast.schemas import MODEL_INPUTS
+
 # Trees add to this input, so that even a few small steps improve on a district's recent mean.
 START = "roll_14d_mean"
 
+# For each level that a pass over the rows works on, the number of the tree that has reached it.
+Front = dict[int, int]
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -18,51 +21,63 @@ class Boosting:
     Attributes:
         num_leaves: Leaves per tree; trees grow level by level to the depth that holds them.
         learning_rate: The weight with which a tree is added.
-        feature_fraction: The share of the inputs that is drawn at random to choose splits from.
-        bagging_fraction: The share of the rows that is drawn at random for each tree.
-        min_child_samples: The fewest rows in a leaf.
-        min_gain: The least reduction of a node's variance that is worth a split.
+        feature_fraction: The share of the inputs that is drawn at random for each tree.
+        bagging_fraction: The share of the rows that is drawn at random.
+        bagging_freq: How many trees in a row share one draw of rows.
+        min_child_samples: The fewest drawn rows in a leaf.
+        reg_alpha: The L1 penalty on leaf values.
+        reg_lambda: The L2 penalty on leaf values.
         seed: Seeds all draws.
         max_trees: The most trees to grow.
         patience: Growing stops after this many trees in a row without a lower hold-out error.
+        staggered: Whether a tree may start before the trees before it are finished; see ``lead``. Its
+            splits then see these as far as they have grown, and its leaf values see them finished.
     """
 
     num_leaves: int = 63
     learning_rate: float = 0.05
     feature_fraction: float = 0.8
     bagging_fraction: float = 0.8
+    bagging_freq: int = 1
     min_child_samples: int = 20
-    min_gain: float = 0.0
+    reg_alpha: float = 0.0
+    reg_lambda: float = 0.0
     seed: int = 42
     max_trees: int = 1000
     patience: int = 50
+    staggered: bool = True
+
+    def __post_init__(self):
+        counts = (self.num_leaves - 1, self.bagging_freq, self.min_child_samples, self.max_trees, self.patience)
+        if min(self.learning_rate, *counts) <= 0:
+            raise ValueError(f"A tree needs two leaves, and the rate and all other counts must be positive: {self}")
 
     @property
     def depth(self) -> int:
         """The least depth that holds ``num_leaves``."""
         return math.ceil(math.log2(self.num_leaves))
 
+    @property
+    def lead(self) -> int:
+        """How many levels a tree is ahead of the next, and so how many passes over the rows each costs.
 
-class Stop(NamedTuple):
-    """Where growing ends.
-
-    Attributes:
-        best: The smallest number of trees with the lowest error.
-        last: The number of trees looked at.
-        stalled: Whether patience ran out.
-    """
+        That is one at the usual rates. Heavier trees keep further apart, so that those which a tree sees
+        unfinished weigh less than one whole tree together.
+        """
+        return min(math.ceil(self.depth * self.learning_rate), self.depth) if self.staggered else self.depth
 
-    best: int
-    last: int
-    stalled: bool
+    def inputs_of(self, tree: int) -> list[int]:
+        """The positions of the inputs that a tree may split on. Trees are numbered from 1."""
+        count = max(round(self.feature_fraction * len(MODEL_INPUTS)), 1)
+        return sorted(random.Random(f"{self.seed}/{tree}").sample(range(len(MODEL_INPUTS)), count))
 
+    def bag_of(self, tree: int) -> int:
+        """The number of the draw of rows that a tree is fitted to."""
+        return (tree - 1) // self.bagging_freq
 
-def stopping_point(errors: Sequence[float], patience: int) -> Stop:
-    """Apply early stopping to the hold-out errors after one, two, three and more trees."""
-    best = 1
-    for trees, error in enumerate(errors, start=1):
-        if error < errors[best - 1]:
-            best = trees
-        if trees - best >= patience:
-            return Stop(best, trees, stalled=True)
-    return Stop(best, len(errors), stalled=False)
+    def fronts(self) -> Iterator[Front]:
+        """What each pass over the rows works on, until all ``max_trees`` are finished."""
+        lead = self.lead
+        for number in range((self.max_trees - 1) * lead + self.depth):
+            reached = {level: (number - level) // lead + 1 for level in range(number % lead, self.depth, lead)}
+            yield {level: tree for level, tree in reached.items() if 1 <= tree <= self.max_trees}

@@ -1,54 +1,52 @@
 """Looking inside a model: how its error falls tree by tree, and which inputs it relies on."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokecast.forecasting.boosting import Boosting, stopping_point
-from spokecast.forecasting.fitting import grow, mae_by_size, rmse_by_size
-from spokecast.forecasting.forecaster import Forecaster, TrainingSet
+from spokecast.forecasting.binning import TrainingSet
+from spokecast.forecasting.boosting import Boosting
+from spokecast.forecasting.forecaster import Forecaster, fit_with_errors
 from spokecast.schemas import MODEL_INPUTS
-from spokecast.sources.tables import from_records
-
-_CURVE = "iteration int, split string, n bigint, rmse double, mae double, is_best boolean"
 
 
 def learning_curve(data: TrainingSet, boosting: Boosting) -> tuple[DataFrame, Forecaster]:
-    """Train and test error after each tree up to the early stop, and the model at its best size."""
-    if data.holdout is None:
+    """Train and test error after each tree up to the early stop, and the model at its best size.
+
+    The errors are noted while the trees grow, so the curve costs no pass over the rows.
+    """
+    if not data.n_holdout:
         raise ValueError("There are no test rows to draw a learning curve on.")
-    forecaster, test_rmse = grow(data, boosting)
-    best = stopping_point(test_rmse, boosting.patience).best
-    splits = {
-        "train": (data.n_train, rmse_by_size(forecaster, data.train), mae_by_size(forecaster, data.train)),
-        "test": (data.n_holdout, test_rmse, mae_by_size(forecaster, data.holdout)),
-    }
-    records = [
-        {"iteration": trees, "split": split, "n": n, "rmse": rmse, "mae": mae, "is_best": trees == best}
-        for split, (n, *errors) in splits.items()
-        for trees, (rmse, mae) in enumerate(zip(*errors), start=1)
-    ]
-    return from_records(data.train.sparkSession, records, _CURVE), forecaster.first_trees(best)
-
-
-def feature_importance(spark: SparkSession, model_path: str) -> DataFrame:
-    """Rank a saved model's inputs by the squared training error that their splits remove.
-
-    MLlib saves each split's reduction in variance. A tree that is added with weight w realises
-    w * (2 - w) of it.
+    forecaster, errors = fit_with_errors(data, boosting)
+    split, is_best = "IF(is_train, 'train', 'test') AS split", f"iteration = {forecaster.size} AS is_best"
+    return errors.selectExpr("iteration", split, "n", "rmse", "mae", is_best), forecaster
+
+
+def feature_importance(forecaster: Forecaster) -> DataFrame:
+    """Rank a model's inputs by the squared training error that their splits remove.
+
+    A split's share follows from the rows and residuals in the leaves on its two sides. A tree that is
+    added with weight w realises w * (2 - w) of it.
     """
-    weights = spark.read.parquet(f"{model_path}/treesMetadata").toDF("treeID", "metadata", "w")
-    nodes = spark.read.parquet(f"{model_path}/data").select("treeID", "nodeData.*")
-    splits = (
-        nodes.where("leftChild >= 0")
-        .join(weights, "treeID")
-        .selectExpr("split.featureIndex AS position", "greatest(gain, 0D) * rawCount * w * (2 - w) AS gain")
+    splits, depth, weight = forecaster.splits, forecaster.boosting.depth, forecaster.boosting.learning_rate
+    leaves = splits.where(F.col("node") >= 2 ** (depth - 1)).selectExpr(
+        "tree", "inline(transform(sizes, (size, side) -> (2 * node + side AS leaf, size AS n, totals[side] AS total)))"
+    )
+    sides = (
+        leaves.withColumn("up", F.expr(f"explode(sequence(0, {depth - 1}))"))
+        .groupBy("tree", F.expr("shiftright(leaf, up) AS child"))
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        .where("n > 0")
     )
-    every_input = spark.range(len(MODEL_INPUTS), numPartitions=1).selectExpr(
-        "CAST(id AS INT) AS position", "0D AS gain"
+    removed = "greatest(sum(total * total / n) - pow(sum(total), 2) / sum(n), 0D)"
+    by_split = sides.groupBy("tree", F.expr("shiftright(child, 1) AS node")).agg(
+        (F.expr(removed) * weight * (2 - weight)).alias("gain")
     )
+    every_input = splits.sparkSession.range(len(MODEL_INPUTS), numPartitions=1).selectExpr("int(id) input", "0D gain")
     gains = (
-        splits.unionByName(every_input)
-        .groupBy(F.lit(list(MODEL_INPUTS))[F.col("position")].alias("feature"))
+        by_split.join(splits.dropna(subset="input"), ["tree", "node"])
+        .select("input", "gain")
+        .unionByName(every_input)
+        .groupBy(F.lit(list(MODEL_INPUTS))[F.col("input")].alias("feature"))
         .agg(F.sum("gain").alias("gain"))
     )
     # One row per model input.

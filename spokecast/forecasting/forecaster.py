@@ -1,152 +1,86 @@
-"""One model of next-day demand for all districts, and the encoding of the rows it learns from."""
+"""One model of next-day demand for all districts: fitting it, and predicting with it."""
 
-import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokecast.forecasting.binning import TrainingSet, model_of, with_inputs
 from spokecast.forecasting.boosting import START, Boosting
-from spokecast.forecasting.ensembles import sum_of, terms_of
+from spokecast.forecasting.growing import grow
+from spokecast.forecasting.trees import as_heaps, with_leaf_value
 from spokecast.operators.evaluation import with_prediction
-from spokecast.schemas import DISTRICT_DAY, NUMERIC_INPUTS, TARGET
-from spokecast.session import checkpointed, concurrently, stored
-
-# Each level of each tree is one Spark job, so tasks should be neither tiny nor huge.
-_FEWEST_TASK_ROWS = 20_000
-_MOST_TASK_ROWS = 1_000_000
-# MLlib sorts an input's distinct values for every tree. Rounding to about its bins' precision leaves few.
-_SIGNIFICANT_BITS = 8
 
 
 @dataclass(frozen=True)
 class Forecaster:
-    """A fitted model.
+    """A fitted model. Its trees predict how far tomorrow's rate lies from the district's recent mean.
 
     Attributes:
-        trees: The ensemble. It predicts how far tomorrow's rate lies from the district's recent mean.
-        districts: The ``district_code`` of every district that it learnt from.
+        splits: The trees, as ``spokecast.forecasting.trees`` describes them.
+        districts: The ``category`` of every district that it learnt from.
         boosting: The settings it was grown with.
+        size: The number of trees.
         n_train: The number of rows it learnt from.
+        holdout_rmse: Its error on the rows that chose its size, if any did.
     """
 
-    trees: GBTRegressionModel
+    splits: DataFrame
     districts: DataFrame
     boosting: Boosting
+    size: int
     n_train: int
-
-    @property
-    def size(self) -> int:
-        """The number of trees."""
-        return self.trees.getNumTrees
+    holdout_rmse: float | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred_rel`` and ``pred_abs`` to rows that have all model inputs."""
-        predicted = self.trees.transform(_with_vectors(with_district_code(rows, self.districts)))
-        rated = predicted.withColumn("prediction", F.col("prediction") + F.col(START))
-        return with_prediction(rated, "prediction").drop("features", "prediction")
+        # The settings alone bound the size of the trees.
+        paired = packed_rows(rows, self.districts).join(F.broadcast(tree_heaps(self.splits)), "model", "left")
+        return summed_trees(paired, self.boosting.depth)
 
     def first_trees(self, count: int) -> "Forecaster":
         """This model as it was after ``count`` trees, without fitting again."""
         if count >= self.size:
             return self
-        return replace(self, trees=sum_of(terms_of(self.trees)[:count]))
-
-
-def district_codes(train: DataFrame, keys: Sequence[str] = ("district",)) -> DataFrame:
-    """Code each district by how far its target lies above the starting rate on average.
-
-    Under squared error, the best division of categories is a cut in the order of their means, so
-    trees can tell any number of districts apart. Decimals make the mean independent of the row order.
-    """
-    excess = (F.col(TARGET) - F.col(START)).cast("decimal(28, 9)")
-    return train.groupBy(*keys).agg(F.avg(excess).cast("double").alias("district_code"))
-
+        return replace(self, splits=self.splits.where(F.col("tree") <= count), size=count, holdout_rmse=None)
 
-def with_district_code(rows: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add ``district_code``; a district unseen in training gets the neutral 0."""
-    coded = rows.join(codes, codes.columns[:-1], "left")
-    return coded.select(*rows.columns, F.coalesce("district_code", F.lit(0.0)).alias("district_code"))
 
+def fit_with_errors(data: TrainingSet, boosting: Boosting) -> tuple[Forecaster, DataFrame]:
+    """What ``fit`` gives, and the errors of ``Growth`` up to the tree at which growing stopped."""
+    growth = grow(data, boosting)
+    (stop,) = growth.stops.collect()
+    kept = growth.splits.where(F.col("tree") <= stop.size)
+    forecaster = Forecaster(kept, data.districts, boosting, stop.size, data.n_train, stop.rmse)
+    return forecaster, growth.errors.where(F.col("iteration") <= stop.last)
 
-def rounded_input(name: str) -> str:
-    """SQL for a column as the trees see it, in training and prediction alike: rounded by Veltkamp's splitting."""
-    scaled = f"{name} * {2 ** (53 - _SIGNIFICANT_BITS) + 1}D"
-    return f"nanvl({scaled} - ({scaled} - {name}), {name})"
 
-
-def _with_vectors(coded: DataFrame) -> DataFrame:
-    inputs = ", ".join(map(rounded_input, ("district_code", *NUMERIC_INPUTS)))
-    vector = array_to_vector(F.expr(f"array({inputs})"))
-    return coded.withColumn("features", vector).drop("district_code")
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Rows encoded once for any number of fits, labelled with the target's distance from the starting rate."""
-
-    train: DataFrame
-    n_train: int
-    holdout: DataFrame | None
-    n_holdout: int
-    districts: DataFrame
+def fit(data: TrainingSet, boosting: Boosting) -> Forecaster:
+    """Grow a model and keep it at the size with the lowest hold-out error, or whole without hold-out rows."""
+    return fit_with_errors(data, boosting)[0]
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
-    """How many tasks should share this many training rows."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(math.ceil(rows / _MOST_TASK_ROWS), min(cores, math.ceil(rows / _FEWEST_TASK_ROWS)), 1)
+def fit_trees(data: TrainingSet, boosting: Boosting, count: int) -> Forecaster:
+    """Fit exactly ``count`` trees."""
+    growth = grow(data, replace(boosting, max_trees=count, patience=count))
+    return Forecaster(growth.splits, data.districts, boosting, count, data.n_train)
 
 
-def _examples(coded: DataFrame) -> DataFrame:
-    return _with_vectors(coded).selectExpr("features", f"{TARGET} - {START} AS label")
+def packed_rows(rows: DataFrame, districts: DataFrame, per_city: bool = False) -> DataFrame:
+    """Each distinct ``row`` as a struct, with its number of ``copies``, its ``model`` and its ``inputs``."""
+    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies")).withColumn("model", model_of(per_city))
+    return with_inputs(distinct, districts).select(F.struct(*rows.columns).alias("row"), "copies", "model", "inputs")
 
 
-@contextmanager
-def training_set(train: DataFrame, holdout: DataFrame | None = None) -> Iterator[TrainingSet]:
-    """Encode modelling rows and keep them cached while the block runs.
+def tree_heaps(splits: DataFrame) -> DataFrame:
+    """One row per ``model`` and ``tree``, with its ``heap``."""
+    return splits.sparkSession.sql(as_heaps("SELECT * FROM {splits}", "model, tree"), splits=splits)
 
-    Training rows are placed and ordered by their key. The seeded draws thus pick the same rows
-    whatever the input's layout, and again when a lost partition is recomputed.
 
-    Args:
-        train: The rows that trees are fitted to.
-        holdout: The rows that decide when to stop. Without any, models grow to their limit.
+def summed_trees(paired: DataFrame, depth: int) -> DataFrame:
+    """Unpack rows that are paired with each of their trees, and add what these predict together.
 
-    Raises:
-        ValueError: If there are no training rows.
+    Tasks add up the pairs as they make them, so none is ever shuffled.
     """
-    n_train, n_holdout, districts = concurrently(
-        train.sparkSession,
-        [train.count, lambda: 0 if holdout is None else holdout.count(), lambda: stored(district_codes(train))],
-    )
-    if not n_train:
-        raise ValueError("There are no complete feature rows before the split date to train on.")
-
-    tasks = task_count(train.sparkSession, n_train)
-    placed = with_district_code(train, districts).repartition(tasks, *DISTRICT_DAY)
-    data = TrainingSet(
-        # Without the checkpoint, the plan of the encoding would be analysed again for every tree.
-        train=checkpointed(_examples(placed.sortWithinPartitions(*DISTRICT_DAY))).persist(),
-        n_train=n_train,
-        holdout=_examples(with_district_code(holdout, districts)).persist() if n_holdout else None,
-        n_holdout=n_holdout,
-        districts=districts,
-    )
-    try:
-        yield data
-    finally:
-        for cached in (data.train, data.holdout):
-            if cached is not None:
-                cached.unpersist()
-
-
-def split_off_last_days(train: DataFrame, end: date, days: int) -> tuple[DataFrame, DataFrame]:
-    """Divide rows dated before ``end`` into the earlier ones and a hold-out of the last ``days``."""
-    earlier = F.col("date") < F.lit(end - timedelta(days=days))
-    return train.where(earlier), train.where(~earlier)
+    sums = with_leaf_value(paired, depth).groupBy("row", "copies").agg(F.sum("value").alias("added"))
+    rated = sums.selectExpr("row.*", f"row.{START} + nvl(added, 0D) AS rate", "explode(sequence(1L, copies)) AS copy")
+    return with_prediction(rated, "rate").drop("rate", "copy")

@@ -2,12 +2,15 @@
 
 import uuid
 from dataclasses import asdict
+from functools import partial
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
+from spokecast.forecasting.binning import DISTRICTS
 from spokecast.forecasting.boosting import Boosting
 from spokecast.forecasting.forecaster import Forecaster
+from spokecast.forecasting.trees import TREES
+from spokecast.session import concurrently
 from spokecast.sources.files import Journal
 
 # The name of the model that scoring and forecasting jobs load.
@@ -27,13 +30,13 @@ class ModelStore:
         return self._journal.has(name)
 
     def save(self, forecaster: Forecaster, name: str) -> str:
-        """Save a model and return the path of its trees."""
+        """Save a model and return the folder of its two tables."""
         folder = uuid.uuid4().hex
-        forecaster.trees.save(f"{self._path}/{folder}")
-        forecaster.districts.write.parquet(f"{self._path}/{folder}/districts")
-        entry = {"folder": folder, "boosting": asdict(forecaster.boosting), "n_train": forecaster.n_train}
-        self._journal.record(entry, name)
-        return f"{self._path}/{folder}"
+        path, tables = f"{self._path}/{folder}", {"splits": forecaster.splits, "districts": forecaster.districts}
+        concurrently(self._spark, [partial(rows.write.parquet, f"{path}/{part}") for part, rows in tables.items()])
+        figures = {"size": forecaster.size, "n_train": forecaster.n_train, "holdout_rmse": forecaster.holdout_rmse}
+        self._journal.record({"folder": folder, "boosting": asdict(forecaster.boosting), "figures": figures}, name)
+        return path
 
     def promote(self, name: str) -> None:
         """Make the named model the one that scoring loads."""
@@ -44,10 +47,10 @@ class ModelStore:
         entry = self._entry(name)
         path = f"{self._path}/{entry['folder']}"
         return Forecaster(
-            trees=GBTRegressionModel.load(path),
-            districts=self._spark.read.schema("district string, district_code double").parquet(f"{path}/districts"),
+            splits=self._spark.read.schema(TREES).parquet(f"{path}/splits"),
+            districts=self._spark.read.schema(DISTRICTS).parquet(f"{path}/districts"),
             boosting=Boosting(**entry["boosting"]),
-            n_train=entry["n_train"],
+            **entry["figures"],
         )
 
     def _entry(self, name: str) -> dict:

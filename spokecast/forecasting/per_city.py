@@ -1,53 +1,50 @@
-"""A separate model for every city."""
+"""A separate model for every city. All are grown in one plan, so the number of jobs does not depend on the cities."""
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokecast.forecasting.boosting import MAX_BINS, START, Boosting
-from spokecast.forecasting.city_boosting import BLOCK, UNIT, boost_cities, predict_bins
-from spokecast.forecasting.forecaster import district_codes, task_count, with_district_code
-from spokecast.operators.evaluation import with_prediction
+from spokecast.forecasting.binning import BLOCK_ROWS, training_set
+from spokecast.forecasting.boosting import Boosting
+from spokecast.forecasting.forecaster import packed_rows, summed_trees, tree_heaps
+from spokecast.forecasting.growing import grow
+from spokecast.forecasting.trees import SPLIT
 from spokecast.operators.keyed import greatest_per_key
-from spokecast.operators.modelling import train_rows
-from spokecast.schemas import DISTRICT, NUMERIC_INPUTS, TARGET
-from spokecast.session import ship_library, stored
+from spokecast.operators.modelling import held_out_rows, train_rows
+from spokecast.session import concurrently
 from spokecast.sources.files import Journal
 
-# About how many of a city's rows one task holds at a time: some 25 MB. No result depends on it.
-BLOCK_ROWS = 500_000
+# About this many of a city's rows share one copy of its trees when they are predicted.
+_ROWS_PER_COPY = 100_000
 
-_INPUTS = ("district_code", *NUMERIC_INPUTS)
 
-
-@dataclass(frozen=True)
-class CityForecasters:
-    """Fitted models of any number of cities.
+class CityForecasters(NamedTuple):
+    """Fitted models of any number of cities. A city's ``model`` is its ``city_id``.
 
     Attributes:
-        models: Per city ``n_train``, the ``lows`` and ``highs`` of its inputs, and its ``size`` ``trees``.
-        districts: The ``district_code`` of each city's districts.
+        models: Per city ``n_train``, its number of trees as ``size``, their ``depth``, and the hold-out ``error``.
+        splits: The trees of all cities.
+        districts: The ``category`` of each city's districts.
     """
 
     models: DataFrame
+    splits: DataFrame
     districts: DataFrame
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred_rel``, ``pred_abs`` and the model's ``n_train`` to the rows of cities that have a model."""
-        ship_library(rows.sparkSession)
-        models = self.models.join(_block_counts(rows, BLOCK_ROWS), "city_id")
-        binned = _binned(rows, self.districts, models.select("city_id", "blocks", "n_train", "lows", "highs"))
-        copies = models.selectExpr("city_id AS city", "explode(sequence(0L, blocks - 1)) AS copy", "trees", "depth")
-        paired = binned.select(*rows.columns, "n_train", "block", "bins").groupBy(BLOCK)
-        rated = paired.cogroup(copies.groupBy("city", "copy")).applyInArrow(
-            _predict_block, f"{rows.schema.toDDL()}, n_train bigint, rate double"
+        modelled = rows.join(self.models.select("city_id", "n_train"), "city_id").select(*rows.columns, "n_train")
+        blocks = rows.groupBy(F.col("city_id").alias("model")).agg(F.ceil(F.count("*") / _ROWS_PER_COPY).alias("blocks"))
+        dealt = packed_rows(modelled, self.districts, per_city=True).join(blocks, "model")
+        copies = tree_heaps(self.splits).join(blocks, "model")
+        paired = dealt.withColumn("block", F.expr("pmod(xxhash64(inputs), blocks)")).join(
+            copies.selectExpr("model", "heap", "explode(sequence(0L, blocks - 1)) AS block"), ["model", "block"], "left"
         )
-        return with_prediction(rated.withColumn("rate", F.col("rate") + F.col(START)), "rate").drop("rate")
+        return summed_trees(paired, self.models.agg(F.max("depth")).first()[0] or 1)
 
 
 def fit_cities(rows: DataFrame, candidates: Sequence[Boosting], block_rows: int = BLOCK_ROWS) -> CityForecasters:
@@ -56,33 +53,17 @@ def fit_cities(rows: DataFrame, candidates: Sequence[Boosting], block_rows: int
     A city's test rows decide when to stop and which of the candidate settings it keeps. Without any,
     it gets the first candidate at full length.
     """
-    ship_library(rows.sparkSession)
-    districts = stored(district_codes(train_rows(rows), DISTRICT))
-    ranges = (
-        with_district_code(train_rows(rows), districts)
-        .groupBy("city_id")
-        .agg(
-            F.count("*").alias("n_train"),
-            F.array(*(F.min(name).cast("double") for name in _INPUTS)).alias("lows"),
-            F.array(*(F.max(name).cast("double") for name in _INPUTS)).alias("highs"),
-        )
-    )
-    cities = stored(ranges.join(_block_counts(rows, block_rows), "city_id"))
-    binned = _binned(rows, districts, cities).selectExpr(
-        *BLOCK,
-        "blocks",
-        "bins",
-        "split = 'train' AS is_train",
-        "xxhash64(district, date) AS key",
-        f"CAST(rint(({TARGET} - {START}) / {UNIT}) AS BIGINT) AS residual",
+    with training_set(train_rows(rows), held_out_rows(rows), per_city=True, block_rows=block_rows) as data:
+        grown = concurrently(rows.sparkSession, [partial(grow, data, boosting) for boosting in candidates])
+    tags = [{"candidate": F.lit(number), "depth": F.lit(each.depth)} for number, each in enumerate(candidates)]
+    stops = reduce(DataFrame.union, (growth.stops.withColumns(tag) for growth, tag in zip(grown, tags)))
+    splits = reduce(DataFrame.union, (growth.splits.withColumns(tag) for growth, tag in zip(grown, tags)))
+    best = greatest_per_key(stops, ["model"], ["-rmse", "-candidate"])
+    return CityForecasters(
+        best.join(data.models, "model").selectExpr("model", "model city_id", "n_train", "size", "depth", "rmse error"),
+        splits.join(best, ["model", "candidate"]).where("tree <= size").select("model", "tree", *SPLIT),
+        data.districts,
     )
-    tasks = task_count(rows.sparkSession, rows.count())
-    tried = (
-        boost_cities(binned, boosting, tasks).withColumn("candidate", F.lit(number))
-        for number, boosting in enumerate(candidates)
-    )
-    best = greatest_per_key(reduce(DataFrame.union, tried), ["city_id"], ["-error", "-candidate"])
-    return CityForecasters(cities.drop("blocks").join(best, "city_id"), districts)
 
 
 class CityModels:
@@ -95,9 +76,9 @@ class CityModels:
 
     def save(self, forecasters: CityForecasters) -> None:
         """Put these models in place of all earlier ones."""
-        folder = uuid.uuid4().hex
-        forecasters.models.write.parquet(f"{self._path}/{folder}/models")
-        forecasters.districts.write.parquet(f"{self._path}/{folder}/districts")
+        folder, tables = uuid.uuid4().hex, forecasters._asdict()
+        writes = (partial(rows.write.parquet, f"{self._path}/{folder}/{name}") for name, rows in tables.items())
+        concurrently(self._spark, writes)
         self._journal.record({"folder": folder})
 
     def load(self, city_id: int | None = None) -> CityForecasters:
@@ -105,10 +86,9 @@ class CityModels:
         entry = self._journal.latest()
         if entry is None:
             raise FileNotFoundError(f"No models are saved in {self._path}.")
-        folder = f"{self._path}/{entry['folder']}"
-        tables = [self._spark.read.parquet(f"{folder}/{name}") for name in ("models", "districts")]
+        tables = [self._spark.read.parquet(f"{self._path}/{entry['folder']}/{name}") for name in CityForecasters._fields]
         if city_id is not None:
-            tables = [table.where(F.col("city_id") == city_id) for table in tables]
+            tables = [table.where(F.col("model") == city_id) for table in tables]
             if tables[0].isEmpty():
                 raise KeyError(f"City {city_id} has no model.")
         return CityForecasters(*tables)
@@ -118,23 +98,3 @@ def cities_without_model(forecasters: CityForecasters, rows: DataFrame) -> DataF
     """The cities in ``rows`` that ``predict`` leaves out, with their number of ``rows``."""
     counts = rows.groupBy("city_id").agg(F.count("*").alias("rows"))
     return counts.join(forecasters.models, "city_id", "left_anti")
-
-
-def _block_counts(rows: DataFrame, block_rows: int) -> DataFrame:
-    return rows.groupBy("city_id").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-
-
-def _binned(rows: DataFrame, districts: DataFrame, cities: DataFrame) -> DataFrame:
-    """Add the columns of ``cities``, each row's ``block``, and ``bins`` of equal width over the training range."""
-    shares = (
-        f"nvl(try_divide({name} - lows[{at}], highs[{at}] - lows[{at}]), 0D)" for at, name in enumerate(_INPUTS)
-    )
-    bins = (f"smallint(least(greatest({share}, 0D) * {MAX_BINS}, {MAX_BINS - 1}))" for share in shares)
-    placed = {"block": F.expr("pmod(hash(district, date), blocks)"), "bins": F.expr(f"array({', '.join(bins)})")}
-    return with_district_code(rows, districts).join(cities, "city_id").withColumns(placed)
-
-
-def _predict_block(rows: pa.Table, model: pa.Table) -> pa.Table:
-    bins = rows["bins"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, len(_INPUTS))
-    added = predict_bins(bins, model["trees"][0].as_py(), model["depth"][0].as_py())
-    return rows.drop_columns(["block", "bins"]).append_column("rate", [added])

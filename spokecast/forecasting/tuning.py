@@ -1,37 +1,33 @@
-"""Searching for the model settings with the lowest hold-out error."""
+"""Searching for the model settings with the lowest hold-out error, as a study that survives a stop."""
 
+import logging
 import math
 import random
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, replace
 from functools import partial
-from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from spokecast.forecasting.boosting import Boosting, stopping_point
-from spokecast.forecasting.fitting import grow
-from spokecast.forecasting.forecaster import Forecaster, TrainingSet
+from spokecast.forecasting.binning import TrainingSet
+from spokecast.forecasting.boosting import Boosting
+from spokecast.forecasting.forecaster import Forecaster, fit
 from spokecast.session import concurrently
-from spokecast.sources.tables import from_records
+from spokecast.sources.files import Journal, list_names, write_json
 
-_TRIALS = """trial int, num_leaves int, learning_rate double, feature_fraction double,
-    bagging_fraction double, min_child_samples int, min_gain double, best_iteration int,
-    rmse double, best_so_far double, baseline_rmse double, is_best boolean"""
+log = logging.getLogger(__name__)
 
+_SEARCHED = """num_leaves int, learning_rate double, feature_fraction double, bagging_fraction double,
+    bagging_freq int, min_child_samples int, reg_alpha double, reg_lambda double"""
+_TRIAL = f"trial int, session int, {_SEARCHED}, best_iteration int, rmse double, baseline_rmse double"
+SEARCHED = tuple(field.split()[0] for field in _SEARCHED.split(","))
 
-@dataclass(frozen=True)
-class Trial:
-    """One tried setting, with the number of trees at which it did best, and its error and model there."""
-
-    boosting: Boosting
-    best_iteration: int
-    rmse: float
-    forecaster: Forecaster | None = None
+# Planning on the Spark driver limits how many trials are worth running side by side.
+_MOST_TRIALS_AT_ONCE = 8
 
 
 def draw_settings(base: Boosting, count: int) -> list[Boosting]:
-    """Draw settings at random. Seed, tree limit and patience are those of ``base``."""
+    """Draw the ``SEARCHED`` settings at random; the others are those of ``base``. More draws extend fewer."""
     draws = random.Random(base.seed)
 
     def log_uniform(low: float, high: float) -> float:
@@ -45,51 +41,75 @@ def draw_settings(base: Boosting, count: int) -> list[Boosting]:
             learning_rate=log_uniform(0.01, 0.2),
             feature_fraction=draws.uniform(0.5, 1.0),
             bagging_fraction=draws.uniform(0.5, 1.0),
+            bagging_freq=draws.randint(1, 7),
             min_child_samples=draws.randint(5, 100),
-            min_gain=log_uniform(1e-8, 1e-2),
+            reg_alpha=log_uniform(1e-8, 10),
+            reg_lambda=log_uniform(1e-8, 10),
         )
         for _ in range(count)
     ]
 
 
-def _try(data: TrainingSet, boosting: Boosting) -> Trial:
-    forecaster, errors = grow(data, boosting)
-    best = stopping_point(errors, boosting.patience).best
-    return Trial(boosting, best, min(errors), forecaster.first_trees(best))
+def with_running_best(trials: DataFrame) -> DataFrame:
+    """Add the least ``rmse`` up to each ``trial``, and mark the earliest trial that has the least of all."""
+    # One row per trial.
+    best_so_far = F.min("rmse").over(Window.orderBy("trial"))
+    place = F.row_number().over(Window.orderBy("rmse", "trial"))
+    return trials.withColumns({"best_so_far": best_so_far, "is_best": place == 1})
 
 
-def search(data: TrainingSet, candidates: Sequence[Boosting]) -> list[Trial]:
-    """Fit a model for each of the candidate settings, each with early stopping.
+class Study:
+    """A search whose trials are stored in a folder, each in a file that appears whole when the trial ends.
 
-    No trial waits for another's result, so several distributed fits run side by side.
+    A trial's settings follow from its number and its fit is repeatable. So a study that is stopped,
+    resumed or extended in any number of sessions has the same results as one run straight through.
     """
-    if not candidates:
-        raise ValueError("A search needs at least one trial.")
-    if data.holdout is None:
-        raise ValueError("There are no hold-out rows to compare the trials on.")
-    attempts = (partial(_try, data, boosting) for boosting in candidates)
-    return concurrently(data.train.sparkSession, attempts)
-
-
-def best_trial(trials: Sequence[Trial]) -> Trial:
-    """The earliest trial with the lowest error."""
-    return min(trials, key=lambda trial: trial.rmse)
-
-
-def trial_history(spark: SparkSession, trials: Sequence[Trial], baseline_rmse: float) -> DataFrame:
-    """The trials as a table, with the best error so far and the baseline's on the same rows."""
-    best = best_trial(trials)
-    running_best = accumulate((trial.rmse for trial in trials), min)
-    records = [
-        asdict(trial.boosting)
-        | {
-            "trial": number,
-            "best_iteration": trial.best_iteration,
-            "rmse": trial.rmse,
-            "best_so_far": best_so_far,
-            "baseline_rmse": baseline_rmse,
-            "is_best": trial is best,
-        }
-        for number, (trial, best_so_far) in enumerate(zip(trials, running_best))
-    ]
-    return from_records(spark, records, _TRIALS)
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = f"{path}/trials"
+        self._sessions = Journal(spark, f"{path}/sessions")
+
+    def finished(self) -> list[int]:
+        """The numbers of the trials that have ended."""
+        names = list_names(self._spark, self._folder)
+        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+
+    def trials(self) -> DataFrame:
+        """The finished trials' settings and results, the ``session`` that fitted each, and the running best."""
+        return with_running_best(self._spark.read.schema(_TRIAL).json(list(map(self._file, self.finished()))))
+
+    def run(self, data: TrainingSet, base: Boosting, trials: int, baseline_rmse: float) -> dict[int, Forecaster]:
+        """Fit those of the first ``trials`` trials that have not ended, and return their models by number.
+
+        No trial waits for another's result, so several run side by side over the same cached rows.
+
+        Raises:
+            ValueError: If there is nothing to compare, or the study was begun with other rows or another ``base``.
+        """
+        if trials < 1:
+            raise ValueError("A search needs at least one trial.")
+        if not data.n_holdout:
+            raise ValueError("There are no hold-out rows to compare the trials on.")
+        terms = {"rows": data.fingerprint(), "base": asdict(base)}
+        last = self._sessions.latest() or {"session": 0, "terms": terms}
+        if last["terms"] != terms:
+            raise ValueError("This study was begun with other rows or settings; give the new one another name.")
+        candidates, session = draw_settings(base, trials), last["session"] + 1
+        pending = sorted(set(range(trials)) - set(self.finished()))
+        if pending:
+            self._sessions.record({"session": session, "terms": terms})
+
+        def attempt(number: int) -> Forecaster:
+            model = fit(data, candidates[number])
+            record = {"trial": number, "session": session, **asdict(model.boosting), "best_iteration": model.size}
+            errors = {"rmse": model.holdout_rmse, "baseline_rmse": baseline_rmse}
+            write_json(self._spark, self._file(number), record | errors)
+            log.info("Trial %d has RMSE %.4f with %d trees", number, model.holdout_rmse, model.size)
+            return model
+
+        at_once = min(1 + math.ceil(self._spark.sparkContext.defaultParallelism / data.tasks), _MOST_TRIALS_AT_ONCE)
+        return dict(zip(pending, concurrently(self._spark, [partial(attempt, each) for each in pending], at_once)))
+
+    def _file(self, number: int) -> str:
+        return f"{self._folder}/{number:05d}.json"

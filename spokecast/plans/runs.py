@@ -22,10 +22,13 @@ _RUNS = """job_id string, recorded_at timestamp_ntz, run_name string,
     rmse_abs double, mae_abs double, baseline_rmse double, baseline_mae double"""
 
 
-def record_runs(workspace: Workspace, runs: Sequence[dict]) -> DataFrame:
-    """Append runs with their target, split date and excluded districts, and return the new rows."""
+def record_runs(workspace: Workspace, runs: Sequence[dict], job_id: str | None = None) -> DataFrame:
+    """Append runs with their target, split date and excluded districts, and return the new rows.
+
+    A job that names its ``job_id`` is recorded once, however often it is repeated.
+    """
     shared = {
-        "job_id": uuid.uuid4().hex,
+        "job_id": job_id or uuid.uuid4().hex,
         "recorded_at": datetime.now(UTC).replace(tzinfo=None),
         "target": TARGET,
         "split_date": workspace.settings.split_date,

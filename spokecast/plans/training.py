@@ -4,18 +4,19 @@ By default the test period also decides on settings and on when to stop, which f
 a little. With ``holdout_days`` the last days of the training period decide instead.
 """
 
+import hashlib
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.forecasting import backtest, diagnostics, tuning
+from spokecast.forecasting.binning import TrainingSet, split_off_last_days, training_set
 from spokecast.forecasting.boosting import Boosting
-from spokecast.forecasting.fitting import fit, fit_trees
-from spokecast.forecasting.forecaster import Forecaster, TrainingSet, split_off_last_days, training_set
+from spokecast.forecasting.forecaster import Forecaster, fit, fit_trees
 from spokecast.forecasting.per_city import cities_without_model, fit_cities
 from spokecast.operators.evaluation import ERROR_METRICS, district_scorecard, metrics, with_prediction
 from spokecast.operators.modelling import held_out_rows, modelling_rows, train_rows
@@ -66,23 +67,24 @@ class _Trainer:
     final: TrainingSet
 
     def untuned(self, boosting: Boosting) -> Forecaster:
-        return self._refitted(fit(self.choosing, boosting))
-
-    def tuned(self, boosting: Boosting, trials: int) -> Forecaster:
-        """Search settings, store the trials as a report, and refit the best."""
-        spark, candidates = self.workspace.spark, tuning.draw_settings(boosting, trials)
-        tried, baseline = concurrently(
-            spark,
-            [lambda: tuning.search(self.choosing, candidates), lambda: _measure_baseline(self.holdout)],
-        )
-        self.workspace.report("trials").overwrite(tuning.trial_history(spark, tried, baseline["rmse_rel"]))
-        best = tuning.best_trial(tried)
-        log.info("The best of %d trials has RMSE %.4f with %s", trials, best.rmse, best.boosting)
-        return self._refitted(best.forecaster)
-
-    def _refitted(self, chosen: Forecaster) -> Forecaster:
-        """A model of the same settings and size on the final rows. On the same rows, that is the model itself."""
-        return chosen if self.final is self.choosing else fit_trees(self.final, chosen.boosting, chosen.size)
+        chosen = fit(self.choosing, boosting)
+        return chosen if self.final is self.choosing else fit_trees(self.final, boosting, chosen.size)
+
+    def search(self, boosting: Boosting, trials: int, study: tuning.Study) -> dict[int, Forecaster]:
+        return study.run(self.choosing, boosting, trials, _measure_baseline(self.holdout)["rmse_rel"])
+
+    def tuned(self, boosting: Boosting, trials: int, name: str | None = None) -> Forecaster:
+        """Complete a study, report its trials and refit the best. Its default name follows from rows and settings."""
+        name = name or hashlib.sha256(f"{self.choosing.fingerprint()} {boosting}".encode()).hexdigest()[:16]
+        study = self.workspace.study(name)
+        fitted = self.search(boosting, trials, study)
+        best = self.workspace.report("trials").overwrite(study.trials()).where("is_best").first()
+        settings = replace(boosting, **{setting: best[setting] for setting in tuning.SEARCHED})
+        log.info("Trial %d wins the study %s with RMSE %.4f and %s", best.trial, name, best.rmse, settings)
+        # Fits are repeatable, so on the same rows a model that is at hand equals its refit.
+        if self.final is self.choosing and best.trial in fitted:
+            return fitted[best.trial]
+        return fit_trees(self.final, settings, best.best_iteration)
 
 
 @contextmanager
@@ -144,7 +146,7 @@ def run_training_job(
     """Tune, refit, evaluate and record a model, and put it into service as ``tuned``.
 
     The search goes to the report ``trials`` and the test errors per district, worst first, to the
-    report ``district_metrics``.
+    report ``district_metrics``. On the same rows and settings, a job that was stopped resumes its search.
 
     Returns:
         The test predictions.
@@ -175,6 +177,47 @@ def run_tuning_job(
     return workspace.report("trials").read()
 
 
+def advance_study(
+    workspace: Workspace,
+    name: str,
+    boosting: Boosting = DEFAULT_BOOSTING,
+    trials: int = DEFAULT_TRIALS,
+    holdout_days: int | None = None,
+) -> DataFrame:
+    """Bring a named study up to this many trials, without choosing a winner, and return its stored trials."""
+    study = workspace.study(name)
+    with _trainer(workspace, holdout_days) as trainer:
+        trainer.search(boosting, trials, study)
+    return study.trials()
+
+
+def run_study(
+    workspace: Workspace,
+    name: str,
+    boosting: Boosting = DEFAULT_BOOSTING,
+    trials: int = DEFAULT_TRIALS,
+    holdout_days: int | None = None,
+) -> DataFrame:
+    """Begin, resume or extend a named study, and put its refitted winner into service.
+
+    The model is saved as ``study-NAME``. Each winner is added to the runs table once, however often the
+    job is repeated.
+
+    Returns:
+        The study's stored trials.
+
+    Raises:
+        ValueError: If the study was begun with other rows or settings.
+    """
+    with _trainer(workspace, holdout_days) as trainer:
+        forecaster = trainer.tuned(boosting, trials, name)
+    study, run_name = workspace.study(name), f"study-{name}"
+    run = _save_and_evaluate(workspace, run_name, forecaster) | {"trials": len(study.finished())}
+    record_runs(workspace, [run], job_id=f"{run_name}-{study.trials().where('is_best').first().trial}")
+    workspace.models.promote(run_name)
+    return study.trials()
+
+
 def run_experiment(
     workspace: Workspace,
     boosting: Boosting = DEFAULT_BOOSTING,
@@ -216,8 +259,8 @@ def run_learning_curve(workspace: Workspace, boosting: Boosting = DEFAULT_BOOSTI
 def run_feature_importance(workspace: Workspace, boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """Fit the untuned model, save it as ``candidate`` and rank its inputs."""
     with _trainer(workspace) as trainer:
-        path = workspace.models.save(trainer.untuned(boosting), "candidate")
-    return diagnostics.feature_importance(workspace.spark, path)
+        workspace.models.save(trainer.untuned(boosting), "candidate")
+    return diagnostics.feature_importance(workspace.models.load("candidate"))
 
 
 def run_backtest(workspace: Workspace, boosting: Boosting = DEFAULT_BOOSTING, months: int = 4) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.forecasting.model_store import ModelStore
 from spokecast.forecasting.per_city import CityModels
+from spokecast.forecasting.tuning import Study
 from spokecast.functions.instants import utc_month
 from spokecast.session import fresh_folder
 from spokecast.settings import DEFAULTS, Settings
@@ -81,3 +82,7 @@ class Workspace:
     def report(self, name: str) -> StoredTable:
         """A table for people to read rather than for later jobs."""
         return self.table(f"reports/{name}")
+
+    def study(self, name: str) -> Study:
+        """The search for model settings that has this name."""
+        return Study(self.spark, f"{self.root}/studies/{name}")

@@ -39,6 +39,16 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, conf: dict[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some SQL settings, which queries running beside it do not see."""
+    other = spark.newSession()
+    defaults = other.conf.getAll
+    for key, value in (spark.conf.getAll | conf).items():
+        if defaults.get(key) != value:
+            other.conf.set(key, value)
+    return other
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
 
@@ -89,7 +99,13 @@ def ship_library(spark: SparkSession) -> None:
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 4
 ) -> list[Result]:
-    """Submit independent Spark actions side by side and return their results in order."""
+    """Submit independent Spark actions side by side and return their results in order.
+
+    After a failure or an interruption, the actions that have not begun are left out.
+    """
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)

@@ -2,24 +2,29 @@
 
 import math
 import random
+import re
 from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from spokecast.forecasting import backtest, city_boosting, diagnostics, fitting, tuning
-from spokecast.forecasting.boosting import Boosting, Stop, stopping_point
-from spokecast.forecasting.fitting import fit, fit_trees
-from spokecast.forecasting.forecaster import rounded_input, training_set
+from spokecast.forecasting import backtest, binning, diagnostics, growing, tuning
+from spokecast.forecasting.binning import rounded_input, training_set
+from spokecast.forecasting.boosting import Boosting
+from spokecast.forecasting.forecaster import fit, fit_trees
 from spokecast.forecasting.per_city import cities_without_model, fit_cities
 from spokecast.operators.evaluation import metrics
 from spokecast.operators.modelling import held_out_rows, split_by_date, train_rows
 from spokecast.schemas import DISTRICT_DAY, MODEL_INPUTS, NUMERIC_INPUTS, TARGET
+from spokecast.sources.files import list_names
 from spokecast.sources.tables import from_records
 from tests.builders import day, values
 from tests.compare import assert_same_rows
+from tests.plain_boosting import plain_predictions
 
 SMALL = Boosting(num_leaves=8, max_trees=3, learning_rate=0.7, feature_fraction=1.0)
 ROWS = "city_id bigint, district string, date date, rentals_tomorrow bigint, " + ", ".join(
@@ -63,13 +68,77 @@ def forecaster(rows):
 @pytest.mark.parametrize(
     "errors, expected",
     [
-        ([5, 4, 3], Stop(3, 3, False)),
-        ([5, 4, 4, 4, 1], Stop(2, 4, True)),
-        ([5, 6, 4, 6], Stop(3, 4, False)),
+        ([5, 4, 3], (3, 3, False)),
+        ([5, 4, 4, 4, 1], (2, 4, True)),
+        ([5, 6, 4, 6], (3, 4, False)),
     ],
 )
-def test_growing_stops_when_patience_runs_out(errors, expected):
-    assert stopping_point(errors, patience=2) == expected
+def test_growing_stops_when_patience_runs_out(spark, errors, expected):
+    points = [
+        {"model": model, "iteration": iteration, "is_train": model == 1, "rmse": float(rmse)}
+        for model in (0, 1)
+        for iteration, rmse in enumerate(errors, start=1)
+    ]
+    curves = from_records(spark, points, "model bigint, iteration int, is_train boolean, rmse double")
+    judged, unjudged = values(growing.stopping_points(curves, patience=2), "model", "size", "last", "stalled")
+    assert judged == (0, *expected) and unjudged == (1, len(errors), len(errors), False)
+
+
+def test_staggered_trees_take_one_pass_each():
+    fronts = list(Boosting(num_leaves=8, max_trees=4).fronts())
+    assert fronts == [{0: 1}, {0: 2, 1: 1}, {0: 3, 1: 2, 2: 1}, {0: 4, 1: 3, 2: 2}, {1: 4, 2: 3}, {2: 4}]
+    assert list(Boosting(num_leaves=4, max_trees=2, staggered=False).fronts()) == [{0: 1}, {1: 1}, {0: 2}, {1: 2}]
+    assert [Boosting(learning_rate=rate).lead for rate in (0.01, 0.15, 0.2, 0.5, 1.0)] == [1, 1, 2, 3, 6]
+
+
+@pytest.mark.parametrize("rate, staggered", [(0.3, True), (0.5, True), (0.3, False)])
+def test_with_every_setting_in_use_the_model_and_its_curve_equal_brute_force(spark, rate, staggered, monkeypatch):
+    monkeypatch.setattr(growing, "_PASSES_PER_RUN", 4)
+    monkeypatch.setattr(binning, "_FEWEST_TASK_ROWS", 200)
+    districts = F.expr("concat(district, pmod(hash(date), 2))")
+    coarse = {"temperature_2m": F.round("temperature_2m"), "rain": F.round("rain", 1), "district": districts}
+    rows = modelling(spark, planted()).withColumns(coarse)
+    boosting = Boosting(8, rate, 0.7, 0.6, 2, 9, reg_alpha=1.5, reg_lambda=7.0, max_trees=5, staggered=staggered)
+    with training_set(train_rows(rows), held_out_rows(rows)) as data:
+        curve, model = diagnostics.learning_curve(data, boosting)
+    key = "xxhash64(city_id, district, date)"
+    draws = [F.expr(f"pmod(hash({key}, 42L, {bag}), {2**20}) / {2**20}") for bag in range(3)]
+    scored = model.predict(rows).withColumn("draws", F.array(*draws)).toPandas()
+    by_size = plain_predictions(scored, boosting)
+    assert list(scored.pred_rel) == pytest.approx(list(by_size[model.size - 1]), abs=1e-6)
+    for point in curve.collect():
+        errors = (by_size[point.iteration - 1] - scored[TARGET])[scored.split == point.split]
+        expected = (len(errors), np.sqrt(np.mean(errors**2)), np.mean(np.abs(errors)))
+        assert (point.n, point.rmse, point.mae) == pytest.approx(expected)
+
+
+def test_splits_group_districts_of_equal_means_differently_in_each_node(spark):
+    effects = {"A": (1, -1), "B": (-1, 1), "C": (1, -1), "D": (-1, 1)}
+    records = [
+        row | {"district": name, "is_weekend": float(index % 2), TARGET: 10.0 * (index % 2) + effect[index % 2]}
+        for name, effect in effects.items()
+        for index, row in enumerate(planted()[:60])
+    ]
+    train = modelling(spark, records)
+    with training_set(train) as data:
+        one_tree = fit(data, replace(SMALL, num_leaves=4, max_trees=1, learning_rate=1.0, bagging_fraction=1.0))
+    assert error(one_tree.predict(train)) == 0
+
+
+def test_bins_hold_equally_many_rows_and_leave_no_files_of_intermediate_rows(spark, monkeypatch):
+    monkeypatch.setattr(growing, "_PASSES_PER_RUN", 1)
+    skewed = [row | {"rain": 1.05**index} for index, row in enumerate(planted(days=100)[: 3 * binning.MAX_BINS])]
+    with training_set(modelling(spark, skewed)) as data:
+        bins = data.examples.groupBy(F.col("inputs")[MODEL_INPUTS.index("rain")]).count()
+        assert values(bins, "count") == [3] * binning.MAX_BINS
+        folder = fit_trees(data, replace(SMALL, num_leaves=2), 3).splits.inputFiles()[0].partition("/splits/")[0]
+    assert list_names(spark, folder) == ["errors", "splits"]
+
+
+def test_repeated_rows_are_each_predicted_and_no_python_runs_on_the_executors(rows, forecaster):
+    once = forecaster.predict(rows)
+    assert_same_rows(forecaster.predict(rows.union(rows)), once.union(once))
+    assert not re.search("Python|Arrow|Pandas|NestedLoop", once._jdf.queryExecution().executedPlan().toString())
 
 
 def test_the_model_finds_the_signal_on_held_out_days(rows, forecaster):
@@ -109,7 +178,9 @@ def test_any_number_of_districts_can_be_fitted(spark, count):
     assert len(predictions) == count and all(map(math.isfinite, predictions))
 
 
-def test_an_effect_in_the_150th_commonest_district_is_learnt(spark):
+@pytest.mark.parametrize("own_categories", [255, 20])
+def test_an_effect_in_the_150th_commonest_district_is_learnt(spark, monkeypatch, own_categories):
+    monkeypatch.setattr(binning, "OWN_CATEGORIES", own_categories)
     ordinary = planted(warmth=0.0)[:30]
     records = [
         row | {"district": f"D{place}", TARGET: row[TARGET] + 5 * (place == 150)}
@@ -151,11 +222,12 @@ def test_the_learning_curve_ends_early_and_its_best_point_is_the_kept_model(rows
     assert curve.where("NOT mae BETWEEN 0 AND rmse").isEmpty()
 
 
-def test_gains_add_up_to_the_training_error_removed(spark, rows, workspace):
+def test_gains_add_up_to_the_training_error_removed(rows, workspace):
     train = train_rows(rows)
     with training_set(train) as data:
         model = fit(data, replace(SMALL, bagging_fraction=1.0))
-    importance = diagnostics.feature_importance(spark, workspace.models.save(model, "all rows"))
+    workspace.models.save(model, "all rows")
+    importance = diagnostics.feature_importance(workspace.models.load("all rows"))
     ranked = [name for _, name in values(importance, "place", "feature")]
     assert ranked[:2] == ["district", "temperature_2m"]
     assert ranked[3:] == sorted(set(MODEL_INPUTS) - {"district", "temperature_2m", "rain"})
@@ -172,11 +244,12 @@ def test_drawn_settings_are_repeatable_distinct_and_in_range():
         assert 20 <= each.num_leaves <= min(500, 2**each.depth) and 5 <= each.min_child_samples <= 100
         assert 0.01 <= each.learning_rate <= 0.2
         assert 0.5 <= each.feature_fraction <= 1 and 0.5 <= each.bagging_fraction <= 1
+        assert 1 <= each.bagging_freq <= 7 and 1e-8 <= each.reg_alpha <= 10 and 1e-8 <= each.reg_lambda <= 10
 
 
 def test_the_history_marks_only_the_earliest_best_trial(spark):
-    trials = [tuning.Trial(SMALL, 1, rmse) for rmse in (3.0, 2.0, 5.0, 2.0)]
-    history = tuning.trial_history(spark, trials, baseline_rmse=4.0)
+    trials = [{"trial": number, "rmse": rmse} for number, rmse in enumerate((3.0, 2.0, 5.0, 2.0))]
+    history = tuning.with_running_best(from_records(spark, trials, "trial int, rmse double"))
     assert values(history, "trial", "best_so_far", "is_best") == [
         (0, 3, False),
         (1, 2, True),
@@ -211,20 +284,30 @@ def test_a_city_s_split_is_the_best_of_all_possible_ones(rows):
     assert np.sum((train.pred_rel - train[TARGET]) ** 2) == pytest.approx(best)
 
 
-def test_without_random_draws_a_city_s_model_is_the_one_that_mllib_grows(rows, monkeypatch):
-    monkeypatch.setattr(fitting, "_TREES_PER_CACHE", 2)
-    monkeypatch.setattr(city_boosting, "_TREES_PER_RUN", 2)
+def test_without_random_draws_the_models_are_those_that_mllib_grows(rows, monkeypatch):
+    monkeypatch.setattr(growing, "_PASSES_PER_RUN", 4)
     coarse = {"temperature_2m": F.round("temperature_2m"), "rain": F.round("rain", 1)}
     train = rows.where("date < DATE'2025-09-21'").withColumns(coarse)
-    exhaustive = replace(SMALL, num_leaves=4, bagging_fraction=1.0, min_child_samples=3)
+    exhaustive = replace(SMALL, num_leaves=4, bagging_fraction=1.0, min_child_samples=3, staggered=False)
+    indexed = StringIndexer(inputCol="district", outputCol="index").fit(train).transform(train)
+    grown = VectorAssembler(inputCols=["index", *coarse], outputCol="features").transform(indexed)
+    grown = grown.withColumn("pred_rel", F.col("roll_14d_mean"))
+    for _ in range(exhaustive.max_trees):
+        labelled = grown.withColumn("label", F.col(TARGET) - F.col("pred_rel"))
+        added = DecisionTreeRegressor(maxDepth=2, minInstancesPerNode=3).fit(labelled).transform(grown)
+        grown = added.withColumn("pred_rel", F.expr("pred_rel + 0.7 * prediction")).drop("prediction")
+    expected = [row[-1] for row in values(grown, *DISTRICT_DAY, "pred_rel")]
     with training_set(train) as data:
-        shared = values(fit(data, exhaustive).predict(train), *DISTRICT_DAY, "pred_rel")
-    own = values(fit_cities(train, [exhaustive]).predict(train), *DISTRICT_DAY, "pred_rel")
-    assert [row[-1] for row in own] == pytest.approx([row[-1] for row in shared], abs=1e-5)
+        models = (fit(data, exhaustive), fit_cities(train, [exhaustive]))
+    for model in models:
+        found = [row[-1] for row in values(model.predict(train), *DISTRICT_DAY, "pred_rel")]
+        assert found == pytest.approx(expected, abs=1e-5)
 
 
-def test_each_city_stops_at_its_own_best_size(spark, monkeypatch):
-    monkeypatch.setattr(city_boosting, "_TREES_PER_RUN", 3)
+@pytest.mark.parametrize("broadcast_splits", [0, 1000])
+def test_each_city_stops_at_its_own_best_size(spark, monkeypatch, broadcast_splits):
+    monkeypatch.setattr(growing, "_PASSES_PER_RUN", 3)
+    monkeypatch.setattr(growing, "_BROADCAST_SPLITS", broadcast_splits)
     # Each tree halves the way from the starting rate 1 to 17; the test rows lie after one or three trees.
     rows = modelling(spark, planted(1) + planted(2))
     rows = rows.withColumn(TARGET, F.expr("IF(split = 'train', 17D, IF(city_id = 1, 9D, 15D))"))
@@ -232,7 +315,7 @@ def test_each_city_stops_at_its_own_best_size(spark, monkeypatch):
     assert values(fit_cities(rows, [halving]).models, "city_id", "size", "error") == [(1, 1, 0), (2, 3, 0)]
 
 
-def test_every_city_learns_its_own_signal_whatever_its_blocks_and_the_other_cities(spark, workspace):
+def test_every_city_learns_its_own_signal_whatever_its_blocks_and_the_other_cities(spark, workspace, monkeypatch):
     opposite, newcomer = planted(2, warmth=-3.0, days=200), planted(3, start="2026-01-05", days=4)
     rows = modelling(spark, planted(1) + opposite + newcomer + planted(4, days=1))
     workspace.city_models.save(fit_cities(rows, [replace(SMALL, num_leaves=2, max_trees=1), SMALL]))
@@ -247,5 +330,9 @@ def test_every_city_learns_its_own_signal_whatever_its_blocks_and_the_other_citi
 
     first_city = scored.where("city_id = 1").toArrow()
     assert_same_rows(workspace.city_models.load(1).predict(held_out_rows(rows)), first_city)
+    monkeypatch.setattr(binning, "_FEWEST_TASK_ROWS", 200)
+    monkeypatch.setattr(growing, "_BROADCAST_SPLITS", 0)
+    joined = fit_cities(rows, [SMALL], block_rows=50).predict(held_out_rows(rows))
+    assert_same_rows(joined.where("city_id = 1"), first_city)
     alone = fit_cities(rows.where("city_id = 1").repartition(5, "rain"), [SMALL], block_rows=100)
     assert_same_rows(alone.predict(held_out_rows(rows)), first_city)
