@@ -129,7 +129,6 @@ class DailyCycle:
                 # The range lets the scan skip the bodies of earlier days.
                 work(payloads.where(F.col("payload_id").between(lowest, highest)).join(ids, "payload_id", "left_semi"))
                 seen.append(ids)
-                seen.tidy()
 
         self._advance(stage, day, work_on_new)
 

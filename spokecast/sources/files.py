@@ -81,13 +81,11 @@ class Journal:
         name = self._newest(label)
         return None if name is None else read_json(self._spark, f"{self._folder}/{name}")
 
-    def record(self, entry: dict, label: str | None = None) -> str:
-        """Add an entry and return its path."""
+    def record(self, entry: dict, label: str | None = None) -> None:
+        """Add an entry."""
         newest = self._newest(None)
         number = 1 if newest is None else int(newest.partition("+")[0]) + 1
-        path = f"{self._folder}/{number:010d}{self._ending(label or '')}"
-        write_json(self._spark, path, entry)
-        return path
+        write_json(self._spark, f"{self._folder}/{number:010d}{self._ending(label or '')}", entry)
 
     def _newest(self, label: str | None) -> str | None:
         ending = ".json" if label is None else self._ending(label)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokecast.operators.keyed import require_same_columns, without_keys_of
-from spokecast.sources.files import Journal, list_names, remove
+from spokecast.sources.files import Journal, list_names
 
 _WHOLE_TABLE = "all"
 
@@ -21,16 +21,12 @@ def _together(kept: Folders, added: Folders) -> Folders:
     return {name: kept.get(name, []) + folders for name, folders in added.items()}
 
 
-def _writes_in(folders: Folders) -> set[str]:
-    return {folder.partition("/")[0] for group in folders.values() for folder in group}
-
-
 class StoredTable:
     """A Parquet table whose every change takes effect at once or not at all.
 
     Each write goes to a new folder, and a journal entry then names the folders that make up the
     table. A job that stops halfway thus leaves the previous table readable, and a change may be
-    computed from the table it replaces. Only ``tidy`` deletes anything; see also ``unused_folders``.
+    computed from the table it replaces. Nothing is ever deleted; see ``unused_folders``.
 
     A change with a ``label`` is made once, however often it is repeated.
 
@@ -47,9 +43,6 @@ class StoredTable:
         self._spark = spark
         self._partition = partition
         self._journal = Journal(spark, f"{path}/journal")
-        # What this object has committed: data folders, and journal entries with the folders they use.
-        self._own_folders: set[str] = set()
-        self._own_versions: list[tuple[str, set[str]]] = []
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
@@ -126,27 +119,10 @@ class StoredTable:
         written = self._write(state, updates)
         self._commit(state, written, self._rewrite(state, written, combine) or written, None)
 
-    def tidy(self, versions: int = 10, folders: int = 16) -> None:
-        """Keep a long series of changes from piling up files and journal entries.
-
-        Partitions spread over more than ``folders`` writes are rewritten as one. Of the changes made
-        through this very object, all but the last ``versions`` expire: their labels are forgotten, and
-        the folders that only they used are deleted. What other runs wrote is never deleted.
-        """
-        if not self._own_versions:
-            return
-        scattered = [name for name, group in self._state()["folders"].items() if len(group) > folders]
-        if scattered:
-            self.replace_partitions(self.read(scattered), also=scattered)
-        while len(self._own_versions) > max(versions, 1):
-            remove(self._spark, self._own_versions.pop(0)[0])
-        for folder in self._own_folders.difference(*(used for _, used in self._own_versions)):
-            remove(self._spark, f"{self.path}/data/{folder}")
-            self._own_folders.remove(folder)
-
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, for a retention policy to expire."""
-        used = _writes_in(self._state()["folders"]) if self.exists() else ()
+        groups = self._state()["folders"].values() if self.exists() else ()
+        used = {folder.partition("/")[0] for group in groups for folder in group}
         present = list_names(self._spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in present if name not in used]
 
@@ -192,8 +168,4 @@ class StoredTable:
         return {name: [] for name in touched} | self._write(state, combined)
 
     def _commit(self, state: dict, written: Folders, changed: Folders, label: str | None) -> None:
-        folders = state["folders"] | changed
-        entry = self._journal.record(state | {"written": written, "folders": folders}, label)
-        used = _writes_in(folders) | _writes_in(written)
-        self._own_folders |= used - _writes_in(state["folders"])
-        self._own_versions.append((entry, used))
+        self._journal.record(state | {"written": written, "folders": state["folders"] | changed}, label)

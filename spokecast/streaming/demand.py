@@ -53,8 +53,6 @@ def start_demand_stream(
             refresh_demand(workspace, delivery, zones)
         else:
             rebuild_demand(workspace, received.read(), zones)
-        for table in (received, workspace.station_days, workspace.stations, workspace.district_demand):
-            table.tidy()
 
     dated = dated_snapshots(snapshots, workspace.settings)
     needed = dated.select("tag", *IDENTITY, "bikes", "timestamp", "date")

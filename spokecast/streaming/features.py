@@ -70,8 +70,6 @@ def start_feature_stream(
         if flips is not None:
             rebuilt = rebuilt.join(_reached_rows(rows, arrived, flips), list(DISTRICT_DAY), "left_semi")
         features.upsert(rebuilt, DISTRICT_DAY, name)
-        for table in (received, totals, sizes, features):
-            table.tidy()
 
     return start(demand.writeStream.foreachBatch(refresh), workspace, "features", every)
 

@@ -61,8 +61,6 @@ def start_feed_demand(
             delivered = snapshots_on(workspace, history, files, [date.fromisoformat(day) for day in days])
             received = live.read(days).unionByName(delivered, allowMissingColumns=True)
             refresh_demand(workspace, Delivery(live.read_written(name), received), zones)
-        for table in (workspace.station_days, workspace.stations, workspace.district_demand):
-            table.tidy()
 
     return start(feeds.writeStream.foreachBatch(absorb), workspace, "feeds", every)
 
@@ -82,5 +80,3 @@ def _store_new_payloads(workspace: Workspace, seen: StoredTable, batch: DataFram
     finally:
         checked.unpersist()
     report_unusable_feeds(seen.read_written(name))
-    for table in (workspace.feed_snapshots, seen):
-        table.tidy()

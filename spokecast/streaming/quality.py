@@ -22,7 +22,6 @@ def start_quality_stream(
 
     def publish(counts: DataFrame, _: int) -> None:
         report.overwrite(counts)
-        report.tidy()
 
     writer = daily_quality_counts(snapshots, workspace.settings).writeStream.outputMode("complete")
     return start(writer.foreachBatch(publish), workspace, "quality", every)

@@ -19,7 +19,6 @@ def start_weather_stream(
 
     def merge(batch: DataFrame, _: int) -> None:
         upsert_forecasts(workspace, batch)
-        workspace.weather.tidy()
 
     forecasts = payloads.where("kind = 'forecast'")
     return start(forecasts.writeStream.foreachBatch(merge), workspace, "weather", every)

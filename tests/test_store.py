@@ -92,14 +92,8 @@ def test_a_cluster_must_name_a_shared_folder():
         checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_tidying_bounds_the_journal_and_deletes_only_this_object_s_superseded_writes(spark, stored, tmp_path):
-    by_another_run = StoredTable(spark, stored.path).overwrite(pairs(spark, z=0))
-    stored.overwrite(pairs(spark, b=0))
-    for number in range(6):
-        stored.append(pairs(spark, **{f"a{number}": number}), f"batch-{number}")
-        stored.tidy(versions=2, folders=2)
-    assert content(stored.read()) == {"b": 0} | {f"a{number}": number for number in range(6)}
-    assert content(stored.read_written("batch-5")) == {"a5": 5}
-    assert content(by_another_run) == {"z": 0}
-    assert len(list(tmp_path.glob("table/journal/*.json"))) == 3
-    assert len(list(tmp_path.glob("table/data/*"))) <= 5
+def test_a_read_outlasts_any_number_of_later_changes(spark, stored):
+    first = stored.overwrite(pairs(spark, a=0))
+    for number in range(1, 13):
+        stored.overwrite(pairs(spark, a=number))
+    assert (content(first), content(stored.read()), len(stored.unused_folders())) == ({"a": 0}, {"a": 12}, 12)
