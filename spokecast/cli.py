@@ -30,7 +30,7 @@ from spokecast.streaming.feeds import start_feed_demand, start_feed_ingest
 from spokecast.streaming.quality import start_quality_stream
 from spokecast.streaming.weather import start_weather_stream
 
-_SETTINGS = ("systems", "time_zone", "latitude", "low_demand_districts", "split_date", "period_format")
+_SETTINGS = "systems time_zone latitude low_demand_districts split_date period_format station_buckets".split()
 # Tables are shown by those of these columns that they have. A scorecard's first place is its worst district.
 _USUAL_ORDER = ("city_id", "place", "recorded_at", "trial", "district", "tag", "nuid", "date", "timestamp")
 
@@ -197,6 +197,7 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     add("--low-demand-districts", nargs="*", default=DEFAULTS.low_demand_districts, help="not modelled")
     add("--split-date", type=date.fromisoformat, default=DEFAULTS.split_date, help="first test day")
     add("--period-format", default=DEFAULTS.period_format, help="date pattern of table partitions")
+    add("--station-buckets", type=int, default=DEFAULTS.station_buckets, help="partitions of a new station table")
 
     groups["data"].add_argument("--data", required=True, help="folder of the input tables")
 

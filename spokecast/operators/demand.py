@@ -5,12 +5,13 @@ that many rentals; rises are returns or restocking and are ignored.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokecast.functions.calendar import weekday_name
-from spokecast.functions.instants import local_date
+from spokecast.functions.instants import local_date, on_dates
 from spokecast.operators.snapshots import IDENTITY, is_identified, keep_systems
 from spokecast.settings import DEFAULTS, Settings
 
@@ -124,6 +125,41 @@ def district_daily_demand(station_days: DataFrame, stations: DataFrame | None =
     )
 
 
+def district_deltas(stored: DataFrame, recomputed: DataFrame, stations: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """What must be added to the district totals, with its sign, when station-days change or stations move.
+
+    Each of the stations' days is subtracted from its former district as it was, and added to its district
+    as it is now. What does not change cancels out, and totals that stay the same give no row.
+
+    Args:
+        stored: Earlier station-days: at least those on ``dates``, and all of the stations that have moved.
+        recomputed: Station-days that replace the stored ones of their system, station and date.
+        stations: The ``former_district`` and ``district`` of each station concerned, and whether it has ``moved``.
+        dates: The dates of ``recomputed``.
+    """
+    versions = stored.selectExpr(*STATION_DAY, "rentals AS old").unionByName(
+        recomputed.selectExpr(*STATION_DAY, "rentals AS new"), allowMissingColumns=True
+    )
+    placed = ("nuid", "date", "former_district", "district")
+    days = (
+        versions.join(stations, "nuid")
+        .where(F.col("moved") | on_dates("date", dates))
+        .groupBy(*placed, "tag")
+        .agg(F.sum("old").alias("old"), F.expr("coalesce(sum(new), sum(old)) AS new"))
+        .groupBy(*placed)
+        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    )
+    signed = "stack(2, former_district, -old, -1L, district, new, 1L) AS (district, rentals, active_stations)"
+    return add_up_demand(days.selectExpr("date", signed).dropna())
+
+
+def add_up_demand(signed: DataFrame) -> DataFrame:
+    """Sum district totals and deltas. A date and district whose sums are both 0 has no row."""
+    figures = ("rentals", "active_stations")
+    sums = signed.groupBy(*signed.drop(*figures).columns).agg(*(F.sum(name).alias(name) for name in figures))
+    return sums.where("rentals != 0 OR active_stations != 0")
+
+
 def city_daily_demand(station_days: DataFrame, stations: DataFrame | None = None) -> DataFrame:
     """The city's rentals per day, and how they divide into inside and outside the districts."""
     return (

@@ -103,19 +103,43 @@ def zoned_station_days(station_days: DataFrame, zones: DataFrame, settings: Sett
     return zoned.select("nuid", "district", F.inline("days"))
 
 
+def indexed_stations(dated: DataFrame, zones: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``station_districts`` from sightings with a ``date``, and the first days of the ``months`` that have any."""
+    stations = (
+        keep_systems(dated, settings)
+        .where(is_identified())
+        .groupBy(*IDENTITY, F.trunc("date", "month").alias("month"))
+        .agg(F.min(_system_rank(settings)).alias("system_rank"))
+        .groupBy("nuid")
+        .agg(F.expr(f"min(struct({_PRECEDENCE})) AS chosen"), F.expr("sort_array(collect_set(month)) AS months"))
+    )
+    return assign_districts(stations.select("nuid", "chosen.*", "months"), zones)
+
+
 def merge_stations(stored: DataFrame, sighted: DataFrame) -> DataFrame:
-    """Let the stations placed from new sightings compete with the stored ones for their position.
+    """Let ``indexed_stations`` of new sightings compete with their stored rows for the position.
 
-    ``moved`` is true where it was true in ``stored``, and where a station changes its district.
+    Returns:
+        The sighted stations as they are to be stored, with their ``former_district``, whether the row is
+        new or ``changed``, and whether a known station has ``moved`` into, out of or between districts.
     """
-    candidates = stored.selectExpr("*", "struct(district, moved) AS before").unionByName(
-        sighted, allowMissingColumns=True
+    place = f"struct({_PRECEDENCE}, district)"
+    known = stored.selectExpr("nuid", f"{place} AS known", "months AS known_months")
+    merged = sighted.join(known, "nuid", "left").selectExpr(
+        "nuid",
+        "known",
+        "known_months",
+        f"least(known, {place}) AS chosen",
+        "sort_array(array_union(months, nvl(known_months, months))) AS months",
     )
-    merged = candidates.groupBy("nuid").agg(
-        F.expr(f"min(struct({_PRECEDENCE}, district)) AS chosen"), F.max("before").alias("before")
+    return merged.selectExpr(
+        "nuid",
+        "chosen.*",
+        "months",
+        "known.district AS former_district",
+        "NOT (known <=> chosen AND known_months <=> months) AS changed",
+        "known IS NOT NULL AND NOT known.district <=> chosen.district AS moved",
     )
-    moved = "before IS NOT NULL AND (before.moved OR NOT before.district <=> chosen.district)"
-    return merged.selectExpr("nuid", "chosen.*", f"{moved} AS moved")
 
 
 def district_coverage(stations: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokecast.operators.demand import district_daily_demand, station_daily_demand
 from spokecast.operators.quality import dataset_summary
-from spokecast.operators.zoning import station_districts
+from spokecast.operators.zoning import indexed_stations
 from spokecast.plans.reports import store_reports
 from spokecast.plans.weather_store import load_or_build_weather
 from spokecast.plans.workspace import Workspace
@@ -18,12 +18,10 @@ log = logging.getLogger(__name__)
 
 
 def store_stations(workspace: Workspace, sightings: DataFrame, zones: DataFrame) -> DataFrame:
-    """Build and store the station table, and report how many stations lie in a district."""
+    """Store the station table of sightings with a ``date``, and report how many stations lie in a district."""
     matching = Observation()
-    stations = (
-        station_districts(sightings, zones, workspace.settings)
-        .withColumn("moved", F.lit(False))
-        .observe(matching, F.count("district").alias("matched"), F.count("*").alias("total"))
+    stations = indexed_stations(sightings, zones, workspace.settings).observe(
+        matching, F.count("district").alias("matched"), F.count("*").alias("total")
     )
     stored = workspace.stations.overwrite(stations)
     matched, total = matching.get["matched"], matching.get["total"]
@@ -31,10 +29,11 @@ def store_stations(workspace: Workspace, sightings: DataFrame, zones: DataFrame)
     return stored
 
 
-def store_district_demand(workspace: Workspace, demand: DataFrame) -> DataFrame:
-    """Replace the home city's stored district-days, in the order of district and date."""
-    ordered = in_home_city(demand, workspace.settings).orderBy("district", "date")
-    return workspace.district_demand.overwrite(ordered)
+def rebuild_totals(workspace: Workspace, zones: DataFrame) -> None:
+    """Replace the stored stations and district-days by those of the stored station-days."""
+    station_days = workspace.station_days.read()
+    demand = district_daily_demand(station_days, store_stations(workspace, station_days, zones))
+    workspace.district_demand.overwrite(in_home_city(demand, workspace.settings))
 
 
 def rebuild_station_days(workspace: Workspace, snapshots: DataFrame) -> DataFrame:
@@ -43,13 +42,14 @@ def rebuild_station_days(workspace: Workspace, snapshots: DataFrame) -> DataFram
 
 
 def rebuild_demand(workspace: Workspace, snapshots: DataFrame, zones: DataFrame) -> DataFrame:
-    """Replace the stored station-days, stations and district-days, and return the last.
+    """Replace the stored station-days, stations and district-days together, and return the last.
 
     The snapshots are shuffled once; all later steps read the far smaller station-days.
     """
-    station_days = rebuild_station_days(workspace, snapshots)
-    stations = store_stations(workspace, station_days, zones)
-    return store_district_demand(workspace, district_daily_demand(station_days, stations))
+    with workspace.changing_demand() as draft:
+        rebuild_station_days(draft, snapshots)
+        rebuild_totals(draft, zones)
+    return workspace.district_demand.read()
 
 
 def run_demand_job(

@@ -1,5 +1,8 @@
 """The folder in which jobs keep their tables and models, and find those of earlier jobs."""
 
+import copy
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 
@@ -11,7 +14,8 @@ from spokecast.forecasting.tuning import Study
 from spokecast.functions.instants import utc_month
 from spokecast.session import fresh_folder
 from spokecast.settings import DEFAULTS, Settings
-from spokecast.sources.store import StoredTable
+from spokecast.sources.files import Journal
+from spokecast.sources.store import StoredTable, TableGroup
 
 _SMALL_MONTH_ROWS = 500_000
 
@@ -24,8 +28,9 @@ class Workspace:
         feed_snapshots: Every streamed poll of the live service, by local day.
         snapshot_files: The dates of each delivered file, and whether they are merged into the demand.
         station_days: Rentals per station and day.
-        stations: One name, position and district per station.
+        stations: One name, position and district per station, and the months in which it has station-days.
         district_demand: Rentals and active stations per city, district and day.
+        demand_tables: The last three tables, which change together.
         weather: Daily weather per city, with the source of each row.
         features: The feature matrix.
         forecasts: Published forecasts.
@@ -44,8 +49,14 @@ class Workspace:
         self.feed_snapshots = self.table("feed_snapshots", local_day)
         self.snapshot_files = self.table("snapshot_files")
         self.station_days = self.table("station_days", self.by_period())
-        self.stations = self.table("stations")
-        self.district_demand = self.table("district_demand")
+        self.stations = self.table("stations", f"pmod(xxhash64(nuid), {settings.station_buckets})")
+        # With a row per district and day, whole periods stay small enough to rewrite.
+        period = f"date_format(date, '{settings.period_format}')"
+        self.district_demand = self.table("district_demand", period, order=("district", "date"))
+        self.demand_tables = TableGroup(
+            Journal(spark, f"{self.root}/demand_changes"),
+            {"station_days": self.station_days, "stations": self.stations, "district_demand": self.district_demand},
+        )
         self.weather = self.table("weather", self.by_period())
         self.features = self.table("features")
         self.forecasts = self.table("forecasts", "forecast_date")
@@ -75,9 +86,17 @@ class Workspace:
         first = next(large, months[-1][0] if months else date.min)
         return Workspace(self.spark, self.root, replace(self.settings, daily_from=first))
 
-    def table(self, name: str, partition: str | None = None) -> StoredTable:
+    @contextmanager
+    def changing_demand(self) -> Iterator["Workspace"]:
+        """A draft of this workspace, whose changes to the ``demand_tables`` take effect when the block ends."""
+        with self.demand_tables.change() as tables:
+            draft = copy.copy(self)
+            vars(draft).update(tables)
+            yield draft
+
+    def table(self, name: str, partition: str | None = None, order: Sequence[str] = ()) -> StoredTable:
         """The table of this name."""
-        return StoredTable(self.spark, f"{self.root}/{name}", partition)
+        return StoredTable(self.spark, f"{self.root}/{name}", partition, order)
 
     def report(self, name: str) -> StoredTable:
         """A table for people to read rather than for later jobs."""

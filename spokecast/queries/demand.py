@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spokecast.operators import demand, quality, zoning
 from spokecast.operators.distributions import describe_counts, describe_daily_series
 from spokecast.plans.demand import rebuild_demand, run_demand_job, store_stations
+from spokecast.plans.demand_refresh import last_deltas
 from spokecast.plans.file_refresh import refresh_from_files
 from spokecast.plans.ingest import store_daily_snapshots, with_live_snapshots
 from spokecast.plans.reports import stacked_reports
@@ -28,6 +29,18 @@ def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return zoning.station_districts(snapshots, read_home_zones(spark, data_dir))
 
 
+def _stored_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    dated = demand.dated_snapshots(read_table(spark, data_dir, "station_snapshots"))
+    return store_stations(Workspace.fresh(spark), dated, read_home_zones(spark, data_dir))
+
+
+def _refresh_with_later_files(workspace: Workspace, data_dir: str, first_new_file: str) -> DataFrame:
+    snapshots = read_table(workspace.spark, data_dir, "station_snapshots")
+    zones = read_home_zones(workspace.spark, data_dir)
+    refresh_from_files(workspace, snapshots.where(F.col("source_file") < first_new_file), zones)
+    return refresh_from_files(workspace, snapshots, zones)
+
+
 def workspace_with_demand(
     spark: SparkSession, data_dir: str, with_reports: bool = False, workspace: Workspace | None = None
 ) -> Workspace:
@@ -91,9 +104,12 @@ def approx_station_day_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def station_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the station table: one name, position and district per station."""
-    snapshots = read_table(spark, data_dir, "station_snapshots")
-    stored = store_stations(Workspace.fresh(spark), snapshots, read_home_zones(spark, data_dir))
-    return stored.select(*zoning.STATION_COLUMNS)
+    return _stored_stations(spark, data_dir).select(*zoning.STATION_COLUMNS)
+
+
+def station_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which each station was seen: those whose totals change if it moves to another district."""
+    return _stored_stations(spark, data_dir).select("nuid", "district", F.explode("months").alias("month"))
 
 
 def district_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +119,7 @@ def district_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the demand job and return its stored district-days."""
-    return workspace_with_demand(spark, data_dir).district_demand.read().drop("city_id")
+    return workspace_with_demand(spark, data_dir).district_demand.read().drop("city_id").orderBy("district", "date")
 
 
 def etl_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +139,13 @@ def incremental_demand_refresh(
     spark: SparkSession, data_dir: str, first_new_file: str = "202604"
 ) -> DataFrame:
     """Store the demand of the earlier files, merge in the later ones, and show what changed."""
+    return _refresh_with_later_files(Workspace.fresh(spark), data_dir, first_new_file).drop("city_id")
+
+
+def district_demand_deltas(spark: SparkSession, data_dir: str, first_new_file: str = "202604") -> DataFrame:
+    """The signed amounts that the later files add to the district totals of the earlier ones, vanished rows too."""
     workspace = Workspace.fresh(spark)
-    snapshots = read_table(spark, data_dir, "station_snapshots")
-    zones = read_home_zones(spark, data_dir)
-    refresh_from_files(workspace, snapshots.where(F.col("source_file") < first_new_file), zones)
-    return refresh_from_files(workspace, snapshots, zones).drop("city_id")
+    changes = _refresh_with_later_files(workspace, data_dir, first_new_file)
+    no_later_files = workspace.snapshot_files.read().where(F.col("source_file") >= first_new_file).isEmpty()
+    deltas = changes.limit(0) if no_later_files else last_deltas(workspace)
+    return deltas.selectExpr("date", "district", "rentals AS rentals_delta", "active_stations AS stations_delta")

@@ -120,6 +120,20 @@ DEMAND_WITH_LIVE_FEEDS = _district_days(
 
 DEMAND_WITH_HOURLY_FEEDS = _district_days(f"({MAIN_SNAPSHOTS}) UNION ALL BY NAME ({HOURLY_SNAPSHOTS})")
 
+STATION_MONTHS = f"""
+SELECT DISTINCT nuid, district, date_trunc('month', date)::DATE AS month
+FROM ({STATION_DAILY_DEMAND}) JOIN ({STATION_DISTRICTS}) USING (nuid)
+"""
+
+_EARLIER_DEMAND = _district_days(f"{MAIN_SNAPSHOTS} AND source_file < '202604'")
+
+DEMAND_DELTAS = f"""
+SELECT date, district, coalesce(later.rentals, 0) - coalesce(earlier.rentals, 0) AS rentals_delta,
+    coalesce(later.active_stations, 0) - coalesce(earlier.active_stations, 0) AS stations_delta
+FROM ({DISTRICT_DAILY_DEMAND}) AS later FULL JOIN ({_EARLIER_DEMAND}) AS earlier USING (date, district)
+WHERE rentals_delta != 0 OR stations_delta != 0
+"""
+
 DEMAND_CHANGES = f"""
 SELECT refreshed.*,
     CASE WHEN earlier.rentals IS NULL THEN 'new'
@@ -127,6 +141,5 @@ SELECT refreshed.*,
          WHEN earlier.active_stations != refreshed.active_stations THEN 'changed'
          ELSE 'same' END AS change
 FROM ({DISTRICT_DAILY_DEMAND}) AS refreshed
-LEFT JOIN ({_district_days(f"{MAIN_SNAPSHOTS} AND source_file < '202604'")}) AS earlier
-    USING (date, district)
+LEFT JOIN ({_EARLIER_DEMAND}) AS earlier USING (date, district)
 """

@@ -42,6 +42,8 @@ class Settings:
         split_date: The first day of the test period.
         period_format: Date pattern that names the partitions of dated tables.
         daily_from: From this date on, every day has a partition of its own. Streams of snapshots set it.
+        station_buckets: The number of partitions of a new station table. A refresh reads and rewrites
+            only those of its stations, so choose about one for every million stations.
     """
 
     systems: tuple[str, ...] = ("quillbike", "brimrad")
@@ -54,6 +56,7 @@ class Settings:
     split_date: date = date(2026, 1, 1)
     period_format: str = "yyyy-MM"
     daily_from: date = date.max
+    station_buckets: int = 8
 
 
 DEFAULTS = Settings()

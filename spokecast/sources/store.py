@@ -1,7 +1,9 @@
 """Parquet tables that jobs can replace or update while others read them."""
 
+import copy
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +38,14 @@ class StoredTable:
         partition: SQL expression that names a row's partition in letters, digits and dashes.
             Updates rewrite only the partitions they touch. An existing table keeps the
             partitioning it was written with until it is overwritten.
+        order: The columns by which the files of a partitioned table are sorted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition: str | None = None, order: Sequence[str] = ()):
         self.path = path
         self._spark = spark
         self._partition = partition
+        self._order = order
         self._journal = Journal(spark, f"{path}/journal")
 
     def exists(self) -> bool:
@@ -71,8 +75,8 @@ class StoredTable:
         wanted = state["folders"] if partitions is None else partitions
         return self._scan(state, {name: state["folders"].get(name, []) for name in wanted})
 
-    def read_written(self, label: str) -> DataFrame:
-        """The rows that the change with this label wrote."""
+    def read_written(self, label: str | None = None) -> DataFrame:
+        """The rows or updates that were given to the change with this label, or else to the last change."""
         state = self._state(label)
         return self._scan(state, state["written"])
 
@@ -152,7 +156,7 @@ class StoredTable:
             return {_WHOLE_TABLE: [folder]}
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         named = rows.withColumn("part", F.expr(state["partition"])).hint("rebalance", "part")
-        named.write.partitionBy("part").parquet(target)
+        named.sortWithinPartitions("part", *self._order).write.partitionBy("part").parquet(target)
         return {
             name.removeprefix("part="): [f"{folder}/{name}"]
             for name in list_names(self._spark, target)
@@ -168,4 +172,64 @@ class StoredTable:
         return {name: [] for name in touched} | self._write(state, combined)
 
     def _commit(self, state: dict, written: Folders, changed: Folders, label: str | None) -> None:
-        self._journal.record(state | {"written": written, "folders": state["folders"] | changed}, label)
+        change = {"version": uuid.uuid4().hex, "written": written, "folders": state["folders"] | changed}
+        self._journal.record(state | change, label)
+
+    def _version(self) -> str | None:
+        return (self._journal.latest() or {}).get("version")
+
+
+class _HeldEntry:
+    """Stands in for a table's journal, and keeps the newest entry in memory."""
+
+    def __init__(self, entry: dict | None):
+        self._entry = entry
+
+    def has(self, label: str | None = None) -> bool:
+        return self.latest(label) is not None
+
+    def latest(self, label: str | None = None) -> dict | None:
+        return self._entry if label is None else None
+
+    def record(self, entry: dict, label: str | None = None) -> None:
+        if label is not None:
+            raise ValueError("Changes to a group of tables have no labels.")
+        self._entry = entry
+
+
+class TableGroup:
+    """Tables that change together or not at all, so that one may be updated by the changes of another.
+
+    One entry in the group's journal decides a change, and the tables are then switched one by one.
+    If that is cut short, the next change first switches the rest.
+    """
+
+    def __init__(self, journal: Journal, tables: dict[str, StoredTable]):
+        self._journal = journal
+        self._tables = tables
+
+    def in_step(self) -> bool:
+        """Whether all tables are as the group's last change left them."""
+        last = self._journal.latest()
+        return last is not None and all(table._version() == last[name]["to"] for name, table in self._tables.items())
+
+    @contextmanager
+    def change(self) -> Iterator[dict[str, StoredTable]]:
+        """Drafts of the tables, whose changes take effect when the block ends. Until then only they show them."""
+        self._switch()
+        drafts = {name: copy.copy(table) for name, table in self._tables.items()}
+        for draft in drafts.values():
+            draft._journal = _HeldEntry(draft._journal.latest())
+        yield drafts
+        self._journal.record(
+            {
+                name: {"from": self._tables[name]._version(), "to": draft._version(), "state": draft._journal.latest()}
+                for name, draft in drafts.items()
+            }
+        )
+        self._switch()
+
+    def _switch(self) -> None:
+        for name, switch in (self._journal.latest() or {}).items():
+            if self._tables[name]._version() == switch["from"] != switch["to"]:
+                self._tables[name]._journal.record(switch["state"])

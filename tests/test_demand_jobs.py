@@ -3,6 +3,8 @@
 import logging
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +16,7 @@ from spokecast.operators.demand import district_daily_demand, station_daily_dema
 from spokecast.operators.zoning import station_districts
 from spokecast.plans.daily_cycle import DailyCycle
 from spokecast.plans.demand import rebuild_demand, run_demand_job
-from spokecast.plans.demand_refresh import Delivery, refresh_demand
+from spokecast.plans.demand_refresh import Delivery, last_deltas, refresh_demand, refresh_station_days
 from spokecast.plans.file_refresh import refresh_from_files
 from spokecast.plans.reports import CHARTS, stacked_reports
 from spokecast.plans.workspace import Workspace
@@ -96,7 +98,7 @@ def test_late_rows_correct_old_days_and_move_stations_with_their_history(spark,
         assert values(refresh_demand(workspace, delivery, zones(spark)), "change") == ["same"] * 4
 
 
-@pytest.mark.parametrize("stopped_table", ["station_days", "stations", "district_demand"])
+@pytest.mark.parametrize("stopped_table", ["demand_changes", "station_days", "stations", "district_demand"])
 def test_a_refresh_repeated_after_a_stop_equals_a_rebuild(spark, workspace, late_delivery, stopped_table):
     with stop_at(stopped_table):
         refresh_demand(workspace, late_delivery, zones(spark))
@@ -105,6 +107,75 @@ def test_a_refresh_repeated_after_a_stop_equals_a_rebuild(spark, workspace, late
     assert_equals_a_rebuild(spark, workspace, late_delivery.received)
 
 
+@pytest.mark.parametrize("stopped_table", ["demand_changes", "station_days", "stations"])
+def test_a_decided_refresh_that_was_cut_short_counts_once_before_the_next_delivery(
+    spark, workspace, late_delivery, stopped_table
+):
+    with stop_at(stopped_table, after_commit=True):
+        refresh_demand(workspace, late_delivery, zones(spark))
+    further = table(spark, "station_snapshots", [snapshot("2025-02-10 10:00", 0, nuid="mover")])
+    refresh_demand(workspace, Delivery(further, late_delivery.received.union(further)), zones(spark))
+    assert values(last_deltas(workspace), "district", "rentals", "active_stations") == [("East", 3, 0)]
+    assert_equals_a_rebuild(spark, workspace, late_delivery.received.union(further))
+
+
+def test_totals_are_derived_anew_if_the_station_days_changed_without_them(spark, workspace, late_delivery):
+    refresh_station_days(workspace, late_delivery)
+    refresh_demand(workspace, late_delivery, zones(spark))
+    assert_equals_a_rebuild(spark, workspace, late_delivery.received)
+
+
+def test_a_move_neither_reads_nor_rewrites_other_periods_and_other_buckets_of_stations(spark, workspace):
+    def station(nuid, months):
+        return [snapshot(f"2025-0{month}-10 0{hour}:00", 9 - hour, nuid=nuid) for month in months for hour in (5, 7)]
+
+    history = station("mover", (1, 3)) + [row for number in range(30) for row in station(f"s{number}", range(1, 7))]
+    move = [snapshot("2025-05-20 08:00", 1, nuid="mover", name="Abbey", longitude=1.5)]
+    rebuild_demand(workspace, table(spark, "station_snapshots", history), zones(spark))
+    delivery = Delivery(*(table(spark, "station_snapshots", rows) for rows in (move, history + move)))
+
+    other_months = ["2025-02", "2025-04", "2025-06"]
+    other_buckets = set(workspace.stations.partitions()) - set(workspace.stations.partitions_of(delivery.arrived))
+
+    def unrelated_files():
+        tables = (workspace.station_days, workspace.district_demand, workspace.stations)
+        reads = (each.read(names) for each, names in zip(tables, (other_months, other_months, other_buckets)))
+        return {Path(urlparse(file).path) for rows in reads for file in rows.inputFiles()}
+
+    contents = {file: file.read_bytes() for file in unrelated_files()}
+    assert len(contents) == 3 + 3 + DEFAULTS.station_buckets - 1
+    for file in contents:
+        # The damage is made up for the test: reading this file would fail.
+        file.write_bytes(b"damaged")
+    refresh_demand(workspace, delivery, zones(spark))
+    assert unrelated_files() == set(contents)
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    deltas = values(last_deltas(workspace), "month(date)", "district", "rentals", "active_stations")
+    assert deltas == [(1, "East", 2, 1), (1, "West", -2, -1), (3, "East", 2, 1), (3, "West", -2, -1), (5, "East", 0, 1)]
+    rewritten = values(workspace.stations.read_written(), "nuid", "transform(months, first -> month(first))")
+    assert rewritten == [("mover", [1, 3, 5])]
+    assert_equals_a_rebuild(spark, workspace, delivery.received)
+
+
+def test_further_readings_of_known_stations_leave_the_station_table_alone(spark, workspace, late_delivery):
+    files = workspace.stations.read().inputFiles()
+    readings = table(spark, "station_snapshots", LATE[:2])
+    refresh_demand(workspace, Delivery(readings, late_delivery.received), zones(spark))
+    assert sorted(workspace.stations.read().inputFiles()) == sorted(files)
+    assert values(last_deltas(workspace), "date", "rentals", "active_stations") == [(day("2025-01-10"), 6, 0)]
+
+
+def test_deltas_of_dirty_snapshots_in_any_order_add_up_to_a_rebuild(spark, workspace):
+    # Later deliveries bring the names and systems that take precedence, so stations keep moving.
+    dirty = sorted(dirty_snapshots(240, seed=5), key=lambda row: (row["tag"] != "quillbike", row["name"] or ""))[::-1]
+    for end in range(0, len(dirty) + 60, 60):
+        delivery = (table(spark, "station_snapshots", rows) for rows in (dirty[max(end - 60, 0) : end], dirty[:end]))
+        refresh_demand(workspace, Delivery(*delivery), zones(spark))
+    assert_equals_a_rebuild(spark, workspace, table(spark, "station_snapshots", dirty))
+
+
 def test_a_refresh_with_daily_partitions_equals_a_rebuild(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path), replace(DEFAULTS, period_format="yyyy-MM-dd"))
     dirty = dirty_snapshots(600, seed=8)

@@ -36,6 +36,8 @@ EQUIVALENT_SQL = {
     demand.demand_etl: demand_sql.DISTRICT_DAILY_DEMAND,
     demand.demand_with_live_feeds: demand_sql.DEMAND_WITH_LIVE_FEEDS,
     demand.incremental_demand_refresh: demand_sql.DEMAND_CHANGES,
+    demand.district_demand_deltas: demand_sql.DEMAND_DELTAS,
+    demand.station_months: demand_sql.STATION_MONTHS,
     streams.stream_station_demand: demand_sql.STATION_DAILY_DEMAND,
     streams.stream_district_demand: demand_sql.DISTRICT_DAILY_DEMAND,
     streams.stream_feed_demand: demand_sql.DEMAND_WITH_HOURLY_FEEDS,
