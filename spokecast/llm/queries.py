@@ -5,15 +5,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokecast.llm import bpe, language_id, mixing, toxicity
+from spokecast.llm import bpe, language_id, mixing, toxicity, whitening
 from spokecast.llm.embedding_dedup import embedding_duplicates
 from spokecast.llm.exact_dedup import exact_duplicates
+from spokecast.llm.nearest_neighbours import nearest_neighbours
 from spokecast.llm.page_templates import extract_main_text
 from spokecast.llm.repeated_spans import remove_repeated_spans
 from spokecast.llm.simhash import simhash_duplicates
+from spokecast.llm.token_alignment import align_tokens, count_linked_ids
+from spokecast.llm.tokenizer_pair import TokenizerPair
 from spokecast.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k"
+PIECE_TOKENIZER = "piece_bpe_32k"
 # Each language's share of the training mixture's tokens.
 LANGUAGE_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
 
@@ -41,6 +45,12 @@ def default_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_rank_file(os.path.join(folder, f"{TOKENIZER}.tiktoken"))
 
 
+def default_tokenizer_pair(tokenizer_dir: str | None = None) -> TokenizerPair:
+    """``TOKENIZER`` and ``PIECE_TOKENIZER``, from the folder given or the one that ``TOKENIZER_DIR`` names."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return TokenizerPair.from_files(f"{folder}/{TOKENIZER}.json", f"{folder}/{PIECE_TOKENIZER}.model")
+
+
 def severity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel:
     """The toxicity model of the labelled documents. The values of the label ``toxic`` are the grades."""
     labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
@@ -122,5 +132,42 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's two tokenisations line up, and how usual its pairs of tokens are in the corpus."""
+    docs, tokenizers = read_corpus_table(spark, data_dir, "documents"), default_tokenizer_pair()
+    return align_tokens(docs, tokenizers, count_linked_ids(docs, tokenizers)).select(
+        "doc_id",
+        _count("a_ids").alias("n_a"),
+        _count("b_ids").alias("n_b"),
+        "n_groups",
+        _count("link_a").alias("n_links"),
+        "n_best",
+        "count_sum",
+        F.expr("IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector on each of the 32 leading components, and how far the result is from white."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    fitted = whitening.fit_whitening(embeddings)
+    rows = fitted.apply(embeddings)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("col").alias("whitened"),
+        F.lit(fitted.explained).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(rows)).alias("identity_error"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every vector whose id is divisible by 100, with the distance as ``score``."""
+    found = nearest_neighbours(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+    return found.withColumnRenamed("distance", "score")
+
+
 def _count(column: str) -> Column:
     return F.size(column).cast("long")
