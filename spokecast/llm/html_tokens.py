@@ -16,18 +16,16 @@ from typing import NamedTuple
 from xxhash import xxh3_64_intdigest
 
 # Elements of HTML by how they take part in a page's text.
-_CONTAINERS = frozenset(
-    "article aside center details dialog div fieldset footer form header main nav section td".split()
-)
+_PARTS = frozenset({"center", "details", "section", "td"})
+_FURNITURE = frozenset({"aside", "dialog", "footer", "form", "header", "menu", "nav"})
+_CONTAINERS = frozenset({"article", "div", "fieldset", "main", *_PARTS, *_FURNITURE})
 _PARAGRAPHS = frozenset(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup legend li menu ol p pre "
+    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup legend li ol p pre "
     "summary table tbody tfoot th thead tr ul".split()
 )
 _BREAKS = frozenset({"br", "hr"})
 _WITHOUT_CONTENT = frozenset("area base body col embed head html img input link meta param source track wbr".split())
-_FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form header label menu nav object select svg video".split()
-)
+_CONTROLS = frozenset({"audio", "button", "canvas", "label", "object", "select", "svg", "video"})
 # Open elements that the start of another one ends.
 _ENDED_BY = {
     "li": {"li"},
@@ -37,12 +35,17 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words in a class, id or role by which sites mark what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+# A class, id or role calls an element furniture if it consists of these words and perhaps some neutral ones.
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog "
+    "disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
+)
+_NEUTRAL_WORDS = frozenset(
+    "area articles bar block bottom box buttons container form inline left links list main page posts reader right "
+    "section site slot top unit user wrap wrapper".split()
 )
 # Class names like these describe a state or a topic, not the element.
 _MODIFIER = re.compile(r"(?:^|[-_])(?:has|no|with|without)[-_]|^(?:tag|category)-")
@@ -63,15 +66,20 @@ _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+\b|\d{3,}")
 
 
 class Kind(IntEnum):
-    """What a token is. The first three start an element; the last three are text."""
+    """What a token is. Those before ``END`` start an element, and those after it are text.
+
+    A ``PART`` divides a text, as a section or a cell does. ``FURNITURE`` is what the markup calls so.
+    """
 
     ARTICLE = 0
     CONTAINER = 1
-    PARAGRAPH = 2
-    END = 3
-    PROSE = 4
-    TITLE = 5
-    LINKS = 6
+    PART = 2
+    FURNITURE = 3
+    PARAGRAPH = 4
+    END = 5
+    PROSE = 6
+    TITLE = 7
+    LINKS = 8
 
 
 @dataclass
@@ -93,8 +101,9 @@ class _Element(NamedTuple):
 def tokenise(html: str) -> Page:
     """The tokens of a page, however broken its markup.
 
-    Scripts, styles, and text that the markup itself declares hidden, navigation or the like give
-    none. In a text, character references are decoded and white space is collapsed and trimmed.
+    Every visible block of text gives one, whatever its element is called. Scripts, styles, controls, hidden
+    elements and adverts inside a line give none. In a text, character references are decoded and white
+    space is collapsed and trimmed.
     """
     reader = _Reader()
     parts = _MARKUP.split(_without_page_form(html.removeprefix("\ufeff")))
@@ -116,14 +125,24 @@ def _without_page_form(html: str) -> str:
 
 
 @lru_cache(maxsize=2**12)
-def _describe(name: str, attributes: str) -> tuple[bytes, bool]:
-    """What tells an element from its siblings, and whether its markup says that it is no article text."""
+def _describe(name: str, attributes: str) -> tuple[bytes, Kind, bool]:
+    """What tells an element from its siblings, its kind if it is a block, and whether it shows no text of the page."""
     given = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(given.get(key, "") for key in ("id", "class", "role")).split()
-    names = [_SERIAL_NUMBER.sub("", own) for own in names if not _MODIFIER.search(own)]
-    marked = any(word.lower() in _FURNITURE_WORDS for own in names for word in _NAME_WORD.findall(own))
+    names = _SERIAL_NUMBER.sub("", " ".join(given.get(key, "") for key in ("id", "class", "role"))).split()
+    names = [own for own in names if not _MODIFIER.search(own)]
     hidden = "hidden" in given or given.get("aria-hidden") == "true" or _INVISIBLE.search(given.get("style", ""))
-    return " ".join([name, *names]).encode(), name in _FURNITURE or marked and name != "main" or bool(hidden)
+    in_line = name not in _CONTAINERS and name not in _PARAGRAPHS
+    muted = bool(hidden) or name in _CONTROLS or in_line and not _ADVERT_WORDS.isdisjoint(names)
+    return " ".join([name, *names]).encode(), _kind(name, names), muted
+
+
+def _kind(name: str, names: list[str]) -> Kind:
+    if name == "article":
+        return Kind.ARTICLE
+    telling = ({word.lower() for word in _NAME_WORD.findall(own)} - _NEUTRAL_WORDS for own in names)
+    if name in _FURNITURE or name not in ("main", "h1") and any(own and own <= _FURNITURE_WORDS for own in telling):
+        return Kind.FURNITURE
+    return Kind.PART if name in _PARTS else Kind.CONTAINER if name in _CONTAINERS else Kind.PARAGRAPH
 
 
 class _Reader:
@@ -152,15 +171,13 @@ class _Reader:
             self._end_implied_by(name)
         elif name == "a":
             self.end("a")
-        signature, furniture = _describe(name, attributes)
+        signature, kind, muted = _describe(name, attributes)
         around = self._open[-1]
         path = xxh3_64_intdigest(signature, around.path) >> 1 if is_block else around.path
-        self._open.append(_Element(name, path, is_block, furniture or around.muted and not self._stands_out(name)))
+        self._open.append(_Element(name, path, is_block, muted or around.muted and name != "main"))
         self._open_names[name] += 1
-        if name == "article":
-            self._add(path, Kind.ARTICLE)
-        elif is_block:
-            self._add(path, Kind.CONTAINER if name in _CONTAINERS else Kind.PARAGRAPH)
+        if is_block:
+            self._add(path, kind)
 
     def end(self, name: str) -> None:
         if not self._open_names[name]:
@@ -175,12 +192,6 @@ class _Reader:
         self._end_text()
         return self._page
 
-    def _stands_out(self, name: str) -> bool:
-        """Whether an element is content even inside furniture: the main part, or the title in an article's header."""
-        if name == "h1":
-            return bool(self._open_names["article"]) and not self._open[-2].muted
-        return name == "main"
-
     def _end_implied_by(self, name: str) -> None:
         self.end("p")
         if name in _ENDED_BY:

@@ -5,16 +5,13 @@ occurrence vector and form an equivalence class. A class is valid if its tokens
 its instances nest with those of the other classes. The valid classes are the template. What they
 leave open are slots, and the slot that holds most of a host's prose is its article.
 
-Pages are parsed once. Everything about a host is learnt by aggregation, so a host of any size is
-spread over all tasks. A host's common classes go to all its pages. Each rarer one goes only to the
-layouts, or sets of elements, that have it, so what a page carries does not grow with its host.
+Pages are parsed once, and copies of an article count once. Everything about a host is learnt by
+aggregation, so a host of any size is spread over all tasks. A class goes only to the layouts, or sets
+of elements, that have it, so what a page carries does not grow with its host.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import accumulate
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +19,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spokecast.llm.html_tokens import Kind, tokenise
+from spokecast.llm.html_tokens import Kind, Page, tokenise
+from spokecast.llm.page_slots import FilledPage, Member
 from spokecast.llm.runtime import as_long, flattened, ranges, slices, whole_text
 from spokecast.session import ship_library, stored
 
 MIN_PAGES = 3
-MIN_SHARE = 0.05
 MIN_VALID_SHARE = 0.9
 
-# Templates with up to this many entries in all, about 64 bytes each, are broadcast.
+# Tables with up to this many entries in all, about 64 bytes each, are broadcast.
 _BROADCAST_ENTRIES = 500_000
 _PAGES_PER_STEP = 256
-_PAGE_LEVEL = (0, 0)
+# Pages of one layout are copies if they agree in the longest texts, which make up this share of their prose.
+_COPIED_SHARE = 0.9
 _LAYOUT = ["host", "layout"]
 
 _PARSED = pa.schema(
@@ -44,6 +42,7 @@ _PARSED = pa.schema(
         "kinds": pa.list_(pa.int8()),
         "sizes": pa.list_(pa.int32()),
         "elements": pa.list_(pa.int64()),
+        "article": pa.int64(),
         "text": pa.string(),
     }
 )
@@ -61,102 +60,76 @@ _FINDINGS = pa.schema(
 _VALIDITY = -1
 
 
-class Member(NamedTuple):
-    """A token's part in its equivalence class.
-
-    Attributes:
-        leader: The class's first token, which names it.
-        place: The token's place in the class's order, from 0.
-        size: The number of tokens in the class.
-        pages: The number of pages that have the class.
-        fixed: Whether all those pages have it equally often, so that its instances are distinct roles.
-    """
-
-    leader: int
-    place: int
-    size: int
-    pages: int
-    fixed: bool
-
-
-_OUTSIDE = Member(leader=-1, place=0, size=0, pages=0, fixed=False)
-
-
-@dataclass
-class _Region:
-    """An element's tokens from ``start`` to ``end``, the slot that it is, and the prose directly in that."""
-
-    slot: tuple[int, int]
-    parent: "_Region | None"
-    start: int
-    end: int
-    is_article: bool = False
-    templated: bool = False
-    prose: int = 0
-
-
-def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """``page_id``, ``url`` and ``text``, the article's blocks in page order joined by newlines, for every row.
 
-    A null or empty ``html`` gives an empty text. Pages without a readable ``url`` count as one host.
-    A page that its host's template does not describe, such as a host's only page, is judged by its own
-    markup, and so is one whose every text would be template because the host only has copies of it.
-    Where a page fills no slot that usually holds an article, its containers outside the template
-    compete by their own prose.
-    Of slots with equally much prose the first wins. Repeated rows and null ids are kept, other columns
-    are ignored, and an empty table gives no rows. No page is too long.
+    The article reaches from its first block to its last. Left out in between are only elements that the
+    markup calls furniture, and after it repeated records such as comments. No name hides the main slot.
+
+    A null or empty ``html`` gives an empty text. Pages without a readable ``url`` count as one host. A page
+    that fills no slot in which its host keeps articles, such as a host's only page, is judged by its own
+    markup and prose. Of slots with equally much prose the first wins. Repeated rows and other copies each get
+    their text, but count as one page of their host. Null ids are kept, other columns are ignored, and an
+    empty table gives no rows. No page is too long.
 
     Args:
         pages: ``page_id``, ``url`` and the whole ``html``.
-        min_pages: The fewest pages that a class must occur on.
-        min_share: The share of its host's pages from which a class is sent to all of them. Rarer classes
-            are sent to the layouts that have their elements; rare texts without any element are data.
+        min_pages: The fewest different pages that a class must occur on.
     """
-    ship_library(pages.sparkSession)
-    rows = pages.select(as_long("page_id"), F.col("url").cast("string"), whole_text("html"))
-    parsed = stored(rows.mapInArrow(_parse, from_arrow_schema(_PARSED)), "page-tokens").withColumn("host", _host())
-    parsed = parsed.withColumn("layout", F.xxhash64("elements"))
-    members = stored(equivalence_classes(parsed, min_pages, min_share), "page-classes")
-    layouts = stored(_rare_classes_by_layout(parsed, members), "page-layouts")
+    parsed = parse_pages(pages)
+    distinct = without_copies(parsed)
+    members = stored(equivalence_classes(distinct, min_pages), "page-classes")
+    layouts = stored(_classes_by_layout(parsed, members), "page-layouts")
 
-    inspected = _with_members(parsed.select(*_LAYOUT, "tokens", "kinds", "sizes"), members, layouts)
+    inspected = _with_members(distinct.select(*_LAYOUT, "tokens", "kinds", "sizes"), members, layouts)
     findings = inspected.mapInArrow(_inspect, from_arrow_schema(_FINDINGS)).groupBy("host", "token", "ordinal")
     means = findings.agg(F.expr("sum(amount) / sum(pages) AS mean"), F.expr("2 * sum(wins) > sum(pages) AS is_main"))
     listed = F.collect_list(F.struct("ordinal", "mean", "is_main")).alias("findings")
     templates = members.join(means.groupBy("host", "token").agg(listed), ["host", "token"], "left")
 
-    matched = _with_members(parsed.drop("elements"), stored(templates, "page-templates"), layouts)
+    matched = _with_members(parsed.drop("elements", "article", "page"), stored(templates, "page-templates"), layouts)
     return matched.mapInArrow(_extract, "page_id long, url string, text string")
 
 
-def equivalence_classes(parsed: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Per ``host`` and ``token`` in a class its ``Member`` fields, and whether the class is ``common`` there.
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """A stored table of the pages' tokens and texts, each with its ``host``, ``layout`` and a ``page`` number."""
+    ship_library(pages.sparkSession)
+    rows = pages.select(as_long("page_id"), F.col("url").cast("string"), whole_text("html"))
+    parsed = rows.mapInArrow(_parse, from_arrow_schema(_PARSED)).withColumn("page", F.monotonically_increasing_id())
+    return stored(parsed, "page-tokens").withColumns({"host": _host(), "layout": F.xxhash64("elements")})
+
+
+def without_copies(parsed: DataFrame) -> DataFrame:
+    """Of the parsed pages that have the same article in the same layout, the one with the least hash of its tokens."""
+    keyed = parsed.withColumn("article", F.xxhash64(*_LAYOUT, "article"))
+    groups = keyed.groupBy("article").agg(F.expr("min_by(page, xxhash64(tokens)) first"), F.count("*").alias("copies"))
+    copied = stored(groups.where("copies > 1"), "page-copies")
+    return _joined(keyed, copied, ["article"], copied.count()).where("first IS NULL OR first = page")
+
 
-    An occurrence vector has an entry per page, so it is compared by a sum of hashes of its entries.
+def equivalence_classes(parsed: DataFrame, min_pages: int) -> DataFrame:
+    """Per ``host`` and ``token`` in a class, its ``Member`` fields.
+
+    An occurrence vector has an entry per page, so it is compared by the combined hashes of its entries.
     """
-    occurrences = parsed.select("host", F.xxhash64("page_id", "url").alias("page"), "tokens")
+    occurrences = parsed.select("host", "page", "tokens")
     counted = occurrences.mapInArrow(_count_tokens, "host string, page long, token long, count int, first int")
     tokens = counted.groupBy("host", "token").agg(
         F.count("*").alias("pages"),
-        F.sum(F.shiftright(F.xxhash64("page", "count"), 32)).alias("vector"),
+        F.bit_xor(F.xxhash64("page", "count")).alias("vector"),
         F.sum("first").alias("position"),
         (F.min("count") == F.max("count")).alias("fixed"),
     )
-    repeated = stored(tokens.where(F.col("pages") >= min_pages), "page-classes")
-    sizes = repeated.where(F.col("token").isNull()).select("host", F.col("pages").alias("host_pages"))
-    common = F.col("pages") >= min_share * F.col("host_pages")
-    frequent = repeated.dropna().join(sizes, "host").withColumn("common", common)
-
     together = Window.partitionBy("host", "pages", "vector")
-    in_order = together.orderBy("position")
-    members = frequent.withColumns(
+    in_order = together.orderBy("position", "token")
+    members = tokens.where(F.col("pages") >= min_pages).withColumns(
         {
             "leader": F.first("token").over(in_order),
             "place": F.row_number().over(in_order) - 1,
             "size": F.count("*").over(together),
         }
     )
-    return members.where("size > 1").select("host", "common", "token", *Member._fields)
+    return members.where("size > 1").select("host", "token", *Member._fields)
 
 
 def broken_classes(tokens: list[int], members: dict[int, Member]) -> set[int]:
@@ -192,28 +165,33 @@ def _host() -> Column:
     return F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def _rare_classes_by_layout(parsed: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``leader`` of each rare class that has an element of a ``host``'s ``layout``."""
+def _classes_by_layout(parsed: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``leader`` of each class that has an element of a ``host``'s ``layout``."""
     elements = parsed.select(*_LAYOUT, "elements").distinct().withColumn("token", F.explode("elements"))
-    return elements.join(members.where("NOT common"), ["host", "token"]).select(*_LAYOUT, "leader").distinct()
+    return elements.join(members, ["host", "token"]).select(*_LAYOUT, "leader").distinct()
 
 
 def _with_members(pages: DataFrame, members: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Give each page the ``common`` members of its host and the ``rare`` ones of its layout."""
-    entry = F.struct(*members.drop("host", "common").columns)
-    common = members.where("common").groupBy("host").agg(F.collect_list(entry).alias("common"))
-    rare = members.join(layouts, ["host", "leader"]).groupBy(_LAYOUT).agg(F.collect_list(entry).alias("rare"))
-    joined = _with_list(_with_list(pages, rare, _LAYOUT, "rare"), common, ["host"], "common")
-    # All layouts without rare classes have the same template.
-    return joined.withColumn("layout", F.when(F.col("rare").isNotNull(), F.col("layout")))
+    """Give each page the ``members`` of its layout's classes."""
+    entries = F.collect_list(F.struct(*members.drop("host").columns)).alias("members")
+    lists = stored(members.join(layouts, ["host", "leader"]).groupBy(_LAYOUT).agg(entries), "page-templates")
+    return _joined(pages, lists, _LAYOUT, lists.agg(F.sum(F.size("members"))).first()[0] or 0)
+
 
+def _joined(pages: DataFrame, table: DataFrame, keys: list[str], entries: int) -> DataFrame:
+    """Give each page its row of a stored table: by broadcast if small, else by a join whose skew Spark splits."""
+    return pages.join(F.broadcast(table) if entries <= _BROADCAST_ENTRIES else table.hint("merge"), keys, "left")
 
-def _with_list(pages: DataFrame, lists: DataFrame, keys: list[str], column: str) -> DataFrame:
-    """Give each page its list: by broadcast if all are small, else by a join whose skew Spark splits."""
-    lists = stored(lists, "page-templates")
-    if (lists.agg(F.sum(F.size(column))).first()[0] or 0) <= _BROADCAST_ENTRIES:
-        return pages.join(F.broadcast(lists), keys, "left")
-    return pages.join(lists.hint("merge"), keys, "left")
+
+def _article(page: Page) -> int:
+    """The same number for pages whose longest texts are the same."""
+    texts = zip(map(len, page.texts), page.tokens, page.kinds)
+    prose = sorted(((size, token) for size, token, kind in texts if kind == Kind.PROSE), reverse=True)
+    remaining, combined = _COPIED_SHARE * sum(size for size, _ in prose), 0
+    for size, token in prose:
+        if remaining > 0:
+            remaining, combined = remaining - size, combined + token
+    return combined % 2**63
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,57 +204,39 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "kinds": [page.kinds for page in pages],
             "sizes": [list(map(len, page.texts)) for page in pages],
             "elements": [sorted({t for t, kind in zip(page.tokens, page.kinds) if kind < Kind.END}) for page in pages],
+            "article": list(map(_article, pages)),
             "text": ["".join(page.texts) for page in pages],
         }
         yield pa.record_batch(columns, schema=_PARSED)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page and token its count and first position. A null token on every page counts the pages."""
+    """Per page and token its count and first position."""
     for batch in batches:
         tokens, lengths = flattened(batch["tokens"])
         rows = np.arange(batch.num_rows)
-        listed = pa.table(
-            {
-                "row": np.concatenate([np.repeat(rows, lengths), rows]),
-                "token": pa.concat_arrays([pa.array(tokens), pa.nulls(len(rows), pa.int64())]),
-                "at": np.concatenate([ranges(np.zeros_like(rows), lengths), np.zeros_like(rows)]),
-            }
-        )
+        listed = pa.table({"row": np.repeat(rows, lengths), "token": tokens, "at": ranges(0 * rows, lengths)})
         counted = listed.group_by(["row", "token"], use_threads=False).aggregate([("at", "count"), ("at", "min")])
         columns = [batch[name].take(counted["row"]) for name in ("host", "page")]
         columns += [counted["token"], counted["at_count"].cast(pa.int32()), counted["at_min"].cast(pa.int32())]
         yield from pa.table(columns, ["host", "page", "token", "count", "first"]).to_batches()
 
 
-def _pages_by_template(batch: pa.RecordBatch) -> Iterator[tuple[list[dict], set[int], Iterator[dict]]]:
-    """Each template's entries, converted once, and its rare tokens, with the batch's pages that have it."""
+def _pages_by_template(batch: pa.RecordBatch) -> Iterator[tuple[list[dict], Iterator[dict]]]:
+    """Each template's entries, converted once, with the batch's pages that have it."""
     positions = defaultdict(list)
     for position, layout in enumerate(zip(*(batch[name].to_pylist() for name in _LAYOUT))):
         positions[layout].append(position)
-    pages = batch.drop_columns(["common", "rare"])
+    pages = batch.drop_columns(["members"])
     for own in positions.values():
         parts = (pages.take(own[at : at + _PAGES_PER_STEP]) for at in range(0, len(own), _PAGES_PER_STEP))
-        common, rare = (batch[name][own[0]].as_py() or [] for name in ("common", "rare"))
-        yield common + rare, {entry["token"] for entry in rare}, (page for part in parts for page in part.to_pylist())
+        yield batch["members"][own[0]].as_py() or [], (page for part in parts for page in part.to_pylist())
 
 
 def _members(entries: list[dict]) -> dict[int, Member]:
     return {entry["token"]: Member(*(entry[name] for name in Member._fields)) for entry in entries}
 
 
-def _without_copied_text(page: dict, template: dict[int, Member], rare: set[int]) -> dict[int, Member]:
-    """A few copies of one article form a rare class too. Its texts, the title and most of the page, are data."""
-    if not rare:
-        return template
-    texts = [text for text in zip(page["tokens"], page["kinds"], page["sizes"]) if text[1] > Kind.END]
-    shared = {token: size for token, _, size in texts if token in rare}
-    own = [(kind, size) for token, kind, size in texts if token not in template and token not in rare]
-    if any(kind == Kind.TITLE for kind, _ in own) or sum(shared.values()) <= sum(size for _, size in own):
-        return template
-    return {token: member for token, member in template.items() if token not in shared}
-
-
 def _without(members: dict[int, Member], classes: set[int]) -> dict[int, Member]:
     return {token: own for token, own in members.items() if own.leader not in classes} if classes else members
 
@@ -285,14 +245,13 @@ def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per host: on how many pages each class is valid, how much prose each slot holds, and how often the most."""
     for batch in batches:
         pages, amounts, wins = Counter(), Counter(), Counter()
-        for entries, rare, own_pages in _pages_by_template(batch):
+        for entries, own_pages in _pages_by_template(batch):
             members = _members(entries)
             leaders = {member.leader for member in members.values()}
             for page in own_pages:
                 broken = broken_classes(page["tokens"], members)
                 found = {(leader, _VALIDITY): leader not in broken for leader in leaders.intersection(page["tokens"])}
-                regions, _ = _fill_slots(page, _without_copied_text(page, _without(members, broken), rare))
-                prose = _prose_by_slot([own for own in regions if own.templated])
+                prose = FilledPage(page, _without(members, broken)).prose_in_template()
                 for key, amount in (found | prose).items():
                     pages[page["host"], *key] += 1
                     amounts[page["host"], *key] += amount
@@ -305,92 +264,11 @@ def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([_PARSED.field(name) for name in ("page_id", "url", "text")])
     for batch in batches:
-        for entries, rare, pages in _pages_by_template(batch):
+        for entries, pages in _pages_by_template(batch):
             findings = {(entry["token"], own["ordinal"]): own for entry in entries for own in entry["findings"] or ()}
             means = {key: own["mean"] for key, own in findings.items()}
             main_slots = {key for key, own in findings.items() if own["is_main"]}
             invalid = {key[0] for key, mean in means.items() if key[1] == _VALIDITY and mean < MIN_VALID_SHARE}
             template = _without(_members(entries), invalid)
-            rows = [
-                {**page, "text": _main_text(page, _without_copied_text(page, template, rare), means, main_slots)}
-                for page in pages
-            ]
+            rows = [page | {"text": FilledPage(page, template).main_text(means, main_slots)} for page in pages]
             yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _fill_slots(
-    page: dict, template: dict[int, Member], divide_all: bool = False
-) -> tuple[list[_Region], dict[int, _Region]]:
-    """Match a page to a template: its regions, and the region of each text that the template did not print.
-
-    Inside the template only its own containers divide the text; outside it, or with ``divide_all``, all do.
-    """
-    tokens, kinds = page["tokens"], page["kinds"]
-    regions, filled, seen = [_Region(_PAGE_LEVEL, None, 0, len(tokens))], {}, Counter()
-    nest = [(None, regions[0])]
-    for position, (token, kind, size) in enumerate(zip(tokens, kinds, page["sizes"])):
-        element, region = nest[-1]
-        member = template.get(token)
-        if kind > Kind.END:
-            # A text that only often recurs is data; the template's own comes with every instance of its element.
-            if kind == Kind.TITLE or not (member and member.leader == (element or member).leader):
-                filled[position] = region
-                region.prose += size * (kind != Kind.LINKS)
-        elif kind == Kind.END:
-            if nest.pop()[1] is not nest[-1][1]:
-                region.end = position
-        else:
-            if kind != Kind.PARAGRAPH and (member or divide_all or not region.templated):
-                seen[token] += 1
-                slot = token, seen[token] if member and member.fixed else 0
-                region = _Region(slot, region, position, position, kind == Kind.ARTICLE, bool(member))
-                regions.append(region)
-            nest.append((member or _OUTSIDE, region))
-    return regions, filled
-
-
-def _prose_by_slot(regions: list[_Region]) -> dict[tuple[int, int], int]:
-    """A slot's prose on a page, discounted if it is spread over many records such as comments."""
-    instances, prose = Counter(region.slot for region in regions), Counter()
-    for region in regions:
-        prose[region.slot] += region.prose
-    return {slot: round(prose[slot] / count**0.5) for slot, count in instances.items()}
-
-
-def _main_text(
-    page: dict, template: dict[int, Member], mean_prose: dict[tuple[int, int], float], main_slots: set[tuple[int, int]]
-) -> str:
-    """The text of the page's main slot, with what leads up to it in its article, and its title."""
-    kinds = page["kinds"]
-    if _only_copies(page, template):
-        template, mean_prose = {}, {}
-    regions, filled = _fill_slots(page, template)
-    prose = _prose_by_slot(regions)
-    best = max(prose, key=lambda slot: mean_prose.get(slot, prose[slot]))
-    if template and not (best in main_slots and prose[best]):
-        divided = _fill_slots(page, template, divide_all=True)
-        own = _prose_by_slot(divided[0])
-        fullest = max([best, *(slot for slot in own if slot not in prose)], key=own.get)
-        if fullest != best:
-            (regions, filled), best = divided, fullest
-    body = [region for region in regions if region.slot == best]
-
-    around, core = body[0], {best}
-    while around and not around.is_article:
-        around = around.parent
-        core.add(around and around.slot)
-    start, end = (around.start, max(around.end, body[-1].end)) if around else (body[0].start, body[-1].end)
-    core = core if around else {best}
-    inside = [position for position in filled if start <= position <= end]
-    last = max((position for position in inside if filled[position].slot in core), default=end)
-    chosen = [at for at in inside if at <= last and (kinds[at] != Kind.LINKS or filled[at].slot in core)]
-    if chosen and all(kinds[position] != Kind.TITLE for position in chosen):
-        chosen[:0] = [position for position in filled if position < start and kinds[position] == Kind.TITLE][-1:]
-
-    bounds = [0, *accumulate(page["sizes"])]
-    return "\n".join(page["text"][bounds[position] : bounds[position + 1]] for position in chosen)
-
-
-def _only_copies(page: dict, template: dict[int, Member]) -> bool:
-    """Whether the page has nothing but template, and that always in the same number."""
-    return all(token in template and template[token].fixed for token in page["tokens"])

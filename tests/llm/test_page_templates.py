@@ -1,10 +1,16 @@
 """Articles come out whole and alone, from marked-up sites and from sites that name nothing."""
 
+import re
+from collections import defaultdict
+from html.parser import HTMLParser
+from urllib.parse import urlparse
+
 import pytest
 
 from spokecast.llm import page_templates, queries
 from spokecast.llm.html_tokens import tokenise
-from spokecast.llm.page_templates import Member, broken_classes, extract_main_text
+from spokecast.llm.page_slots import Member
+from spokecast.llm.page_templates import broken_classes, equivalence_classes, extract_main_text, parse_pages
 from tests.llm.corpus import prose, table, with_clashes
 
 PAGES = "page_id long, url string, html string"
@@ -128,9 +134,93 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+ARTICLES = {
+    "wrapper-name": ('<div class="content-sidebar-wrap"><article><h1>{0}</h1><p>{1}<p>{2}</article></div>', ()),
+    "furniture-name": ('<div class="sidebar"><h1>{0}</h1><p>{1}<p>{2}</div>', ()),
+    "state-name": ('<article class="post comments-open"><h1>{0}</h1><p>{1}<p>{2}</article>', ()),
+    "section-name": ('<article><h1>{0}</h1><p>{1}<section id="related-work"><p>{2}</section></article>', ()),
+    "closing-box": ("<article><h1>{0}</h1><p>{1}<div>{2}</div></article>", ()),
+    "closing-table": ("<article><h1>{0}</h1><p>{1}<table><tr><td>Sum<td>{2}</table></article>", ("Sum",)),
+    "standing-heading": ("<article><h1>{0}</h1><p>{1}<h2>Conclusion</h2><p>{2}</article>", ("Conclusion",)),
+}
+
+
+def framed(number, markup, standing):
+    title, first, last = f"Title {number}", prose(f"first {number}", 90), prose(f"last {number}", 20)
+    top, bottom = f'<div class="t">{prose(number, 8)}</div>', f'<div class="u">{prose("terms", 150)}</div>'
+    return top + markup.format(title, first, last) + bottom, "\n".join([title, first, *standing, last])
+
+
+def test_neither_names_nor_closing_blocks_nor_standing_headings_cost_any_of_the_article(spark):
+    pages = [(f"//{host}/{n}", *framed(n, *ARTICLES[host])) for host in ARTICLES for n in range(20)]
+    assert extracted(spark, [row[:2] for row in pages]) == [row[2] for row in pages]
+
+
+def test_stamped_copies_keep_their_article_whatever_share_of_the_host_they_are(spark):
+    pages = []
+    for words in (12, 300):
+        body = prose("copied", words)
+        copy = f'<article class="longform"><h1>Copied</h1><p>{body}</p></article><div class="t">Served {{}}</div>'
+        for size in (3, 10, 60, 61):
+            own = [(copy.format(n), f"Copied\n{body}") for n in range(3)] + [page("blocks", n) for n in range(size - 3)]
+            pages += [(f"//host-{words}-{size}/{n}", *row) for n, row in enumerate(own)]
+    assert extracted(spark, [row[:2] for row in pages]) == [row[2] for row in pages]
+
+
+def test_repeated_rows_make_no_template_and_of_equal_slots_the_first_wins(spark):
+    pages = table(spark, [(1, "//tie/1", '<div class="a">one</div><div class="b">two</div>')] * 5, PAGES)
+    assert equivalence_classes(page_templates.without_copies(parse_pages(pages)), min_pages=2).isEmpty()
+    assert [row.text for row in extract_main_text(pages).collect()] == ["one"] * 5
+
+
+def test_classes_are_the_tokens_with_equal_occurrence_vectors(spark):
+    rows = [(n, f"//{layout}/{n}", page(layout, n)[0]) for layout in LAYOUTS for n in range(12)]
+    expected, found = defaultdict(set), defaultdict(set)
+    for layout in LAYOUTS:
+        streams = [tokenise(page(layout, n)[0]).tokens for n in range(12)]
+        for token in set().union(*streams):
+            if sum(map(bool, vector := tuple(stream.count(token) for stream in streams))) >= 3:
+                expected[layout, vector].add((layout, token))
+    for row in equivalence_classes(parse_pages(table(spark, rows, PAGES)), min_pages=3).collect():
+        found[row.host, row.leader].add((row.host, row.token))
+    assert set(map(frozenset, found.values())) == {frozenset(own) for own in expected.values() if len(own) > 1}
+
+
+class ArticleParser(HTMLParser):
+    """The blocks of a sample page's ``article`` element, by the standard library's parser."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.inside, self.blocks = False, [""]
+        self.feed(html)
+        self.text = "\n".join(filter(None, (" ".join(block.split()) for block in self.blocks)))
+
+    def handle_starttag(self, tag, attributes):
+        self.inside |= tag == "article"
+        self.blocks += [""] * (tag in ("h1", "p", "br"))
+
+    def handle_endtag(self, tag):
+        self.inside &= tag != "article"
+
+    def handle_data(self, data):
+        self.blocks[-1] += data * self.inside
+
+
 def test_the_sample_pages_give_their_articles(spark, medium_dir):
     pages = sorted(queries.read_corpus_table(spark, medium_dir, "pages").collect())
-    articles = [tokenise(row.html.partition("<article>")[2].partition("</article>")[0]).texts for row in pages]
-    texts = ["\n".join(filter(None, blocks)) for blocks in articles]
+    texts = [ArticleParser(row.html).text for row in pages]
     expected = [(row.page_id, row.url, text, len(text)) for row, text in zip(pages, texts)]
     assert sorted(queries.page_texts(spark, medium_dir).collect()) == expected
+
+
+def test_with_all_telling_tags_and_names_removed_only_the_template_finds_the_sample_articles(spark, medium_dir):
+    by_host = defaultdict(list)
+    for row in queries.read_corpus_table(spark, medium_dir, "pages").collect():
+        by_host[urlparse(row.url).netloc].append(row)
+    pages = [row for own in by_host.values() if len(own) >= 3 for row in own]
+    terms = f'<body><div class="x">{prose("terms", 400)}</div>'
+    bare = [re.sub(r"<(/?)(?:nav|article|footer|div)[^>]*>", r"<\1div>", row.html) for row in pages]
+    rows = table(spark, [(*row[:2], html.replace("<body>", terms)) for row, html in zip(pages, bare)], PAGES)
+    expected = {(*row[:2], ArticleParser(row.html).text) for row in pages}
+    assert set(map(tuple, extract_main_text(rows).collect())) == expected
+    assert len(expected - set(map(tuple, extract_main_text(rows, min_pages=10**9).collect()))) > len(expected) / 4
