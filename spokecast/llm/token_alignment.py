@@ -46,16 +46,37 @@ class _Alignment(NamedTuple):
         return distinct >> 2 * _ID_BITS, distinct & 4**_ID_BITS - 1, links
 
 
-def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, counts: DataFrame | None = None) -> DataFrame:
-    """Tokenise a space followed by each whole text in two ways, and say which tokens cover the same bytes.
+class TokenisedCorpus(NamedTuple):
+    """A stored ``table`` of ``doc_id`` and the packed ids ``a`` and ``b``, and the ``tokenizers`` that made them."""
 
-    A text has no tokens, groups or links if it is null or empty, or if either tokenizer's tokens do not
-    spell it exactly. Invalid UTF-8 is read as U+FFFD. No text is too long. Every row gives one row, be it
-    repeated or without an id; other columns are ignored, and an empty table gives no rows.
+    table: DataFrame
+    tokenizers: Broadcast
+
+
+def tokenise_twice(docs: DataFrame, tokenizers: TokenizerPair) -> TokenisedCorpus:
+    """Tokenise a space followed by each whole ``text`` with both tokenizers, of fewer than two million ids each.
+
+    A text has no tokens if it is null or empty, or if either tokenizer's tokens do not spell it exactly.
+    Invalid UTF-8 is read as U+FFFD. No text is too long. Every row is a document, be it repeated or without
+    a ``doc_id``; other columns are ignored, and an empty table gives an empty corpus.
+    """
+    ship_library(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _SLICE_BYTES):
+            a, b = shared.value.encode(batch["text"].to_pylist())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "a": a, "b": b})
+
+    encoded = docs.select(as_long("doc_id"), whole_text()).mapInArrow(encode, "doc_id long, a binary, b binary")
+    return TokenisedCorpus(stored(encoded, "token-ids"), shared)
+
+
+def align_tokens(corpus: TokenisedCorpus, counts: DataFrame | None = None) -> DataFrame:
+    """Say for every document which of its tokens cover the same bytes. One without tokens has no groups or links.
 
     Args:
-        docs: ``doc_id`` and ``text``.
-        tokenizers: The tokenizers A and B, with fewer than two million ids each.
+        corpus: The documents under the tokenizers A and B.
         counts: The result of ``count_linked_ids`` for this or another corpus, to judge the links by.
 
     Returns:
@@ -64,8 +85,7 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, counts: DataFrame |
         list the positions, from 0, of all pairs of tokens that overlap. With ``counts`` also ``count_sum``,
         the sum of the links' ``documents``, and ``n_best``, the number of links that are marked ``is_best``.
     """
-    spark, texts = docs.sparkSession, docs.select(as_long("doc_id"), whole_text())
-    shared = _broadcast(docs, tokenizers)
+    spark, (texts, shared) = corpus.table.sparkSession, corpus
     if counts is None:
         return texts.mapInArrow(partial(_describe, shared, None), _ALIGNED)
     packed = counts.selectExpr(f"shiftleft(bigint(a_id), {_ID_BITS}) + b_id AS pair", "documents", "is_best")
@@ -74,7 +94,7 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, counts: DataFrame |
         return texts.mapInArrow(partial(_describe, shared, lookup), f"{_ALIGNED}, count_sum long, n_best long")
 
     # Scores depend on the text alone. Spark splits the partitions of frequent pairs and of much copied texts.
-    named = texts.withColumn("content", F.unhex(F.sha2("text", 256)))
+    named = texts.withColumn("content", F.unhex(F.sha2("a", 256)))
     links = named.mapInArrow(partial(_list_links, shared), "content binary, pair long, links long").distinct()
     scores = links.join(packed, "pair").groupBy("content").agg(
         F.expr("sum(links * documents) AS count_sum"), F.expr("sum(IF(is_best, links, 0)) AS n_best")
@@ -84,15 +104,13 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, counts: DataFrame |
     return scored.drop("content").fillna(0, ["count_sum", "n_best"])
 
 
-def count_linked_ids(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
+def count_linked_ids(corpus: TokenisedCorpus) -> DataFrame:
     """A stored table of every ``a_id`` and ``b_id`` that ``align_tokens`` links, and in how many ``documents``.
 
-    Every row of ``docs`` counts as a document. ``is_best`` marks the pairs with the highest count of their
-    ``a_id``, all of them on a tie. Tasks add up their counts before the shuffle.
+    ``is_best`` marks the pairs with the highest count of their ``a_id``, all of them on a tie. Tasks add up
+    their counts before the shuffle.
     """
-    partial_counts = docs.select(whole_text()).mapInArrow(
-        partial(_count_pairs, _broadcast(docs, tokenizers)), "pair long, documents long"
-    )
+    partial_counts = corpus.table.mapInArrow(partial(_count_pairs, corpus.tokenizers), "pair long, documents long")
     ids = (F.shiftright("pair", _ID_BITS).cast("int").alias("a_id"), F.expr(f"int(pair % {2**_ID_BITS}) AS b_id"))
     counts = partial_counts.groupBy(*ids).agg(F.sum("documents").alias("documents"))
     # B's vocabulary bounds this window.
@@ -100,14 +118,9 @@ def count_linked_ids(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     return stored(counts.withColumn("is_best", F.col("documents") == highest), "linked-ids")
 
 
-def _broadcast(docs: DataFrame, tokenizers: TokenizerPair) -> Broadcast:
-    ship_library(docs.sparkSession)
-    return docs.sparkSession.sparkContext.broadcast(tokenizers)
-
-
 def _aligned(tokenizers: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Alignment]]:
-    for batch in slices(batches, "text", _SLICE_BYTES):
-        a, b = tokenizers.value.tokenise(batch["text"])
+    for batch in slices(batches, "a", _SLICE_BYTES):
+        a, b = tokenizers.value.unpack(batch["a"].to_pylist(), batch["b"].to_pylist())
         yield batch, _Alignment(a, b, *intersect(a, b))
 
 

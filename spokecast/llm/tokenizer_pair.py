@@ -1,10 +1,7 @@
-"""A byte-level and a SentencePiece tokenizer, applied to the same bytes.
-
-Neither lets a token reach from a word into the space after it. Texts are therefore cut there, and
-each distinct part is tokenised once by the two libraries.
-"""
+"""A byte-level and a SentencePiece tokenizer, applied to the same bytes."""
 
 import json
+import re
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -13,15 +10,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from spokecast.llm.runtime import offsets, ranges
+from spokecast.llm.runtime import as_lists, offsets
 
-_REMEMBERED_PARTS = 200_000
-_LONGEST_REMEMBERED = 64
-# The last byte but one of every white-space character beyond ASCII is one of these.
-_IN_WIDE_SPACES = (0x80, 0x81, 0x9A, 0xC2)
+# The pattern by which byte-level tokenizers split a text before merging.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Outside these blocks Unicode still gains letters and digits, on which two regex engines may disagree.
+_UNSETTLED = re.compile(r"[^\x00-\u07ff\u2000-\u2bff\u3000-\u30ff\u4e00-\u9fa5\uff00-\uffff\U0001f300-\U0001faff]")
+# Merging by rank can take quadratic time in the length of a word.
+_LONGEST_BY_RANK = 50_000
 
 
 class Tokens(NamedTuple):
@@ -33,6 +33,8 @@ class Tokens(NamedTuple):
 
 
 class _ByteLevel:
+    """Encodes as the ``tokenizers`` library does, through the faster ``tiktoken`` wherever that gives the same ids."""
+
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
@@ -43,28 +45,36 @@ class _ByteLevel:
         shifted = dict(enumerate(sorted(set(range(256)) - set(printable)), start=256))
         entries = (self._tokenizer.id_to_token(id_) or "" for id_ in range(self._tokenizer.get_vocab_size()))
         self.spellings = [entry.translate(shifted).encode("latin-1", "replace") for entry in entries]
-        parsed = json.loads(definition)
-        splitter = parsed["pre_tokenizer"] or {}
-        by_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        self.stops_at_spaces = by_words and not parsed["normalizer"]
+        self._by_rank = self._rank_encoding(json.loads(self._tokenizer.to_str()))
 
-    def encode(self, part: str) -> list[int]:
-        return self._tokenizer.encode(part, add_special_tokens=False).ids
+    def encode(self, text: str) -> list[int]:
+        if self._by_rank and len(text) <= _LONGEST_BY_RANK and (text.isascii() or not _UNSETTLED.search(text)):
+            return self._by_rank.encode_ordinary(f" {text}")
+        return self._tokenizer.encode(f" {text}", add_special_tokens=False).ids
+
+    def _rank_encoding(self, parsed: dict) -> tiktoken.Encoding | None:
+        """The same tokenizer as ranks, if it splits by ``_WORDS`` and its ids are the bytes followed by the merges."""
+        splitter, model = parsed["pre_tokenizer"] or {}, parsed["model"]
+        merged = [model["vocab"].get("".join(pair)) for pair in model.get("merges", ())]
+        is_plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not parsed["normalizer"]
+        if not (is_plain and merged and merged == list(range(256, 256 + len(merged)))):
+            return None
+        ranks = {spelling: id_ for id_, spelling in enumerate(self.spellings[: 256 + len(merged)])}
+        return tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
 
 
 class _Pieces:
+    """A model that adds the leading space itself."""
+
     def __init__(self, model: bytes):
         self._model = SentencePieceProcessor(model_proto=model)
         self.spellings = [
             bytes.fromhex(piece[3:5]) if self._model.is_byte(id_) else piece.replace("▁", " ").encode()
             for id_, piece in enumerate(map(self._model.id_to_piece, range(len(self._model))))
         ]
-        self.stops_at_spaces = not any(b" " in spelling.lstrip(b" ") for spelling in self.spellings)
-        self._lead = len(self._model.encode("a"))
 
-    def encode(self, part: str) -> list[int]:
-        # A part brings its own space, so a word is put in front to take the one that the model adds.
-        return self._model.encode(f"a{part}")[self._lead :]
+    def encode(self, text: str) -> list[int]:
+        return self._model.encode(text)
 
 
 @dataclass(frozen=True)
@@ -79,65 +89,39 @@ class TokenizerPair:
         """Read both files. Executors get their content, so they need no copies."""
         return cls(Path(byte_level_path).read_text(encoding="utf-8"), Path(sentence_piece_path).read_bytes())
 
-    def tokenise(self, texts: pa.Array) -> tuple[Tokens, Tokens]:
-        """Both tokenisations of a space followed by each text. Strings of special tokens are plain text.
+    def encode(self, texts: list[str]) -> list[list[bytes]]:
+        """For A and for B, the packed ids of a space followed by each text. Strings of special tokens are plain text.
 
         A text has no tokens if it is empty, or if either tokenizer's tokens do not spell it byte for byte.
         """
-        parts, text_of_part = self._cut(texts)
-        coded = parts.dictionary_encode()
-        encoded, which = list(map(self._encode, coded.dictionary.to_pylist())), coded.indices.to_numpy()
-        spelt = np.array([bool(a_ids) for a_ids, _ in encoded], bool)[which]
-        usable = pc.binary_length(texts).to_numpy() > 0
-        usable[text_of_part[~spelt]] = False
-        which, text_of_part = which[usable[text_of_part]], text_of_part[usable[text_of_part]]
-
-        def gathered(packed: tuple[bytes, ...], token_bytes: np.ndarray) -> Tokens:
-            counts = np.fromiter(map(len, packed), np.int64) // 4
-            ids = np.frombuffer(b"".join(packed), np.int32)[ranges(offsets(counts)[which], counts[which])]
-            per_text = np.bincount(text_of_part, counts[which], len(texts)).astype(np.int64)
-            return Tokens(ids, np.cumsum(token_bytes[ids]), per_text)
-
-        return tuple(map(gathered, zip(*encoded), self._token_bytes))
-
-    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The parts of the texts, each beginning with a space, and the text that each belongs to."""
-        starts = offsets(pc.binary_length(texts).to_numpy() + 1)
-        data = np.frombuffer(b" " + b" ".join(texts.cast(pa.large_binary()).to_pylist()), np.uint8)
-        begins = np.zeros(len(data) + 1, bool)
-        if all(side.stops_at_spaces for side in self._sides):
-            spaces = np.flatnonzero(data[2:] == 0x20) + 2
-            after_wide_space = (data[spaces - 1] > 0x7F) & np.isin(data[spaces - 2], _IN_WIDE_SPACES)
-            begins[spaces[(data[spaces - 1] > 0x20) & ~after_wide_space]] = True
-        begins[starts] = True
-        bounds = np.flatnonzero(begins)
-        parts = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, data))])
-        return parts, np.searchsorted(starts, bounds[:-1], "right") - 1
-
-    def _encode(self, part: bytes) -> tuple[bytes, bytes]:
-        """Both lists of ids as packed 32-bit integers; both empty unless both spell the part."""
-        packed = self._remembered.get(part)
-        if packed is None:
-            both = [side.encode(part.decode()) for side in self._sides]
-            spelt = all(b"".join([side.spellings[id_] for id_ in ids]) == part for side, ids in zip(self._sides, both))
-            packed = tuple(np.array(ids if spelt else [], np.int32).tobytes() for ids in both)
-            if len(self._remembered) >= _REMEMBERED_PARTS:
-                self._remembered.clear()
-            if len(part) <= _LONGEST_REMEMBERED:
-                self._remembered[part] = packed
-        return packed
+        encoded = [[np.array(side.encode(text), self._id_type) for text in texts] for side in self._sides]
+        expected, usable = pa.array([f" {text}".encode() for text in texts]), np.array(list(map(bool, texts)))
+        for lists, spellings in zip(encoded, self._spellings):
+            spelt = as_lists(spellings.take(np.concatenate(lists)), offsets(list(map(len, lists))))
+            usable &= pc.equal(pc.binary_join(spelt, b""), expected).to_numpy(zero_copy_only=False)
+        return [[ids.tobytes() if kept else b"" for ids, kept in zip(lists, usable)] for lists in encoded]
+
+    def unpack(self, a_packed: list[bytes], b_packed: list[bytes]) -> tuple[Tokens, Tokens]:
+        """The tokens that ``encode`` has packed."""
+
+        def tokens(packed: list[bytes], spellings: pa.Array) -> Tokens:
+            ids = np.frombuffer(b"".join(packed), self._id_type).astype(np.int32)
+            counts = np.fromiter(map(len, packed), np.int64) // self._id_type.itemsize
+            return Tokens(ids, np.cumsum(pc.binary_length(spellings).to_numpy()[ids], dtype=np.int64), counts)
+
+        return tuple(map(tokens, (a_packed, b_packed), self._spellings))
 
     @cached_property
     def _sides(self) -> tuple[_ByteLevel, _Pieces]:
         return _ByteLevel(self.byte_level), _Pieces(self.sentence_piece)
 
     @cached_property
-    def _token_bytes(self) -> list[np.ndarray]:
-        return [np.fromiter(map(len, side.spellings), np.int64) for side in self._sides]
+    def _spellings(self) -> list[pa.Array]:
+        return [pa.array(side.spellings) for side in self._sides]
 
     @cached_property
-    def _remembered(self) -> dict[bytes, tuple[bytes, bytes]]:
-        return {}
+    def _id_type(self) -> np.dtype:
+        return np.min_scalar_type(max(map(len, self._spellings)))
 
     def __reduce__(self):
         return TokenizerPair, (self.byte_level, self.sentence_piece)
