@@ -12,10 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from spokecast.llm.runtime import as_lists, flattened, offsets, ranges, run_starts
+from spokecast.llm.parcels import ADDRESS, Exchange, senders
+from spokecast.llm.runtime import flattened, offsets, ranges, run_starts
 
-CENSUS_SCHEMA = "bucket long, chunk long, codes array<int>, regions array<smallint>, counts array<smallint>"
-ROUTES_SCHEMA = "chunk long, anchors array<long>, routes array<long>"
+CENSUS_SCHEMA = f"{ADDRESS}, codes array<int>, regions array<smallint>, counts array<smallint>"
+ROUTES_SCHEMA = f"{ADDRESS}, anchors array<long>, routes array<long>"
 
 # Windows with this route are so many that each travels alone, to a place chosen by all its bytes.
 BY_WINDOW = -1
@@ -59,8 +60,8 @@ def anchor_runs(data: bytes, bounds: np.ndarray, length: int, buckets: int) -> R
     return Runs(starts[real], windows[real], np.searchsorted(bounds, starts[real], "right") - 1, anchors)
 
 
-def census_of_chunk(chunk: int, runs: Runs, length: int) -> pa.Table:
-    """Each distinct anchor of a chunk once, in a row per bucket.
+def census_of_chunk(chunk: int, runs: Runs, length: int, to_buckets: Exchange) -> pa.Table:
+    """Each distinct anchor of a chunk once, addressed to its bucket.
 
     With it go the region of the chunk where it first occurs and how often it does. The count is
     negative if that is in several documents, and a run of a repeating pattern counts by its length.
@@ -71,20 +72,13 @@ def census_of_chunk(chunk: int, runs: Runs, length: int) -> pa.Table:
     first, last = np.minimum.reduceat(order, firsts), np.maximum.reduceat(order, firsts)
     counts = np.minimum(np.add.reduceat(1 + runs.windows[order] // length, firsts), _MANY + 1)
     counts = np.where(runs.documents[first] == runs.documents[last], counts, -counts)
-    rows = np.flatnonzero(run_starts(anchors >> 32))
-    bounds = np.append(rows, len(anchors))
-    return pa.table(
-        {
-            "bucket": anchors[rows] >> 32,
-            "chunk": np.full(len(rows), chunk),
-            "codes": as_lists(anchors.astype(np.int32), bounds),
-            "regions": as_lists((runs.starts[first] >> _REGION_BITS).astype(np.int16), bounds),
-            "counts": as_lists(counts.astype(np.int16), bounds),
-        }
+    regions = (runs.starts[first] >> _REGION_BITS).astype(np.int16)
+    return to_buckets.pack(
+        chunk, anchors >> 32, codes=anchors.astype(np.int32), regions=regions, counts=counts.astype(np.int16)
     )
 
 
-def routes_of_bucket(census: pa.Table) -> pa.Table:
+def routes_of_bucket(census: pa.Table, to_chunks: Exchange) -> pa.Table:
     """For every chunk, its anchors of one bucket that occur in several documents, and their routes.
 
     A rare anchor is routed to the region where it first occurs, so a copied passage travels in one
@@ -98,8 +92,9 @@ def routes_of_bucket(census: pa.Table) -> pa.Table:
     alone = run_starts(codes) & run_starts(codes[::-1])[::-1] & (counts > 0)
     codes, order, counts = codes[~alone], order[~alone], np.abs(counts[~alone])
 
-    chunks = census["chunk"].to_numpy()[np.searchsorted(offsets(sizes), order, "right") - 1]
-    anchors = census["bucket"][0].as_py() << 32 | codes & 0xFFFFFFFF
+    chunks = senders(census, sizes)[order]
+    bucket = census["receiver"][0].as_py()
+    anchors = bucket << 32 | codes & 0xFFFFFFFF
     new = run_starts(codes)
     firsts, own = np.flatnonzero(new), np.cumsum(new) - 1
     regions = chunks << 16 | flattened(census["regions"])[0][order].view(np.uint16)
@@ -107,15 +102,7 @@ def routes_of_bucket(census: pa.Table) -> pa.Table:
     routes = np.select([total <= _FEW, total <= _MANY], [np.minimum.reduceat(regions, firsts)[own], anchors], BY_WINDOW)
 
     by_chunk = np.lexsort([routes, chunks])
-    rows = np.flatnonzero(run_starts(chunks[by_chunk]))
-    bounds = np.append(rows, len(chunks))
-    return pa.table(
-        {
-            "chunk": chunks[by_chunk[rows]],
-            "anchors": as_lists(anchors[by_chunk], bounds),
-            "routes": as_lists(routes[by_chunk], bounds),
-        }
-    )
+    return to_chunks.pack(bucket, chunks[by_chunk], anchors=anchors[by_chunk], routes=routes[by_chunk])
 
 
 def routed_runs(runs: Runs, answers: pa.Table, max_windows: int) -> Runs:

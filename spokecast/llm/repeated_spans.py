@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spokecast.llm import anchors
 from spokecast.llm.burrows_wheeler import earliest_owners
+from spokecast.llm.parcels import Exchange
 from spokecast.llm.runtime import as_lists, as_long, offsets, ranges, run_starts, text_bytes
 from spokecast.session import ship_library
 
@@ -82,14 +83,12 @@ def remove_repeated_spans(
 
     # The texts are shuffled once; all three passes over the chunks read that one exchange.
     chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks))).repartition(tasks, "chunk")
-
-    def by(rows: DataFrame, key: str):
-        return rows.repartition(tasks, key).groupBy(key)
+    to_buckets, to_chunks = Exchange(buckets), Exchange(chunks)
 
     def take_census(chunk: pa.Table) -> pa.Table:
         own = _Chunk.of(chunk)
         runs = anchors.anchor_runs(own.data, own.bounds, min_length, buckets)
-        return anchors.census_of_chunk(chunk["chunk"][0].as_py(), runs, min_length)
+        return anchors.census_of_chunk(chunk["chunk"][0].as_py(), runs, min_length, to_buckets)
 
     def send_pieces(chunk: pa.Table, routes: pa.Table) -> pa.Table:
         own = _Chunk.of(chunk)
@@ -98,12 +97,14 @@ def remove_repeated_spans(
         return _pieces(chunk["chunk"][0].as_py(), own, routed, min_length)
 
     census = chunked.groupBy("chunk").applyInArrow(take_census, anchors.CENSUS_SCHEMA)
-    routes = by(census, "bucket").applyInArrow(anchors.routes_of_bucket, anchors.ROUTES_SCHEMA)
-    pieces = chunked.groupBy("chunk").cogroup(by(routes, "chunk")).applyInArrow(send_pieces, _PIECES)
+    routes = to_buckets.deliver(census, tasks).applyInArrow(
+        lambda bucket: anchors.routes_of_bucket(bucket, to_chunks), anchors.ROUTES_SCHEMA
+    )
+    pieces = chunked.groupBy("chunk").cogroup(to_chunks.deliver(routes, tasks)).applyInArrow(send_pieces, _PIECES)
     search = partial(_find_repeats, length=min_length, block_bytes=block_bytes)
     gathered = pieces.repartition(tasks, "route").sortWithinPartitions("route")
-    repeats = gathered.mapInArrow(search, "chunk long, start long, end long")
-    return chunked.groupBy("chunk").cogroup(by(repeats, "chunk")).applyInArrow(_cut_repeats, _RESULT)
+    repeats = gathered.mapInArrow(search, "chunk long, start long, end long").repartition(tasks, "chunk")
+    return chunked.groupBy("chunk").cogroup(repeats.groupBy("chunk")).applyInArrow(_cut_repeats, _RESULT)
 
 
 def _pieces(number: int, chunk: _Chunk, runs: anchors.Runs, length: int) -> pa.Table:

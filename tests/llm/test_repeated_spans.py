@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from functools import partialmethod
 from os.path import commonprefix
 
 import numpy as np
@@ -10,9 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spokecast.llm import anchors, queries
+from spokecast.llm import anchors, parcels, queries
 from spokecast.llm.burrows_wheeler import common_prefixes, suffix_array
-from spokecast.llm.repeated_spans import remove_repeated_spans
+from spokecast.llm.repeated_spans import CHUNK_BYTES, remove_repeated_spans
+from spokecast.llm.runtime import flattened
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, table
 
 
@@ -66,15 +68,35 @@ def test_a_passage_in_very_many_different_documents(spark):
 
 def test_an_anchor_s_route_narrows_as_it_gets_commoner():
     def entry(chunk, codes, counts):
-        return {"bucket": 0, "chunk": chunk, "codes": codes, "regions": [5] * len(codes), "counts": counts}
+        return {"receiver": 0, "sender": chunk, "codes": codes, "regions": [5] * len(codes), "counts": counts}
 
     lists = {"codes": pa.list_(pa.int32()), "regions": pa.list_(pa.int16()), "counts": pa.list_(pa.int16())}
     rows = [entry(0, [1, 2, 3, 4], [9, 1, 100, 16_000]), entry(1, [2, 3, 4], [1, 100, 16_000])]
-    census = pa.Table.from_pylist(rows, pa.schema({"bucket": pa.int64(), "chunk": pa.int64()} | lists))
-    for answer in anchors.routes_of_bucket(census).to_pylist():
+    address = {"receiver": pa.int64(), "sender": pa.int64(), "offsets": pa.list_(pa.int16())}
+    census = pa.Table.from_pylist(rows, pa.schema(address | lists))
+    for answer in anchors.routes_of_bucket(census, parcels.Exchange(2)).to_pylist():
         assert dict(zip(answer["anchors"], answer["routes"])) == {2: 5, 3: 3, 4: anchors.BY_WINDOW}
 
 
+def test_a_chunk_of_a_hundred_terabytes_sends_few_rows_and_every_anchor_reaches_its_bucket():
+    buckets, data = 10**14 // (2 * CHUNK_BYTES), random.Random(0).randbytes(CHUNK_BYTES)
+    runs, exchange = anchors.anchor_runs(data, np.array([0, len(data)]), 50, buckets), parcels.Exchange(buckets)
+    census = [anchors.census_of_chunk(chunk, runs, 50, exchange) for chunk in (20_000_000, 20_000_003)]
+    assert len(set(runs.keys)) > 250_000 and census[0].num_rows <= 3500
+    relayed = parcels.relay(pa.concat_tables(own.slice(7, 1) for own in census))
+    codes, sizes = flattened(relayed["codes"])
+    arrived = np.repeat(relayed["receiver"].to_numpy(), sizes) << 32 | codes.view(np.uint32)
+    sent = set(runs.keys[(runs.keys >> 32) // exchange.width == 7])
+    expected = [(chunk, anchor) for chunk in (20_000_000, 20_000_003) for anchor in sorted(sent)]
+    assert sorted(zip(parcels.senders(relayed, sizes), arrived)) == expected
+
+
+def test_the_way_through_relays_cuts_the_same_bytes(spark, monkeypatch):
+    monkeypatch.setattr(parcels.Exchange, "__init__", partialmethod(parcels.Exchange.__init__, most_direct=1))
+    texts = [f"{prose(number, 30)} {prose(number % 40, 25)} {prose(number % 3, 15)}" for number in range(300)]
+    assert_cut_as_by_brute_force(spark, texts, 50, chunk_bytes=4000)
+
+
 def test_rows_with_one_id_spare_each_other_and_a_null_id_comes_last(spark):
     text = prose(2)
     docs = table(spark, [(None, text), (1, text), (1, text), (2, text), (2, text)], DOCUMENTS)
