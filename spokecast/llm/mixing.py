@@ -109,7 +109,7 @@ def fit_rates(
     total_tokens: float | None = None,
     max_rate: float = math.inf,
     tolerance: float = 1e-3,
-    max_steps: int = 200,
+    max_steps: int = 1000,
 ) -> DataFrame:
     """Add the ``rate`` at which each document is drawn, by projected-gradient least squares.
 
@@ -126,7 +126,10 @@ def fit_rates(
             scarcest domain allows under ``max_rate`` if that is less.
         max_rate: The most that a document may be repeated; 1 only thins the corpus out.
         tolerance: Fitting ends when no domain's total is off, or still moves, by more than this part of the mixture.
-        max_steps: Fitting ends here at the latest.
+        max_steps: How many steps fitting may take.
+
+    Raises:
+        ArithmeticError: If the totals are still off and still moving after ``max_steps``.
     """
     if any(not weight >= 0 for weight in weights.values()) or not max_rate > 0:
         raise ValueError("Weights must not be negative, and max_rate must be positive.")
@@ -153,8 +156,10 @@ def fit_rates(
         rated = _descend(rated, errors, max_rate, momentum=step / (step + 3))
         if (step + 1) % _STEPS_PER_TABLE == 0:
             rated = stored(rated, "memberships")
+    else:
+        raise ArithmeticError(f"The rates have not converged after {max_steps} steps.")
     if off > tolerance * mixture:
-        logger.warning("The mixture of %.0f tokens misses a domain's target by %.0f.", mixture, off)
+        logger.warning("No rates meet the targets: the closest mixture of %.0f tokens misses one by %.0f.", mixture, off)
     return stored(rated.drop("shares", "ahead"), "rates")
 
 

@@ -25,7 +25,6 @@ from spokecast.llm.runtime import as_lists, flattened, slices, whole_text
 from spokecast.session import ship_library, stored
 
 MAX_EXAMPLES = 40_000
-MAX_TERMS = 20_000
 REJECT_FROM = 0.5
 
 _WORD = re.compile(r"\w+")
@@ -38,7 +37,8 @@ _PASSAGE_WORDS, _PASSAGE_STEP = 300, 100
 _SIGNIFICANT, _BEYOND_DOUBT = 10.8, 23.9
 # Among many examples even a slight lean is significant; a term must also double the odds.
 _LEAST_LOG_ODDS = 0.7
-_STEPS = 600
+# A fit ends when no parameter's gradient step is longer than this, and fails if that takes more steps.
+_TOLERANCE, _MOST_STEPS = 1e-5, 50_000
 
 
 @dataclass(frozen=True)
@@ -89,21 +89,26 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MA
     graded = labels.select("doc_id", F.col("grade").cast("double")).dropna()
     graded = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
     present = graded.join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    # The lowest hashes lie below this share of their range, so only about a sample's worth meet in one task.
+    share = (1.1 * max_examples + 500) / max(present.count(), 1)
+    lowest = present.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
+    sample = lowest.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "grade")
 
 
-def fit_severity_model(examples: DataFrame, max_terms: int = MAX_TERMS, penalty: float = 0.5) -> SeverityModel:
+def fit_severity_model(examples: DataFrame, penalty: float = 0.5) -> SeverityModel:
     """Fit the model to a bounded table of ``text`` and ``grade``, such as ``labelled_examples`` gives.
 
-    Spark counts all terms and picks at most ``max_terms`` that go with the higher grades. Only the
+    Spark counts all terms and picks every one that goes significantly with the higher grades. Only the
     sparse matrix of these is collected. Without examples, or with one grade only, all texts get the
     same grade.
 
     Args:
         examples: The labelled texts. A null text is empty; rows without a grade are ignored.
-        max_terms: The most terms that may have a weight.
         penalty: The log-likelihood that a unit of weight must gain, which keeps most weights at zero.
+
+    Raises:
+        ArithmeticError: If the fit does not converge.
     """
     ship_library(examples.sparkSession)
     rows = examples.select(whole_text(), F.col("grade").cast("double")).dropna()
@@ -111,7 +116,7 @@ def fit_severity_model(examples: DataFrame, max_terms: int = MAX_TERMS, penalty:
     per_grade = dict(sorted(featured.groupBy("grade").count().collect()))
     if len(per_grade) < 2:
         return SeverityModel(tuple(per_grade) or (0.0,), (), {})
-    telling = _telling_terms(featured, per_grade, max_terms)
+    telling = _telling_terms(featured, per_grade)
     vocabulary = telling["term"].combine_chunks()
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,8 +184,8 @@ def _with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["grade"], terms], ["grade", "terms"])
 
 
-def _telling_terms(featured: DataFrame, per_grade: dict[float, int], limit: int) -> pa.Table:
-    """The terms most significantly common above the lowest grade, with ``deviance`` and ``log_odds`` ratio."""
+def _telling_terms(featured: DataFrame, per_grade: dict[float, int]) -> pa.Table:
+    """The terms significantly common above the lowest grade, with ``deviance`` and ``log_odds`` ratio."""
     lowest, examples = min(per_grade), sum(per_grade.values())
     all_harmless, all_harmful = per_grade[lowest], examples - per_grade[lowest]
     per_term = featured.select("grade", F.explode("terms").alias("term")).groupBy("term")
@@ -199,7 +204,7 @@ def _telling_terms(featured: DataFrame, per_grade: dict[float, int], limit: int)
         (log_odds(harmful, all_harmful) - log_odds(harmless, all_harmless)).alias("log_odds"),
     )
     telling = tested.where((F.col("deviance") > _SIGNIFICANT) & (F.col("log_odds") > _LEAST_LOG_ODDS))
-    return telling.orderBy(F.desc("deviance"), "term").limit(limit).toArrow()
+    return telling.orderBy(F.desc("deviance"), "term").toArrow()
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -238,9 +243,11 @@ def _maximise_likelihood(
         return np.concatenate([by_weight, by_lower[1:] + by_upper[:-1]])
 
     current = previous = np.concatenate([start, np.log(at_most / (1 - at_most))])
-    for step in range(_STEPS):
+    for step in range(_MOST_STEPS):
         ahead = current + step / (step + 3) * (current - previous)
         moved = ahead + gradient(ahead) / curvature
         previous = current
         current = np.concatenate([np.maximum(moved[:width], 0), np.maximum.accumulate(moved[width:])])
-    return current[:width], current[width:]
+        if np.abs(current - ahead).max() <= _TOLERANCE:
+            return current[:width], current[width:]
+    raise ArithmeticError(f"The toxicity model has not converged after {_MOST_STEPS} steps.")

@@ -1,6 +1,7 @@
 """Rates must bring each domain's expected tokens to its target."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -40,6 +41,33 @@ def test_posteriors_follow_the_words_and_fall_back_to_the_priors(spark, classifi
     assert all(sum(row.posteriors.values()) == pytest.approx(1) for row in found.values())
 
 
+def test_posteriors_are_those_of_plain_naive_bayes(spark):
+    examples = [("a", "sun sun sea sand"), ("a", "sun sky"), ("b", "snow sky ski ski sea")]
+    labelled = table(spark, [(n, *row) for n, row in enumerate(examples)], "doc_id long, domain string, text string")
+    texts = ["sun sky", "sea sea ski unheard", "sand snow"]
+    found = by_id(mixing.domain_posteriors(documents(spark, texts), mixing.fit_domain_classifier(labelled)))
+    counts = [Counter(" ".join(text for own, text in examples if own == domain).split()) for domain in "ab"]
+    for number, words in enumerate(map(str.split, texts)):
+        shares = np.array([[own[word] / own.total() for own in counts] for word in words if word != "unheard"])
+        joint = (shares + 0.1 * shares.mean(axis=1, keepdims=True)).prod(axis=0) * [2 / 3, 1 / 3]
+        tempered = joint ** len(words) ** -0.5
+        assert found[number].posteriors == pytest.approx(dict(zip("ab", tempered / tempered.sum())))
+
+
+def test_out_of_reach_the_totals_are_those_of_an_exact_solver_and_too_few_steps_are_an_error(spark):
+    rows = [(0, 100, 0.9), (1, 60, 0.7), (2, 80, 0.3)]
+    tokens = np.array([[size * share, size * (1 - share)] for _, size, share in rows])
+    targets, scale = np.array([20, 180]), tokens.sum(axis=0) ** -0.5
+    supports = [[0], [1], [2], [0, 1], [0, 2], [1, 2]]
+    fits = [(np.linalg.lstsq((tokens[own] * scale).T, targets * scale)[0], tokens[own]) for own in supports]
+    totals = (rates @ used for rates, used in fits if min(rates) >= 0)
+    best = min(totals, key=lambda own: np.linalg.norm((own - targets) * scale))
+    arguments = (memberships(spark, rows), {"a": 1, "b": 9}, 200)
+    assert expected_tokens(mixing.fit_rates(*arguments).collect()) == pytest.approx(best, abs=0.4)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        mixing.fit_rates(*arguments, max_steps=2)
+
+
 def test_soft_memberships_meet_the_targets_with_nonnegative_rates(spark):
     draw = random.Random(1)
     rows = [(number, draw.randint(1, 500), draw.betavariate(2, 1)) for number in range(300)]

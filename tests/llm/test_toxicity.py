@@ -1,5 +1,6 @@
 """Severity is learnt from graded texts and judged on others. The insults are made up for the test."""
 
+from functools import partial
 from itertools import cycle, islice
 
 import numpy as np
@@ -34,6 +35,41 @@ def test_one_set_of_weights_and_ordered_thresholds_grade_unseen_texts(spark, mod
         assert row.expected_severity == pytest.approx(np.dot(row.grade_probabilities, model.grades))
 
 
+def test_no_number_of_telling_terms_is_too_many(spark):
+    # Words of two letters have no stems, so each must be learnt on its own.
+    words = [chr(0x4E00 + number // 200) + chr(0x4E00 + number % 200) for number in range(21_000)]
+    rows = [(" ".join(words[first::700]), 1) for first in range(700)] * 4 + [("fine", 0)] * 30_000
+    model = toxicity.fit_severity_model(table(spark, rows, "text string, grade int"))
+    assert set(model.weights) == set(words)
+
+
+def test_the_fit_is_the_maximum_that_newton_s_method_finds_or_else_an_error(monkeypatch):
+    random = np.random.default_rng(0)
+    present = random.random((3000, 4)) < 0.3
+    levels = np.digitize(present @ [0.8, 1.5, 2.0, 3.0] + random.logistic(size=3000), [1.5, 3.5])
+
+    def objective(point):
+        at_most = 1 / (1 + np.exp((present @ point[:4])[:, None] - [-50, *point[4:], 50]))
+        return np.log(np.diff(at_most)[np.arange(3000), levels]).sum() - 0.5 * point[:4].sum()
+
+    def slope(function, point):
+        return np.array([function(point + step) - function(point - step) for step in 1e-4 * np.identity(6)]) / 2e-4
+
+    best = np.array([1.0, 1.0, 2.0, 2.0, 1.0, 3.0])
+    for _ in range(8):
+        best -= np.linalg.solve(slope(partial(slope, objective), best), slope(objective, best))
+    problem = (np.nonzero(present)[1], present.sum(axis=1), levels, np.ones(3000), np.zeros(4), 0.5)
+    assert np.concatenate(toxicity._maximise_likelihood(*problem)) == pytest.approx(best, abs=2e-3)
+    monkeypatch.setattr(toxicity, "_MOST_STEPS", 5)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        toxicity._maximise_likelihood(*problem)
+
+
+def test_of_equally_likely_grades_the_lowest_is_given(spark):
+    (row,) = toxicity.score_toxicity(documents(spark, ["x"]), toxicity.SeverityModel((0.0, 1.0), (0.0,), {})).collect()
+    assert (row.grade_probabilities, row.grade, row.toxic) == ([0.5, 0.5], 0, True)
+
+
 def test_odd_texts_are_harmless_and_length_hides_no_insult(spark, model):
     docs = documents(spark, [*ODD_TEXTS, prose(1, 200_000, "wxyz") + " DOOMSPAWN"])
     kept = toxicity.drop_toxic(docs, model)
