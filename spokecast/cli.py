@@ -18,6 +18,7 @@ from spokecast.plans.demand import run_demand_job
 from spokecast.plans.features import run_feature_job
 from spokecast.plans.file_refresh import refresh_from_files
 from spokecast.plans.ingest import run_ingest_job, with_live_snapshots
+from spokecast.plans.monitoring import run_drift_job
 from spokecast.plans.workspace import Workspace
 from spokecast.session import build_session
 from spokecast.settings import DEFAULTS
@@ -100,6 +101,14 @@ class Commands:
         """Store the home city's forecast series, scorecards, district map and station map."""
         publish_dashboard(self.workspace, self._zones(), self.options.metric, self.options.include_train)
 
+    def drift(self) -> None:
+        """Report how far each model input has moved from its training period, per city and month."""
+        run_drift_job(self.workspace)
+
+    def redistribute(self) -> None:
+        """Report which districts end a day with too many or too few bikes for the next."""
+        scoring.run_redistribution_job(self.workspace, with_live_snapshots(self.workspace, self._snapshots()))
+
     def forecast(self) -> None:
         """Publish tomorrow's expected rentals per district."""
         self._seed_weather()
@@ -251,6 +260,8 @@ def build_parser() -> argparse.ArgumentParser:
     dashboard = command("dashboard", "data", "raw")
     dashboard.add_argument("--metric", choices=MAP_METRICS, default="r2_rel", help="what colours the map")
     dashboard.add_argument("--include-train", action="store_true", help="show the training period too")
+    command("drift")
+    command("redistribute", "data", "raw")
     command("forecast", "data", "cities", "model")
     command("cycle", "data", "raw", "day", "trees")
     stream = command("stream", "data", "raw")

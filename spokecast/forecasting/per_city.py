@@ -38,7 +38,7 @@ class CityForecasters(NamedTuple):
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred_rel``, ``pred_abs`` and the model's ``n_train`` to the rows of cities that have a model."""
         modelled = rows.join(self.models.select("city_id", "n_train"), "city_id").select(*rows.columns, "n_train")
-        blocks = rows.groupBy(F.col("city_id").alias("model")).agg(F.ceil(F.count("*") / _ROWS_PER_COPY).alias("blocks"))
+        blocks = rows.groupBy(F.expr("city_id AS model")).agg(F.ceil(F.count("*") / _ROWS_PER_COPY).alias("blocks"))
         dealt = packed_rows(modelled, self.districts, per_city=True).join(blocks, "model")
         copies = tree_heaps(self.splits).join(blocks, "model")
         paired = dealt.withColumn("block", F.expr("pmod(xxhash64(inputs), blocks)")).join(
@@ -86,7 +86,8 @@ class CityModels:
         entry = self._journal.latest()
         if entry is None:
             raise FileNotFoundError(f"No models are saved in {self._path}.")
-        tables = [self._spark.read.parquet(f"{self._path}/{entry['folder']}/{name}") for name in CityForecasters._fields]
+        folder = f"{self._path}/{entry['folder']}"
+        tables = [self._spark.read.parquet(f"{folder}/{name}") for name in CityForecasters._fields]
         if city_id is not None:
             tables = [table.where(F.col("model") == city_id) for table in tables]
             if tables[0].isEmpty():

@@ -30,7 +30,7 @@ def on_grid(value: str) -> str:
 
 
 def best_splits(histograms: str, boosting: Boosting) -> str:
-    """SQL for each node's split that lowers the penalised squared error most; of equal ones, the first input's lowest.
+    """SQL for each node's split that lowers the penalised squared error most; of equal ones, the first.
 
     Districts are put in the order of their mean residual in the node, where their best division is a cut.
 

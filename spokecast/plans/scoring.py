@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 
 from spokecast.forecasting.forecaster import Forecaster
 from spokecast.forecasting.per_city import CityForecasters
+from spokecast.operators.demand import dated_snapshots
 from spokecast.operators.evaluation import district_scorecard, headline_metrics
 from spokecast.operators.features import latest_features
-from spokecast.operators.modelling import serving_rows
+from spokecast.operators.modelling import held_out_rows, serving_rows
+from spokecast.operators.redistribution import closing_stock, redistribution_needs
 from spokecast.plans.training import stored_modelling_rows
 from spokecast.plans.weather_store import stored_weather, upsert_forecasts
 from spokecast.plans.workspace import Workspace
@@ -40,6 +42,18 @@ def run_scoring_job(workspace: Workspace, per_city: bool = False) -> DataFrame:
     return scored
 
 
+def run_redistribution_job(workspace: Workspace, snapshots: DataFrame) -> DataFrame:
+    """Set each test day's closing stock of the home city against the demand expected for the day after.
+
+    The result replaces the report ``redistribution_needs`` and is returned.
+    """
+    predicted = workspace.models.load().predict(held_out_rows(stored_modelling_rows(workspace)))
+    dated = dated_snapshots(snapshots, workspace.settings).where(f"date >= DATE'{workspace.settings.split_date}'")
+    stock = closing_stock(dated, workspace.stations.read())
+    needs = redistribution_needs(predicted.select("district", "date", *PREDICTION_COLUMNS), stock)
+    return workspace.report("redistribution_needs").overwrite(needs)
+
+
 def prepare_serving_rows(workspace: Workspace, demand: DataFrame, payloads: DataFrame) -> DataFrame:
     """Merge the newest forecasts into the stored weather, then derive each city's latest inputs."""
     upsert_forecasts(workspace, payloads)

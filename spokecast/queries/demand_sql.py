@@ -120,6 +120,15 @@ DEMAND_WITH_LIVE_FEEDS = _district_days(
 
 DEMAND_WITH_HOURLY_FEEDS = _district_days(f"({MAIN_SNAPSHOTS}) UNION ALL BY NAME ({HOURLY_SNAPSHOTS})")
 
+CLOSING_STOCK = f"""
+SELECT district, date, sum(greatest(bikes, 0))::BIGINT AS bikes, count(*) FILTER (bikes <= 0) AS empty_stations
+FROM (
+    SELECT nuid, bikes, {berlin_date("timestamp")} AS date FROM ({MAIN_SNAPSHOTS})
+    WHERE {_IDENTIFIED} AND bikes IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY tag, nuid, date ORDER BY timestamp DESC, bikes DESC) = 1)
+JOIN ({STATION_DISTRICTS}) USING (nuid) GROUP BY ALL
+"""
+
 STATION_MONTHS = f"""
 SELECT DISTINCT nuid, district, date_trunc('month', date)::DATE AS month
 FROM ({STATION_DAILY_DEMAND}) JOIN ({STATION_DISTRICTS}) USING (nuid)

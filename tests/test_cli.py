@@ -34,6 +34,15 @@ def test_commands_for_many_cities(workspace, small_dir):
     assert set(values(workspace.forecasts.read(), "forecast_date")) == {day("2026-05-01")}
 
 
+def test_a_study_is_extended_and_a_drift_report_replaced(workspace, small_dir):
+    run(workspace, "features", "--data", small_dir, "--cities")
+    for trials in (1, 2):
+        run(workspace, "study", "quick", "--trials", trials, "--max-trees", 1)
+        run(workspace, "drift")
+    assert values(workspace.study("quick").trials(), "trial", "session") == [(0, 1), (1, 2)]
+    assert workspace.models.has() and workspace.report("feature_drift").read().count() == 4 * 29
+
+
 def test_commands_with_a_model_per_city(workspace, small_dir):
     run(workspace, "features", "--data", small_dir, "--cities")
     run(workspace, "train", "--per-city", "--trials", 1, "--max-trees", 1)

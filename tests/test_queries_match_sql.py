@@ -11,6 +11,8 @@ from spokecast.queries import (
     features_sql,
     feeds,
     feeds_sql,
+    monitoring,
+    monitoring_sql,
     profiles,
     profiles_sql,
     quality,
@@ -93,6 +95,8 @@ EQUIVALENT_SQL = {
     evaluation.compare_runs: evaluation_sql.RUN_COMPARISON,
     evaluation.read_district_maps: evaluation_sql.DISTRICT_OUTLINES,
     evaluation.district_map_layer: evaluation_sql.DISTRICT_MAP_LAYER,
+    monitoring.feature_drift_report: monitoring_sql.FEATURE_DRIFT,
+    monitoring.weather_forecast_errors: monitoring_sql.WEATHER_FORECAST_ERRORS,
 }
 
 
