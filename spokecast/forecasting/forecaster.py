@@ -1,5 +1,6 @@
 """One model of next-day demand for all districts: fitting it, and predicting with it."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -35,8 +36,9 @@ class Forecaster:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred_rel`` and ``pred_abs`` to rows that have all model inputs."""
         # The settings alone bound the size of the trees.
-        paired = packed_rows(rows, self.districts).join(F.broadcast(tree_heaps(self.splits)), "model", "left")
-        return summed_trees(paired, self.boosting.depth)
+        trees = F.broadcast(tree_heaps(self.splits))
+        coded = with_inputs(rows.withColumn("model", model_of(per_city=False)), self.districts)
+        return with_summed_trees(coded, lambda cases: cases.join(trees, "model"), self.boosting.depth)
 
     def first_trees(self, count: int) -> "Forecaster":
         """This model as it was after ``count`` trees, without fitting again."""
@@ -65,22 +67,23 @@ def fit_trees(data: TrainingSet, boosting: Boosting, count: int) -> Forecaster:
     return Forecaster(growth.splits, data.districts, boosting, count, data.n_train)
 
 
-def packed_rows(rows: DataFrame, districts: DataFrame, per_city: bool = False) -> DataFrame:
-    """Each distinct ``row`` as a struct, with its number of ``copies``, its ``model`` and its ``inputs``."""
-    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies")).withColumn("model", model_of(per_city))
-    return with_inputs(distinct, districts).select(F.struct(*rows.columns).alias("row"), "copies", "model", "inputs")
-
-
 def tree_heaps(splits: DataFrame) -> DataFrame:
     """One row per ``model`` and ``tree``, with its ``heap``."""
     return splits.sparkSession.sql(as_heaps("SELECT * FROM {splits}", "model, tree"), splits=splits)
 
 
-def summed_trees(paired: DataFrame, depth: int) -> DataFrame:
-    """Unpack rows that are paired with each of their trees, and add what these predict together.
+def with_summed_trees(coded: DataFrame, pair: Callable[[DataFrame], DataFrame], depth: int) -> DataFrame:
+    """Replace the rows' ``model`` and ``inputs`` by what their trees predict together.
 
-    Tasks add up the pairs as they make them, so none is ever shuffled.
+    Args:
+        coded: The rows to predict.
+        pair: Joins distinct inputs to the ``heap`` of each of their model's trees. Tasks add up these
+            pairs as they make them, under a 128-bit hash of the inputs, so none is ever shuffled.
+        depth: The greatest depth of the trees.
     """
-    sums = with_leaf_value(paired, depth).groupBy("row", "copies").agg(F.sum("value").alias("added"))
-    rated = sums.selectExpr("row.*", f"row.{START} + nvl(added, 0D) AS rate", "explode(sequence(1L, copies)) AS copy")
-    return with_prediction(rated, "rate").drop("rate", "copy")
+    case = {"case_high": F.xxhash64("model", "inputs"), "case_low": F.xxhash64("inputs", "model")}
+    keyed, keys = coded.withColumns(case), list(case)
+    paired = pair(keyed.select(*keys, "model", "inputs").dropDuplicates(keys))
+    sums = with_leaf_value(paired, depth).groupBy(keys).agg(F.sum("value").alias("added"))
+    rated = keyed.join(sums, keys, "left").withColumn("rate", F.expr(f"{START} + nvl(added, 0D)"))
+    return with_prediction(rated, "rate").drop(*keys, "model", "inputs", "added", "rate")

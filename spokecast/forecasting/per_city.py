@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokecast.forecasting.binning import BLOCK_ROWS, training_set
+from spokecast.forecasting.binning import BLOCK_ROWS, model_of, training_set, with_inputs
 from spokecast.forecasting.boosting import Boosting
-from spokecast.forecasting.forecaster import packed_rows, summed_trees, tree_heaps
+from spokecast.forecasting.forecaster import tree_heaps, with_summed_trees
 from spokecast.forecasting.growing import grow
 from spokecast.forecasting.trees import SPLIT
 from spokecast.operators.keyed import greatest_per_key
@@ -39,12 +39,15 @@ class CityForecasters(NamedTuple):
         """Add ``pred_rel``, ``pred_abs`` and the model's ``n_train`` to the rows of cities that have a model."""
         modelled = rows.join(self.models.select("city_id", "n_train"), "city_id").select(*rows.columns, "n_train")
         blocks = rows.groupBy(F.expr("city_id AS model")).agg(F.ceil(F.count("*") / _ROWS_PER_COPY).alias("blocks"))
-        dealt = packed_rows(modelled, self.districts, per_city=True).join(blocks, "model")
         copies = tree_heaps(self.splits).join(blocks, "model")
-        paired = dealt.withColumn("block", F.expr("pmod(xxhash64(inputs), blocks)")).join(
-            copies.selectExpr("model", "heap", "explode(sequence(0L, blocks - 1)) AS block"), ["model", "block"], "left"
-        )
-        return summed_trees(paired, self.models.agg(F.max("depth")).first()[0] or 1)
+        copies = copies.selectExpr("model", "heap", "explode(sequence(0L, blocks - 1)) AS block")
+
+        def pair(cases: DataFrame) -> DataFrame:
+            dealt = cases.join(blocks, "model").withColumn("block", F.expr("pmod(xxhash64(inputs), blocks)"))
+            return dealt.join(copies.hint("merge"), ["model", "block"])
+
+        coded = with_inputs(modelled.withColumn("model", model_of(per_city=True)), self.districts)
+        return with_summed_trees(coded, pair, self.models.agg(F.max("depth")).first()[0] or 1)
 
 
 def fit_cities(rows: DataFrame, candidates: Sequence[Boosting], block_rows: int = BLOCK_ROWS) -> CityForecasters:
