@@ -2,7 +2,8 @@
 
 Each stage takes what the one before it kept. All but the last return the columns that they were
 given. A null text is treated as an empty one throughout, a repeated row survives deduplication
-once, rows without an id end there, and an empty table passes through every stage.
+once, rows without an id end there, and an empty table passes through every stage. Texts of any length are
+read whole, and further columns are carried along untouched, whatever they are called.
 """
 
 import argparse
@@ -33,7 +34,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the largest mixture that meets the target weights without repeating a document."""
+    """Draw the largest mixture that meets the target weights without repeating a document.
+
+    A language that ``LANGUAGE_WEIGHTS`` does not name has the target 0, so its documents are dropped.
+    """
     memberships = mixing.domain_posteriors(docs, queries.language_classifier(spark, sf_dir))
     return mixing.draw_mixture(docs, mixing.fit_rates(memberships, queries.LANGUAGE_WEIGHTS, max_rate=1.0))
 
