@@ -8,7 +8,8 @@ from spokecast.llm.runtime import offsets, ranges
 from spokecast.llm.tokenizer_pair import Tokens
 
 # Each search begins where the last one ended. Stretches of this many searches advance side by side.
-_STRETCH = 32
+_STRETCH = 64
+_A_ENDS, _B_ENDS = 1, 2
 
 
 class Pairs(NamedTuple):
@@ -27,9 +28,9 @@ def gallop(ends: np.ndarray, wanted: np.ndarray, first: np.ndarray, last: np.nda
     low, high, step = first.copy(), first.copy(), 1
     moving = np.flatnonzero(ends[high] < wanted)
     while len(moving):
-        low[moving] = high[moving] + 1
-        high[moving] = np.minimum(high[moving] + step, last[moving])
-        moving, step = moving[ends[high[moving]] < wanted[moving]], 2 * step
+        low[moving] = beyond = high[moving] + 1
+        high[moving] = tried = np.minimum(beyond + (step - 1), last[moving])
+        moving, step = moving.compress(ends[tried] < wanted[moving]), 2 * step
     moving = np.flatnonzero(low < high)
     while len(moving):
         middle = (low[moving] + high[moving]) // 2
@@ -40,29 +41,33 @@ def gallop(ends: np.ndarray, wanted: np.ndarray, first: np.ndarray, last: np.nda
     return high
 
 
-def intersect(a: Tokens, b: Tokens) -> tuple[Pairs, Pairs]:
-    """The pairs of tokens that end together and so close a group, and all pairs that overlap, both in text order.
+def intersect(a: Tokens, b: Tokens) -> list[bytes]:
+    """Per text, the way through its overlapping pairs of tokens: a byte for each that tells which of the two end.
 
-    In each text, the shorter list of ends is looked up in the longer.
+    In each text, the shorter list of ends is looked up in the longer. A token of the shorter overlaps all
+    from the rank of its start to the rank of its end, and where both lists have that end a group closes.
     """
     ends, a_drives = np.concatenate([a.ends, b.ends]), a.counts <= b.counts
     a_starts, b_starts = offsets(a.counts)[:-1], offsets(b.counts)[:-1] + len(a.ends)
     long_starts, short_counts = np.where(a_drives, b_starts, a_starts), np.minimum(a.counts, b.counts)
-    drivers, bounds = ranges(np.where(a_drives, a_starts, b_starts), short_counts), offsets(short_counts)
-    ranks = _ranks(ends, ends[drivers], short_counts, long_starts, np.maximum(a.counts, b.counts))
-    common = ends[ranks] == ends[drivers]
+    wanted, bounds = ends[ranges(np.where(a_drives, a_starts, b_starts), short_counts)], offsets(short_counts)
+    ranks = _ranks(ends, wanted, short_counts, long_starts, np.maximum(a.counts, b.counts))
+    common = ends[ranks] == wanted
 
-    # A token overlaps all from the rank of its start to the rank of its end.
     lowest = np.roll(ranks + common, 1)
     lowest[bounds[:-1][short_counts > 0]] = long_starts[short_counts > 0]
-    overlaps = ranks - lowest + 1
+    firsts = offsets(ranks - lowest + 1)
+    short, long = np.where(a_drives, [[_A_ENDS], [_B_ENDS]], [[_B_ENDS], [_A_ENDS]]).astype(np.uint8)
+    steps = np.repeat(long, np.diff(firsts[bounds]))
+    steps[firsts[1:] - 1] = np.repeat(short, short_counts) | np.repeat(long, short_counts) * common
+    return [own.tobytes() for own in np.split(steps, firsts[bounds[1:-1]])]
 
-    def pairs(short: np.ndarray, long: np.ndarray, per_driver: np.ndarray) -> Pairs:
-        counts = np.diff(offsets(per_driver)[bounds])
-        return Pairs(np.minimum(short, long), np.maximum(short, long) - len(a.ends), counts)
 
-    closing = pairs(drivers[common], ranks[common], common)
-    return closing, pairs(np.repeat(drivers, overlaps), ranges(lowest, overlaps), overlaps)
+def follow(ways: list[bytes]) -> tuple[Pairs, np.ndarray]:
+    """All overlapping pairs along the texts' ways, and which of them close a group."""
+    steps = np.frombuffer(b"".join(ways), np.uint8)
+    a, b = (offsets(steps != other)[:-1] for other in (_B_ENDS, _A_ENDS))
+    return Pairs(a, b, np.fromiter(map(len, ways), np.int64)), np.flatnonzero(steps == _A_ENDS | _B_ENDS)
 
 
 def _ranks(
@@ -75,7 +80,8 @@ def _ranks(
     first, last = long_starts[text], (long_starts + long_counts - 1)[text]
     ranks = np.empty(len(wanted), np.int64)
     while len(at):
-        ranks[at] = first = gallop(ends, wanted[at], first, last)
-        more = at + 1 < stop
-        at, stop, first, last = at[more] + 1, stop[more], first[more], last[more]
+        ranks[at] = found = gallop(ends, sought := wanted[at], first, last)
+        at, first = at + 1, found + (ends[found] == sought)
+        if not (more := at < stop).all():
+            at, stop, first, last = at[more], stop[more], first[more], last[more]
     return ranks

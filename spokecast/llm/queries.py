@@ -12,7 +12,7 @@ from spokecast.llm.nearest_neighbours import nearest_neighbours
 from spokecast.llm.page_templates import extract_main_text
 from spokecast.llm.repeated_spans import remove_repeated_spans
 from spokecast.llm.simhash import simhash_duplicates
-from spokecast.llm.token_alignment import align_tokens, count_linked_ids, tokenise_twice
+from spokecast.llm.token_alignment import align_corpus, count_linked_ids, describe_alignments
 from spokecast.llm.tokenizer_pair import TokenizerPair
 from spokecast.sources.tables import table_path
 
@@ -134,8 +134,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every document's two tokenisations line up, and how usual its pairs of tokens are in the corpus."""
-    corpus = tokenise_twice(read_corpus_table(spark, data_dir, "documents"), default_tokenizer_pair())
-    return align_tokens(corpus, count_linked_ids(corpus)).select(
+    corpus = align_corpus(read_corpus_table(spark, data_dir, "documents"), default_tokenizer_pair())
+    return describe_alignments(corpus, count_linked_ids(corpus)).select(
         "doc_id",
         _count("a_ids").alias("n_a"),
         _count("b_ids").alias("n_b"),

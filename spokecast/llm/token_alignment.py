@@ -1,7 +1,8 @@
 """Aligning two tokenisations of each document, and counting over the corpus which token ids go together."""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -11,68 +12,70 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokecast.llm.galloping import Pairs, intersect
+from spokecast.llm.galloping import follow, intersect
 from spokecast.llm.runtime import as_lists, as_long, offsets, slices, whole_text
-from spokecast.llm.tokenizer_pair import TokenizerPair, Tokens
+from spokecast.llm.tokenizer_pair import TokenizerPair
 from spokecast.session import ship_library, stored
 
 # Counts of up to this many pairs of ids, 17 bytes each, are broadcast. More are joined.
 _BROADCAST_PAIRS = 4_000_000
 # A task hands on its counts when it holds this many.
 _PENDING_PAIRS = 1_000_000
-_SLICE_BYTES = 2**19
+# Texts are aligned in large slices, for many searches side by side, and unpacked in ones that fit a CPU's cache.
+_TEXT_BYTES, _PACKED_BYTES = 2**20, 2**17
 # A pair of ids is packed into one number, with this many bits for each.
 _ID_BITS = 21
+_MARKS = (",", "|", ";", "")
 
+_PACKED = "doc_id long, a binary, b binary, way binary"
 _ALIGNED = (
     "doc_id long, a_ids array<int>, b_ids array<int>, groups string, n_groups long, "
     "link_a array<int>, link_b array<int>"
 )
 
 
-class _Alignment(NamedTuple):
-    a: Tokens
-    b: Tokens
-    group_ends: Pairs
-    links: Pairs
+class AlignedCorpus(NamedTuple):
+    """A stored ``table`` of ``doc_id``, the ids ``a`` and ``b`` packed as ``id_type``, and the ``way`` between them."""
+
+    table: DataFrame
+    id_type: np.dtype
+
+
+class _Alignment:
+    """Some rows of an ``AlignedCorpus``, unpacked end to end."""
+
+    def __init__(self, rows: pa.RecordBatch, id_type: np.dtype):
+        self.rows = rows
+        self.a, self.b = (np.frombuffer(b"".join(rows[side].to_pylist()), id_type).astype(np.int32) for side in "ab")
+        sizes = (pc.binary_length(rows[side]).to_numpy() // id_type.itemsize for side in "ab")
+        self.a_bounds, self.b_bounds = map(offsets, sizes)
+        self.links, self.closing = follow(rows["way"].to_pylist())
 
     def linked_ids(self) -> np.ndarray:
-        return self.a.ids[self.links.a].astype(np.int64) << _ID_BITS | self.b.ids[self.links.b]
+        return (self.a.astype(np.int64) << _ID_BITS)[self.links.a] | self.b[self.links.b]
 
     def distinct_links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text and each pair of ids linked in it: the text, the pair and its number of links."""
-        texts = np.repeat(np.arange(len(self.links.counts)), self.links.counts)
-        distinct, links = np.unique(texts << 2 * _ID_BITS | self.linked_ids(), return_counts=True)
+        texts = np.repeat(np.arange(len(self.links.counts)) << 2 * _ID_BITS, self.links.counts)
+        distinct, links = np.unique(texts | self.linked_ids(), return_counts=True)
         return distinct >> 2 * _ID_BITS, distinct & 4**_ID_BITS - 1, links
 
 
-class TokenisedCorpus(NamedTuple):
-    """A stored ``table`` of ``doc_id`` and the packed ids ``a`` and ``b``, and the ``tokenizers`` that made them."""
-
-    table: DataFrame
-    tokenizers: Broadcast
-
-
-def tokenise_twice(docs: DataFrame, tokenizers: TokenizerPair) -> TokenisedCorpus:
-    """Tokenise a space followed by each whole ``text`` with both tokenizers, of fewer than two million ids each.
+def align_corpus(docs: DataFrame, tokenizers: TokenizerPair) -> AlignedCorpus:
+    """Tokenise a space followed by each whole ``text`` with both tokenizers, and line up their tokens.
 
     A text has no tokens if it is null or empty, or if either tokenizer's tokens do not spell it exactly.
     Invalid UTF-8 is read as U+FFFD. No text is too long. Every row is a document, be it repeated or without
-    a ``doc_id``; other columns are ignored, and an empty table gives an empty corpus.
+    a ``doc_id``; other columns are ignored, and an empty table gives an empty corpus. Each tokenizer may
+    have up to two million ids.
     """
     ship_library(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", _SLICE_BYTES):
-            a, b = shared.value.encode(batch["text"].to_pylist())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "a": a, "b": b})
+    align = partial(_align, docs.sparkSession.sparkContext.broadcast(tokenizers))
+    aligned = docs.select(as_long("doc_id"), whole_text()).mapInArrow(align, _PACKED)
+    return AlignedCorpus(stored(aligned, "alignments"), tokenizers.id_type)
 
-    encoded = docs.select(as_long("doc_id"), whole_text()).mapInArrow(encode, "doc_id long, a binary, b binary")
-    return TokenisedCorpus(stored(encoded, "token-ids"), shared)
 
-
-def align_tokens(corpus: TokenisedCorpus, counts: DataFrame | None = None) -> DataFrame:
+def describe_alignments(corpus: AlignedCorpus, counts: DataFrame | None = None) -> DataFrame:
     """Say for every document which of its tokens cover the same bytes. One without tokens has no groups or links.
 
     Args:
@@ -85,32 +88,32 @@ def align_tokens(corpus: TokenisedCorpus, counts: DataFrame | None = None) -> Da
         list the positions, from 0, of all pairs of tokens that overlap. With ``counts`` also ``count_sum``,
         the sum of the links' ``documents``, and ``n_best``, the number of links that are marked ``is_best``.
     """
-    spark, (texts, shared) = corpus.table.sparkSession, corpus
+    spark, (texts, id_type) = corpus.table.sparkSession, corpus
     if counts is None:
-        return texts.mapInArrow(partial(_describe, shared, None), _ALIGNED)
+        return texts.mapInArrow(partial(_describe, id_type, None), _ALIGNED)
     packed = counts.selectExpr(f"shiftleft(bigint(a_id), {_ID_BITS}) + b_id AS pair", "documents", "is_best")
     if packed.count() <= _BROADCAST_PAIRS:
         lookup = spark.sparkContext.broadcast([column.to_numpy() for column in packed.toArrow().sort_by("pair")])
-        return texts.mapInArrow(partial(_describe, shared, lookup), f"{_ALIGNED}, count_sum long, n_best long")
+        return texts.mapInArrow(partial(_describe, id_type, lookup), f"{_ALIGNED}, count_sum long, n_best long")
 
     # Scores depend on the text alone. Spark splits the partitions of frequent pairs and of much copied texts.
     named = texts.withColumn("content", F.unhex(F.sha2("a", 256)))
-    links = named.mapInArrow(partial(_list_links, shared), "content binary, pair long, links long").distinct()
+    links = named.mapInArrow(partial(_list_links, id_type), "content binary, pair long, links long").distinct()
     scores = links.join(packed, "pair").groupBy("content").agg(
         F.expr("sum(links * documents) AS count_sum"), F.expr("sum(IF(is_best, links, 0)) AS n_best")
     )
-    aligned = named.mapInArrow(partial(_describe, shared, None), f"{_ALIGNED}, content binary")
+    aligned = named.mapInArrow(partial(_describe, id_type, None), f"{_ALIGNED}, content binary")
     scored = aligned.join(stored(scores, "link-scores"), "content", "left")
     return scored.drop("content").fillna(0, ["count_sum", "n_best"])
 
 
-def count_linked_ids(corpus: TokenisedCorpus) -> DataFrame:
-    """A stored table of every ``a_id`` and ``b_id`` that ``align_tokens`` links, and in how many ``documents``.
+def count_linked_ids(corpus: AlignedCorpus) -> DataFrame:
+    """A stored table of every ``a_id`` and ``b_id`` whose tokens overlap, and in how many ``documents``.
 
     ``is_best`` marks the pairs with the highest count of their ``a_id``, all of them on a tie. Tasks add up
     their counts before the shuffle.
     """
-    partial_counts = corpus.table.mapInArrow(partial(_count_pairs, corpus.tokenizers), "pair long, documents long")
+    partial_counts = corpus.table.mapInArrow(partial(_count_pairs, corpus.id_type), "pair long, documents long")
     ids = (F.shiftright("pair", _ID_BITS).cast("int").alias("a_id"), F.expr(f"int(pair % {2**_ID_BITS}) AS b_id"))
     counts = partial_counts.groupBy(*ids).agg(F.sum("documents").alias("documents"))
     # B's vocabulary bounds this window.
@@ -118,16 +121,22 @@ def count_linked_ids(corpus: TokenisedCorpus) -> DataFrame:
     return stored(counts.withColumn("is_best", F.col("documents") == highest), "linked-ids")
 
 
-def _aligned(tokenizers: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Alignment]]:
-    for batch in slices(batches, "a", _SLICE_BYTES):
-        a, b = tokenizers.value.unpack(batch["a"].to_pylist(), batch["b"].to_pylist())
-        yield batch, _Alignment(a, b, *intersect(a, b))
+def _align(tokenizers: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text", _TEXT_BYTES):
+        both = tokenizers.value.encode(batch["text"].to_pylist())
+        a, b = ([ids.tobytes() for ids in np.split(own.ids, np.cumsum(own.counts[:-1]))] for own in both)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "a": a, "b": b, "way": intersect(*both)})
+
 
+def _unpacked(id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[_Alignment]:
+    return (_Alignment(rows, id_type) for rows in slices(batches, "a", _PACKED_BYTES))
 
-def _count_pairs(tokenizers: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _count_pairs(id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pairs = documents = nothing = np.empty(0, np.int64)
-    for _, alignment in _aligned(tokenizers, batches):
-        found, texts = np.unique(alignment.distinct_links()[1], return_counts=True)
+    linked = (alignment.distinct_links()[1] for alignment in _unpacked(id_type, batches))
+    while some := list(islice(linked, 32)):
+        found, texts = pc.value_counts(pa.chunked_array(some)).flatten()
         pairs, which = np.unique(np.concatenate([pairs, found]), return_inverse=True)
         documents = np.bincount(which, np.concatenate([documents, texts])).astype(np.int64)
         if len(pairs) >= _PENDING_PAIRS:
@@ -136,59 +145,55 @@ def _count_pairs(tokenizers: Broadcast, batches: Iterator[pa.RecordBatch]) -> It
     yield pa.record_batch({"pair": pairs, "documents": documents})
 
 
-def _list_links(tokenizers: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, alignment in _aligned(tokenizers, batches):
+def _list_links(id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for alignment in _unpacked(id_type, batches):
         texts, pairs, links = alignment.distinct_links()
-        yield pa.record_batch({"content": batch["content"].take(texts), "pair": pairs, "links": links})
+        yield pa.record_batch({"content": alignment.rows["content"].take(texts), "pair": pairs, "links": links})
 
 
 def _describe(
-    tokenizers: Broadcast, lookup: Broadcast | None, batches: Iterator[pa.RecordBatch]
+    id_type: np.dtype, lookup: Broadcast | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch, alignment in _aligned(tokenizers, batches):
-        a, b, group_ends, links = alignment
+    for own in _unpacked(id_type, batches):
+        links, bounds = own.links, offsets(own.links.counts)
         columns = {
-            "doc_id": batch["doc_id"],
-            "a_ids": as_lists(a.ids, offsets(a.counts)),
-            "b_ids": as_lists(b.ids, offsets(b.counts)),
-            "groups": _written_groups(a, b, group_ends),
-            "n_groups": group_ends.counts,
-            "link_a": _within_texts(links.a, links.counts, a),
-            "link_b": _within_texts(links.b, links.counts, b),
+            "doc_id": own.rows["doc_id"],
+            "a_ids": as_lists(own.a, own.a_bounds),
+            "b_ids": as_lists(own.b, own.b_bounds),
+            "groups": _written_groups(own),
+            "n_groups": np.diff(np.searchsorted(own.closing, bounds)),
+            "link_a": as_lists((links.a - np.repeat(own.a_bounds[:-1], links.counts)).astype(np.int32), bounds),
+            "link_b": as_lists((links.b - np.repeat(own.b_bounds[:-1], links.counts)).astype(np.int32), bounds),
         }
         if lookup is not None:
-            columns |= _scores(alignment, *lookup.value)
-        if "content" in batch.schema.names:
-            columns["content"] = batch["content"]
+            columns |= _scores(own, *lookup.value)
+        if "content" in own.rows.schema.names:
+            columns["content"] = own.rows["content"]
         yield pa.record_batch(columns)
 
 
-def _within_texts(positions: np.ndarray, counts: np.ndarray, tokens: Tokens) -> pa.ListArray:
-    return as_lists((positions - np.repeat(offsets(tokens.counts)[:-1], counts)).astype(np.int32), offsets(counts))
-
-
 def _scores(alignment: _Alignment, pairs: np.ndarray, documents: np.ndarray, is_best: np.ndarray) -> dict:
-    texts, linked, links = alignment.distinct_links()
-    coded = pa.array(linked).dictionary_encode()
-    first, after = (np.searchsorted(pairs, coded.dictionary, side)[coded.indices] for side in ("left", "right"))
-    known = first < after
-    bounds = np.searchsorted(texts[known], np.arange(len(alignment.links.counts) + 1))
-    weights = {"count_sum": documents, "n_best": is_best}
-    return {name: np.diff(offsets(links[known] * weight[first[known]])[bounds]) for name, weight in weights.items()}
+    coded = pa.array(alignment.linked_ids()).dictionary_encode()
+    first, after = (np.searchsorted(pairs, coded.dictionary, side) for side in ("left", "right"))
+    weights = np.zeros((2, len(first)), np.int64)
+    weights[:, first < after] = documents[first[first < after]], is_best[first[first < after]]
+    running = (offsets(weight.take(coded.indices))[offsets(alignment.links.counts)] for weight in weights)
+    return dict(zip(("count_sum", "n_best"), map(np.diff, running)))
 
 
-def _written_groups(a: Tokens, b: Tokens, group_ends: Pairs) -> pa.Array:
+def _written_groups(own: _Alignment) -> pa.Array:
     """Per text its ids group by group, with ``|`` between a group's two sides and ``;`` between groups."""
-    a_done, b_done = group_ends.a + 1, group_ends.b + 1
-    sizes = np.column_stack([np.diff(a_done, prepend=0), np.diff(b_done, prepend=0)]).ravel()
-    from_b = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
-    ids = np.empty(len(from_b), np.int32)
-    ids[~from_b], ids[from_b] = a.ids, b.ids
-    bounds, marks = offsets(a.counts + b.counts), ["", ",", "|", ";"]
-    mark = np.full(len(ids), marks.index(","), np.int32)
-    mark[np.cumsum(sizes) - 1] = np.tile([marks.index("|"), marks.index(";")], len(a_done))
-    mark[bounds[bounds > 0] - 1] = marks.index("")
-    coded = pa.array(ids * len(marks) + mark).dictionary_encode()
-    numbers, endings = np.divmod(coded.dictionary.to_numpy(), len(marks))
-    words = pc.binary_join_element_wise(pa.array(numbers).cast(pa.string()), pa.array(marks).take(endings), "")
-    return pc.binary_join(as_lists(words.take(coded.indices), bounds), "")
+    a_done, b_done = (np.append(0, side[own.closing] + 1) for side in (own.links.a, own.links.b))
+    words, bounds = np.empty(len(own.a) + len(own.b), np.int32), own.a_bounds + own.b_bounds
+    words[np.arange(len(own.a)) + np.repeat(b_done[:-1], np.diff(a_done))] = own.a * len(_MARKS)
+    words[np.arange(len(own.b)) + np.repeat(a_done[1:], np.diff(b_done))] = own.b * len(_MARKS)
+    words[a_done[1:] + b_done[:-1] - 1] += _MARKS.index("|")
+    words[a_done[1:] + b_done[1:] - 1] += _MARKS.index(";")
+    words[bounds[bounds > 0] - 1] += _MARKS.index("") - _MARKS.index(";")
+    return pc.binary_join(as_lists(_marked_ids(int(words.max(initial=0)).bit_length()).take(words), bounds), "")
+
+
+@cache
+def _marked_ids(bits: int) -> pa.Array:
+    """Every id in turn with each of the marks behind it."""
+    return pa.array([f"{word // len(_MARKS)}{_MARKS[word % len(_MARKS)]}" for word in range(2**bits)])

@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -47,9 +48,9 @@ class _ByteLevel:
         self.spellings = [entry.translate(shifted).encode("latin-1", "replace") for entry in entries]
         self._by_rank = self._rank_encoding(json.loads(self._tokenizer.to_str()))
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> Sequence[int]:
         if self._by_rank and len(text) <= _LONGEST_BY_RANK and (text.isascii() or not _UNSETTLED.search(text)):
-            return self._by_rank.encode_ordinary(f" {text}")
+            return self._by_rank.encode_to_numpy(f" {text}", disallowed_special=())
         return self._tokenizer.encode(f" {text}", add_special_tokens=False).ids
 
     def _rank_encoding(self, parsed: dict) -> tiktoken.Encoding | None:
@@ -60,7 +61,8 @@ class _ByteLevel:
         if not (is_plain and merged and merged == list(range(256, 256 + len(merged)))):
             return None
         ranks = {spelling: id_ for id_, spelling in enumerate(self.spellings[: 256 + len(merged)])}
-        return tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+        # Its array encoder cannot do without a special token; this one is never allowed to match.
+        return tiktoken.Encoding("bytes", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={"<|-|>": len(ranks)})
 
 
 class _Pieces:
@@ -89,27 +91,29 @@ class TokenizerPair:
         """Read both files. Executors get their content, so they need no copies."""
         return cls(Path(byte_level_path).read_text(encoding="utf-8"), Path(sentence_piece_path).read_bytes())
 
-    def encode(self, texts: list[str]) -> list[list[bytes]]:
-        """For A and for B, the packed ids of a space followed by each text. Strings of special tokens are plain text.
+    def encode(self, texts: list[str]) -> tuple[Tokens, Tokens]:
+        """A's and B's tokens of a space followed by each text. Strings of special tokens are plain text.
 
         A text has no tokens if it is empty, or if either tokenizer's tokens do not spell it byte for byte.
         """
-        encoded = [[np.array(side.encode(text), self._id_type) for text in texts] for side in self._sides]
-        expected, usable = pa.array([f" {text}".encode() for text in texts]), np.array(list(map(bool, texts)))
-        for lists, spellings in zip(encoded, self._spellings):
-            spelt = as_lists(spellings.take(np.concatenate(lists)), offsets(list(map(len, lists))))
-            usable &= pc.equal(pc.binary_join(spelt, b""), expected).to_numpy(zero_copy_only=False)
-        return [[ids.tobytes() if kept else b"" for ids, kept in zip(lists, usable)] for lists in encoded]
+        expected, usable, encoded = pa.array([f" {text}".encode() for text in texts]), list(map(bool, texts)), []
+        for side, spellings in zip(self._sides, self._spellings):
+            lists = [np.array(side.encode(text), self.id_type) for text in texts]
+            ids, counts = np.concatenate(lists), np.fromiter(map(len, lists), np.int64)
+            spelt = spellings.take(ids)
+            usable &= np.asarray(pc.equal(pc.binary_join(as_lists(spelt, offsets(counts)), b""), expected))
+            encoded.append((ids, pc.binary_length(spelt).to_numpy(), counts))
 
-    def unpack(self, a_packed: list[bytes], b_packed: list[bytes]) -> tuple[Tokens, Tokens]:
-        """The tokens that ``encode`` has packed."""
+        def kept(ids: np.ndarray, sizes: np.ndarray, counts: np.ndarray) -> Tokens:
+            stays = np.repeat(usable, counts)
+            return Tokens(ids[stays], np.cumsum(sizes[stays], dtype=np.uint32), counts * usable)
 
-        def tokens(packed: list[bytes], spellings: pa.Array) -> Tokens:
-            ids = np.frombuffer(b"".join(packed), self._id_type).astype(np.int32)
-            counts = np.fromiter(map(len, packed), np.int64) // self._id_type.itemsize
-            return Tokens(ids, np.cumsum(pc.binary_length(spellings).to_numpy()[ids], dtype=np.int64), counts)
+        return kept(*encoded[0]), kept(*encoded[1])
 
-        return tuple(map(tokens, (a_packed, b_packed), self._spellings))
+    @cached_property
+    def id_type(self) -> np.dtype:
+        """The narrowest type that holds every id."""
+        return np.min_scalar_type(max(map(len, self._spellings)))
 
     @cached_property
     def _sides(self) -> tuple[_ByteLevel, _Pieces]:
@@ -119,9 +123,5 @@ class TokenizerPair:
     def _spellings(self) -> list[pa.Array]:
         return [pa.array(side.spellings) for side in self._sides]
 
-    @cached_property
-    def _id_type(self) -> np.dtype:
-        return np.min_scalar_type(max(map(len, self._spellings)))
-
     def __reduce__(self):
         return TokenizerPair, (self.byte_level, self.sentence_piece)
