@@ -162,13 +162,14 @@ def _send_to_rows(data: TrainingSet, per_model: DataFrame, rows: DataFrame, size
 def _one_level_down(paired: DataFrame, boosting: Boosting) -> DataFrame:
     """Move rows through their model's new splits. The deepest tree is thereby finished, and a new one begun."""
     levels, two_leaves = range(boosting.depth), 2 * boosting.min_child_samples
-    values = [f"coalesce(split{level}.values[side{level}], 0D)" for level in levels]
+    values = [f"coalesce(get(split{level}.values, side{level}), 0D) AS value{level}" for level in levels]
     nodes = ["1", *(f"2 * nodes[{level}] + side{level}" for level in levels[:-1])]
-    residuals = [" - ".join([f"residuals[{levels[-1]}]", *values[level:]]) for level in levels]
-    divisible = ["true", *(f"split{level}.sizes[side{level}] >= {two_leaves}L" for level in levels[:-1])]
+    residuals = ["residual" + "".join(f" - value{earlier}" for earlier in levels[level:]) for level in levels]
+    divisible = ["true", *(f"get(split{level}.sizes, side{level}) >= {two_leaves}L" for level in levels[:-1])]
     return (
         paired.selectExpr("*", *(f"get(heap, nodes[{level}]) AS split{level}" for level in levels))
         .selectExpr("*", *(f"{side_of(f'split{level}')} AS side{level}" for level in levels))
+        .selectExpr("*", *values, f"residuals[{levels[-1]}] AS residual")
         .selectExpr(
             *_CARRIED,
             f"array({', '.join(nodes)}) AS nodes",

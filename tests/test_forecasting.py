@@ -112,6 +112,12 @@ def test_with_every_setting_in_use_the_model_and_its_curve_equal_brute_force(spa
         assert (point.n, point.rmse, point.mae) == pytest.approx(expected)
 
 
+def test_the_code_generated_for_the_deepest_searched_trees_compiles(rows, monkeypatch):
+    monkeypatch.setitem(binning._FITTING_CONF, "spark.sql.codegen.fallback", "false")
+    with training_set(train_rows(rows)) as data:
+        assert values(fit_trees(data, replace(SMALL, num_leaves=500), 1).splits, "max(node) >= 256") == [True]
+
+
 def test_splits_group_districts_of_equal_means_differently_in_each_node(spark):
     effects = {"A": (1, -1), "B": (-1, 1), "C": (1, -1), "D": (-1, 1)}
     records = [
