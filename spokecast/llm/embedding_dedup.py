@@ -1,15 +1,18 @@
 """Near-duplicate vectors, found through one small-world graph per shard.
 
-Vectors that may be compared are dealt into shards of bounded size. Each pair of a group's shards is
-one unit of work, in which the vectors of one query the graph of the other. The beam is widened until
+Vectors that may be compared are dealt into shards of bounded size. A graph never leaves the task that
+builds it: the vectors of other shards visit it as queries, so that each pair of a group's shards meets
+once. A crowd of near copies is a single node, whose links are counted in blocks. The beam is widened until
 an audit against brute force passes; links are verified in double precision and never leave the task
 as pairs, only as counts and as the stars of their components.
 """
 
-import io
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.llm.components import connected_components, smallest_reachable
+from spokecast.llm.crowds import ANGLE_MARGIN, Block, Crowd, angles, find_crowds, link_blocks
 from spokecast.llm.hnsw import Graph, paired_products
-from spokecast.llm.runtime import as_long, flattened
+from spokecast.llm.runtime import as_long, flattened, run_starts
 from spokecast.session import ship_library, stored
 
 _QUERIES_PER_STEP = 256
 _GROUP = ["label", "dimensions"]
+_GRAPH = ["group", "host", "turn"]
 _FOUND = "node long, links long, root long, recall double"
 
 
@@ -32,7 +37,9 @@ class Search:
 
     Attributes:
         threshold: The least cosine of a link.
-        shard_rows: About how many distinct vectors a graph holds.
+        shard_rows: About how many distinct vectors a graph holds at most.
+        shard_bytes: About how much memory they may take in double precision; long vectors get smaller shards.
+        visits: How many other shards query a graph in one task. For more, further tasks build it too.
         degree: Links that a vector makes on insertion.
         build_beam: The beam width while building.
         beam: The beam width that a search begins with.
@@ -41,7 +48,9 @@ class Search:
     """
 
     threshold: float = 0.98
-    shard_rows: int = 16_384
+    shard_rows: int = 65_536
+    shard_bytes: int = 96 * 2**20
+    visits: int = 32
     degree: int = 12
     build_beam: int = 32
     beam: int = 16
@@ -51,34 +60,91 @@ class Search:
 
 @dataclass(frozen=True)
 class Shard:
-    """Distinct embeddings as they were given, with their ids, numbers of copies and the layers of their graph."""
+    """Distinct ``vectors`` of unit length, with their ids and numbers of copies.
+
+    Once ``indexed``, it has the ``layers`` of a graph, whose nodes are the ``crowds`` and then all other vectors.
+    """
 
     ids: np.ndarray
     copies: np.ndarray
-    embeddings: np.ndarray
-    layers: list[np.ndarray]
+    vectors: np.ndarray
+    layers: Sequence[np.ndarray] = ()
+    crowds: Sequence[Crowd] = ()
+
+    def indexed(self, search: Search) -> "Shard":
+        """This shard with its crowds and graph. Its vectors must be in random order."""
+        grouped = replace(self, crowds=find_crowds(self.vectors, 2 * angles(search.threshold)))
+        return replace(grouped, layers=Graph.build(grouped.points, search.degree, search.build_beam).layers)
 
     @cached_property
-    def vectors(self) -> np.ndarray:
-        """The embeddings at unit length, in double precision."""
-        return _unit(self.embeddings)
+    def nodes(self) -> np.ndarray:
+        """The node of each vector."""
+        nodes = np.full(len(self.ids), -1)
+        for node, crowd in enumerate(self.crowds):
+            nodes[crowd.members] = node
+        return np.where(nodes < 0, len(self.crowds) + np.cumsum(nodes < 0) - 1, nodes)
 
     @cached_property
-    def graph(self) -> Graph:
-        """The graph to search."""
-        return Graph(self.vectors.astype(np.float32), self.layers)
+    def loose(self) -> np.ndarray:
+        """The positions of the vectors outside all crowds."""
+        return np.flatnonzero(self.nodes >= len(self.crowds))
 
-    def to_bytes(self) -> bytes:
-        """The shard as one value of a binary column."""
-        packed = io.BytesIO()
-        np.savez(packed, self.ids, self.copies, self.embeddings, *self.layers)
-        return packed.getvalue()
+    @cached_property
+    def points(self) -> np.ndarray:
+        """The vector of each node."""
+        centres = [crowd.centre for crowd in self.crowds]
+        return np.vstack([*centres, self.vectors[self.loose]]) if centres else self.vectors
 
-    @classmethod
-    def from_bytes(cls, packed: bytes) -> "Shard":
-        """The inverse of ``to_bytes``."""
-        ids, copies, embeddings, *layers = np.load(io.BytesIO(packed)).values()
-        return cls(ids, copies, embeddings, layers)
+    @cached_property
+    def graph(self) -> Graph:
+        """The graph to search."""
+        return Graph(self.points.astype(np.float32), list(self.layers))
+
+    def least_cosines(self, cosine: float) -> np.ndarray:
+        """Per node, the least cosine of a query that has ``cosine`` with one of the node's vectors."""
+        radii = np.array([crowd.radii[-1] for crowd in self.crowds])
+        widened = np.cos(np.minimum(angles(cosine) + radii + ANGLE_MARGIN, np.pi))
+        return np.concatenate([widened, np.full(len(self.loose), cosine)])
+
+
+class Tally:
+    """Per vector, the copies of those that it ``links`` with, and the smallest position in its component."""
+
+    def __init__(self, copies: np.ndarray):
+        self.copies = copies
+        self.links = np.zeros(len(copies), np.int64)
+        self.roots = np.arange(len(copies))
+
+    def add_pairs(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Count each pair at both its ends."""
+        np.add.at(self.links, left, self.copies[right])
+        np.add.at(self.links, right, self.copies[left])
+        self._unite(left, right)
+
+    def add_block(self, block: Block, mirrored: bool) -> None:
+        """Count a block's links. A ``mirrored`` one is part of a crowd against itself, which has every pair twice."""
+        left, right, linked = block
+        if linked is None:
+            self.links[left] += self.copies[right].sum() - self.copies[left] * np.isin(left, right)
+            if not mirrored:
+                self.links[right] += self.copies[left].sum()
+            self._unite(np.concatenate([left, right]), np.full(len(left) + len(right), right[0]))
+            return
+        if mirrored:
+            linked = linked & (left[:, None] != right)
+        else:
+            self.links[right] += np.einsum("i,ij->j", self.copies[left], linked)
+        self.links[left] += np.einsum("ij,j->i", linked, self.copies[right])
+        # One link per vector joins nearly all components, and leaves few links between different ones.
+        while (linked := linked & (self.roots[left, None] != self.roots[right])).any():
+            rows, columns = linked.any(axis=1), linked.any(axis=0)
+            self._unite(left[rows], right[linked.argmax(axis=1)[rows]])
+            self._unite(left[linked.argmax(axis=0)[columns]], right[columns])
+
+    def _unite(self, left: np.ndarray, right: np.ndarray) -> None:
+        left, right = self.roots[left], self.roots[right]
+        if (apart := left != right).any():
+            self.roots = smallest_reachable(len(self.roots), left[apart], right[apart])[self.roots]
 
 
 def embedding_duplicates(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
@@ -127,68 +193,104 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search()) -> Da
 def find_links(
     shard: Shard, queries: np.ndarray, threshold: float, beam: int, own_nodes: np.ndarray | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Verified pairs of a query's position and a node, each once. Members also start from their ``own_nodes``."""
+    """Pairs of a query's position and a node, each once: a verified link, or a crowd that may hold some.
+
+    Members also start from their ``own_nodes``.
+    """
     # Two vectors that link with the same third are at most twice the angle apart.
-    floor = 2 * threshold**2 - 1 - 1e-4
+    floors, least = shard.least_cosines(2 * threshold**2 - 1) - 1e-4, shard.least_cosines(threshold)
     for start in range(0, len(queries), _QUERIES_PER_STEP):
         part = queries[start : start + _QUERIES_PER_STEP]
         nodes, scores = shard.graph.search(part, beam)
-        asking, seeds = np.nonzero(scores >= floor)[0], nodes[scores >= floor]
+        close = scores >= floors[nodes]
+        asking, seeds = np.nonzero(close)[0], nodes[close]
         if own_nodes is not None:
             asking = np.concatenate([asking, np.arange(len(part))])
             seeds = np.concatenate([seeds, own_nodes[start : start + len(part)]])
-        for asking, nodes in shard.graph.spread(part, asking, seeds, floor):
-            linked = paired_products(part, asking, shard.vectors, nodes) >= threshold
+        for asking, nodes in shard.graph.spread(part, asking, seeds, floors):
+            linked = paired_products(part, asking, shard.points, nodes) >= least[nodes]
             yield asking[linked] + start, nodes[linked]
 
 
+def count_links(index: Shard, queries: Shard, threshold: float, beam: int) -> Tally:
+    """The links within ``index`` if it is its own ``queries``; else those between the two, with the queries last."""
+    itself = index is queries
+    first_query = 0 if itself else len(index.ids)
+    tally, callers = Tally(np.concatenate([index.copies[:first_query], queries.copies])), defaultdict(list)
+    for asking, nodes in find_links(index, queries.vectors, threshold, beam, index.nodes if itself else None):
+        if itself:
+            asking, nodes = asking[earlier := nodes < index.nodes[asking]], nodes[earlier]
+        single = nodes >= len(index.crowds)
+        tally.add_pairs(asking[single] + first_query, index.loose[nodes[single] - len(index.crowds)])
+        for node in np.unique(nodes[~single]):
+            callers[node].append(asking[nodes == node])
+    for node, asking in callers.items():
+        for block in link_blocks(index.crowds[node], index.vectors, queries.vectors, np.concatenate(asking), threshold):
+            tally.add_block(block._replace(asking=block.asking + first_query), mirrored=False)
+    for crowd in index.crowds if itself else ():
+        for block in link_blocks(crowd, index.vectors, index.vectors, crowd.members, threshold):
+            tally.add_block(block, mirrored=True)
+    return tally
+
+
 def audited_beam(shard: Shard, queries: np.ndarray, search: Search) -> tuple[int, float]:
     """The first beam width whose recall against brute force passes, and that recall.
 
     Real queries may have no link to miss, so others are planted just inside the threshold of
-    indexed vectors. Recall is averaged over the queries that have links, for both kinds apart.
+    indexed vectors. Recall is averaged over the queries that have links, for both kinds apart. Crowds are
+    easy to find, so where there are any, a third kind is planted beside the other vectors alone.
     """
     random = np.random.default_rng(0)
-    real = queries[random.permutation(len(queries))[: search.audit_queries]]
-    anchors = shard.vectors[random.integers(len(shard.vectors), size=search.audit_queries)]
-    aside = _unit(random.normal(size=anchors.shape))
-    planted = _unit(anchors + 0.99 * np.sqrt(1 - search.threshold**2) * aside)
-    audits = [(asked, (asked @ shard.vectors.T >= search.threshold).sum(axis=1)) for asked in (real, planted)]
-
-    def recall(asked: np.ndarray, true_links: np.ndarray, beam: int) -> float:
-        pairs = find_links(shard, asked, search.threshold, beam)
-        found = sum(np.bincount(asking, minlength=len(asked)) for asking, _ in pairs)
+    kinds = [queries[random.permutation(len(queries))[: search.audit_queries]]]
+    pools = [np.arange(len(shard.ids))]
+    if shard.crowds and len(shard.loose):
+        pools.append(shard.loose)
+    for pool in pools:
+        anchors = shard.vectors[pool[random.integers(len(pool), size=search.audit_queries)]]
+        aside = _unit(random.normal(size=anchors.shape))
+        kinds.append(_unit(anchors + 0.99 * np.sqrt(1 - search.threshold**2) * aside))
+    truths = [np.einsum("ij,j->i", asked @ shard.vectors.T >= search.threshold, shard.copies) for asked in kinds]
+
+    def recall(beam: int, asked: np.ndarray, true_links: np.ndarray) -> float:
+        probes = Shard(np.arange(len(asked)), np.ones(len(asked), np.int64), asked)
+        found = count_links(shard, probes, search.threshold, beam).links[len(shard.ids) :]
         return min(np.mean(found[true_links > 0] / true_links[true_links > 0]), 1.0) if true_links.any() else 1.0
 
     beam = search.beam
-    while (lowest := min(recall(*audit, beam) for audit in audits)) < search.min_recall and beam < len(shard.ids):
+    while (lowest := min(map(partial(recall, beam), kinds, truths))) < search.min_recall and beam < len(shard.points):
         beam *= 2
     return beam, float(lowest)
 
 
+def plan_visits(dealt: DataFrame, visits: int) -> DataFrame:
+    """Copy rows that have a ``shard``, one of ``shards``, to the tasks that need them.
+
+    A task has a ``host`` shard and a ``turn``. Its ``visit`` 0 is the host itself, and visit n is the shard
+    n places on, round a circle. Hosts receive the next half of the circle, so they have equal loads and
+    each pair of shards meets once.
+    """
+    # The shard opposite on an even circle could be host or visitor; the later one visits.
+    turns = f"greatest(ceil(((shards - IF(2 * shard < shards, 0, 1)) div 2) / {visits}), 1)"
+    hosts = "(shards - IF(2 * shard < shards, 1, 0)) div 2"
+    # Stops up to 0 are the turns of the row's own shard.
+    stops = dealt.withColumn("stop", F.expr(f"explode(sequence(1 - {turns}, {hosts}))"))
+    places = {
+        "host": F.expr("pmod(shard - greatest(stop, 0), shards)"),
+        "turn": F.expr(f"IF(stop > 0, (stop - 1) div {visits}, -stop)"),
+        "visit": F.expr("greatest(stop, 0)"),
+    }
+    return stops.withColumns(places).drop("stop")
+
+
 def _search_all_shards(distinct: DataFrame, search: Search) -> DataFrame:
     vectors = distinct.withColumn("dimensions", F.size("embedding"))
-    sizes = vectors.groupBy(_GROUP).agg(F.ceil(F.count("*") / search.shard_rows).alias("shards"))
-    dealt = vectors.join(stored(sizes, "shard-counts"), _GROUP).withColumn("order", F.xxhash64("node"))
-    by_shard = dealt.withColumn("shard", F.pmod("order", "shards")).groupBy(*_GROUP, "shards", "shard")
-    schema = dealt.select(*_GROUP, "shards").schema.toDDL() + ", shard long, packed binary"
-    graphs = stored(by_shard.applyInArrow(lambda rows: _build_shard(rows, search), schema), "shard-graphs")
-
-    as_index = graphs.select(
-        *_GROUP,
-        F.col("shard").alias("indexed"),
-        F.explode(F.sequence("shard", F.col("shards") - 1)).alias("asking"),
-        F.col("packed").alias("index"),
-    )
-    as_queries = graphs.where("shard > 0").select(
-        *_GROUP,
-        F.explode(F.sequence(F.lit(0), F.col("shard") - 1)).alias("indexed"),
-        F.col("shard").alias("asking"),
-        F.col("packed").alias("queries"),
-    )
-    # A shard that meets itself has no second side.
-    meetings = as_index.join(as_queries.hint("merge"), [*_GROUP, "indexed", "asking"], "left")
-    return meetings.select("index", "queries").mapInArrow(partial(_search_shards, search=search), _FOUND)
+    fitting = F.least(F.lit(search.shard_rows), F.ceil(search.shard_bytes / (8 * F.col("dimensions"))))
+    sizes = vectors.groupBy(_GROUP).agg(F.ceil(F.count("*") / fitting).alias("shards"))
+    groups = stored(sizes.withColumn("group", F.monotonically_increasing_id()), "shard-counts")
+    dealt = vectors.join(groups, _GROUP).withColumn("shard", F.pmod(F.xxhash64("node"), "shards"))
+    sent = plan_visits(dealt, search.visits).select(*_GRAPH, "visit", "node", "copies", "embedding")
+    in_turn = sent.repartition(*_GRAPH).sortWithinPartitions(*_GRAPH, "visit", F.xxhash64("node"))
+    return in_turn.mapInArrow(partial(_search_shards, search=search), _FOUND)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -196,34 +298,38 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _build_shard(rows: pa.Table, search: Search) -> pa.Table:
-    rows = rows.sort_by("order")
-    embeddings = flattened(rows["embedding"])[0].reshape(rows.num_rows, -1)
-    graph = Graph.build(_unit(embeddings), search.degree, search.build_beam)
-    shard = Shard(rows["node"].to_numpy(), rows["copies"].to_numpy(), embeddings, graph.layers)
-    return rows.select([*_GROUP, "shards", "shard"]).slice(0, 1).append_column("packed", [[shard.to_bytes()]])
-
-
 def _search_shards(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
+    """Index each host as it arrives, and let its visitors query it, holding one of them at a time."""
+    for (_, _, turn), arrivals in groupby(_by_visit(batches), itemgetter(0)):
+        index = None
+        for visit, pieces in groupby(arrivals, itemgetter(1)):
+            # Chance may leave a very small shard empty.
+            if visit and index is None:
+                break
+            rows = pa.Table.from_batches([piece for *_, piece in pieces])
+            vectors = _unit(flattened(rows["embedding"])[0].reshape(rows.num_rows, -1))
+            shard = Shard(rows["node"].to_numpy(), rows["copies"].to_numpy(), vectors)
+            if not visit:
+                shard = index = shard.indexed(search)
+            if visit or not turn:
+                yield _meet(index, shard, search)
+
+
+def _by_visit(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], int, pa.RecordBatch]]:
     for batch in batches:
-        for index, queries in zip(batch["index"], batch["queries"]):
-            shard = Shard.from_bytes(index.as_py())
-            yield _meet(shard, Shard.from_bytes(queries.as_py()) if queries.is_valid else shard, search)
+        keys = [batch[column].to_numpy() for column in (*_GRAPH, "visit")]
+        starts = np.flatnonzero(run_starts(*keys)).tolist()
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            *graph, visit = (key[start] for key in keys)
+            yield graph, visit, batch.slice(start, end - start)
 
 
 def _meet(index: Shard, queries: Shard, search: Search) -> pa.RecordBatch:
     """Per vector of two shards: its links between them, and one vector of its component there."""
     beam, recall = audited_beam(index, queries.vectors, search)
-    itself = index is queries
-    first_query = 0 if itself else len(index.ids)
-    ids = np.concatenate([index.ids[:first_query], queries.ids])
-    links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    own_nodes = np.arange(len(ids)) if itself else None
-    for asking, nodes in find_links(index, queries.vectors, search.threshold, beam, own_nodes):
-        if itself:
-            asking, nodes = asking[nodes < asking], nodes[nodes < asking]
-        np.add.at(links, nodes, queries.copies[asking])
-        np.add.at(links, asking + first_query, index.copies[nodes])
-        roots = smallest_reachable(len(ids), roots[asking + first_query], roots[nodes])[roots]
-    rows = pa.record_batch({"node": ids, "links": links, "root": ids[roots], "recall": np.full(len(ids), recall)})
-    return rows if itself else rows.filter(links > 0)
+    tally = count_links(index, queries, search.threshold, beam)
+    ids = index.ids if index is queries else np.concatenate([index.ids, queries.ids])
+    rows = pa.record_batch(
+        {"node": ids, "links": tally.links, "root": ids[tally.roots], "recall": np.full(len(ids), recall)}
+    )
+    return rows if index is queries else rows.filter(tally.links > 0)

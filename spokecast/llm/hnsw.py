@@ -49,15 +49,15 @@ class Graph:
         return found
 
     def spread(
-        self, queries: np.ndarray, asking: np.ndarray, nodes: np.ndarray, floor: float
+        self, queries: np.ndarray, asking: np.ndarray, nodes: np.ndarray, floors: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """From pairs of a query and a node, all pairs reached through nodes at least ``floor`` similar."""
+        """From pairs of a query and a node, all pairs reached through nodes as similar as their ``floors``."""
         queries = queries.astype(np.float32)
         seen = np.zeros(len(queries) * len(self.vectors), bool)
         waiting = [(asking, nodes[:, None])]
         while waiting:
             asking, nodes = _first_visits(seen, len(self.vectors), *waiting.pop())
-            close = paired_products(queries, asking, self.vectors, nodes) >= floor
+            close = paired_products(queries, asking, self.vectors, nodes) >= floors[nodes]
             asking, nodes = asking[close], nodes[close]
             yield asking, nodes
             for start in range(0, len(nodes), 2**14):

@@ -1,10 +1,22 @@
 """Links and components from the graphs are those of comparing all vectors."""
 
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pytest
 
 from spokecast.llm import queries
-from spokecast.llm.embedding_dedup import Search, Shard, audited_beam, embedding_duplicates, find_links
+from spokecast.llm.crowds import link_blocks
+from spokecast.llm.embedding_dedup import (
+    Search,
+    Shard,
+    audited_beam,
+    count_links,
+    embedding_duplicates,
+    find_links,
+    plan_visits,
+)
 from spokecast.llm.hnsw import Graph
 from tests.llm.corpus import components, table, with_clashes
 
@@ -41,8 +53,58 @@ def test_the_beam_widens_until_the_audit_passes_and_then_holds_for_other_queries
     assert sum(len(nodes) for _, nodes in find_links(shard, asked, 0.98, beam)) >= 0.97 * len(asked)
 
 
-@pytest.mark.parametrize("shard_rows", [10_000, 150], ids=["one shard", "several shards"])
-def test_clusters_chains_and_copies_match_brute_force(spark, shard_rows):
+def crowded_shard(seed, noise):
+    """Two crowds that touch, a halo around one of them, and lone vectors; each with up to three copies."""
+    random = np.random.default_rng(seed)
+    first, second = np.pad([[1, 0], [np.cos(0.45), np.sin(0.45)]], ((0, 0), (0, 22)))
+    spreads = [(first, noise, 600), (second, noise, 300), (first + second, 2 * noise, 40), (first, 0.07, 60), (0, 1, 300)]
+    vectors = np.vstack([centre + random.normal(scale=scale, size=(size, 24)) for centre, scale, size in spreads])
+    return Shard(np.arange(1300), random.integers(1, 4, size=1300), unit(random.permutation(vectors)))
+
+
+@pytest.mark.parametrize("noise", [1e-9, 0.005, 0.02, 0.03, 0.045])
+@pytest.mark.parametrize("itself", [True, False], ids=["within a shard", "between shards"])
+def test_crowds_of_any_tightness_are_counted_exactly(noise, itself):
+    index = crowded_shard(4, noise).indexed(Search())
+    shards = [index] if itself else [index, crowded_shard(5, noise)]
+    vectors, copies = np.vstack([own.vectors for own in shards]), np.concatenate([own.copies for own in shards])
+    side = np.arange(len(vectors)) // (1 if itself else 1300)
+    linked = (vectors @ vectors.T >= 0.98) & (side[:, None] != side)
+    tally = count_links(index, shards[-1], 0.98, beam=32)
+    assert index.crowds and np.array_equal(tally.links, [copies[row].sum() for row in linked])
+    roots = np.arange(len(vectors))
+    while not np.array_equal(lower := [roots[row].min(initial=own) for row, own in zip(linked, roots)], roots):
+        roots = np.array(lower)
+    assert np.array_equal(tally.roots, roots)
+
+
+def test_a_tight_crowd_is_one_node_and_none_of_its_pairs_is_multiplied():
+    vectors = unit(1 + np.random.default_rng(6).normal(scale=0.03, size=(8000, 64)))
+    index = Shard(np.arange(8000), np.ones(8000, int), vectors).indexed(Search())
+    (crowd,) = index.crowds
+    assert len(index.points) == 1
+    assert all(block.linked is None for block in link_blocks(crowd, vectors, vectors, crowd.members, 0.98))
+    tally = count_links(index, index, 0.98, beam=16)
+    assert set(tally.links) == {7999} and set(tally.roots) == {0}
+
+
+def test_each_pair_of_shards_meets_once_in_tasks_of_bounded_size(spark):
+    rows = [(shards, shard) for shards in range(1, 14) for shard in range(shards)]
+    planned = plan_visits(table(spark, rows, "shards long, shard long"), visits=2).collect()
+    visitors = [row for row in planned if row.visit]
+    met = sorted((row.shards, *sorted([row.shard, row.host])) for row in visitors)
+    assert met == [(shards, *pair) for shards in range(1, 14) for pair in combinations(range(shards), 2)]
+    loads = Counter((row.shards, row.host, row.turn) for row in visitors)
+    graphs = sorted((row.shards, row.shard, row.turn) for row in planned if not row.visit)
+    assert max(loads.values()) == 2 and graphs == sorted({*loads, *[(*row, 0) for row in rows]})
+
+
+@pytest.mark.parametrize(
+    "search",
+    [Search(shard_rows=10_000), Search(shard_rows=150), Search(shard_bytes=60 * 16 * 8, visits=3)],
+    ids=["one shard", "several shards", "several turns"],
+)
+def test_clusters_chains_and_copies_match_brute_force(spark, search):
     random = np.random.default_rng(3)
     lone = unit(random.normal(size=(400, 16)))
     chain = np.pad([[np.cos(step * 0.15), np.sin(step * 0.15)] for step in range(20)], ((0, 0), (0, 14)))
@@ -54,7 +116,13 @@ def test_clusters_chains_and_copies_match_brute_force(spark, shard_rows):
     smallest = components(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
     expected = [(row, linked[row].sum() - 1, root, row == root) for row, root in smallest.items()]
     rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
-    assert outcomes(spark, rows, Search(shard_rows=shard_rows)) == expected
+    assert outcomes(spark, rows, search) == expected
+
+
+def test_shards_that_chance_leaves_empty_add_no_links(spark):
+    rows = [(number, [1.0, number / 1000], number % 2) for number in range(24)]
+    expected = [(number, 11, number % 2, number < 2) for number in range(24)]
+    assert outcomes(spark, rows, Search(shard_rows=1, visits=4)) == expected
 
 
 def test_unusable_vectors_link_with_nothing(spark):
