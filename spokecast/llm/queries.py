@@ -13,7 +13,9 @@ from spokecast.llm.page_templates import extract_main_text
 from spokecast.llm.repeated_spans import remove_repeated_spans
 from spokecast.llm.simhash import simhash_duplicates
 from spokecast.llm.token_alignment import align_corpus, count_linked_ids, describe_alignments
+from spokecast.llm.token_counts import TokenRollup
 from spokecast.llm.tokenizer_pair import TokenizerPair
+from spokecast.session import fresh_folder
 from spokecast.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k"
@@ -132,6 +134,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def token_totals(*logs: DataFrame) -> DataFrame:
+    """Totals by source, language and tokenizer after deliveries of a change log, which may repeat batches."""
+    spark = logs[0].sparkSession
+    rollup = TokenRollup(spark, fresh_folder(spark, "token-totals"))
+    for log in logs:
+        rollup.replay(log)
+    return rollup.totals()
+
+
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every document's two tokenisations line up, and how usual its pairs of tokens are in the corpus."""
     corpus = align_corpus(read_corpus_table(spark, data_dir, "documents"), default_tokenizer_pair())

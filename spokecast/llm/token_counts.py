@@ -7,18 +7,21 @@ rows and never a pass over the corpus.
 
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.llm.bpe import Vocabulary, encode_texts, transducer_of
 from spokecast.llm.runtime import as_long, slices, whole_text
-from spokecast.session import ship_library
-from spokecast.sources.store import StoredTable
+from spokecast.session import ship_library, stored
+from spokecast.sources.files import list_names
 
 KEYS = ("source", "lang", "tokenizer")
 WORDS = "words"
+# The kinds of row in a change log. A revision has two rows: the count before and after.
+SIGNS = {"insert": 1, "delete": -1, "before": -1, "after": 1}
 
 _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
 
@@ -50,17 +53,19 @@ def count_tokens(docs: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> Dat
 class TokenRollup:
     """Stored totals ``n_docs`` and ``n_tokens`` per ``source``, ``lang`` and ``tokenizer``, for one writer.
 
-    A batch takes effect at once or not at all, and only once, so a job or a ``foreachBatch`` stream
-    may repeat it after a failure.
+    Each batch writes the new totals to a numbered Parquet folder that is named after it, and counts once
+    Spark has marked that folder as finished. A batch thus takes effect at once or not at all, and only once,
+    so a job or a ``foreachBatch`` stream may repeat it after a failure.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._table = StoredTable(spark, path)
+        self._path = path.rstrip("/")
 
     def totals(self) -> DataFrame:
         """The totals after the last batch. A group whose documents are all deleted has no row."""
-        return self._table.read() if self._table.exists() else self._spark.read.schema(_TOTALS).parquet()
+        newest = self._newest_finished()
+        return self._spark.read.schema(_TOTALS).parquet(*[newest] if newest else [])
 
     def commit(
         self,
@@ -81,18 +86,46 @@ class TokenRollup:
             deleted: The counts that removed documents had.
             revised: The rows of changed documents before and after; their keys may change too.
         """
-        label = f"batch-{batch_id}"
-        if self._table.has(label):
-            return False
         before, after = revised or (None, None)
-        changes = [(inserted, 1), (deleted, -1), (before, -1), (after, 1)]
-        deltas = [_signed(rows, sign) for rows, sign in changes if rows is not None]
-        summed = reduce(DataFrame.union, deltas, self.totals()).groupBy(*KEYS)
-        totals = summed.agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
-        self._table.overwrite(totals.where("n_docs != 0 OR n_tokens != 0"), label)
+        changes = {"insert": inserted, "delete": deleted, "before": before, "after": after}
+        deltas = [rows.select(_signed(F.lit(SIGNS[kind]))) for kind, rows in changes.items() if rows is not None]
+        return self._add(batch_id, deltas)
+
+    def replay(self, log: DataFrame) -> int:
+        """Apply a change log's batches in the order of their ids, and say how many were new.
+
+        ``log`` has ``batch_id``, a ``change`` among ``SIGNS``, the keys and ``n_tokens``, and holds whole batches.
+        It is read once, however many it has. Rows count as in ``commit``; those without a batch id or a
+        known kind of change are left out.
+        """
+        sign = F.create_map(*[F.lit(entry) for pair in SIGNS.items() for entry in pair])[F.col("change")]
+        known = log.where(F.col("batch_id").isNotNull() & F.col("change").isin(*SIGNS))
+        deltas = stored(_summed(known.select("batch_id", *_signed(sign)), "batch_id"), "token-deltas")
+        batches = deltas.select("batch_id").distinct().orderBy("batch_id").collect()
+        return sum(self._add(batch, [deltas.where(F.col("batch_id") == batch).drop("batch_id")]) for (batch,) in batches)
+
+    def _add(self, batch_id: str | int, deltas: list[DataFrame]) -> bool:
+        ending = f"+{quote(str(batch_id), safe='')}"
+        if self._newest_finished(ending):
+            return False
+        attempts = list_names(self._spark, self._path)
+        number = int(attempts[-1].partition("+")[0]) + 1 if attempts else 1
+        totals = _summed(reduce(DataFrame.unionByName, deltas, self.totals())).where("n_docs != 0 OR n_tokens != 0")
+        marking = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        totals.write.options(**marking).parquet(f"{self._path}/{number:010d}{ending}")
         return True
 
+    def _newest_finished(self, ending: str = "") -> str | None:
+        names = reversed(list_names(self._spark, self._path))
+        folders = (f"{self._path}/{name}" for name in names if name.endswith(ending))
+        return next((folder for folder in folders if "_SUCCESS" in list_names(self._spark, folder)), None)
+
 
-def _signed(counts: DataFrame, sign: int) -> DataFrame:
+def _signed(sign: Column) -> list[Column]:
+    keys = [F.col(key).cast("string").alias(key) for key in KEYS]
     tokens = F.coalesce(F.col("n_tokens").cast("long"), F.lit(0))
-    return counts.select(*[F.col(key).cast("string") for key in KEYS], F.lit(sign).cast("long"), sign * tokens)
+    return [*keys, sign.cast("long").alias("n_docs"), (sign * tokens).alias("n_tokens")]
+
+
+def _summed(deltas: DataFrame, *also_by: str) -> DataFrame:
+    return deltas.groupBy(*also_by, *KEYS).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))

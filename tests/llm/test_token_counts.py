@@ -1,12 +1,14 @@
 """Totals follow signed changes, and every batch counts once."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from spokecast.llm import queries
 from spokecast.llm.bpe import Vocabulary
 from spokecast.llm.token_counts import WORDS, TokenRollup, count_tokens
 from tests.llm.corpus import DOCUMENTS, documents, table, with_clashes
-from tests.stops import stop_at
 
 
 def counts(spark, *rows):
@@ -57,11 +59,42 @@ def test_a_delete_may_overtake_its_insert(spark, tmp_path):
     assert rollup.totals().count() == 0
 
 
-@pytest.mark.parametrize("after_commit", [False, True])
-def test_a_batch_repeated_after_a_stop_counts_once(spark, tmp_path, after_commit):
+@pytest.mark.parametrize("stop", ["while writing", "before the marker", "after the marker"])
+def test_a_batch_repeated_after_a_stop_counts_once(spark, tmp_path, stop):
     path, row = str(tmp_path / "totals"), counts(spark, ("web", "en", "v1", 4))
-    with stop_at("totals", after_commit):
+    if stop == "while writing":
+        failing = row.selectExpr("source", "lang", "tokenizer", "raise_error('simulated stop') AS n_tokens")
+        with pytest.raises(Exception, match="simulated stop"):
+            TokenRollup(spark, path).commit("a", inserted=failing)
+    else:
         TokenRollup(spark, path).commit("a", inserted=row)
+    if stop == "before the marker":
+        (marker,) = tmp_path.rglob("_SUCCESS")
+        marker.unlink()
     rollup = TokenRollup(spark, path)
-    assert [rollup.commit(batch, inserted=row) for batch in "aba"] == [not after_commit, True, False]
+    applied = [rollup.commit(batch, inserted=row) for batch in ("a", "b/* +a", "a")]
+    assert applied == [stop != "after the marker", True, False]
     assert rollup.totals().collect() == [("web", "en", "v1", 2, 8)]
+
+
+def test_a_change_log_delivered_in_overlapping_parts_gives_the_totals_of_what_is_left(spark):
+    draw, live, log = random.Random(1), {}, []
+    for step in range(400):
+        batch, doc = step // 100, draw.randrange(60)
+        new = (draw.choice(["web", "book", None]), draw.choice(["en", None]), "v1", draw.choice([None, 0, 3, 50]))
+        if doc not in live:
+            log.append((batch, "insert", *live.setdefault(doc, new)))
+        elif draw.random() < 0.4:
+            log.append((batch, "delete", *live.pop(doc)))
+        else:
+            log += [(batch, "before", *live[doc]), (batch, "after", *new)]
+            live[doc] = new
+    log += [(None, "insert", "web", "en", "v1", 9), (0, None, "web", "en", "v1", 9), (0, "?", "web", "en", "v1", 9)]
+    docs, tokens = Counter(), Counter()
+    for *key, count in live.values():
+        docs[*key] += 1
+        tokens[*key] += count or 0
+
+    rows = table(spark, log, "batch_id int, change string, source string, lang string, tokenizer string, n_tokens int")
+    totals = queries.token_totals(rows.limit(0), rows.where("batch_id < 3"), rows.selectExpr("*", "'clash' AS n_docs"))
+    assert set(totals.collect()) == {(*key, docs[key], tokens[key]) for key in docs}
