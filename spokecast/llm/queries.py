@@ -146,12 +146,12 @@ def token_totals(*logs: DataFrame) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every document's two tokenisations line up, and how usual its pairs of tokens are in the corpus."""
     corpus = align_corpus(read_corpus_table(spark, data_dir, "documents"), default_tokenizer_pair())
-    return describe_alignments(corpus, count_linked_ids(corpus)).select(
+    return describe_alignments(corpus, count_linked_ids(corpus), lists=False).select(
         "doc_id",
-        _count("a_ids").alias("n_a"),
-        _count("b_ids").alias("n_b"),
+        "n_a",
+        "n_b",
         "n_groups",
-        _count("link_a").alias("n_links"),
+        "n_links",
         "n_best",
         "count_sum",
         F.expr("IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"),

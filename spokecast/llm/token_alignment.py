@@ -28,10 +28,8 @@ _ID_BITS = 21
 _MARKS = (",", "|", ";", "")
 
 _PACKED = "doc_id long, a binary, b binary, way binary"
-_ALIGNED = (
-    "doc_id long, a_ids array<int>, b_ids array<int>, groups string, n_groups long, "
-    "link_a array<int>, link_b array<int>"
-)
+_ALIGNED = "doc_id long, n_a long, n_b long, groups string, n_groups long, n_links long"
+_LISTS = "a_ids array<int>, b_ids array<int>, link_a array<int>, link_b array<int>"
 
 
 class AlignedCorpus(NamedTuple):
@@ -75,26 +73,30 @@ def align_corpus(docs: DataFrame, tokenizers: TokenizerPair) -> AlignedCorpus:
     return AlignedCorpus(stored(aligned, "alignments"), tokenizers.id_type)
 
 
-def describe_alignments(corpus: AlignedCorpus, counts: DataFrame | None = None) -> DataFrame:
+def describe_alignments(corpus: AlignedCorpus, counts: DataFrame | None = None, lists: bool = True) -> DataFrame:
     """Say for every document which of its tokens cover the same bytes. One without tokens has no groups or links.
 
     Args:
         corpus: The documents under the tokenizers A and B.
         counts: The result of ``count_linked_ids`` for this or another corpus, to judge the links by.
+        lists: Whether to return the ids and links too. They are several times the size of the text, and Spark
+            cannot prune them from a Python stage.
 
     Returns:
-        ``doc_id``, ``a_ids`` and ``b_ids``. Offsets where both tokenisations end a token cut them into
-        ``n_groups`` ``groups``, written as ids in the form ``a1,a2|b1;a3|b2,b3``. ``link_a`` and ``link_b``
-        list the positions, from 0, of all pairs of tokens that overlap. With ``counts`` also ``count_sum``,
-        the sum of the links' ``documents``, and ``n_best``, the number of links that are marked ``is_best``.
+        ``doc_id`` and the numbers of tokens ``n_a`` and ``n_b``. Offsets where both tokenisations end a token cut
+        them into ``n_groups`` ``groups``, written as ids in the form ``a1,a2|b1;a3|b2,b3``. ``n_links`` pairs of
+        tokens overlap. With ``lists`` also ``a_ids``, ``b_ids``, and these pairs' positions from 0 as ``link_a`` and
+        ``link_b``. With ``counts`` also ``count_sum``, the sum of the links' ``documents``, and ``n_best``, the
+        number of links that are marked ``is_best``.
     """
     spark, (texts, id_type) = corpus.table.sparkSession, corpus
+    describe, schema = partial(_describe, id_type, lists), f"{_ALIGNED}, {_LISTS}" if lists else _ALIGNED
     if counts is None:
-        return texts.mapInArrow(partial(_describe, id_type, None), _ALIGNED)
+        return texts.mapInArrow(partial(describe, None), schema)
     packed = counts.selectExpr(f"shiftleft(bigint(a_id), {_ID_BITS}) + b_id AS pair", "documents", "is_best")
     if packed.count() <= _BROADCAST_PAIRS:
         lookup = spark.sparkContext.broadcast([column.to_numpy() for column in packed.toArrow().sort_by("pair")])
-        return texts.mapInArrow(partial(_describe, id_type, lookup), f"{_ALIGNED}, count_sum long, n_best long")
+        return texts.mapInArrow(partial(describe, lookup), f"{schema}, count_sum long, n_best long")
 
     # Scores depend on the text alone. Spark splits the partitions of frequent pairs and of much copied texts.
     named = texts.withColumn("content", F.unhex(F.sha2("a", 256)))
@@ -102,7 +104,7 @@ def describe_alignments(corpus: AlignedCorpus, counts: DataFrame | None = None)
     scores = links.join(packed, "pair").groupBy("content").agg(
         F.expr("sum(links * documents) AS count_sum"), F.expr("sum(IF(is_best, links, 0)) AS n_best")
     )
-    aligned = named.mapInArrow(partial(_describe, id_type, None), f"{_ALIGNED}, content binary")
+    aligned = named.mapInArrow(partial(describe, None), f"{schema}, content binary")
     scored = aligned.join(stored(scores, "link-scores"), "content", "left")
     return scored.drop("content").fillna(0, ["count_sum", "n_best"])
 
@@ -152,19 +154,25 @@ def _list_links(id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _describe(
-    id_type: np.dtype, lookup: Broadcast | None, batches: Iterator[pa.RecordBatch]
+    id_type: np.dtype, lists: bool, lookup: Broadcast | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for own in _unpacked(id_type, batches):
         links, bounds = own.links, offsets(own.links.counts)
         columns = {
             "doc_id": own.rows["doc_id"],
-            "a_ids": as_lists(own.a, own.a_bounds),
-            "b_ids": as_lists(own.b, own.b_bounds),
+            "n_a": np.diff(own.a_bounds),
+            "n_b": np.diff(own.b_bounds),
             "groups": _written_groups(own),
             "n_groups": np.diff(np.searchsorted(own.closing, bounds)),
-            "link_a": as_lists((links.a - np.repeat(own.a_bounds[:-1], links.counts)).astype(np.int32), bounds),
-            "link_b": as_lists((links.b - np.repeat(own.b_bounds[:-1], links.counts)).astype(np.int32), bounds),
+            "n_links": links.counts,
         }
+        if lists:
+            columns |= {
+                "a_ids": as_lists(own.a, own.a_bounds),
+                "b_ids": as_lists(own.b, own.b_bounds),
+                "link_a": as_lists((links.a - np.repeat(own.a_bounds[:-1], links.counts)).astype(np.int32), bounds),
+                "link_b": as_lists((links.b - np.repeat(own.b_bounds[:-1], links.counts)).astype(np.int32), bounds),
+            }
         if lookup is not None:
             columns |= _scores(own, *lookup.value)
         if "content" in own.rows.schema.names:
