@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spokecast.llm.runtime import as_long, keep_once, slices, text_bytes
+from spokecast.llm.runtime import as_long, slices, text_bytes
+from spokecast.llm.selection import keep_once
 from spokecast.session import ship_library, stored
 
 TABLE_BYTES = 64 * 2**20

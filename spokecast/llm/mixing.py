@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokecast.llm.selection import repeat_rows
 from spokecast.session import stored
 
 MAX_EXAMPLES = 20_000
@@ -170,9 +171,7 @@ def with_copies(rated: DataFrame, seed: int = 0) -> DataFrame:
 
 def draw_mixture(docs: DataFrame, rated: DataFrame, seed: int = 0) -> DataFrame:
     """Every row of ``docs`` as often as its document is drawn. Rows without an id are not."""
-    drawn = with_copies(rated, seed).where("copies > 0").select("doc_id", "copies")
-    packed = docs.select("doc_id", F.struct("*").alias("row")).join(drawn, "doc_id")
-    return packed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return repeat_rows(docs, with_copies(rated, seed))
 
 
 def _positions(domains: Sequence[str]) -> list[str]:

@@ -1,0 +1,55 @@
+"""Applying decisions about ids to whole documents, without moving the texts where that can be avoided.
+
+Most documents stay exactly once, so only the exceptions are listed. A list of bounded length is
+broadcast, and the documents are filtered where they are read. A longer one is joined by a shuffle.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from spokecast.session import stored
+
+# About 64 MB as a hash table.
+BROADCAST_IDS = 1_000_000
+
+
+def keep_once(docs: DataFrame, chosen: DataFrame, content: Column, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+    """One row of ``docs`` for each ``chosen`` pair of a ``doc_id`` and the ``content`` of one of its rows.
+
+    ``content`` is never null. It tells apart rows that share an id, and is computed only for those. Among
+    rows that agree in both, a hash of all columns decides, so a retried task keeps the same one. Rows without
+    an id do not stay.
+    """
+    keys = ["doc_id", "content"]
+    packed = _packed(docs)
+    judged = packed.groupBy("doc_id").agg(F.count("*").alias("rows")).join(chosen.toDF(*keys), "doc_id", "left")
+    exceptions = stored(judged.where("content IS NULL OR rows > 1").select(keys), "exceptions")
+    listed, contested = exceptions.agg(F.count("*"), F.count("content")).first()
+    plain = packed.join(_planned(exceptions.select("doc_id"), listed <= broadcast_ids), "doc_id", "left_anti")
+    if not contested:
+        return plain.select("row.*")
+
+    winners = _planned(exceptions.where("content IS NOT NULL"), contested <= broadcast_ids // 4)
+    sharing = packed.join(winners.toDF("doc_id", "chosen"), "doc_id", "left_semi").select("row.*")
+    wanted = sharing.select("doc_id", content.alias("content"), F.struct("*").alias("row")).join(winners, keys, "semi")
+    repeat = F.row_number().over(Window.partitionBy(keys).orderBy(F.xxhash64(F.col("row").cast("string"))))
+    return plain.select("row.*").union(wanted.withColumn("repeat", repeat).where("repeat = 1").select("row.*"))
+
+
+def repeat_rows(docs: DataFrame, drawn: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+    """Every row of ``docs`` as often as ``drawn`` has ``copies`` of its ``doc_id``; never if that is null or absent."""
+    packed = _packed(docs)
+    votes = packed.select("doc_id", F.lit(0).alias("copies")).union(drawn.select("doc_id", "copies"))
+    exceptions = stored(votes.groupBy("doc_id").agg(F.sum("copies").alias("copies")).where("copies != 1"), "exceptions")
+    counted = packed.join(_planned(exceptions, exceptions.count() <= broadcast_ids), "doc_id", "left")
+    copies = F.coalesce("copies", F.lit(1))
+    return counted.where(copies > 0).select("row", F.explode(F.sequence(F.lit(1), copies))).select("row.*")
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.struct("*").alias("row")).where("doc_id IS NOT NULL")
+
+
+def _planned(ids: DataFrame, is_small: bool) -> DataFrame:
+    """Ids compress so well that the size of their files would mislead Spark's own choice of a join."""
+    return ids.hint("broadcast" if is_small else "merge")

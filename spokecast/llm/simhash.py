@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.llm.components import connected_components
-from spokecast.llm.runtime import as_long, keep_once, slices, text_bytes
+from spokecast.llm.runtime import as_long, slices, text_bytes
+from spokecast.llm.selection import keep_once
 from spokecast.session import ship_library, stored
 
 SHINGLE_WORDS = 3

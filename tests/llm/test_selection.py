@@ -1,0 +1,35 @@
+"""Decisions about ids take the same effect whether their exceptions are broadcast or joined."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from spokecast.llm.selection import BROADCAST_IDS, keep_once, repeat_rows
+from tests.llm.corpus import DOCUMENTS, documents, table, with_clashes
+
+ROWS = [(1, "stays"), (2, "goes"), (3, "twice"), (3, "twice"), (4, "a"), (4, "b"), (4, "c"), (None, "no id")]
+either_plan = pytest.mark.parametrize("broadcast_ids", [BROADCAST_IDS, 0], ids=["broadcast", "joined"])
+
+
+@either_plan
+def test_each_chosen_row_stays_once(spark, broadcast_ids):
+    docs = with_clashes(table(spark, ROWS, DOCUMENTS))
+    chosen = table(spark, [(1, "stays"), (3, "twice"), (3, "twice"), (4, "a"), (4, "c")], "doc_id long, text string")
+    kept = keep_once(docs, chosen, F.col("text"), broadcast_ids)
+    assert kept.columns == docs.columns
+    assert sorted(kept.select("doc_id", "text").collect()) == [(1, "stays"), (3, "twice"), (4, "a"), (4, "c")]
+
+
+@either_plan
+def test_rows_are_repeated_as_drawn(spark, broadcast_ids):
+    docs = with_clashes(table(spark, ROWS, DOCUMENTS))
+    drawn = table(spark, [(1, 1), (2, 0), (3, 2), (9, 3), (None, 1)], "doc_id long, copies long")
+    repeated = repeat_rows(docs, drawn, broadcast_ids)
+    assert repeated.columns == docs.columns
+    assert sorted(row.doc_id for row in repeated.collect()) == [1, 3, 3, 3, 3]
+
+
+def test_texts_are_not_shuffled_for_few_exceptions(spark, capsys):
+    docs = documents(spark, ["a", "b", "c"])
+    keep_once(docs, docs.where("doc_id > 0").select("doc_id", "text"), F.col("text")).explain()
+    repeat_rows(docs, docs.selectExpr("doc_id", "doc_id AS copies")).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
