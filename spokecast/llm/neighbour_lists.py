@@ -1,17 +1,22 @@
 """What a task does for one block of nodes while a neighbour graph is built or searched.
 
 Edges have a ``node``, an ``other`` node, their ``distance``, and whether they are ``fresh`` from the last step.
+A query's beam is one row: the ``others`` found, their rising ``distances``, and those still ``waiting`` to be followed.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
-from spokecast.llm.runtime import flattened, ranges, run_starts
+from spokecast.llm.runtime import as_lists, flattened, offsets, ranges, run_starts
 
 EDGES = "node long, other long, distance double, fresh boolean"
+ANSWERS = "node long, others array<long>, distances array<double>"
+BEAMS = f"{ANSWERS}, waiting array<long>"
 
 _ENTRIES_PER_STEP = 2**20
+_PRIME, _MULTIPLIER = 2**31 - 1, 1_583_458_089
 
 
 def random_edges(count: int, block: pa.Table) -> pa.Table:
@@ -83,23 +88,65 @@ def shortest_edges(count: int, edges: pa.Table) -> pa.Table:
     return edges.filter(_places(edges["node"].to_numpy()) < count).select(["node", "other", "distance", "fresh"])
 
 
-def advanced_beams(width: int, beams: pa.Table, members: pa.Table) -> pa.Table:
-    """One greedy step: measure what the beams' entries link to, and keep each query's ``width`` nearest.
+def shard_of(nodes: np.ndarray | Column, shards: int) -> np.ndarray | Column:
+    """The shard that holds each node's vector, by a hash that Spark and NumPy compute alike."""
+    return (nodes % _PRIME + _PRIME) * _MULTIPLIER % _PRIME % shards
+
+
+def requests(shards: int, linked: pa.Table, queries: pa.Table) -> pa.Table:
+    """A copy of each query for every ``shard`` that it needs, with the distinct ``others`` to be measured there.
+
+    Args:
+        shards: The number of shards.
+        linked: A query's ``node`` with the ``links`` of one of its beam's entries.
+        queries: ``node`` and ``vector`` of the queries, and the ``radius`` beyond which their beams take nothing.
+    """
+    links, counts = flattened(linked["links"])
+    coded = pa.array(links).dictionary_encode()
+    nodes, numbers = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    addresses = np.repeat(_positions(linked["node"], queries), counts) * shards + shard_of(nodes, shards)[numbers]
+    pairs = np.sort(addresses * len(nodes) + numbers)
+    addresses, numbers = np.divmod(pairs[run_starts(pairs)], len(nodes))
+    starts = np.flatnonzero(run_starts(addresses))
+    own, shard = np.divmod(addresses[starts], shards)
+    copies = queries.select(["node", "vector", "radius"]).take(own).append_column("shard", pa.array(shard))
+    return copies.append_column("others", as_lists(nodes[numbers], np.append(starts, len(numbers))))
+
+
+def answers(asked: pa.Table, members: pa.Table) -> pa.Table:
+    """Measure the ``requests`` to the shard of these members, and list the ones within each query's radius."""
+    others, counts = flattened(asked["others"])
+    own, distances = np.repeat(np.arange(asked.num_rows), counts), np.empty(0)
+    if len(others):
+        vectors = np.vstack([_matrix(members), _matrix(asked)])
+        distances = _distances(vectors, own + members.num_rows, _positions(others, members))
+    near = distances <= asked["radius"].to_numpy()[own]
+    bounds = offsets(np.bincount(own[near], minlength=asked.num_rows))
+    lists = {"others": as_lists(others[near], bounds), "distances": as_lists(distances[near], bounds)}
+    return pa.table({"node": asked["node"], **lists}).filter(np.diff(bounds) > 0)
+
+
+def advanced_beams(width: int, follows: int, lists: pa.Table) -> pa.Table:
+    """Merge beams with the ``answers`` to their requests, and keep each query's ``width`` nearest.
 
     Args:
         width: The number of entries that a beam keeps.
-        beams: Edges from the block's queries; those still to be followed with their far end's ``links``.
-        members: ``node`` and ``vector`` of the linked nodes, and of the queries that have any.
+        follows: How many of each beam's waiting entries have just been followed.
+        lists: The beams, and the answers with a null for ``waiting``.
     """
-    known = _edges(*(beams[name].to_numpy() for name in ("node", "other", "distance")), fresh=False)
-    links, counts = flattened(beams["links"])
-    if not len(links):
-        return known
-    nodes, asking = members["node"].to_numpy(), np.repeat(beams["node"].to_numpy(), counts)
-    pairs = np.sort(_positions(asking, members) * len(nodes) + _positions(links, members))
-    own, other = np.divmod(pairs[run_starts(pairs)], len(nodes))
-    measured = _edges(nodes[own], nodes[other], _distances(_matrix(members), own, other))
-    return shortest_edges(width, pa.concat_tables([known, measured]))
+    beams, waits = lists["waiting"].is_valid(), pc.list_slice(lists["waiting"], follows)
+    nodes, rows = np.unique(lists["node"].to_numpy(), return_inverse=True)
+    (others, counts), (waiting, waiting_counts) = flattened(lists["others"]), flattened(waits)
+    own, known = np.repeat(rows, counts), np.repeat(beams.to_numpy(), counts)
+    kept = shortest_edges(width, _edges(own, others, flattened(lists["distances"])[0], fresh=~known))
+    own, others = kept["node"].to_numpy(), kept["other"].to_numpy()
+
+    numbers = pa.array(np.concatenate([others, waiting])).dictionary_encode().indices.to_numpy()
+    pairs = np.concatenate([own, np.repeat(rows, waiting_counts)]) * len(numbers) + numbers
+    fresh = kept["fresh"].to_numpy() | np.isin(pairs[: len(own)], pairs[len(own) :], assume_unique=True)
+    bounds, fresh_bounds = (offsets(np.bincount(each, minlength=len(nodes))) for each in (own, own[fresh]))
+    found = {"others": as_lists(others, bounds), "distances": as_lists(kept["distance"].to_numpy(), bounds)}
+    return pa.table({"node": nodes, **found, "waiting": as_lists(others[fresh], fresh_bounds)})
 
 
 def exact_edges(count: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
@@ -113,7 +160,7 @@ def exact_edges(count: int, queries: pa.Table, candidates: pa.Table) -> pa.Table
     return _edges(queries["node"].to_numpy()[own], candidates["node"].to_numpy()[other], distances)
 
 
-def _edges(nodes: np.ndarray, others: np.ndarray, distances: np.ndarray, fresh: bool = True) -> pa.Table:
+def _edges(nodes: np.ndarray, others: np.ndarray, distances: np.ndarray, fresh: bool | np.ndarray = True) -> pa.Table:
     return pa.table({"node": nodes, "other": others, "distance": distances, "fresh": np.full(len(nodes), fresh)})
 
 

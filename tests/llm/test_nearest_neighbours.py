@@ -3,10 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from spokecast.llm import queries
+from spokecast.llm import neighbour_lists, queries
 from spokecast.llm.nearest_neighbours import Descent, build_graph, nearest_neighbours
 from tests.llm.corpus import table, with_clashes
 
@@ -57,6 +58,22 @@ def test_beams_widen_until_the_audit_passes_among_copies_and_near_copies(spark):
     assert recall(lists, vectors, 10) >= 0.93 and found.first().audited_recall >= 0.95
 
 
+def test_a_step_sends_one_vector_per_query_and_shard_however_many_nodes_it_measures():
+    links = [list(range(-300, 3000, 3)), list(range(0, 6000, 3))]
+    asking = pa.table({"node": [7], "vector": [[1.0, 2.0]], "radius": [math.inf]})
+    sent = neighbour_lists.requests(3, pa.table({"node": [7, 7], "links": links}), asking).to_pylist()
+    assert [(request["shard"], request["vector"]) for request in sent] == [(shard, [1.0, 2.0]) for shard in range(3)]
+    assert sorted(other for request in sent for other in request["others"]) == list(range(-300, 6000, 3))
+    assert max(len(request["others"]) for request in sent) < 800
+
+
+def test_entries_that_a_step_has_no_room_for_are_followed_later(spark):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(40, 4)).tolist(), start=-20))
+    narrow = Descent(degree=4, settled_share=1.0, beam=40, min_recall=0.0, block_rows=16, follows=8)
+    found = answers(nearest_neighbours(embeddings(spark, vectors.items()), F.col("vec_id") % 10 == 0, 39, narrow))
+    assert recall(found, vectors, 39) == 1
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = {9: [1.0, 1.0], 4: [1.0, 2.0], 2: [2.0, 1.0], 7: [1.0, 1.0], 1: [1.0, 2.0], -3: [0.0, 1.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
