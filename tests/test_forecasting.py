@@ -112,6 +112,31 @@ def test_with_every_setting_in_use_the_model_and_its_curve_equal_brute_force(spa
         assert (point.n, point.rmse, point.mae) == pytest.approx(expected)
 
 
+def test_rows_packed_into_many_blocks_give_the_model_and_the_curve_of_one_block(rows, monkeypatch):
+    monkeypatch.setattr(growing, "_PASSES_PER_RUN", 4)
+    monkeypatch.setattr(binning, "_FEWEST_TASK_ROWS", 200)
+    boosting, fits = Boosting(64, 0.15, 0.7, 0.6, 2, 3, reg_alpha=0.1, reg_lambda=2.0, max_trees=4), []
+    for block_rows in (50, 1000):
+        with training_set(train_rows(rows), held_out_rows(rows), block_rows=block_rows) as data:
+            assert values(data.blocks, "sum(length(bins))", "count(*) > 1") == [(540 * 29, block_rows == 50)]
+            fits.append(diagnostics.learning_curve(data, boosting))
+    (curve, model), (expected_curve, expected_model) = fits
+    assert sorted(model.splits.collect()) == sorted(expected_model.splits.collect())
+    assert_same_rows(curve, expected_curve)
+    assert list_names(rows.sparkSession, model.splits.inputFiles()[0].partition("/splits/")[0]) == ["errors", "splits"]
+
+
+@pytest.mark.parametrize("broadcast_splits", [0, 1000])
+def test_cities_of_one_and_of_many_blocks_each_stop_at_their_own_size(spark, monkeypatch, broadcast_splits):
+    monkeypatch.setattr(growing, "_PASSES_PER_RUN", 3)
+    monkeypatch.setattr(growing, "_BROADCAST_SPLITS", broadcast_splits)
+    rows = modelling(spark, planted(1) + planted(2) + planted(3, start="2025-12-15", days=20))
+    rows = rows.withColumn(TARGET, F.expr("IF(split = 'train', 17D, element_at(array(9D, 15D, 13D), int(city_id)))"))
+    halving = Boosting(num_leaves=2, learning_rate=0.5, max_trees=200, patience=2)
+    models = fit_cities(rows, [halving], block_rows=100).models
+    assert values(models, "city_id", "size", "error") == [(1, 1, 0), (2, 3, 0), (3, 2, 0)]
+
+
 def test_the_code_generated_for_the_deepest_searched_trees_compiles(rows, monkeypatch):
     monkeypatch.setitem(binning._FITTING_CONF, "spark.sql.codegen.fallback", "false")
     with training_set(train_rows(rows)) as data:
