@@ -172,6 +172,11 @@ def test_repeated_rows_are_each_predicted_and_no_python_runs_on_the_executors(ro
     assert not re.search("Python|Arrow|Pandas|NestedLoop", once._jdf.queryExecution().executedPlan().toString())
 
 
+def test_rows_are_predicted_without_being_shuffled(rows, forecaster, capsys):
+    forecaster.predict(rows).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_the_model_finds_the_signal_on_held_out_days(rows, forecaster):
     assert error(forecaster.predict(held_out_rows(rows))) < 0.5
 
