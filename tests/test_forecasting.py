@@ -372,3 +372,11 @@ def test_every_city_learns_its_own_signal_whatever_its_blocks_and_the_other_citi
     assert_same_rows(joined.where("city_id = 1"), first_city)
     alone = fit_cities(rows.where("city_id = 1").repartition(5, "rain"), [SMALL], block_rows=100)
     assert_same_rows(alone.predict(held_out_rows(rows)), first_city)
+
+
+def test_small_cities_cost_no_spark_job_per_tree(spark):
+    rows, jobs = modelling(spark, planted(1) + planted(2)), spark.sparkContext.statusTracker().getJobIdsForGroup
+    earlier = set(jobs())
+    fitted = fit_cities(train_rows(rows), [Boosting(num_leaves=2, max_trees=60)])
+    assert len(set(jobs()) - earlier) < 60
+    assert values(fitted.models, "size") == [60, 60]
