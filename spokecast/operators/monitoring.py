@@ -2,56 +2,96 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokecast.schemas import CITY_DAY, NUMERIC_INPUTS, TARGET, WEATHER_MEASURES
-from spokecast.session import stored
+from spokecast.session import ship_library, spread, stored
 
 WATCHED = (*NUMERIC_INPUTS, TARGET)
 
 _SERIES = ["city_id", "watched"]
 # Below this standard deviation a column is constant, and has no scale to measure drift in.
 _LEAST_SPREAD = 1e-9
+_COMPARED = """city_id bigint, period date, watched bigint, n bigint, mean double,
+    n_train bigint, train_mean double, train_std double, distance double"""
 
 
 def feature_drift(rows: DataFrame, range_rows: int = 20_000) -> DataFrame:
     """How far each ``WATCHED`` column has moved from a city's training period, in each of its test months.
 
     Args:
-        rows: Modelling rows. They are read twice, so pass a stored table.
-        range_rows: A city's values are cut into about one range for this many rows. No result depends on it.
+        rows: Modelling rows. They are read several times, so pass a stored table.
+        range_rows: A city of at most this many rows is compared in one task. A larger one's values are cut
+            into about one range for this many rows. No result depends on it.
 
     Returns:
         Per ``city_id``, ``period`` and ``feature`` the month's ``n`` and ``mean``, the training period's
         ``n_train``, ``train_mean`` and ``train_std``, the exact area between their cumulative distribution
         functions as ``distance``, and that in standard deviations as ``drift``.
     """
-    values = rows.selectExpr(
-        "city_id",
+    ship_library(rows.sparkSession)
+    listed = rows.selectExpr(
+        "bigint(city_id) AS city_id",
         "IF(split = 'test', trunc(date, 'month'), NULL) AS period",
-        f"posexplode(CAST(array({', '.join(WATCHED)}) AS ARRAY<DOUBLE>)) AS (watched, value)",
+        f"CAST(array({', '.join(WATCHED)}) AS ARRAY<DOUBLE>) AS values",
+    )
+    large = stored(listed.groupBy("city_id").count().where(F.col("count") > range_rows), "cities")
+    small = spread(listed.join(large, "city_id", "left_anti"), "city_id")
+    compared = small.groupBy("city_id").applyInArrow(_compared_at_once, _COMPARED)
+    if not large.isEmpty():
+        compared = compared.unionByName(_compared_in_ranges(listed.join(large, "city_id", "left_semi"), range_rows))
+    return compared.select(
+        "city_id",
+        "period",
+        F.lit(list(WATCHED))[F.col("watched")].alias("feature"),
+        "n",
+        "mean",
+        F.expr("nvl(n_train, 0L) AS n_train"),
+        "train_mean",
+        "train_std",
+        "distance",
+        F.expr(f"IF(train_std >= {_LEAST_SPREAD}, distance / train_std, NULL) AS drift"),
     )
+
+
+def _compared_at_once(city: pa.Table) -> pa.Table:
+    """``_COMPARED`` for all rows of a small city."""
+    values = city["values"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(city.num_rows, -1).T
+    periods, order = city["period"].to_numpy(), values.argsort(axis=1)
+    widths, in_train = np.diff(np.take_along_axis(values, order, axis=1)), np.isnat(periods)
+    train, n_train, unknown = values[:, in_train], in_train.sum(), pa.nulls(len(values), pa.float64())
+
+    def shares(chosen: np.ndarray) -> np.ndarray:
+        return chosen[order[:, :-1]].cumsum(axis=1) / max(chosen.sum(), 1)
+
+    train_shares, months = shares(in_train), []
+    common = {
+        "city_id": pa.repeat(city["city_id"][0], len(values)),
+        "watched": np.arange(len(values)),
+        "n_train": np.full(len(values), n_train),
+        "train_mean": train.mean(axis=1) if n_train else unknown,
+        # Measured from one of its values, a constant column has no spread at all.
+        "train_std": (train - train[:, :1]).std(axis=1, ddof=1) if n_train > 1 else unknown,
+    }
+    for period in np.unique(periods[~in_train]):
+        own = periods == period
+        distance = (np.abs(shares(own) - train_shares) * widths).sum(axis=1) if n_train else unknown
+        month = {"period": np.full(len(values), period), "n": np.full(len(values), own.sum())}
+        months.append(pa.table(common | month | {"mean": values[:, own].mean(axis=1), "distance": distance}))
+    return pa.concat_tables(months).combine_chunks() if months else pa.table({})
+
+
+def _compared_in_ranges(listed: DataFrame, range_rows: int) -> DataFrame:
+    """``_COMPARED`` for cities of any size."""
+    values = listed.selectExpr("city_id", "period", "posexplode(values) AS (watched, value)")
     figures = (F.count("*").alias("n"), F.avg("value").alias("mean"), F.stddev("value").alias("std"))
     moments = stored(values.groupBy(*_SERIES, "period").agg(*figures), "moments")
     train = moments.where("period IS NULL").selectExpr(*_SERIES, "n n_train", "mean train_mean", "std train_std")
-    return (
-        moments.where("period IS NOT NULL")
-        .join(train, _SERIES, "left")
-        .join(_distances(values, moments, range_rows), [*_SERIES, "period"], "left")
-        .select(
-            "city_id",
-            "period",
-            F.lit(list(WATCHED))[F.col("watched")].alias("feature"),
-            "n",
-            "mean",
-            F.expr("nvl(n_train, 0L) AS n_train"),
-            "train_mean",
-            "train_std",
-            "distance",
-            F.expr(f"IF(train_std >= {_LEAST_SPREAD}, distance / train_std, NULL) AS drift"),
-        )
-    )
+    months = moments.where("period IS NOT NULL").drop("std").join(train, _SERIES, "left")
+    return months.join(_distances(values, moments, range_rows), [*_SERIES, "period"], "left")
 
 
 def _distances(values: DataFrame, moments: DataFrame, range_rows: int) -> DataFrame:

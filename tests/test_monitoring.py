@@ -60,3 +60,17 @@ def test_the_redistribution_job_trains_once_and_counts_the_bikes_that_sql_counts
     assert expected.num_rows > 0
     assert_same_rows(needs.where("bikes + empty_stations > 0").select(stock.column_names), expected)
     assert needs.groupBy("date").sum("surplus").where("abs(`sum(surplus)`) > 1e-9").isEmpty()
+
+
+def test_small_cities_are_shuffled_once_as_whole_rows_and_agree_with_large_ones(spark, capsys):
+    rows = spark.range(300).selectExpr(
+        "IF(id % 3 = 0, 1L, 2L) AS city_id",
+        "date_add(DATE'2025-10-01', int(id DIV 2)) AS date",
+        "IF(id < 184, 'train', 'test') AS split",
+        *(f"pmod(hash(id, {at}), 50) / 7D AS {name}" for at, name in enumerate(WATCHED)),
+    )
+    at_once = feature_drift(rows)
+    at_once.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "explode" not in plan
+    assert_same_rows(feature_drift(rows, range_rows=150), at_once)
