@@ -11,7 +11,7 @@ from spokecast import DEFAULTS, Holidays
 from spokecast.functions.calendar import easter_sunday
 from spokecast.operators import features, modelling, profiles
 from spokecast.operators.keyed import number_distinct
-from spokecast.schemas import MODEL_INPUTS
+from spokecast.schemas import MODEL_INPUTS, TARGET
 from tests.builders import day, district_day, series, table, values, weather_day
 
 
@@ -176,6 +176,17 @@ def test_distinct_values_are_numbered_by_code_point_across_ranges(spark):
     assert numbered == list(enumerate(sorted(set(values(names, "name")))))
 
 
+def test_encoding_does_not_gather_a_district_s_rows_in_one_task(spark, capsys):
+    key = ("id AS city_id", "IF(id % 2 = 0, 'East', 'West') AS district", "DATE'2025-01-01' AS date", "'train' AS split")
+    numbers = (f"1D AS {name}" for name in (*MODEL_INPUTS[1:], TARGET))
+    rows = spark.range(10).selectExpr(*key, *numbers)
+    # Spark does not know the size of these rows, and so plans as for a large table.
+    encoded = modelling.encode_features(spark.createDataFrame(rows.rdd, rows.schema))
+    encoded.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert values(encoded, "district", "district_index") == [("East", 0)] * 5 + [("West", 1)] * 5
+
+
 def test_correlation_drops_nulls_per_measure_and_is_null_for_constants(spark):
     days = [
         weather_day(f"2025-01-0{number}", 0.1, rain=-2.0 * number, snowfall=snow, cloud_cover=None)
