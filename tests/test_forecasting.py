@@ -380,3 +380,11 @@ def test_small_cities_cost_no_spark_job_per_tree(spark):
     fitted = fit_cities(train_rows(rows), [Boosting(num_leaves=2, max_trees=60)])
     assert len(set(jobs()) - earlier) < 60
     assert values(fitted.models, "size") == [60, 60]
+
+
+def test_the_rows_are_read_once_for_their_fingerprint(spark, rows):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    with training_set(train_rows(rows)) as data, training_set(train_rows(rows), block_rows=50) as divided:
+        assert data.fingerprint() == divided.fingerprint()
+        earlier = set(jobs())
+        assert data.fingerprint() == divided.fingerprint() and set(jobs()) <= earlier
