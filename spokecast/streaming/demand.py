@@ -5,8 +5,6 @@ to hold every snapshot for ever, so they are kept in a table by day instead, and
 recomputes the station-days it touches from there.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +13,6 @@ from spokecast.operators.snapshots import IDENTITY
 from spokecast.plans.demand import rebuild_demand, rebuild_station_days, rebuild_totals
 from spokecast.plans.demand_refresh import Delivery, refresh_demand, refresh_station_days
 from spokecast.plans.workspace import Workspace
-from spokecast.session import concurrently
 from spokecast.streaming.runner import require_streamed, start
 
 _RECEIVED = "received_snapshots"
@@ -37,16 +34,14 @@ def start_demand_stream(
     def load_history(batch: DataFrame, name: str) -> None:
         """Create the tables from the first batch, which decides how they are partitioned."""
         daily = workspace.by_day(batch)
-
-        def derive(draft: Workspace) -> None:
-            rebuild_station_days(draft, batch)
+        history = daily.table(_RECEIVED, daily.by_period())
+        history.append(batch, name)
+        with daily.changing_demand() as draft:
+            # Unlike the batch, its stored files have a size by which the work can be divided.
+            rebuild_station_days(draft, history.read_written(name))
             if zones is not None:
                 rebuild_totals(draft, zones)
 
-        with daily.changing_demand() as draft:
-            keep = partial(daily.table(_RECEIVED, daily.by_period()).append, batch, name)
-            concurrently(batch.sparkSession, [keep, partial(derive, draft)])
-
     def absorb(batch: DataFrame, number: int) -> None:
         name = f"batch-{number}"
         if number == 0:

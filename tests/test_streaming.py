@@ -178,3 +178,18 @@ def test_a_new_day_of_snapshots_leaves_all_stored_files_alone(workspace, replay)
     before, after = (set(workspace.station_days.read().inputFiles()) for _ in batches)
     assert before < after
     assert workspace.station_days.partitions() == ["2025-01", "2025-02", *(f"2025-03-0{n}" for n in range(1, 5))]
+
+
+def test_a_first_batch_is_summed_from_files_whose_size_is_known(spark, workspace, tmp_path, monkeypatch):
+    given, rebuild = [], demand.rebuild_station_days
+
+    def noting_files(draft, snapshots):
+        given.extend(snapshots.inputFiles())
+        return rebuild(draft, snapshots)
+
+    monkeypatch.setattr(demand, "rebuild_station_days", noting_files)
+    rows = table(spark, "station_snapshots", [snapshot("2025-01-10 08:00", 9), snapshot("2025-01-10 09:00", 4)])
+    rows.write.parquet(str(tmp_path / "landed"))
+    landed = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "landed"))
+    demand.start_demand_stream(workspace, landed).awaitTermination()
+    assert given and values(workspace.station_days.read(), "rentals") == [5]
