@@ -22,3 +22,30 @@ def test_small_cities_are_read_once_to_count_and_once_to_pack(spark):
     rows, reads = counted(modelling(spark, planted(1) + planted(2)))
     assert values(fit_cities(rows, [SMALL]).models, "city_id", "n_train") == [(1, 366), (2, 366)]
     assert reads.value == 2 * 1080
+
+
+def test_backtest_folds_share_their_counting_and_equal_separate_fits(spark, monkeypatch):
+    binned, given = backtest.binned, modelling(spark, planted())
+    monkeypatch.setattr(backtest, "binned", lambda rows, tallies: binned(rows, block_rows=50, tallies=tallies))
+    rows, reads = counted(given)
+    dates, one_tree = backtest.monthly_dates(day("2025-11-01"), 3), replace(SMALL, max_trees=1)
+    scored = backtest.rolling_backtest(rows, dates, one_tree)
+    assert reads.value == (2 + len(dates)) * 540
+    monkeypatch.undo()
+    alone = backtest.fit_before(given, dates[1], one_tree, 28).predict(given.where("month(date) = 12"))
+    assert_same_rows(scored.where("month(split_date) = 12").drop("split_date", "n_train"), alone)
+
+
+def test_rows_pass_a_tree_s_first_levels_without_lookups_and_reach_the_same_leaves(spark, monkeypatch):
+    rows, deep = modelling(spark, planted()), replace(SMALL, num_leaves=128, min_child_samples=2)
+    with training_set(train_rows(rows).where("district != 'C' AND rain < 0.9"), held_out_rows(rows)) as data:
+        (row,) = data.blocks.toArrow().to_pylist()
+    grown, found, lookups, descend = Block(row), [], [], Block.descend
+    for level in range(deep.depth):
+        splits = best_splits(grown.histogram(deep, 1, level), grown.edges, deep, 1, 2**level)
+        grown.descend(1, splits)
+        found.append(splits.tobytes())
+    grown.finish(1)
+    monkeypatch.setattr(Block, "descend", lambda *given: lookups.append(len(given[-1])) or descend(*given))
+    assert np.array_equal(growing._replayed(row | {"found": found}, deep.depth).left, grown.left)
+    assert lookups == [32, 64]
