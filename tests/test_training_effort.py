@@ -49,3 +49,19 @@ def test_rows_pass_a_tree_s_first_levels_without_lookups_and_reach_the_same_leav
     monkeypatch.setattr(Block, "descend", lambda *given: lookups.append(len(given[-1])) or descend(*given))
     assert np.array_equal(growing._replayed(row | {"found": found}, deep.depth).left, grown.left)
     assert lookups == [32, 64]
+
+
+@pytest.mark.parametrize(
+    "job, passes",
+    [
+        (training.ensure_serving_model, 3),
+        (training.train_default_model, 3),
+        (training.run_learning_curve, 2),
+        (training.run_feature_importance, 2),
+    ],
+)
+def test_a_job_reads_train_and_test_rows_together(spark, workspace, monkeypatch, job, passes):
+    rows, reads = counted(modelling(spark, planted()))
+    monkeypatch.setattr(training, "stored_modelling_rows", lambda workspace: rows)
+    job(workspace, SMALL)
+    assert reads.value == passes * 540
