@@ -47,3 +47,9 @@ def test_deltas_are_summed_in_tasks_that_follow_the_files(snapshots, stations):
     deltas = demand.district_deltas(days, days, stations, [day("2025-01-10")])
     assert tasks_of(deltas, r"partial_sum\(old") == TASKS_PER_FILE
     assert values(deltas, "district", "rentals", "active_stations") == [("East", -5, -1), ("West", 5, 1)]
+
+
+def test_stored_station_days_are_summed_in_tasks_that_follow_the_files(snapshots, stations):
+    totals = demand.district_daily_demand(stored(demand.station_daily_demand(snapshots).coalesce(1)), stations)
+    assert tasks_of(totals, "partial_sum") == TASKS_PER_FILE
+    assert values(totals, "district", "rentals", "active_stations") == [("West", 5, 1)]
