@@ -53,3 +53,14 @@ def test_stored_station_days_are_summed_in_tasks_that_follow_the_files(snapshots
     totals = demand.district_daily_demand(stored(demand.station_daily_demand(snapshots).coalesce(1)), stations)
     assert tasks_of(totals, "partial_sum") == TASKS_PER_FILE
     assert values(totals, "district", "rentals", "active_stations") == [("West", 5, 1)]
+
+
+def test_a_refresh_joins_its_snapshots_in_tasks_that_follow_the_files(cluster, snapshots, tmp_path, monkeypatch):
+    workspace, updates = Workspace(cluster, str(tmp_path)), []
+
+    def note(rows, keys):
+        updates.append((tasks_of(rows, "LeftSemi"), values(rows, "rentals")))
+
+    monkeypatch.setattr(workspace.station_days, "upsert", note)
+    refresh_station_days(workspace, Delivery(snapshots, snapshots))
+    assert updates == [(TASKS_PER_FILE, [5])]
