@@ -64,3 +64,9 @@ def test_a_refresh_joins_its_snapshots_in_tasks_that_follow_the_files(cluster, s
     monkeypatch.setattr(workspace.station_days, "upsert", note)
     refresh_station_days(workspace, Delivery(snapshots, snapshots))
     assert updates == [(TASKS_PER_FILE, [5])]
+
+
+def test_closing_counts_are_sorted_in_tasks_that_follow_the_files(snapshots, stations):
+    stock = closing_stock(demand.dated_snapshots(snapshots), stations)
+    assert tasks_of(stock, "partial_max") == TASKS_PER_FILE
+    assert values(stock, "district", "bikes", "empty_stations") == [("West", 4, 0)]
