@@ -14,6 +14,7 @@ from spokecast import DEFAULTS
 from spokecast.forecasting.boosting import Boosting
 from spokecast.operators.demand import district_daily_demand, station_daily_demand
 from spokecast.operators.zoning import station_districts
+from spokecast.plans import file_refresh
 from spokecast.plans.daily_cycle import DailyCycle
 from spokecast.plans.demand import rebuild_demand, run_demand_job
 from spokecast.plans.demand_refresh import Delivery, last_deltas, refresh_demand, refresh_station_days
@@ -271,3 +272,20 @@ def test_the_cycle_finds_the_history_of_a_district_that_reopens(spark, small_dir
         DailyCycle(workspace, *inputs, zones(spark), read_home_weather(spark, small_dir)).run_day(today)
     features = values(workspace.table("daily_features").read(), "district", "lag_1d", "lag_7d", "roll_14d_mean")
     assert features == [("East", 8, 5, pytest.approx((8 + 6 * 5 + 7 * 2) / 14)), ("West", 1, 1, 1)]
+
+
+def test_a_run_of_several_days_looks_through_the_history_for_new_files_once(spark, small_dir, workspace, monkeypatch):
+    days, listed, list_dates = [day("2026-05-01"), day("2026-05-02")], [], file_refresh._list_file_dates
+
+    def note(workspace, snapshots, listing):
+        listed.append(listing.where("source_file NOT LIKE 'live-%'").count())
+        return list_dates(workspace, snapshots, listing)
+
+    monkeypatch.setattr(file_refresh, "_list_file_dates", note)
+    monkeypatch.setattr(DailyCycle, "_finish", lambda *given: None)
+    history = table(spark, "station_snapshots", [snapshot(f"{each} 06:00", 9) for each in days])
+    polls = [feed(each.day, f"{each} 08:00", station_list(station_entry("s1", each.day))) for each in days]
+    city = (zones(spark), read_home_weather(spark, small_dir))
+    DailyCycle(workspace, history, table(spark, "station_feeds", polls), *city).run_days(days)
+    assert values(workspace.district_demand.read(), "date", "rentals") == [(days[0], 8), (days[1], 7)]
+    assert listed == [2, 0]
