@@ -48,10 +48,8 @@ def start_feed_demand(
     The demand of ``history``, the delivered snapshot files, is stored first. After each batch the
     demand tables equal a rebuild from the history and every poll received, however late.
     """
-    if not workspace.station_days.exists():
-        workspace = workspace.by_day(history)
     seen, live = _seen_payloads(workspace), workspace.feed_snapshots
-    refresh_from_files(workspace, with_live_snapshots(workspace, history), zones)
+    refresh_from_files(workspace, with_live_snapshots(workspace, history), zones, by_day=True)
     files = workspace.snapshot_files.read()
 
     def absorb(batch: DataFrame, number: int) -> None:

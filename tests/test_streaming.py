@@ -10,6 +10,7 @@ from spokecast.operators.demand import district_daily_demand, station_daily_dema
 from spokecast.operators.features import build_features
 from spokecast.operators.quality import daily_quality_counts
 from spokecast.operators.zoning import station_districts
+from spokecast.plans import workspace as workspaces
 from spokecast.plans.demand import rebuild_station_days
 from spokecast.plans.ingest import with_live_snapshots
 from spokecast.plans.weather_store import seed_weather, stored_weather
@@ -19,6 +20,7 @@ from spokecast.streaming import demand, features, feeds, quality, weather
 from tests import builders
 from tests.builders import day, snapshot, table, values, zones
 from tests.compare import assert_same_rows
+from tests.reads import counted
 from tests.stops import stop_at
 
 
@@ -169,6 +171,42 @@ def test_feed_demand_follows_late_polls_and_leaves_other_days_files_alone(spark,
     assert_same_rows(workspace.station_days.read(), station_daily_demand(with_live_snapshots(workspace, history)))
 
 
+@pytest.fixture
+def store_history(spark, workspace, tmp_path):
+    """Run the stream of payloads before any has landed, so that it only stores the demand of a history."""
+    (tmp_path / "station_feeds.parquet").mkdir()
+
+    def run(history):
+        payloads = stream_table(spark, str(tmp_path), "station_feeds")
+        feeds.start_feed_demand(workspace, payloads, history, zones(spark)).awaitTermination()
+
+    return run
+
+
+def test_one_pass_over_the_history_lists_its_files_and_sizes_its_months(spark, workspace, store_history, monkeypatch):
+    monkeypatch.setattr(workspaces, "_SMALL_MONTH_ROWS", 2)
+    rows = [snapshot("2025-01-10 08:00", 9), *[snapshot("2025-02-10 08:00", 9)] * 3, snapshot("2025-03-10 08:00", 9)]
+    history, reads = counted(table(spark, "station_snapshots", rows))
+    store_history(history)
+    assert reads.value == 2 * len(rows)
+    assert workspace.station_days.partitions() == ["2025-01", "2025-02-10", "2025-03-10"]
+
+
+@pytest.mark.parametrize("rows", [builders.dirty_snapshots(200, seed=5) * 2, []], ids=["dirty and twice", "empty"])
+def test_the_demand_of_an_odd_history_is_stored_as_a_batch_job_would(spark, workspace, store_history, rows):
+    history = table(spark, "station_snapshots", rows)
+    store_history(history)
+    assert_same_rows(workspace.station_days.read(), station_daily_demand(history))
+
+
+def test_a_table_of_files_without_counts_stays_in_use(spark, workspace, store_history):
+    rows = [snapshot("2025-01-10 08:00", 9, source_file="a"), snapshot("2025-02-10 08:00", 9, source_file="b")]
+    workspace.snapshot_files.append(spark.sql("SELECT 'a' AS source_file, DATE'2025-01-10' AS date, false AS merged"))
+    store_history(table(spark, "station_snapshots", rows))
+    assert values(workspace.snapshot_files.read(), "source_file", "merged") == [("a", True), ("b", True)]
+    assert workspace.station_days.partitions() == ["2025-01", "2025-02-10"]
+
+
 def test_a_new_day_of_snapshots_leaves_all_stored_files_alone(workspace, replay):
     def start(stream):
         return demand.start_demand_stream(workspace, stream)
