@@ -13,6 +13,7 @@ from spokecast.operators.snapshots import IDENTITY
 from spokecast.plans.demand import rebuild_demand, rebuild_station_days, rebuild_totals
 from spokecast.plans.demand_refresh import Delivery, refresh_demand, refresh_station_days
 from spokecast.plans.workspace import Workspace
+from spokecast.session import fits_one_task
 from spokecast.streaming.runner import require_streamed, start
 
 _RECEIVED = "received_snapshots"
@@ -33,7 +34,8 @@ def start_demand_stream(
 
     def load_history(batch: DataFrame, name: str) -> None:
         """Create the tables from the first batch, which decides how they are partitioned."""
-        daily = workspace.by_day(batch)
+        # Looking for small months reads the whole batch once more, while the calendar bounds the files it spares.
+        daily = workspace.by_day(batch if fits_one_task(batch) else None)
         history = daily.table(_RECEIVED, daily.by_period())
         history.append(batch, name)
         with daily.changing_demand() as draft:

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from spokecast import session
 from spokecast.operators.demand import district_daily_demand, station_daily_demand
 from spokecast.operators.features import build_features
 from spokecast.operators.quality import daily_quality_counts
@@ -231,3 +232,30 @@ def test_a_first_batch_is_summed_from_files_whose_size_is_known(spark, workspace
     landed = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "landed"))
     demand.start_demand_stream(workspace, landed).awaitTermination()
     assert given and values(workspace.station_days.read(), "rentals") == [5]
+
+
+@pytest.fixture
+def no_batch_is_small(monkeypatch):
+    monkeypatch.setattr(session, "_FILE_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(session, "estimated_bytes", lambda spark, files: 0)
+
+
+@pytest.mark.usefixtures("no_batch_is_small")
+def test_a_large_first_batch_is_read_once(spark, workspace, tmp_path):
+    rows = [snapshot("2025-01-10 08:00", 9), snapshot("2025-01-10 09:00", 4), snapshot("2025-02-10 08:00", 4)]
+    table(spark, "station_snapshots", rows).write.parquet(str(tmp_path / "station_snapshots.parquet"))
+    stream = demand.start_demand_stream(workspace, stream_table(spark, str(tmp_path), "station_snapshots"))
+    stream.awaitTermination()
+    assert [progress.numInputRows for progress in stream.recentProgress] == [len(rows)]
+    assert workspace.station_days.partitions() == ["2025-01-10", "2025-02-10"]
+    assert values(workspace.station_days.read(), "rentals") == [0, 5]
+
+
+@pytest.mark.usefixtures("no_batch_is_small")
+@pytest.mark.parametrize("batches", [snapshot_batches()[:2], [[]]], ids=["dirty and late", "empty"])
+def test_station_demand_after_a_large_first_batch(workspace, replay, batches):
+    def start(stream):
+        return demand.start_demand_stream(workspace, stream)
+
+    for landed in replay("station_snapshots", batches, start, "received_snapshots"):
+        assert_same_rows(workspace.station_days.read(), station_daily_demand(landed))
